@@ -1,0 +1,2 @@
+-- uses: punctual_readings AS arriving, decumulate
+SELECT * FROM decumulate

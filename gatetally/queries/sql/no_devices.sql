@@ -1,0 +1 @@
+SELECT * FROM devices LIMIT 0

@@ -1,0 +1,2 @@
+-- uses: stored_state
+SELECT * FROM stored_state LIMIT 0

@@ -1,0 +1 @@
+SELECT * FROM stations LIMIT 0
