@@ -41,7 +41,11 @@ def is_weekend(day: Column) -> Column:
     return weekday_no(day) >= 6
 
 
+def wall_clock_epoch() -> Column:
+    """The start of 1970 as a timestamp without a zone."""
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def utc_text(ts: Column) -> Column:
     """The moment as 'YYYY-MM-DD HH:MM:SS'."""
-    since_midnight = second_of_day(ts).cast("interval second")
-    return (utc_date(ts).cast("timestamp_ntz") + since_midnight).cast("string")
+    return (wall_clock_epoch() + ts.cast("interval second")).cast("string")

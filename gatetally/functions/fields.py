@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gatetally.functions.clock import HOUR, midnight
+from gatetally.functions.clock import wall_clock_epoch
 
 _ASCII_WHITE_SPACE = " \t\n\r\x0b\x0c"
 
@@ -13,7 +13,7 @@ _TIME = r"(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
 _COUNTER = r"[ \t]*+[+-]?\d++[ \t]*+"
 
 # Two-digit years from this one on lie in the twentieth century.
-_CENTURY_PIVOT = 69
+_CENTURY_PIVOT = "69"
 
 
 def split_fields(line: Column) -> Column:
@@ -21,18 +21,14 @@ def split_fields(line: Column) -> Column:
     return F.split(F.btrim(F.replace(line, F.lit("\x00")), F.lit(_ASCII_WHITE_SPACE)), ",", -1)
 
 
-def moment_parts(date_text: Column, time_text: Column) -> Column:
-    """Month, day, year, hour, minute and second as an array of digit strings, if both are well spelled."""
-    moment = F.concat(date_text, F.lit(","), time_text)
-    return F.when(moment.rlike(rf"\A{_DATE} *+, *+{_TIME}\z"), F.split(moment, r"\D+"))
-
-
-def epoch_seconds(parts: Column) -> Column:
-    """Seconds since 1970 of ``moment_parts``, read as UTC; null if the calendar has no such day."""
-    month, day, year, hour, minute, second = (F.get(parts, index) for index in range(6))
-    century = F.when(F.length(year) == 4, "").when(year.cast("int") >= _CENTURY_PIVOT, "19").otherwise("20")
-    date = F.concat(century, year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
-    return midnight(date) + hour.cast("int") * HOUR + minute.cast("int") * 60 + second.cast("int")
+def epoch_seconds(date_text: Column, time_text: Column) -> Column:
+    """Seconds since 1970 of a date and a time, read as UTC; null also if the calendar has no such day."""
+    well_spelled = F.concat(date_text, F.lit(","), time_text).rlike(rf"\A{_DATE} *+, *+{_TIME}\z")
+    date = F.replace(F.rtrim(date_text), F.lit("/"), F.lit("-"))
+    month_and_day, year = F.substring_index(date, "-", 2), F.substring_index(date, "-", -1)
+    century = F.when(F.length(year) == 4, "").when(year >= _CENTURY_PIVOT, "19").otherwise("20")
+    moment = F.concat(century, year, F.lit("-"), month_and_day, F.lit(" "), F.ltrim(time_text))
+    return (F.when(well_spelled, moment).try_cast("timestamp_ntz") - wall_clock_epoch()).cast("bigint")
 
 
 def counter_value(text: Column) -> Column:

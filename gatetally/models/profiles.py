@@ -38,8 +38,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 4)
     k-means runs from several seeds side by side, and the tightest grouping is kept.
     """
     profiles = materialize(profiles)
-    station_count = profiles.count()
-    if station_count == 0:
+    station_count, profiles_differ = profiles.agg(F.count("*"), F.min("profile") != F.max("profile")).first()
+    if not profiles_differ:
         return profiles.withColumns({"cluster_no": F.lit(0), "centre_distance": F.lit(0.0)})
 
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))

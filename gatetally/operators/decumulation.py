@@ -23,6 +23,7 @@ from gatetally.operators import state
 from gatetally.operators.series import Series
 from gatetally.rules import DEFAULT_RULES, CleaningRules, Counter
 from gatetally.schemas import COUNT_VALUES, DEVICE_KEY, READING_VALUES
+from gatetally.scratch import materialize
 
 
 def decumulate(
@@ -43,19 +44,24 @@ def decumulate_across_files(readings: DataFrame, rules: CleaningRules = DEFAULT_
 
 def device_series(readings: DataFrame) -> Series:
     """Each device's usable readings in time order, across files."""
-    return Series.of(state.usable(readings), DEVICE_KEY, ["ts", "file_date", *state.place_in_file(readings)])
+    return _usable_series(readings, DEVICE_KEY, ["ts", "file_date", *state.place_in_file(readings)])
 
 
 def file_series(readings: DataFrame) -> Series:
     """Each device's usable readings in each file, in time order and without baselines."""
-    return Series.of(state.usable(readings), [*DEVICE_KEY, "file_date"], ["ts", *state.place_in_file(readings)])
+    return _usable_series(readings, [*DEVICE_KEY, "file_date"], ["ts", *state.place_in_file(readings)])
+
+
+def _usable_series(readings: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Series:
+    # Measuring the unusable rows too needs only the key columns.
+    return Series.of(state.usable(readings), keys, order, sizes=readings.groupBy(*keys).count())
 
 
 def weekly_series(
     readings: DataFrame, stored: DataFrame | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> Series:
     """Each device's usable readings in each file, in time order and with its baseline among them."""
-    closings = state.closing_readings(readings)
+    closings = materialize(state.closing_readings(readings))
     return with_baselines(readings, state.baselines(closings, stored, rules=rules), closings)
 
 

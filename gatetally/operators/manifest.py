@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 from gatetally.functions import file_names, markup
 from gatetally.functions.numbers import or_zero
+from gatetally.operators.evaluation import with_costly_columns
 from gatetally.rules import DateRange, NoFilesInRange
 
 
 def link_occurrences(pages: DataFrame) -> DataFrame:
     """One row per anchor that links a weekly file, with its page's columns and its place among the anchors."""
-    folder = F.regexp_extract("url", r"(?s)\A.*/", 0)
-    anchors = pages.select("*", F.posexplode(markup.anchor_attributes(F.col("html"))).alias("anchor_no", "anchor"))
-    return (
-        anchors.withColumn("href", markup.href(F.col("anchor")))
-        .drop("html", "anchor")
-        .withColumn("file_name", file_names.base_name(F.col("href")))
-        .withColumns({"file_date": file_names.file_date(F.col("file_name")), "file_url": F.concat(folder, "href")})
-        .where(F.col("file_date").isNotNull())
+    anchors = pages.withColumn("folder", F.regexp_extract("url", r"(?s)\A.*/", 0)).select(
+        "*", F.posexplode(markup.anchor_attributes(F.col("html"))).alias("anchor_no", "anchor")
+    )
+    links = anchors.withColumn("href", markup.href(F.col("anchor"))).withColumns(
+        {"file_name": file_names.base_name(F.col("href")), "file_url": F.concat("folder", "href")}
     )
+    dated = with_costly_columns(links, {"file_date": file_names.file_date(F.col("file_name"))})
+    return dated.where(F.col("file_date").isNotNull()).drop("html", "anchor", "folder")
 
 
 def file_links(pages: DataFrame) -> DataFrame:

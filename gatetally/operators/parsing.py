@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gatetally import schemas
 from gatetally.functions import fields, file_names
 from gatetally.functions.numbers import sums
+from gatetally.operators.evaluation import with_costly_columns
 from gatetally.schemas import DEVICE_KEY, STATION_KEY, STATION_LABEL
 
 REJECT_REASONS = BAD_COLUMN_COUNT, BAD_TIMESTAMP, BAD_COUNTER = "bad_column_count", "bad_timestamp", "bad_counter"
@@ -23,7 +24,7 @@ _WHOLE_LINE = -1
 
 def weekly_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines whose ``file_name`` is that of a weekly file, and add its ``file_date``."""
-    dated = lines.withColumn("file_date", file_names.file_date(F.col("file_name")))
+    dated = with_costly_columns(lines, {"file_date": file_names.file_date(F.col("file_name"))})
     return dated.where(F.col("file_date").isNotNull())
 
 
@@ -42,25 +43,28 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .withColumn("start", lead + F.col("slot") * _GROUP_WIDTH)
     )
     date, time, description, entry, exit_ = (F.get("fields", F.col("start") + at) for at in range(_GROUP_WIDTH))
-    typed = groups.withColumn("moment", fields.moment_parts(date, time)).select(
+    values = {
+        "ts": fields.epoch_seconds(date, time),
+        "entry_counter": fields.counter_value(entry),
+        "exit_counter": fields.counter_value(exit_),
+    }
+    reason = (
+        F.when(F.col("slot") == _WHOLE_LINE, BAD_COLUMN_COUNT)
+        .when(F.col("ts").isNull(), BAD_TIMESTAMP)
+        .when(F.col("entry_counter").isNull() | F.col("exit_counter").isNull(), BAD_COUNTER)
+    )
+    return with_costly_columns(groups, values).select(
         "file_date",
         "line_no",
         "slot",
         *(F.get("fields", at).alias(name) for at, name in enumerate(DEVICE_KEY)),
         *(F.when(modern, F.get("fields", at)).alias(name) for at, name in enumerate(STATION_LABEL, _LEGACY_LEAD)),
-        fields.epoch_seconds(F.col("moment")).alias("ts"),
+        *values,
         description.alias("description"),
-        fields.counter_value(entry).alias("entry_counter"),
-        fields.counter_value(exit_).alias("exit_counter"),
+        reason.alias("reason"),
         F.size("fields").alias("field_count"),
-        "raw_line",
-    )
-    reason = (
-        F.when(F.col("slot") == _WHOLE_LINE, BAD_COLUMN_COUNT)
-        .when(F.col("ts").isNull(), BAD_TIMESTAMP)
-        .when(F.col("entry_counter").isNull() | F.col("exit_counter").isNull(), BAD_COUNTER)
+        F.when(reason.isNotNull(), F.col("raw_line")).alias("raw_line"),
     )
-    return typed.withColumns({"reason": reason, "raw_line": F.when(reason.isNotNull(), F.col("raw_line"))})
 
 
 def _slots(group_fields: Column, modern: Column) -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gatetally.functions import file_names
 from gatetally.operators import manifest, parsing
+from gatetally.operators.evaluation import spread_if_small
 from gatetally.plans.download import download
 from gatetally.plans.warehouse import REJECTS
 from gatetally.queries.workspace import unpacked_files, working_warehouse
@@ -72,4 +73,4 @@ def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _weekly_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.weekly_lines(read_table(spark, data_dir, "weekly_lines"))
+    return parsing.weekly_lines(spread_if_small(read_table(spark, data_dir, "weekly_lines"), "line_no"))

@@ -18,6 +18,19 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# On small inputs, spread even a few megabytes over all cores and keep the cost of each short task low.
+_SMALL_INPUT_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m -XX:+UseTransparentHugePages"
+    ),
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for whichever master and resources ``spark-submit`` names."""
@@ -31,7 +44,7 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(cores),
-            "spark.sql.files.openCostInBytes": "256k",
+            **_SMALL_INPUT_SETTINGS,
             **(settings or {}),
         }
     )

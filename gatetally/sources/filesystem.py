@@ -5,8 +5,11 @@ from contextlib import closing, contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+_WRAPPER = "org.apache.hadoop.fs.FilterFileSystem"
+
 
 class FileInfo(NamedTuple):
     """One entry of a folder listing."""
@@ -25,8 +28,8 @@ class FileSystem:
         self._gateway = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        if self._fs.getUri().getScheme() == "file":
-            # The raw file system leaves no checksum files beside the ones it writes.
+        # Local file systems come wrapped in one that leaves a checksum file beside every file it writes.
+        while self._fs.getUri().getScheme() == "file" and is_instance_of(self._gateway, self._fs, _WRAPPER):
             self._fs = self._fs.getRawFileSystem()
 
     def exists(self, path: str) -> bool:

@@ -45,7 +45,7 @@ def web_publisher(spark: SparkSession, connections: int = 8) -> Publisher:
 def fetch_index_pages(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
     """Fetch the publisher's index pages once. ``html`` is null for a page that doesn't exist."""
     addresses = small_table(spark, enumerate(urls, 1), schemas.schema(page_id=schemas.BIGINT, url=schemas.TEXT))
-    html = F.udf(_page_text, "string")("url")
+    html = F.udf(_page_text, "string", useArrow=True)("url")
     return materialize(addresses.withColumns({"fetched_at": F.localtimestamp(), "html": html}))
 
 
