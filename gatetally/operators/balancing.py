@@ -7,23 +7,22 @@ partial sums of a vector are shuffled.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.functions.numbers import or_zero
 from gatetally.scratch import materialize
 
 # Iterations between two cuts of the lineage, which keep plans short and a lost executor cheap.
 _ITERATIONS_PER_CUT = 5
 
 
-def balance(cells: DataFrame, iterations: int, start: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+def balance(cells: DataFrame, start: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
     """Fit factors so that ``row_factor * weight * column_factor`` approaches the wanted totals.
 
-    ``cells`` has ``row``, ``column``, ``weight``, ``row_total`` and ``column_total``. Column factors begin at
-    1, or at ``start``. Each iteration fits the rows and then the columns; a division by zero gives zero.
-    Returns ``(row, row_factor)`` and ``(column, column_factor)``.
+    ``cells`` has ``row``, ``column`` and the positive ``weight``, ``row_total`` and ``column_total``. ``start``
+    holds the first column factors. Each iteration fits the rows and then the columns. Returns the tables
+    ``(row, row_factor)`` and ``(column, column_factor)``.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    columns = cells.select("column", F.lit(1.0).alias("column_factor")).distinct() if start is None else start
+    columns = start
     for remaining in reversed(range(iterations)):
         rows = _fit(cells, columns, "column", "row")
         if remaining % _ITERATIONS_PER_CUT == 0:
@@ -33,6 +32,5 @@ def balance(cells: DataFrame, iterations: int, start: DataFrame | None = None) -
 
 
 def _fit(cells: DataFrame, factors: DataFrame, known: str, wanted: str) -> DataFrame:
-    reached = F.sum(F.col("weight") * F.col(f"{known}_factor"))
-    factor = or_zero(F.try_divide(F.max(f"{wanted}_total"), reached))
+    factor = F.max(f"{wanted}_total") / F.sum(F.col("weight") * F.col(f"{known}_factor"))
     return cells.join(factors, known).groupBy(wanted).agg(factor.alias(f"{wanted}_factor"))

@@ -1,12 +1,13 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014).
 
 Chains shrink by half in each iteration and the number of edges never grows. A node's neighbours are reduced
-with ``min`` and joined back, never gathered, so a node may have any number of them.
+with ``min`` and never gathered, so a node may have any number of them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gatetally.operators.groups import with_group_aggregates
 from gatetally.scratch import materialize
 
 
@@ -15,25 +16,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest("node", "neighbour").alias("high"), F.least("node", "neighbour").alias("low"))
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        for star in (_large_star, _small_star):
+            edges = materialize(star(edges).distinct())
     return edges.toDF("node", "root")
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("smallest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge down to that node's smallest neighbour."""
-    below = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(below, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
+    ends = edges.withColumn("node", F.explode(F.array("low", "high")))
+    lowered = with_group_aggregates(ends, ["node"], ["low", "high"], {"smallest": (F.min, F.col("low"))})
+    return lowered.where(F.col("node") == F.col("low")).select("high", F.col("smallest").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie all of a node's lower neighbours to the smallest of them; the node keeps its edge to that one."""
+    tied = with_group_aggregates(edges, ["high"], ["low"], {"smallest": (F.min, F.col("low"))})
     high = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    tied = edges.join(_smallest_neighbours(edges), "high")
-    return tied.select(high.alias("high"), F.col("smallest").alias("low")).distinct()
+    return tied.select(high.alias("high"), F.col("smallest").alias("low"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

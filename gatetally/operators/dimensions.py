@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gatetally import schemas
 from gatetally.functions.numbers import or_zero
+from gatetally.operators.groups import with_group_aggregates
 from gatetally.operators.series import Series
 from gatetally.operators.state import usable
 from gatetally.schemas import DEVICE_KEY, STATION_ATTRIBUTES, STATION_KEY
@@ -112,12 +113,9 @@ def key_variants(readings: DataFrame) -> DataFrame:
         )
         .withColumn("folded", folded)
     )
-    families = (
-        spellings.groupBy("folded")
-        .agg(F.min(F.struct(-F.col("reading_count"), *DEVICE_KEY)).alias("main"), F.count("*").alias("members"))
-        .where(F.col("members") > 1)
-    )
-    return spellings.join(families, "folded").select(
+    of_family = {"main": (F.min, F.struct(-F.col("reading_count"), *DEVICE_KEY)), "members": (F.sum, F.lit(1))}
+    families = with_group_aggregates(spellings, ["folded"], DEVICE_KEY, of_family)
+    return families.where(F.col("members") > 1).select(
         *DEVICE_KEY,
         *(F.col(f"main.{name}").alias(f"main_{name}") for name in DEVICE_KEY),
         "reading_count",

@@ -8,6 +8,7 @@ from gatetally.functions.numbers import or_zero, sums
 from gatetally.operators import proximity
 from gatetally.operators.balancing import balance
 from gatetally.operators.components import connected_components
+from gatetally.operators.groups import with_group_aggregates
 from gatetally.operators.ridership import per_station, station_days
 from gatetally.scratch import materialize
 
@@ -36,18 +37,18 @@ def ridership_grid(
 
 def complexes(counts: DataFrame, devices: DataFrame, stations: DataFrame, radius_m: int = 200) -> DataFrame:
     """Each station's complex: all that chains of a shared ``unit`` or short walks lead to, with their entries."""
-    units = stations.groupBy("unit").agg(F.min("station_id").alias("neighbour"))
-    same_unit = stations.join(units, "unit").select(F.col("station_id").alias("node"), "neighbour")
+    units = with_group_aggregates(stations, ["unit"], ["station_id"], {"neighbour": (F.min, F.col("station_id"))})
+    same_unit = units.select(F.col("station_id").alias("node"), "neighbour")
     roots = connected_components(same_unit.union(proximity.spanning_links(stations, radius_m)))
-    members = stations.join(roots.withColumnRenamed("node", "station_id"), "station_id", "left").select(
-        "station_id", F.coalesce("root", "station_id").alias("complex_id")
+    members = materialize(
+        stations.join(roots.withColumnRenamed("node", "station_id"), "station_id", "left")
+        .join(per_station(counts, devices), "station_id", "left")
+        .select("station_id", F.coalesce("root", "station_id").alias("complex_id"), "entries")
     )
-    totals = (
-        members.join(per_station(counts, devices), "station_id", "left")
-        .groupBy("complex_id")
-        .agg(F.count("*").alias("complex_size"), or_zero(F.sum("entries")).alias("complex_entries"))
+    totals = {"complex_size": (F.sum, F.lit(1)), "complex_entries": (F.sum, or_zero("entries"))}
+    return with_group_aggregates(members, ["complex_id"], ["station_id"], totals).select(
+        "station_id", "complex_id", *totals
     )
-    return members.join(totals, "complex_id").select("station_id", *totals.columns)
 
 
 def closure_spillover(counts: DataFrame, devices: DataFrame, stations: DataFrame, radius_m: int = 1000) -> DataFrame:
@@ -96,34 +97,39 @@ def estimate_trips(
 
     Stations on one point behave alike, so sites are balanced and their trips then shared among their stations.
     """
-    busy = materialize(
+    busy = (
         per_station(counts, devices)
         .where((F.col("entries") > 0) & (F.col("exits") > 0))
         .join(proximity.located(stations), "station_id")
     )
-    sites = busy.groupBy("place").agg(
-        F.min("station_id").alias("site"), F.count("*").alias("stations"), *sums("entries", "exits")
-    )
-    # Rows of the matrix are destinations and columns are origins.
-    origins = sites.select(F.col("site").alias("column"), F.col("entries").alias("column_total"), "place")
-    destinations = sites.select(F.col("site").alias("row"), F.col("exits").alias("row_total"), "place")
+    of_site = {
+        "site": (F.min, F.col("station_id")),
+        "stations": (F.sum, F.lit(1)),
+        "site_entries": (F.sum, F.col("entries")),
+        "site_exits": (F.sum, F.col("exits")),
+    }
+    busy = materialize(with_group_aggregates(busy, ["place"], ["station_id"], of_site))
+    sites = busy.where(F.col("station_id") == F.col("site"))
+
+    # Columns of the matrix are origins, and rows are destinations.
+    origins = sites.select("site", "site_entries", "place").toDF("column", "column_total", "place")
+    destinations = sites.select("site", "site_exits", "place").toDF("row", "row_total", "other_place")
     cells = materialize(
-        proximity.within(origins, destinations.withColumnRenamed("place", "other_place"), longest_m)
+        proximity.within(origins, destinations, longest_m)
         .where(F.col("distance_m") >= shortest_m)
         .drop("place", "other_place")
         .withColumn("weight", F.exp(-F.col("distance_m") / decay_m))
     )
-    start = sites.select(F.col("site").alias("column"), F.col("stations").alias("column_factor"))
-    row_factors, column_factors = balance(cells, iterations, start)
+    start = sites.select("site", "stations").toDF("column", "column_factor")
+    row_factors, column_factors = balance(cells, start, iterations)
 
-    leaving = busy.join(origins, "place").join(column_factors, "column")
-    arriving = busy.join(destinations, "place").join(row_factors, "row")
-    push = F.col("column_factor") * F.col("entries") / F.col("column_total")
-    pull = F.col("row_factor") * F.col("exits") / F.col("row_total")
+    push = (F.col("column_factor") * F.col("entries") / F.col("site_entries")).alias("push")
+    pull = (F.col("row_factor") * F.col("exits") / F.col("site_exits")).alias("pull")
+    leaving = busy.withColumnsRenamed({"station_id": "origin_id", "site": "column"}).join(column_factors, "column")
+    arriving = busy.withColumnsRenamed({"station_id": "destination_id", "site": "row"}).join(row_factors, "row")
     return (
-        cells.join(leaving.select("column", F.col("station_id").alias("origin_id"), push.alias("push")), "column")
-        .join(arriving.select("row", F.col("station_id").alias("destination_id"), pull.alias("pull")), "row")
-        .select(
-            "origin_id", "destination_id", "distance_m", (F.col("push") * F.col("weight") * F.col("pull")).alias("trips")
-        )
+        cells.join(leaving.select("column", "origin_id", push), "column")
+        .join(arriving.select("row", "destination_id", pull), "row")
+        .withColumn("trips", F.col("push") * F.col("weight") * F.col("pull"))
+        .select("origin_id", "destination_id", "distance_m", "trips")
     )

@@ -114,10 +114,11 @@ def missing_weeks(pages: DataFrame, listing: DataFrame) -> DataFrame:
         .withColumn("missing", F.array_except(F.transform(weeks, F.date_from_unix_date), "landed_dates"))
         .select("*", F.posexplode(F.array_sort("missing")).alias("missing_no", "file_date"))
     )
-    gap = Window.partitionBy(F.date_sub("file_date", F.col("missing_no") * 7))
-    return missing.select(
+    gap_weeks = F.count("*").over(Window.partitionBy("gap")).cast("int")
+    described = missing.select(
         "file_date",
         F.array_contains("published_dates", F.col("file_date")).alias("published"),
         F.array_contains("landed_dates", F.date_add("file_date", 7)).alias("breaks_baseline"),
-        F.count("*").over(gap).cast("int").alias("gap_weeks"),
+        F.date_sub("file_date", F.col("missing_no") * 7).alias("gap"),
     )
+    return described.withColumn("gap_weeks", gap_weeks).drop("gap")

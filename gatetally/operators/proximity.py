@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gatetally.functions import geo
 from gatetally.functions.geo import AXES
+from gatetally.operators.groups import with_group_aggregates
 from gatetally.scratch import materialize
 
 # Distances are rounded to whole metres, so a search looks this much further than the distance asked for.
@@ -69,15 +70,14 @@ def nearest(stations: DataFrame, count: int = 3, radius_m: int = 1000) -> DataFr
     on_every_grid = materialize(shortlist).withColumn("reach", F.explode(F.lit(reaches)))
 
     homes = on_every_grid.withColumn("home", geo.cell(F.col("place"), (reach - _ROUNDING_M) / 2))
-    crowds = homes.groupBy("reach", "home").count()
     sites = (
-        homes.join(crowds, ["reach", "home"])
+        with_group_aggregates(homes, ["reach", "home"], ["station_id"], {"count": (F.sum, F.lit(1))})
         .groupBy("place")
         .agg(F.min(F.when(F.col("count") > count, reach).otherwise(reaches[0])).alias("reach"))
     )
     others = on_every_grid.withColumnsRenamed({"station_id": "neighbour_id", "place": "other_place"})
     found = _candidates(sites, others, reach, ["reach"]).where(F.col("distance_m") <= radius_m)
-    closest = (
+    closest = materialize(
         _leading(found, "place", ["distance_m", "neighbour_id"], count + 1)
         .groupBy("place")
         .agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id"))).alias("closest"))
@@ -105,11 +105,13 @@ def spanning_links(stations: DataFrame, radius_m: int) -> DataFrame:
     """
     side = radius_m / _CUBE_DIAGONAL
     places = located(stations).withColumn("home", geo.cell(F.col("place"), side))
-    grouped = materialize(places.join(places.groupBy("home").agg(F.min("station_id").alias("group")), "home"))
+    grouped = materialize(
+        with_group_aggregates(places, ["home"], ["station_id"], {"group": (F.min, F.col("station_id"))})
+    )
     links = [grouped.select(F.col("station_id").alias("node"), F.col("group").alias("neighbour"))]
 
     sites = grouped.groupBy("place", "group").agg(F.min("station_id").alias("site"))
-    sites = _split_boxes(sites.withColumn("box", F.col("group")), side)
+    sites = materialize(_split_boxes(sites.withColumn("box", F.col("group")), side))
     boxes = _boxes(sites)
     # A box lies within one radius of its first site, so boxes in reach have these within three.
     pairs = within(boxes, _as_others(boxes), 3 * radius_m + _ROUNDING_M).where(F.col("group") < F.col("other_group"))
@@ -137,13 +139,10 @@ def spanning_links(stations: DataFrame, radius_m: int) -> DataFrame:
 def _split_boxes(sites: DataFrame, side: float) -> DataFrame:
     """Cut each ``box`` along a grid. A part with few sites falls apart into them. A box is named after a site."""
     parts = sites.withColumns({"parent": F.col("box"), "part": geo.cell(F.col("place"), side)})
-    crowded = (
-        parts.groupBy("parent", "part")
-        .agg(F.min("site").alias("first_site"), F.count("*").alias("sites"))
-        .where(F.col("sites") > _FEW_SITES)
-    )
-    return parts.join(crowded, ["parent", "part"], "left").select(
-        "site", "place", "group", "parent", F.coalesce("first_site", "site").alias("box")
+    sizes = {"first_site": (F.min, F.col("site")), "sites": (F.sum, F.lit(1))}
+    box = F.when(F.col("sites") > _FEW_SITES, F.col("first_site")).otherwise(F.col("site"))
+    return with_group_aggregates(parts, ["parent", "part"], ["site"], sizes).select(
+        "site", "place", "group", "parent", box.alias("box")
     )
 
 

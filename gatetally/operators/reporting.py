@@ -9,6 +9,7 @@ from gatetally.operators.series import Series
 from gatetally.operators.state import usable
 from gatetally.rules import DEFAULT_RULES, CleaningRules
 from gatetally.schemas import DEVICE_KEY, STATION_KEY
+from gatetally.scratch import materialize
 
 DAYS_PER_FILE = 7
 AUDITS_PER_FILE = DAYS_PER_FILE * DAY // AUDIT_INTERVAL
@@ -97,7 +98,7 @@ def gaps(readings: DataFrame, min_seconds: int = 2 * AUDIT_INTERVAL) -> DataFram
     paired with the readings inside them.
     """
     silent_since = F.lag("end_ts").over(Window.partitionBy(*DEVICE_KEY).orderBy("start_ts"))
-    silences = (
+    silences = materialize(
         spans(readings, min_seconds)
         .select(*DEVICE_KEY, silent_since.alias("start_ts"), F.col("start_ts").alias("end_ts"))
         .where(F.col("end_ts") - F.col("start_ts") >= min_seconds)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gatetally.functions.clock import HOUR, audit_block, is_weekend, second_of_day, utc_date, weekday_no
 from gatetally.functions.numbers import named, sums
 from gatetally.operators.dimensions import device_directory
+from gatetally.operators.groups import with_group_aggregates
 from gatetally.operators.series import Series
 from gatetally.schemas import DEVICE_KEY, STATION_KEY
 from gatetally.scratch import materialize
@@ -154,11 +155,13 @@ def device_shares(counts: DataFrame, devices: DataFrame) -> DataFrame:
         .agg(*sums("entries", "exits"), F.count_if("active").alias("active_days"))
     )
     loads = materialize(device_stations(devices).join(totals, "device_id", "left").fillna(0))
-    ranked = Series.of(loads.withColumn("behind", -F.col("entries")), ["station_id"], ["behind", "device_id"])
+    compared = with_group_aggregates(
+        loads, ["station_id"], ["device_id"], {"station_entries": (F.sum, F.col("entries"))}
+    ).withColumn("behind", -F.col("entries"))
     return (
-        ranked.running_sum({"rank_no": F.lit(1), "entries_so_far": F.col("entries")})
+        Series.of(compared, ["station_id"], ["behind", "device_id"], sizes=loads.groupBy("station_id").count())
+        .running_sum({"rank_no": F.lit(1), "entries_so_far": F.col("entries")})
         .frame()
-        .join(loads.groupBy("station_id").agg(F.sum("entries").alias("station_entries")), "station_id")
         .select(
             "device_id",
             "station_id",

@@ -118,6 +118,7 @@ class Series:
         slices = materialize(
             rows.join(long_groups, list(keys), "left_semi")
             .repartitionByRange(math.ceil(total / slice_rows), *keys, *order)
+            .sortWithinPartitions(*keys, *order)
             .withColumn(_SLICE, F.spark_partition_id())
         )
         return cls(whole.unionByName(slices), keys, order, sliced=True)

@@ -3,10 +3,12 @@
 A day without counts is absent, not zero.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatetally.operators.balancing import balance
+from gatetally.functions.numbers import or_zero
 from gatetally.scratch import materialize
 
 
@@ -108,28 +110,39 @@ def linear_trends(days: DataFrame, min_days: int = 14) -> DataFrame:
 def fill_missing_days(days: DataFrame, iterations: int = 10) -> DataFrame:
     """Complete each station's days with estimates: its own level times the system's factor for the date.
 
-    Only dates between the station's first and last on which some station reported are filled.
+    Only dates between the station's first and last on which some station reported are filled. Levels and
+    factors are fitted in turn. Each station is one row, and only sums per date are collected, so an iteration
+    shuffles no stations.
     """
-    days = materialize(days.select(F.col("station_id").alias("row"), F.col("service_date").alias("column"), "entries"))
-    stations = days.groupBy("row").agg(
-        F.sum("entries").alias("row_total"), F.min("column").alias("first"), F.max("column").alias("last")
-    )
-    dates = days.groupBy("column").agg(F.sum("entries").alias("column_total"))
-    # Tables by date are bounded by the calendar, and broadcasting them keeps a date's stations apart.
-    cells = days.join(stations, "row").join(F.broadcast(dates), "column")
-    levels, factors = balance(
-        materialize(cells.select("row", "column", "row_total", "column_total", F.lit(1.0).alias("weight"))), iterations
-    )
+    if iterations < 1:
+        raise ValueError("at least one iteration is needed")
+    by_day = F.map_from_entries(F.collect_list(F.struct(F.unix_date("service_date"), "entries")))
+    stations = materialize(days.groupBy("station_id").agg(by_day.alias("by_day"), F.sum("entries").alias("total")))
+    reported = F.map_keys("by_day")
+
+    summed_factors = F.size("by_day")
+    for _ in range(iterations):
+        levels = stations.withColumn("level", or_zero(F.try_divide("total", summed_factors)))
+        per_day = levels.select("level", F.explode("by_day").alias("day_no", "entries")).groupBy("day_no")
+        factors = dict(per_day.agg(or_zero(F.try_divide(F.sum("entries"), F.sum("level")))).collect())
+        summed_factors = F.aggregate(reported, F.lit(0.0), lambda total, day_no: total + _look_up(factors, day_no))
+
+    day_no = F.col("day_no")
+    known, estimate = F.try_element_at("by_day", day_no), F.col("level") * _look_up(factors, day_no)
     return (
-        stations.join(levels, "row")
-        .withColumn("day_no", F.explode(F.sequence(F.unix_date("first"), F.unix_date("last"))))
-        .withColumn("column", F.date_from_unix_date("day_no"))
-        .join(F.broadcast(factors), "column")
-        .join(days, ["row", "column"], "left")
+        levels.withColumn("day_no", F.explode(F.sequence(F.array_min(reported), F.array_max(reported))))
+        .where(estimate.isNotNull())
         .select(
-            F.col("row").alias("station_id"),
-            F.col("column").alias("service_date"),
-            F.coalesce(F.col("entries").cast("double"), F.col("row_factor") * F.col("column_factor")).alias("entries"),
-            F.col("entries").isNull().alias("estimated"),
+            "station_id",
+            F.date_from_unix_date(day_no).alias("service_date"),
+            F.coalesce(known.cast("double"), estimate).alias("entries"),
+            known.isNull().alias("estimated"),
         )
     )
+
+
+def _look_up(by_day: Mapping[int, float], day_no: Column) -> Column:
+    """A day's value, or null, from a constant array."""
+    first, last = min(by_day, default=0), max(by_day, default=0)
+    values = ", ".join(f"{by_day[day]!r}D" if day in by_day else "double(NULL)" for day in range(first, last + 1))
+    return F.get(F.expr(f"array({values})"), day_no - first)

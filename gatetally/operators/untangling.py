@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from gatetally.functions.numbers import distance, named, or_zero
 from gatetally.operators.decumulation import device_series, has_outlier, with_steps
+from gatetally.operators.groups import with_group_aggregates
 from gatetally.operators.series import Series
 from gatetally.rules import DEFAULT_RULES, CleaningRules, Counter
 from gatetally.schemas import DEVICE_KEY
@@ -39,7 +40,7 @@ def untangle(readings: DataFrame, min_offset: int = MIN_OFFSET, rules: CleaningR
     is_move = F.coalesce(F.greatest("entry_step", "exit_step") >= min_offset, F.lit(False))
     series = with_steps(device_series(readings), rules).running_sum({"move_no": is_move.cast("int")})
     moves = series.frame().where(is_move).drop("description")
-    switches = _switches(series.regroup(moves, DEVICE_KEY, ["move_no"]), rules)
+    switches = materialize(_switches(series.regroup(moves, DEVICE_KEY, ["move_no"]), rules))
 
     is_switch = is_move & F.col("register").isNotNull()
     traffic = {
@@ -68,9 +69,10 @@ def _switches(moves: Series, rules: CleaningRules) -> DataFrame:
     leaves = F.col("register") == 1
     bounds = {}
     for counter in rules.counters:
-        bounds[f"{counter.name}_least"] = F.max(F.when(~leaves, -_change(counter)))
-        bounds[f"{counter.name}_most"] = F.min(F.when(leaves, _change(counter)))
-    episodes = numbered.groupBy(*DEVICE_KEY, "episode").agg(*named(bounds)).dropna()
+        bounds[f"{counter.name}_least"] = (F.max, F.when(~leaves, -_change(counter)))
+        bounds[f"{counter.name}_most"] = (F.min, F.when(leaves, _change(counter)))
+    # A move that nothing undoes has no bound from below, and is no episode.
+    episodes = with_group_aggregates(numbered, [*DEVICE_KEY, "episode"], ["move_no"], bounds).dropna(subset=[*bounds])
 
     same_passages = reduce(
         and_, (F.col(f"{counter.name}_least") <= F.col(f"{counter.name}_most") for counter in rules.counters)
@@ -82,7 +84,7 @@ def _switches(moves: Series, rules: CleaningRules) -> DataFrame:
         shared = _change(counter) - F.when(leaves, offset).otherwise(-offset)
         own = F.when(F.col("move_no") > F.col("episode"), _advance(counter))
         traffic[counter.passages] = F.when(same_passages, shared.cast("bigint")).otherwise(own)
-    return numbered.join(episodes, [*DEVICE_KEY, "episode"]).select(*DEVICE_KEY, "move_no", "register", *named(traffic))
+    return episodes.select(*DEVICE_KEY, "move_no", "register", *named(traffic))
 
 
 def _in_episodes(moves: Series, rules: CleaningRules) -> DataFrame:

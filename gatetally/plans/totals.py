@@ -9,7 +9,7 @@ from gatetally.functions.clock import utc_date
 from gatetally.functions.numbers import sums
 from gatetally.operators.ridership import per_station
 from gatetally.schemas import BIGINT, DATE, schema
-from gatetally.scratch import scratch_scope
+from gatetally.scratch import materialize, scratch_scope
 from gatetally.sources.store import Table, TableStore, partitions_of
 
 DAILY_TOTALS = Table(
@@ -44,7 +44,7 @@ def add_to_totals(counts: DataFrame, devices: DataFrame, totals: str) -> list[da
             last_file_date=F.col("file_date"),
         )
         with scratch_scope(store.spark):
-            store.merge(DAILY_TOTALS, days.withColumn("month", F.trunc("service_date", "month")), _add_up)
+            store.merge(DAILY_TOTALS, materialize(days).withColumn("month", F.trunc("service_date", "month")), _add_up)
         added.extend(day.isoformat() for day in new_files)
         store.commit()
     return new_files

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from gatetally import schemas
 from gatetally.functions.numbers import or_zero
 from gatetally.operators import dimensions
+from gatetally.scratch import materialize
 from gatetally.session import run_together
 from gatetally.sources.store import Table, TableStore
 
@@ -88,8 +89,8 @@ class Warehouse(TableStore):
         self.notes["largest_count_id"] = max(largest, self.notes.get("largest_count_id", 0))
 
     def directory(self) -> DataFrame:
-        """Every device with its station's keys and attributes."""
-        return dimensions.device_directory(self.read(STATIONS), self.read(DEVICES))
+        """Every device with its station's keys and attributes, computed now so that joins know its size."""
+        return materialize(dimensions.device_directory(self.read(STATIONS), self.read(DEVICES)))
 
     def keyed_counts(self, file_dates: Collection[date] | None = None) -> DataFrame:
         """The stored counts with the ids and keys of their devices and stations."""

@@ -25,7 +25,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return a scan of the written result, which has no lineage."""
+    """Compute the rows once and return a scan of the written result.
+
+    The scan has no lineage, and Spark knows its true size when it decides whether to broadcast it.
+    """
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -101,8 +101,11 @@ class TableStore:
         self.replace(table, self.read(table).join(rows, list(key), "left_anti").unionByName(rows))
 
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite only the partitions that the rows fall in, as ``combine`` of their stored and new rows."""
-        rows = materialize(rows.select(table.schema.names))
+        """Rewrite only the partitions that the rows fall in, as ``combine`` of their stored and new rows.
+
+        The rows are computed twice; materialize them first if that is costly.
+        """
+        rows = rows.select(table.schema.names)
         touched = partitions_of(rows, table.partition_by)
         self.replace(table, combine(self.read(table, touched).unionByName(rows)), touched)
 

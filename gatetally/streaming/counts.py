@@ -8,6 +8,7 @@ from gatetally.functions.clock import AUDIT_INTERVAL, DAY, period_no, utc_date
 from gatetally.functions.numbers import sums
 from gatetally.operators.ridership import per_station
 from gatetally.schemas import BIGINT, DATE, TEXT, schema
+from gatetally.scratch import materialize
 from gatetally.sources.store import Table, TableStore
 from gatetally.streaming.sink import into_store
 
@@ -40,12 +41,12 @@ def track_station_windows(
         block_start = F.col("block") * AUDIT_INTERVAL
         starts = F.array(*(block_start - back for back in range(0, DAY, AUDIT_INTERVAL)))
         windows = (
-            per_station(batch, devices, block=period_no(F.col("ts"), AUDIT_INTERVAL))
+            materialize(per_station(batch, devices, block=period_no(F.col("ts"), AUDIT_INTERVAL)))
             .join(stations.select("station_id", "station_name"), "station_id", "left")
             .withColumn("window_start", F.explode(starts))
             .withColumn("month", F.trunc(utc_date(F.col("window_start")), "month"))
         )
-        store.merge(STATION_WINDOWS, _add_up(windows), _add_up)
+        store.merge(STATION_WINDOWS, windows, _add_up)
 
     return into_store(counts.select("device_id", "ts", "entries", "exits"), root, apply, every)
 
