@@ -1,4 +1,4 @@
-"""Judge each device's week from its readings: name its fault from past verdicts, or score it without any."""
+"""Assess each device's week from its readings: name its fault from past verdicts, or score it without any."""
 
 from collections.abc import Callable
 from datetime import date

@@ -51,6 +51,7 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, restarts: int = 4)
 
     assigned = best.transform(points).drop("features")
     centre = F.array(*(F.avg(F.get("profile", no)) for no in range(_PROFILE_LENGTH)))
+    # One row per cluster.
     centres = F.broadcast(assigned.groupBy("cluster_no").agg(centre.alias("centre")))
     squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
     return assigned.join(centres, "cluster_no").select(

@@ -4,8 +4,8 @@ A faulty device reports from two registers in turn. The ordinary repair subtract
 yields the traffic of two intervals for each one and so about doubles it. Here the registers are told apart:
 
 * A *move* is a reading at which either counter changes by ``min_offset`` or more.
-* A move *undoes* the one before if it lands close to where that one started. Moves that undo each other form an
-  *episode*: the odd ones leave the main register and the even ones return to it.
+* A move *undoes* the one before if it soon goes back to about where that one started. Moves that undo each
+  other form an *episode*: the odd ones leave the main register and the even ones return to it.
 * Traffic is never negative, so each leaving move bounds the offset between the registers from above, and each
   returning move from below. If the bounds agree, the registers count the same passages; with the offset taken
   out, a move leaves its interval's traffic. Quiet hours pin the offset to within a few passages, and its error
@@ -20,6 +20,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatetally.functions.clock import DAY
 from gatetally.functions.numbers import distance, named, or_zero
 from gatetally.operators.decumulation import device_series, has_outlier, with_steps
 from gatetally.operators.groups import with_group_aggregates
@@ -30,6 +31,9 @@ from gatetally.scratch import materialize
 
 MIN_OFFSET = 3000
 
+# Moves further apart than this belong to different episodes.
+_LONGEST_STAY = 2 * DAY
+
 
 def untangle(readings: DataFrame, min_offset: int = MIN_OFFSET, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every usable reading with its ``register`` (0 main, 1 other) and the traffic since the reading before.
@@ -40,7 +44,7 @@ def untangle(readings: DataFrame, min_offset: int = MIN_OFFSET, rules: CleaningR
     is_move = F.coalesce(F.greatest("entry_step", "exit_step") >= min_offset, F.lit(False))
     series = with_steps(device_series(readings), rules).running_sum({"move_no": is_move.cast("int")})
     moves = series.frame().where(is_move).drop("description")
-    switches = materialize(_switches(series.regroup(moves, DEVICE_KEY, ["move_no"]), rules))
+    switches = materialize(_switches(series.regroup(moves, DEVICE_KEY, ["move_no"]), min_offset, rules))
 
     is_switch = is_move & F.col("register").isNotNull()
     traffic = {
@@ -63,9 +67,9 @@ def untangle(readings: DataFrame, min_offset: int = MIN_OFFSET, rules: CleaningR
     )
 
 
-def _switches(moves: Series, rules: CleaningRules) -> DataFrame:
+def _switches(moves: Series, min_offset: int, rules: CleaningRules) -> DataFrame:
     """The moves that belong to episodes, with the register they switch to and their traffic."""
-    numbered = materialize(_in_episodes(moves, rules))
+    numbered = materialize(_in_episodes(moves, min_offset, rules))
     leaves = F.col("register") == 1
     bounds = {}
     for counter in rules.counters:
@@ -87,13 +91,17 @@ def _switches(moves: Series, rules: CleaningRules) -> DataFrame:
     return episodes.select(*DEVICE_KEY, "move_no", "register", *named(traffic))
 
 
-def _in_episodes(moves: Series, rules: CleaningRules) -> DataFrame:
+def _in_episodes(moves: Series, min_offset: int, rules: CleaningRules) -> DataFrame:
     """Give each move its ``episode`` (the number of the episode's first move) and the ``register`` it leads to."""
-    plausible = reduce(and_, (_advance(counter) < 2 * counter.limit for counter in rules.counters))
-    comes_back = reduce(or_, (_advance(counter) < F.col(counter.step) for counter in rules.counters))
-    opens = F.when(~F.coalesce(plausible & comes_back, F.lit(False)), F.col("move_no"))
+    lands_nearby = reduce(and_, (_advance(counter) < 2 * counter.limit for counter in rules.counters))
+    cancels = reduce(or_, (_cancels(counter, min_offset) for counter in rules.counters))
+    is_soon = F.col("ts") - F.col("moved_at") <= _LONGEST_STAY
+    opens = F.when(~F.coalesce(lands_nearby & cancels & is_soon, F.lit(False)), F.col("move_no"))
+    last_move = {"moved_at": F.col("ts")}
+    for counter in rules.counters:
+        last_move |= {f"{counter.name}_left_at": F.col(counter.before), f"{counter.name}_moved": _change(counter)}
     return (
-        moves.preceding({f"{counter.name}_left_at": F.col(counter.before) for counter in rules.counters})
+        moves.preceding(last_move)
         .latest_before({"episode": opens})
         .frame()
         .withColumn("episode", F.coalesce(opens, "episode"))
@@ -105,6 +113,13 @@ def _change(counter: Counter) -> Column:
     return F.col(counter.total).cast("decimal(20, 0)") - F.col(counter.before)
 
 
+def _cancels(counter: Counter, min_offset: int) -> Column:
+    """Whether a large change takes back most of the move before it."""
+    change, earlier = _change(counter), F.col(f"{counter.name}_moved")
+    smaller = F.least(F.abs(change), F.abs(earlier))
+    return (smaller >= min_offset) & (F.abs(change + earlier) < smaller)
+
+
 def _advance(counter: Counter) -> Column:
     """How far a move lands from where the move before it started."""
     return distance(F.col(counter.total), F.col(f"{counter.name}_left_at"))

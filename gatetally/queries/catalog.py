@@ -1,30 +1,33 @@
 """Look up queries by name, and the SQL that states what they return.
 
-``sql/`` says in plain DuckDB SQL, with no thought for scale, what each query with a fixed result computes. The
-tests compare the two. A file's first line may list what it uses as tables::
+``sql/NAME.sql`` says in plain DuckDB SQL, with no thought for scale, what a query with a fixed result computes;
+the tests compare the two. Steps that several queries share are in ``sql/parts/``. A file's first line may list
+the files that it uses as tables::
 
     -- uses: parse_readings AS arriving, decumulate, (stream_weekly_load)
 
-``x AS y`` fills the input ``y`` of the files that follow, unless an outer file has filled it already. A name in
-brackets is worked out on its own, with its own inputs.
+``x AS y`` makes ``x`` the input ``y`` of the files that follow, unless an outer file has chosen one already. A
+name in brackets is worked out on its own, with its own inputs.
 """
 
 import inspect
 import re
 from collections.abc import Callable
-from importlib.resources import files as package_files
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gatetally.queries import cleaning, faults, files, fleet, loads, places, streams, traffic, upkeep
+from gatetally.sources.tables import SCHEMAS
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _MODULES = (files, loads, fleet, cleaning, faults, upkeep, traffic, places, streams)
-_SQL_FOLDER = package_files("gatetally.queries") / "sql"
+_SQL_FOLDER = resources.files("gatetally.queries") / "sql"
 
 
 def all_queries() -> dict[str, Query]:
+    """The public functions of the query modules."""
     return {
         name: function
         for module in _MODULES
@@ -38,25 +41,27 @@ def has_sql(name: str) -> bool:
 
 
 def sql_definition(name: str) -> str:
-    """One self-contained statement over the tables of a data folder."""
+    """A query or part as one statement over the tables of a data folder."""
     tables: dict[str, str] = {}
-
-    def include(used: str) -> None:
-        table, _, role = used.partition(" AS ")
-        if (role or table) in tables:
-            return
-        if role:
-            include(table)
-            tables[role] = f"SELECT * FROM {table}"
-        elif table.startswith("("):
-            tables[table.strip("()")] = sql_definition(table.strip("()"))
-        elif has_sql(table):
-            text = (_SQL_FOLDER / f"{table}.sql").read_text(encoding="utf-8")
-            if uses := re.match(r"-- uses: (.*)", text):
-                for each in uses[1].split(", "):
-                    include(each)
-            tables[table] = text
-
-    include(name)
+    _include(name, tables)
     definitions = ",\n".join(f"{table} AS (\n{text})" for table, text in tables.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"
+
+
+def _include(used: str, tables: dict[str, str]) -> None:
+    """Add one item of a "uses" line to ``tables``, after everything that it uses itself."""
+    name, _, role = used.strip("()").partition(" AS ")
+    if (role or name) in tables | SCHEMAS:
+        return
+    if role:
+        _include(name, tables)
+        tables[role] = f"SELECT * FROM {name}"
+    elif used.startswith("("):
+        tables[name] = sql_definition(name)
+    else:
+        folder = _SQL_FOLDER if has_sql(name) else _SQL_FOLDER / "parts"
+        text = (folder / f"{name}.sql").read_text(encoding="utf-8")
+        if uses := re.match(r"-- uses: (.*)", text):
+            for item in uses[1].split(", "):
+                _include(item, tables)
+        tables[name] = text

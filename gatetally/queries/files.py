@@ -45,8 +45,8 @@ def download_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_weekly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the weekly text files with its file, position, date and layout."""
     lines = read_lines(spark, list_weekly_files(spark, unpacked_files(spark, data_dir)))
-    layout = file_names.layout(F.col("file_date"))
-    return lines.select("file_name", F.col("line_no").alias("line_index"), "file_date", layout.alias("layout"), "raw_line")
+    layout = file_names.layout(F.col("file_date")).alias("layout")
+    return lines.select("file_name", F.col("line_no").alias("line_index"), "file_date", layout, "raw_line")
 
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@ WITH changes AS (
     SELECT *, value - lag(value) OVER (PARTITION BY ca, unit, scp, counter ORDER BY ts, file_date, line_no) AS change
     FROM counter_values
 ), runs AS (
-    SELECT *, count(*) FILTER (change > 0) OVER (PARTITION BY ca, unit, scp, counter ORDER BY ts, file_date, line_no) AS run
+    SELECT *,
+           count(*) FILTER (change > 0)
+               OVER (PARTITION BY ca, unit, scp, counter ORDER BY ts, file_date, line_no) AS run
     FROM changes
 )
 SELECT ca, unit, scp, counter, row_number() OVER (PARTITION BY ca, unit, scp, counter ORDER BY run)::INT AS run_no,

@@ -1,5 +1,6 @@
 WITH spellings AS (
-    SELECT ca, unit, scp, count(*) AS reading_count, min(file_date) AS first_file_date, max(file_date) AS last_file_date,
+    SELECT ca, unit, scp, count(*) AS reading_count,
+           min(file_date) AS first_file_date, max(file_date) AS last_file_date,
            [translate(trim(part, ' ' || chr(9)), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
             FOR part IN [ca, unit, scp]] AS folded
     FROM readings

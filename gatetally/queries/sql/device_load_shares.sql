@@ -1,6 +1,7 @@
 -- uses: station_counts
 WITH loads AS (
-    SELECT device_id, station_id, coalesce(sum(entries), 0)::BIGINT AS entries, coalesce(sum(exits), 0)::BIGINT AS exits,
+    SELECT device_id, station_id,
+           coalesce(sum(entries), 0)::BIGINT AS entries, coalesce(sum(exits), 0)::BIGINT AS exits,
            count(DISTINCT service_date) FILTER (entries > 0 OR exits > 0) AS active_days
     FROM devices LEFT JOIN station_counts USING (device_id, station_id)
     WHERE station_id IS NOT NULL

@@ -2,7 +2,8 @@
 -- One row per group of five fields, or per line of the wrong width, with the reason if it is no reading.
 WITH lines AS (
     SELECT *,
-           string_split(regexp_replace(replace(raw_line, chr(0), ''), '^[[:space:]]+|[[:space:]]+$', '', 'g'), ',') AS f,
+           regexp_replace(replace(raw_line, chr(0), ''), '^[[:space:]]+|[[:space:]]+$', '', 'g') AS cleaned,
+           string_split(cleaned, ',') AS f,
            len(f)::INT AS field_count,
            CASE layout WHEN 'modern' THEN field_count = 11 ELSE field_count % 5 = 3 END AS fits,
            CASE layout WHEN 'modern' THEN 6 ELSE 3 END AS leading_fields

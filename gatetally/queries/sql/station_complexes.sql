@@ -6,7 +6,8 @@ WITH RECURSIVE links AS (
 ), reachable AS (
     SELECT * FROM links
     UNION
-    SELECT reachable.station_id, links.neighbour_id FROM reachable JOIN links ON links.station_id = reachable.neighbour_id
+    SELECT reachable.station_id, links.neighbour_id
+    FROM reachable JOIN links ON links.station_id = reachable.neighbour_id
 )
 SELECT reachable.station_id, min(neighbour_id) AS complex_id, count(*) AS complex_size,
        coalesce(sum(entries), 0)::BIGINT AS complex_entries

@@ -1,6 +1,7 @@
 -- uses: weekly_steps
 WITH steps AS (
-    SELECT ca, unit, scp, file_date, place, unnest(['entry', 'exit']) AS counter, unnest([entry_step, exit_step]) AS step
+    SELECT ca, unit, scp, file_date, place,
+           unnest(['entry', 'exit']) AS counter, unnest([entry_step, exit_step]) AS step
     FROM weekly_steps
     WHERE place > 1
 ), candidates AS (

@@ -13,7 +13,8 @@ SELECT 'state_without_device', count(*), (SELECT count(*) FROM previous_readings
 FROM previous_readings
 UNION ALL
 SELECT 'state_behind_counts', count(*),
-       count(*) FILTER (EXISTS (FROM turnstile_counts WHERE device_id = state.device_id AND file_date > state.file_date))
+       count(*) FILTER (EXISTS (
+           FROM turnstile_counts WHERE device_id = state.device_id AND file_date > state.file_date))
 FROM previous_readings AS state
 UNION ALL
 SELECT 'count_without_device', count(*), (SELECT count(*) FROM turnstile_counts ANTI JOIN devices USING (device_id))

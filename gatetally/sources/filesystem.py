@@ -41,6 +41,11 @@ class FileSystem:
             return []
         return sorted(map(_file_info, self._fs.listStatus(self._path(folder))))
 
+    def last_match(self, pattern: str) -> FileInfo | None:
+        """The last by name of the entries that match a glob, without bringing all the others into Python."""
+        statuses = self._fs.globStatus(self._path(pattern))
+        return _file_info(statuses[-1]) if statuses else None
+
     def make_folder(self, folder: str) -> None:
         self._fs.mkdirs(self._path(folder))
 

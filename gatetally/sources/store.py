@@ -54,8 +54,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
-        commits = [entry for entry in self._files.entries(f"{self.root}/_commits") if entry.name.endswith(".json")]
-        latest = json.loads(self._files.read_bytes(commits[-1].path)) if commits else {}
+        last_commit = self._files.last_match(f"{self.root}/_commits/*.json")
+        latest = json.loads(self._files.read_bytes(last_commit.path)) if last_commit else {}
         self.version: int = latest.get("version", 0)
         self.notes: dict[str, Any] = latest.get("notes", {})
         self._schemas: dict[str, str] = latest.get("schemas", {})

@@ -79,7 +79,8 @@ def _counts(rng: random.Random, device_ids: list) -> Iterator[tuple]:
         for day in range(rng.choice([0, 0, 0, 30, 55]), 63):
             service_date = date(2017, 10, 21) + timedelta(day)
             for _ in range(30 if device_id == 5 else rng.choice([0, 1, 1, 2])):
-                ts = _midnight(service_date) + rng.choice([0, 6, 14, 22, rng.randrange(24)]) * HOUR + rng.choice([0, 0, 1])
+                hour = rng.choice([0, 6, 14, 22, rng.randrange(24)])
+                ts = _midnight(service_date) + hour * HOUR + rng.choice([0, 0, 1])
                 passages = (rng.choice([0, rng.randint(0, size), size]), rng.randint(0, size))
                 week = date(2017, 10, 28) + timedelta(7 * min(8, day // 7 + (rng.random() < 0.05)))
                 rows.append((device_id, ts, rng.choice(_TEXTS), *passages, week))
@@ -144,12 +145,14 @@ def _lines(rng: random.Random) -> Iterator[tuple]:
 
 def _corrupt(rng: random.Random, line: str) -> str:
     at = rng.randrange(len(line))
-    damaged = [line[:at], line[:at] + "\0" + line[at:], line[:at] + "," + line[at:], line + "9" * 20, f"\t{line}\x0b\0 ", ""]
-    return rng.choice(damaged + [line.replace(":00:", ":60:", 1)]) if rng.random() < 0.1 else line
+    damaged = [line[:at], line[:at] + "\0" + line[at:], line[:at] + "," + line[at:], line + "9" * 20]
+    damaged += [f"\t{line}\x0b\0 ", "", line.replace(":00:", ":60:", 1)]
+    return rng.choice(damaged) if rng.random() < 0.1 else line
 
 
 def _pages(rng: random.Random) -> Iterator[tuple]:
-    anchors = ['<a href="d/{}">', "<A HREF={} >", "<a\ntitle='>' href = '{}'>", '<a href="{}?x">', "<!-- <a href={}> -->"]
+    anchors = ['<a href="d/{}">', "<A HREF={} >", "<a\ntitle='>' href = '{}'>"]
+    anchors += ['<a href="{}?x">', "<!-- <a href={}> -->"]
     for page_id in range(12):
         names = [file_name(file_date(days)) for days in (-35, -7, 0, 4, 7, 14, 18, 21, 28, 63)]
         html = "".join(rng.choice(anchors).format(name) for name in rng.choices(names, k=rng.randrange(20)))
@@ -160,4 +163,5 @@ def _pages(rng: random.Random) -> Iterator[tuple]:
 
 def _listing() -> Iterator[tuple]:
     yield from ((file_name(file_date(days)), None if days else 0, None) for days in (-60, -14, -5, 0, 26, 27, 35))
-    yield from ((name, 9, None) for name in ("old/turnstile_180113.txt", "turnstile_180120.txt\n", "turnstile_181340.txt"))
+    for name in ("old/turnstile_180113.txt", "turnstile_180120.txt\n", "turnstile_181340.txt"):
+        yield name, 9, None

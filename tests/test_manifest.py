@@ -36,7 +36,8 @@ def test_links_are_what_a_browser_sees(spark, name):
 
 
 def test_copies_of_a_page_count_once(spark):
-    html = '<a href="d/turnstile_180106.txt">' * 2 + '<a href="d/turnstile_180106.txt?x=1"><a href="turnstile_1801.txt">'
+    html = '<a href="d/turnstile_180106.txt">' * 2
+    html += '<a href="d/turnstile_180106.txt?x=1"><a href="turnstile_1801.txt">'
     pages = small_table(spark, [(1, "https://host.example/open/index.html", None, html)] * 3, schemas.INDEX_PAGES)
     assert rows_of(manifest.file_links(pages), "file_url", "occurrences") == [
         ("https://host.example/open/d/turnstile_180106.txt", 2)

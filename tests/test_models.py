@@ -1,4 +1,4 @@
-"""Models are judged on data they did not learn from, and must not depend on it or on the order of rows."""
+"""Models are measured on data they did not learn from, and must not depend on it or on the order of rows."""
 
 import math
 
@@ -27,7 +27,8 @@ def test_the_forecast_beats_each_stations_mean_without_seeing_the_future(spark,
     known = [(means[station], predicted, actual) for station, _, predicted, actual in rows if actual is not None]
     mean, predicted, actual = np.array(known).T
     assert np.abs(predicted - actual).sum() <= 0.75 * np.abs(mean - actual).sum()
-    assert [row[:3] for row in rows_of(forecast.forecast_entries(past, FIRST_FORECAST_DAY))] == [row[:3] for row in rows]
+    blind = rows_of(forecast.forecast_entries(past, FIRST_FORECAST_DAY))
+    assert [row[:3] for row in blind] == [row[:3] for row in rows]
 
 
 def test_the_forecast_is_whole_and_finite_on_awkward_counts(spark, awkward_dir):
@@ -57,8 +58,8 @@ def test_fewer_profiles_than_clusters(spark, station_count):
 
 def test_faults_are_named_from_earlier_verdicts_only(spark, sample_dir):
     classified = faults.classify_device_issues(spark, sample_dir)
-    judged = rows_of(classified.dropna(), "predicted_issue", "reviewed_issue")
-    assert np.mean([predicted == verdict for predicted, verdict in judged]) >= 0.75
+    labelled = rows_of(classified.dropna(), "predicted_issue", "reviewed_issue")
+    assert np.mean([predicted == verdict for predicted, verdict in labelled]) >= 0.75
 
     readings, labels = read_tables(spark, sample_dir, "readings", "issue_labels")
     earlier = labels.where(F.col("file_date") < FIRST_UNSEEN_FILE)
@@ -76,9 +77,9 @@ def test_predictions_come_from_the_training_labels(spark, awkward_dir, kept, pos
 
 
 def test_faulty_weeks_score_higher_than_sound_ones(spark, sample_dir):
-    judged = rows_of(faults.score_device_weeks(spark, sample_dir).dropna(), "reviewed_issue", "anomaly_score")
-    sound = np.array([score for issue, score in judged if issue == "none"])
-    faulty = np.array([score for issue, score in judged if issue != "none"])
+    labelled = rows_of(faults.score_device_weeks(spark, sample_dir).dropna(), "reviewed_issue", "anomaly_score")
+    sound = np.array([score for issue, score in labelled if issue == "none"])
+    faulty = np.array([score for issue, score in labelled if issue != "none"])
     assert np.mean(np.sign(faulty[:, None] - sound) / 2 + 0.5) >= 0.8
 
 

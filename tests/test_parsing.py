@@ -75,7 +75,8 @@ def test_moments_agree_with_the_standard_library(spark):
             return int(moment.replace(tzinfo=UTC).timestamp())
         return None
 
-    parts = product(["0", "2", "02", "12", "13"], ["0", "1", "29", "31", "001"], ["0", "00", "68", "69", "0000", "1500", "2016"])
+    months, days = ["0", "2", "02", "12", "13"], ["0", "1", "29", "31", "001"]
+    parts = product(months, days, ["0", "00", "68", "69", "0000", "1500", "2016"])
     dates = [mark.join(part) for part in parts for mark in "-/"] + ["", "1-2/18", " 1-2-18", "1-2-18  ", "2018-01-02"]
     times = ["0:0:0", "  23:59:59", "24:00:00", "1:60:0", "1:1:60", "1:1", "1:1:1 ", "1:1:1.5", "001:1:1", ""]
     inputs = list(product(dates, times))

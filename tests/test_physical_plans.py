@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from gatetally.operators import parsing
+from gatetally.operators import dimensions, parsing
+from gatetally.operators.groups import with_group_aggregates
 from gatetally.queries import cleaning, places, traffic
 from gatetally.sources.tables import read_table
+from tests.builders import session_with
 
 
 def plan_of(frame) -> str:
@@ -37,3 +40,36 @@ def test_reports_read_only_the_columns_they_use(spark, sample_dir):
 )
 def test_no_python_and_no_joins_without_keys(spark, sample_dir, query):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(query(spark, sample_dir)))
+
+
+@pytest.fixture
+def skewed(spark):
+    """90,000 readings, a third from one device, in a session where nothing is small enough to broadcast."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    rows = session_with(spark, settings).range(90_000, numPartitions=16)
+    return rows.selectExpr("'A' AS ca", "'R' AS unit", "string(if(id % 3 = 0, 0, id % 500)) AS scp", "id AS line_no")
+
+
+def largest_share_of_a_task(rows) -> float:
+    tasks = rows.withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    assert len(tasks) == 90_000
+    return tasks.value_counts(normalize=True).max()
+
+
+def test_looking_up_ids_splits_a_hot_device(skewed):
+    directory = skewed.sparkSession.range(500).selectExpr(
+        "'A' AS ca", "'R' AS unit", "string(id) AS scp", "1 AS station_id", "id AS device_id"
+    )
+    assert largest_share_of_a_task(dimensions.with_ids(skewed, directory)) < 0.1
+
+
+def test_group_aggregates_split_a_hot_group(skewed):
+    counted = with_group_aggregates(skewed, ["scp"], ["line_no"], {"rows": (F.sum, F.lit(1))})
+    assert largest_share_of_a_task(counted) < 0.1
+    assert counted.select("scp", "rows").distinct().exceptAll(skewed.groupBy("scp").count()).isEmpty()
