@@ -8,6 +8,8 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 AUDIT_INTERVAL = 4 * HOUR
 
+_PERIODS_TO_2100 = 1700
+
 
 def period_no(ts: Column, seconds: int) -> Column:
     """Which period of the given length holds the moment, counted from 1970; negative before."""
@@ -49,3 +51,8 @@ def wall_clock_epoch() -> Column:
 def utc_text(ts: Column) -> Column:
     """The moment as 'YYYY-MM-DD HH:MM:SS'."""
     return (wall_clock_epoch() + ts.cast("interval second")).cast("string")
+
+
+def storage_period(ts: Column) -> Column:
+    """A four-week period to partition by. Clocks before 1970 or after 2100 share one each, which bounds them."""
+    return F.least(F.greatest(period_no(ts, 4 * WEEK), F.lit(-1)), F.lit(_PERIODS_TO_2100))

@@ -21,7 +21,7 @@ from gatetally.scratch import materialize
 DAY_PARTS = {"morning": (6, 14), "evening": (14, 22)}
 UNKNOWN_LINE = "?"
 
-# 2 ** 14 buckets estimate a distinct count to about 0.8 percent.
+# Keeping the 2 ** 14 smallest hashes estimates a distinct count to about 0.8 percent, and a smaller one exactly.
 _SKETCH_BITS = 14
 
 
@@ -203,16 +203,17 @@ def commuter_balance(counts: DataFrame, devices: DataFrame) -> DataFrame:
 def active_devices(counts: DataFrame, spans_in_days: Sequence[int] = (1, 7, 28)) -> DataFrame:
     """Per day: estimates of the devices with any passage in the spans that end on it.
 
-    Each day is sketched once, and the spans merge those sketches instead of reading the counts again.
+    Each day is sketched once, and the spans merge those sketches instead of reading the counts again. A theta
+    sketch depends on the set of devices alone, not on the order or repetition of rows.
     """
     days = (
         counts.where(F.col("device_id").isNotNull() & _is_active())
         .groupBy(_service_date().alias("day"))
-        .agg(F.count("*").alias("active_rows"), F.hll_sketch_agg("device_id", _SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("active_rows"), F.theta_sketch_agg("device_id", _SKETCH_BITS).alias("sketch"))
     )
-    age = F.col("age")
+    age, sketch = F.col("age"), F.col("sketch")
     estimates = {
-        f"devices_{span}": F.hll_sketch_estimate(F.hll_union_agg(F.when(age < span, F.col("sketch"))))
+        f"devices_{span}": F.theta_sketch_estimate(F.theta_union_agg(F.when(age < span, sketch), _SKETCH_BITS))
         for span in spans_in_days
     }
     return (

@@ -3,13 +3,15 @@
 A day without counts is absent, not zero.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.functions.numbers import or_zero
+from gatetally.schemas import DATE, INT, schema
 from gatetally.scratch import materialize
+from gatetally.sources.tables import small_table
 
 
 def rolling(days: DataFrame) -> DataFrame:
@@ -116,33 +118,35 @@ def fill_missing_days(days: DataFrame, iterations: int = 10) -> DataFrame:
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    by_day = F.map_from_entries(F.collect_list(F.struct(F.unix_date("service_date"), "entries")))
-    stations = materialize(days.groupBy("station_id").agg(by_day.alias("by_day"), F.sum("entries").alias("total")))
-    reported = F.map_keys("by_day")
+    days = materialize(days.select("station_id", "service_date", "entries"))
+    totals = dict(sorted(days.groupBy("service_date").sum("entries").collect()))
+    calendar = F.broadcast(small_table(days.sparkSession, enumerate(totals), schema(date_no=INT, service_date=DATE)))
+    stations = materialize(
+        days.join(calendar, "service_date")
+        .groupBy("station_id")
+        .agg(F.sort_array(F.collect_list("date_no")).alias("reported"), F.sum("entries").alias("total"))
+    )
 
-    summed_factors = F.size("by_day")
+    factors = _constant_array(1.0 for _ in totals)
     for _ in range(iterations):
-        levels = stations.withColumn("level", or_zero(F.try_divide("total", summed_factors)))
-        per_day = levels.select("level", F.explode("by_day").alias("day_no", "entries")).groupBy("day_no")
-        factors = dict(per_day.agg(or_zero(F.try_divide(F.sum("entries"), F.sum("level")))).collect())
-        summed_factors = F.aggregate(reported, F.lit(0.0), lambda total, day_no: total + _look_up(factors, day_no))
-
-    day_no = F.col("day_no")
-    known, estimate = F.try_element_at("by_day", day_no), F.col("level") * _look_up(factors, day_no)
-    return (
-        levels.withColumn("day_no", F.explode(F.sequence(F.array_min(reported), F.array_max(reported))))
-        .where(estimate.isNotNull())
-        .select(
-            "station_id",
-            F.date_from_unix_date(day_no).alias("service_date"),
-            F.coalesce(known.cast("double"), estimate).alias("entries"),
-            known.isNull().alias("estimated"),
-        )
+        levels = stations.withColumn("level", or_zero(F.try_divide("total", _sum_at(factors, F.col("reported")))))
+        by_date = levels.select(F.explode("reported").alias("date_no"), "level").groupBy("date_no")
+        summed = [level for _, level in sorted(by_date.sum("level").collect())]
+        factors = _constant_array(total / level if level else 0.0 for total, level in zip(totals.values(), summed))
+
+    missing = F.array_except(F.sequence(F.array_min("reported"), F.array_max("reported")), "reported")
+    estimates = (
+        levels.select("station_id", "level", F.explode(missing).alias("date_no"))
+        .join(calendar, "date_no")
+        .select("station_id", "service_date", (F.col("level") * F.get(factors, "date_no")).alias("entries"))
     )
+    return days.withColumn("estimated", F.lit(False)).unionByName(estimates.withColumn("estimated", F.lit(True)))
+
+
+def _constant_array(values: Iterable[float]) -> Column:
+    """Written as one expression, because ``F.lit`` makes several calls into the JVM for each element."""
+    return F.expr(f"array({', '.join(f'{value!r}D' for value in values)})").cast("array<double>")
 
 
-def _look_up(by_day: Mapping[int, float], day_no: Column) -> Column:
-    """A day's value, or null, from a constant array."""
-    first, last = min(by_day, default=0), max(by_day, default=0)
-    values = ", ".join(f"{by_day[day]!r}D" if day in by_day else "double(NULL)" for day in range(first, last + 1))
-    return F.get(F.expr(f"array({values})"), day_no - first)
+def _sum_at(values: Column, indexes: Column) -> Column:
+    return F.aggregate(indexes, F.lit(0.0), lambda total, index: total + F.get(values, index))

@@ -55,7 +55,7 @@ def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct reading once, although devices and later files resend it."""
     rows = read_table(spark, data_dir, "readings")
     tables = replay_table(rows, shuffled("file_date", "line_no"), readings.deduplicate)
-    return tables.read(readings.DISTINCT_READINGS).drop("month")
+    return tables.read(readings.DISTINCT_READINGS).drop("period")
 
 
 def stream_uptime_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +70,4 @@ def stream_station_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = replay_table(
         rows, shuffled("count_id"), lambda stream, root: counts.track_station_windows(stream, devices, stations, root)
     )
-    return tables.read(counts.STATION_WINDOWS).drop("month")
+    return tables.read(counts.STATION_WINDOWS).drop("period")

@@ -35,7 +35,7 @@ class FileFormat:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's declaration. Partition values are dates or months, and never null."""
+    """A table's declaration. Partition values are dates or longer periods, and never null."""
 
     name: str
     schema: StructType
@@ -142,7 +142,7 @@ class TableStore:
 
 
 def partitions_of(rows: DataFrame, column: str) -> list:
-    """The distinct values of a column of dates or months, in order. The calendar bounds their number."""
+    """The distinct values of a column of dates or periods, in order. The calendar bounds their number."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gatetally.functions.clock import AUDIT_INTERVAL, DAY, period_no, utc_date
+from gatetally.functions.clock import AUDIT_INTERVAL, DAY, period_no, storage_period
 from gatetally.functions.numbers import sums
 from gatetally.operators.ridership import per_station
-from gatetally.schemas import BIGINT, DATE, TEXT, schema
+from gatetally.schemas import BIGINT, TEXT, schema
 from gatetally.scratch import materialize
 from gatetally.sources.store import Table, TableStore
 from gatetally.streaming.sink import into_store
@@ -21,9 +21,9 @@ STATION_WINDOWS = Table(
         entries=BIGINT,
         exits=BIGINT,
         count_rows=BIGINT,
-        month=DATE,
+        period=BIGINT,
     ),
-    "month",
+    "period",
 )
 
 
@@ -33,7 +33,7 @@ def track_station_windows(
     """Keep 24-hour totals, starting every four hours, in ``STATION_WINDOWS``.
 
     A window never closes, since counts may be any amount late. So the totals live in the table and not in
-    Spark's state store, and a batch rewrites only the months it touches. Counts are summed per four hours before
+    Spark's state store, and a batch rewrites only the periods it touches. Counts are summed per four hours before
     they are copied into their six windows.
     """
 
@@ -44,7 +44,7 @@ def track_station_windows(
             materialize(per_station(batch, devices, block=period_no(F.col("ts"), AUDIT_INTERVAL)))
             .join(stations.select("station_id", "station_name"), "station_id", "left")
             .withColumn("window_start", F.explode(starts))
-            .withColumn("month", F.trunc(utc_date(F.col("window_start")), "month"))
+            .withColumn("period", storage_period(F.col("window_start")))
         )
         store.merge(STATION_WINDOWS, windows, _add_up)
 
@@ -52,6 +52,6 @@ def track_station_windows(
 
 
 def _add_up(windows: DataFrame) -> DataFrame:
-    return windows.groupBy("station_id", "window_start", "station_name", "month").agg(
+    return windows.groupBy("station_id", "window_start", "station_name", "period").agg(
         *sums("entries", "exits", "count_rows")
     )

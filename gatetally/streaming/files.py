@@ -31,7 +31,8 @@ def watch_folder(
     """Load weekly files into the warehouse as they land in a folder, in any order.
 
     The stream brings whole files. Their text is read by the batch load, which splits long files, corrects the
-    weeks after a late one, and skips a file that it is given twice.
+    weeks after a late one, and skips a file that it is given twice. Files must appear complete, as the download
+    job lands them. The stream sees each name once, so a new edition of a file needs a batch load.
     """
 
     def load_batch(batch: DataFrame, batch_no: int) -> None:
@@ -39,7 +40,8 @@ def watch_folder(
         files = [file for file in list_weekly_files(spark, folder) if file.file_date in arrived]
         load_files(spark, files, warehouse, rules)
 
-    source = spark.readStream.format("binaryFile").schema(_WHOLE_FILES).load(folder)
+    # By default Spark ignores a file that was last modified over a week before the newest one it has seen.
+    source = spark.readStream.format("binaryFile").schema(_WHOLE_FILES).option("maxFileAge", "36500d").load(folder)
     dates = source.select(file_names.file_date(file_names.base_name(F.col("path"))).alias("file_date")).dropna()
     return start(dates.writeStream.foreachBatch(load_batch), warehouse, every)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatetally import schemas
-from gatetally.functions.clock import utc_date
+from gatetally.functions.clock import storage_period
 from gatetally.operators import decumulation, reporting, state
 from gatetally.rules import DEFAULT_RULES, CleaningRules
 from gatetally.schemas import BIGINT, DATE, DEVICE_KEY, TEXT, schema
@@ -37,7 +37,7 @@ LATEST_READINGS = Table(
         reading_count=BIGINT,
     ),
 )
-DISTINCT_READINGS = Table("distinct_readings", schema(**_DEVICE, ts=BIGINT, **_COUNTERS, month=DATE), "month")
+DISTINCT_READINGS = Table("distinct_readings", schema(**_DEVICE, ts=BIGINT, **_COUNTERS, period=BIGINT), "period")
 SESSIONS = Table("sessions", schema(**_DEVICE, start_ts=BIGINT, end_ts=BIGINT, reading_count=BIGINT))
 
 
@@ -86,10 +86,11 @@ def deduplicate(readings: DataFrame, root: str, every: str | None = None) -> Str
     identity = DISTINCT_READINGS.schema.names
 
     def apply(batch: DataFrame, store: TableStore) -> None:
-        seen = store.read(DISTINCT_READINGS, partitions_of(batch, "month"))
-        store.append(DISTINCT_READINGS, batch.distinct().join(seen, identity, "left_anti").hint("rebalance", "month"))
+        seen = store.read(DISTINCT_READINGS, partitions_of(batch, "period"))
+        unseen = batch.distinct().join(seen, identity, "left_anti")
+        store.append(DISTINCT_READINGS, unseen.hint("rebalance", "period"))
 
-    dated = state.usable(readings).withColumn("month", F.trunc(utc_date(F.col("ts")), "month"))
+    dated = state.usable(readings).withColumn("period", storage_period(F.col("ts")))
     return into_store(dated.select(identity), root, apply, every)
 
 

@@ -47,10 +47,12 @@ def test_active_devices_are_close_to_the_exact_counts(spark, data_dir):
             assert row[f"devices_{span}"] == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_active_devices_stay_close_when_the_sketches_are_full(spark):
+def test_active_devices_stay_close_and_ignore_repeats_when_the_sketches_are_full(spark):
     counts = spark.range(600_000).selectExpr("id AS device_id", f"id % 3 * {DAY} AS ts", "1 AS entries", "0 AS exits")
     estimates = rows_of(ridership.active_devices(counts), "service_date", "devices_7")
     assert [estimate for _, estimate in estimates] == pytest.approx([200_000, 400_000, 600_000], rel=0.05)
+    repeated = counts.union(counts.limit(1000)).repartition(3)
+    assert rows_of(ridership.active_devices(repeated), "service_date", "devices_7") == estimates
 
 
 def test_clipping_in_several_passes_gives_the_same_limits(spark, awkward_dir):

@@ -1,12 +1,16 @@
-"""Failures in the middle of a batch. What each job computes is compared with SQL in test_queries_match_sql."""
+"""Restarts and failures. What each job computes is compared with SQL in test_queries_match_sql."""
+
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gatetally import schemas
+from gatetally.plans.warehouse import COUNTS, Warehouse
 from gatetally.sources.store import TableStore
 from gatetally.streaming import readings as jobs
-from tests.builders import readings_table, series
+from gatetally.streaming.files import watch_folder
+from tests.builders import file_date, file_name, readings_table, series, write_weekly_files
 from tests.compare import rows_of
 
 
@@ -47,3 +51,17 @@ def test_aggregated_state_survives_a_crash(spark, tmp_path, monkeypatch, after_c
     store = run_with_a_crash(spark, tmp_path, monkeypatch, jobs.track_latest, after_commit)
     assert rows_of(store.read(jobs.LATEST_READINGS), "entry_counter", "reading_count") == [(160, 4)]
     assert store.version == 2
+
+
+def test_a_watched_folder_takes_a_late_file_with_an_old_modification_time(spark, tmp_path):
+    folder, warehouse = tmp_path / "files", str(tmp_path / "warehouse")
+    write_weekly_files(folder, {"00": "@7 3:130/2 4:160/3"})
+    write_weekly_files(folder / "old", {"00": "@14 5:170/4"})
+    watch_folder(spark, str(folder), warehouse).awaitTermination()
+
+    write_weekly_files(folder, {"00": "@0 2:110/1"})
+    os.utime(folder / file_name(file_date(0)), (1, 1))
+    watch_folder(spark, str(folder), warehouse).awaitTermination()
+
+    counts = rows_of(Warehouse(spark, warehouse).read(COUNTS), "file_date", "ts", "entries", "exits")
+    assert counts == series("@7 3:20/1 4:30/1")
