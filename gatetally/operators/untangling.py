@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.functions.clock import DAY
-from gatetally.functions.numbers import distance, named, or_zero
-from gatetally.operators.decumulation import device_series, has_outlier, with_steps
+from gatetally.functions.numbers import distance, named, or_zero, sums
+from gatetally.operators.decumulation import decumulate, device_series, has_outlier, with_steps
 from gatetally.operators.groups import with_group_aggregates
 from gatetally.operators.series import Series
 from gatetally.rules import DEFAULT_RULES, CleaningRules, Counter
@@ -67,6 +67,27 @@ def untangle(readings: DataFrame, min_offset: int = MIN_OFFSET, rules: CleaningR
     )
 
 
+def repair_overcount(readings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Per device and file with switches of register: the ordinary cleaning's totals beside the untangled ones."""
+    week = [*DEVICE_KEY, "file_date"]
+    recovered = (
+        untangle(readings, rules=rules)
+        .groupBy(week)
+        .agg(
+            F.count_if(F.col("source") == "untangled").alias("switches"),
+            F.sum("entries").alias("untangled_entries"),
+            F.sum("exits").alias("untangled_exits"),
+        )
+        .where(F.col("switches") > 0)
+    )
+    cleaned = decumulate(readings, rules=rules).groupBy(week).agg(*sums("entries", "exits"))
+    return (
+        recovered.join(cleaned, week, "left")
+        .fillna(0, ["entries", "exits"])
+        .withColumns({f"excess_{name}": F.col(name) - F.col(f"untangled_{name}") for name in ("entries", "exits")})
+    )
+
+
 def _switches(moves: Series, min_offset: int, rules: CleaningRules) -> DataFrame:
     """The moves that belong to episodes, with the register they switch to and their traffic."""
     numbered = materialize(_in_episodes(moves, min_offset, rules))

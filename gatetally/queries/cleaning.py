@@ -26,6 +26,11 @@ def untangle_interleaved_counters(spark: SparkSession, data_dir: str) -> DataFra
     return untangling.untangle(read_table(spark, data_dir, "readings"))
 
 
+def repair_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many passages the ordinary repair invents or loses in each week in which a device's registers alternate."""
+    return untangling.repair_overcount(read_table(spark, data_dir, "readings"))
+
+
 def midnight_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device's counters estimated at midnight, as a daily cut-off common to all."""
     return resampling.midnight_counters(read_table(spark, data_dir, "readings"))

@@ -11,10 +11,10 @@ from gatetally.plans.refresh import refresh
 from gatetally.plans.warehouse import COUNTS, MAIN_TABLES, STATE, Warehouse
 from gatetally.queries.workspace import unpacked_files, working_warehouse
 from gatetally.rules import DEFAULT_DATES, DateRange
-from gatetally.scratch import scratch_path
+from gatetally.scratch import scratch_path, scratch_scope
 from gatetally.session import run_together
 from gatetally.sources.publishers import archive_publisher
-from gatetally.sources.tables import read_tables, table_path
+from gatetally.sources.tables import read_table, read_tables, table_path
 from gatetally.sources.text import list_weekly_files
 
 TRIAL_WEEK = date(2018, 1, 13)
@@ -24,7 +24,8 @@ ARCHIVE_DATES = DateRange(end=date(2016, 12, 31))
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse from every weekly file, and return its counts."""
     warehouse = scratch_path(spark, "warehouse")
-    load_folder(spark, unpacked_files(spark, data_dir), warehouse)
+    with scratch_scope(spark):
+        load_folder(spark, unpacked_files(spark, data_dir), warehouse)
     return Warehouse(spark, warehouse).keyed_counts()
 
 
@@ -44,15 +45,16 @@ def backfill_older_files(spark: SparkSession, data_dir: str, dates: DateRange =
 
 def resume_interrupted_load(spark: SparkSession, data_dir: str, stop_at: date = TRIAL_WEEK) -> DataFrame:
     """Stop a first load between one file's counts and its state, run it again, and sum up each device."""
-    folder, warehouse = unpacked_files(spark, data_dir), scratch_path(spark, "warehouse")
-    files = list_weekly_files(spark, folder)
-    load_files(spark, [file for file in files if file.file_date < stop_at], warehouse)
-    if remaining := [file for file in files if file.file_date >= stop_at]:
-        interrupted = Load(Warehouse(spark, warehouse), remaining[:1])
-        interrupted.write_readings()
-        interrupted.write_counts()
-
-    load_folder(spark, folder, warehouse)
+    warehouse = scratch_path(spark, "warehouse")
+    with scratch_scope(spark):
+        folder = unpacked_files(spark, data_dir)
+        files = list_weekly_files(spark, folder)
+        load_files(spark, [file for file in files if file.file_date < stop_at], warehouse)
+        if remaining := [file for file in files if file.file_date >= stop_at]:
+            Load.begin(Warehouse(spark, warehouse), remaining[:1]).write_counts()
+
+        # The first run ends here. The second knows only what is in the warehouse's folder.
+        load_folder(spark, folder, warehouse)
     return integrity.device_summary(*map(Warehouse(spark, warehouse).read, MAIN_TABLES)).select(
         *schemas.DEVICE_KEY,
         "device_id",
@@ -68,10 +70,12 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, stop_at: date =
 
 def load_late_file(spark: SparkSession, data_dir: str, late: date = TRIAL_WEEK) -> DataFrame:
     """Load one file after all others, and compare each device's weekly counts before and after it arrives."""
-    folder, warehouse = unpacked_files(spark, data_dir), scratch_path(spark, "warehouse")
-    load_files(spark, [file for file in list_weekly_files(spark, folder) if file.file_date != late], warehouse)
-    before = Warehouse(spark, warehouse)
-    load_folder(spark, folder, warehouse)
+    warehouse = scratch_path(spark, "warehouse")
+    with scratch_scope(spark):
+        folder = unpacked_files(spark, data_dir)
+        load_files(spark, [file for file in list_weekly_files(spark, folder) if file.file_date != late], warehouse)
+        before = Warehouse(spark, warehouse)
+        load_folder(spark, folder, warehouse)
     after = Warehouse(spark, warehouse)
     compared = integrity.compare_counts(before.read(COUNTS), after.read(COUNTS))
     return dimensions.with_keys(compared, after.directory()).select(*schemas.DEVICE_KEY, *compared.columns[1:])
@@ -85,10 +89,9 @@ def refresh_station_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_onto_stored_tables(spark: SparkSession, data_dir: str, dates: DateRange) -> tuple[Warehouse, list[date]]:
-    folder, warehouse = run_together(
-        spark,
-        lambda: unpacked_files(spark, data_dir),
-        lambda: working_warehouse(spark, data_dir, *(table.name for table in MAIN_TABLES)).root,
-    )
-    loaded = load_folder(spark, folder, warehouse, dates)
-    return Warehouse(spark, warehouse), loaded
+    copy = working_warehouse(spark, data_dir)
+    stored = {table.name: read_table(spark, data_dir, table.name) for table in MAIN_TABLES}
+    with scratch_scope(spark):
+        folder, _ = run_together(spark, lambda: unpacked_files(spark, data_dir), lambda: copy.adopt(stored))
+        loaded = load_folder(spark, folder, copy.root, dates)
+    return Warehouse(spark, copy.root), loaded

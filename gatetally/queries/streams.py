@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gatetally.operators import parsing
 from gatetally.plans.warehouse import Warehouse
 from gatetally.queries.workspace import unpacked_files
-from gatetally.scratch import scratch_path
+from gatetally.scratch import scratch_path, scratch_scope
 from gatetally.sources.filesystem import FileSystem
 from gatetally.sources.tables import read_table, read_tables
 from gatetally.streaming import counts, files, readings
@@ -14,12 +14,13 @@ from gatetally.streaming.replay import DELIVERIES, by_file_date, deliver, replay
 
 def stream_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of a warehouse that was kept current while weekly files landed out of order."""
-    waiting = unpacked_files(spark, data_dir)
-    inbox, warehouse = scratch_path(spark, "inbox"), scratch_path(spark, "warehouse")
-    file_system = FileSystem(spark, waiting)
-    entries = file_system.entries(waiting)
-    deliveries = [entries[first::DELIVERIES] for first in range(DELIVERIES)]
-    deliver(file_system, deliveries, inbox, lambda: files.watch_folder(spark, inbox, warehouse))
+    warehouse = scratch_path(spark, "warehouse")
+    with scratch_scope(spark):
+        waiting, inbox = unpacked_files(spark, data_dir), scratch_path(spark, "inbox")
+        file_system = FileSystem(spark, waiting)
+        entries = file_system.entries(waiting)
+        deliveries = [entries[first::DELIVERIES] for first in range(DELIVERIES)]
+        deliver(file_system, deliveries, inbox, lambda: files.watch_folder(spark, inbox, warehouse))
     return Warehouse(spark, warehouse).keyed_counts().drop("station_id", "device_id")
 
 

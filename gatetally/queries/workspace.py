@@ -36,4 +36,4 @@ def working_database(spark: SparkSession) -> Database:
         raise RuntimeError(f"executors cannot reach an embedded database; set {WORKING_DATABASE_SETTING}")
     place = urlsplit(scratch_path(spark, "database"))
     storage = "directory" if place.scheme == "file" else "memory"
-    return Database(spark, f"jdbc:derby:{storage}:{place.path};create=true", connections=1)
+    return Database(spark, f"jdbc:derby:{storage}:{place.path};create=true")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gatetally.scratch import scratch_path
+from gatetally.scratch import scratch_path, scratch_scope
 from gatetally.sources.filesystem import FileInfo, FileSystem
 from gatetally.sources.store import TableStore, partitions_of
 
@@ -16,17 +16,15 @@ DELIVERIES = 3
 def replay_table(rows: DataFrame, delivery: Column, job: Callable[[DataFrame, str], StreamingQuery]) -> TableStore:
     """Feed the rows to ``job(stream, root)`` in the order of their ``delivery`` number; return the job's tables."""
     spark = rows.sparkSession
-    work = scratch_path(spark, "replay")
-    files = FileSystem(spark, work)
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{work}/waiting")
-    deliveries = [[entry] for entry in files.entries(f"{work}/waiting") if entry.is_folder]
-
-    def run() -> StreamingQuery:
+    root = scratch_path(spark, "tables")
+    with scratch_scope(spark):
+        waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+        files = FileSystem(spark, waiting)
+        deliveries = [[entry] for entry in files.entries(waiting) if entry.is_folder]
         source = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
-        return job(source.parquet(f"{work}/inbox"), f"{work}/tables")
-
-    deliver(files, deliveries, f"{work}/inbox", run)
-    return TableStore(spark, f"{work}/tables")
+        deliver(files, deliveries, inbox, lambda: job(source.parquet(inbox), root))
+    return TableStore(spark, root)
 
 
 def deliver(

@@ -2,11 +2,10 @@ import random
 from itertools import accumulate
 
 import pytest
-from pyspark.sql import functions as F
 
 from gatetally.operators.decumulation import decumulate
 from gatetally.operators.state import usable
-from gatetally.operators.untangling import untangle
+from gatetally.operators.untangling import repair_overcount, untangle
 from gatetally.queries.cleaning import untangle_interleaved_counters
 from gatetally.sources.tables import read_table
 from tests.builders import readings_table
@@ -50,8 +49,14 @@ def test_registers_and_traffic_are_recovered(untangled, name):
 
 
 def test_the_ordinary_repair_overcounts_the_same_readings(spark):
-    repaired = decumulate(readings_table(spark, {"00": DEVICES["above"][1]}))
-    assert repaired.agg(F.sum("entries")).first()[0] > 1.25 * sum(TRAFFIC)
+    readings = readings_table(spark, {name: DEVICES[name][1] for name in ("above", "sound")})
+    repaired = rows_of(decumulate(readings).where("scp = 'above'").groupBy("file_date").sum("entries"))
+    truths = [sum(TRAFFIC[1:20]), sum(TRAFFIC[20:])]
+    switches = [len(range(11, 20)), len(range(20, 31))]
+    assert all(entries > 1.25 * truth for (_, entries), truth in zip(repaired, truths))
+    assert rows_of(repair_overcount(readings), "scp", "file_date", "switches", "excess_entries") == [
+        ("above", day, count, entries - truth) for (day, entries), truth, count in zip(repaired, truths, switches)
+    ]
 
 
 def test_separate_counters_resets_and_busy_intervals(spark):
@@ -59,12 +64,14 @@ def test_separate_counters_resets_and_busy_intervals(spark):
         spark,
         {
             "busy": "@0 1:0/0 2:3500/10 3:7100/20 4:10200/30",
+            "outage before a jump": "@0 1:0/0 2:4000/3000 3:84000/3010 4:4000/3020",
             "reset": "@0 1:900000/0 2:5/1 3:25/2",
             "two turnstiles": "@0 1:100/0 2:90000/0 3:110/0 4:90500/0 5:120/0 6:91000/0",
         },
     )
     assert [row[2:] for row in rows_of(untangle(readings), "scp", "ts", "entries", "source")] == [
         *[(None, "unknown"), (3500, "step"), (3600, "step"), (3100, "step")],
+        *[(None, "unknown"), (4000, "step"), (0, "untangled"), (0, "untangled")],
         *[(None, "unknown"), (None, "unknown"), (20, "step")],
         *[(None, "unknown"), (None, "unknown")] + [(10, "untangled"), (500, "untangled")] * 2,
     ]
@@ -76,3 +83,6 @@ def test_awkward_readings_each_get_one_row_of_possible_traffic(spark, awkward_di
     assert sorted((row.file_date, row.line_no) for row in rows) == rows_of(readings, "file_date", "line_no")
     assert {row.source for row in rows} == {"step", "untangled", "unknown"}
     assert all(0 <= row.entries < 14_000 and 0 <= row.exits < 12_000 for row in rows if row.source != "unknown")
+
+    switches = sum(row.source == "untangled" for row in rows)
+    assert sum(week.switches for week in repair_overcount(readings).collect()) == switches
