@@ -59,21 +59,18 @@ def closure_spillover(counts: DataFrame, devices: DataFrame, stations: DataFrame
         .select("station_id", "service_date", "entries", F.sum("entries").over(week_ago).alias("entries_before"))
         .dropna()
         .join(proximity.located(stations), "station_id")
+        .withColumn("group", F.col("service_date"))
     )
     closures = days.where((F.col("entries") == 0) & (F.col("entries_before") > 0)).select(
-        "station_id", "service_date", "place", F.col("entries_before").alias("lost_entries")
+        "station_id", "service_date", "group", "place", F.col("entries_before").alias("lost_entries")
     )
-    site_days = days.groupBy("service_date", F.col("place").alias("other_place")).agg(
-        F.count("*").alias("stations"), *sums("entries", "entries_before")
+    sites = days.groupBy("group", "place").agg(
+        F.min("station_id").alias("site"), F.count("*").alias("stations"), *sums("entries", "entries_before")
     )
     # These sums include the closed station itself, which is taken out again below.
-    areas = (
-        proximity.within(closures.select("place", "service_date").distinct(), site_days, radius_m, ["service_date"])
-        .groupBy("place", "service_date")
-        .agg(*sums("stations", "entries", "entries_before"))
-    )
+    areas = proximity.sums_within(closures, sites, radius_m, ["stations", "entries", "entries_before"])
     before = F.col("entries_before") - F.col("lost_entries")
-    return closures.join(areas, ["place", "service_date"]).select(
+    return closures.join(materialize(areas), ["group", "place"]).select(
         "station_id",
         "service_date",
         "lost_entries",
@@ -109,15 +106,14 @@ def estimate_trips(
         "site_exits": (F.sum, F.col("exits")),
     }
     busy = materialize(with_group_aggregates(busy, ["place"], ["station_id"], of_site))
-    sites = busy.where(F.col("station_id") == F.col("site"))
+    sites = busy.where(F.col("station_id") == F.col("site")).withColumn("group", F.lit(0))
 
     # Columns of the matrix are origins, and rows are destinations.
-    origins = sites.select("site", "site_entries", "place").toDF("column", "column_total", "place")
-    destinations = sites.select("site", "site_exits", "place").toDF("row", "row_total", "other_place")
+    origins = sites.selectExpr("group", "place", "site AS column", "site_entries AS column_total")
+    destinations = sites.selectExpr("group", "place", "site", "site AS row", "site_exits AS row_total")
     cells = materialize(
-        proximity.within(origins, destinations, longest_m)
-        .where(F.col("distance_m") >= shortest_m)
-        .drop("place", "other_place")
+        proximity.pairs_between(origins, destinations, shortest_m, longest_m)
+        .drop("group", "site")
         .withColumn("weight", F.exp(-F.col("distance_m") / decay_m))
     )
     start = sites.select("site", "stations").toDF("column", "column_factor")

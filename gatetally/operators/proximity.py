@@ -1,11 +1,11 @@
 """Exact searches among places, as joins on the cells of a grid.
 
 Mapping sheets put many stations on one point, such as 0, 0, and a crowd of stations must not lead to all their
-pairs. So stations on one point are searched for once, as a *site*, and crowded areas get a finer grid.
+pairs. So stations on one point are searched for once, as a *site*, and crowded areas get a finer grid or are
+taken as ``Boxes``. Where nothing is crowded, each search is a single join.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,16 +13,13 @@ from pyspark.sql import functions as F
 
 from gatetally.functions import geo
 from gatetally.functions.geo import AXES
+from gatetally.functions.numbers import sums
+from gatetally.operators.boxes import Boxes, cube_side, greatest_distance_m, least_distance_m
 from gatetally.operators.groups import with_group_aggregates
 from gatetally.scratch import materialize
 
-# Distances are rounded to whole metres, so a search looks this much further than the distance asked for.
-_ROUNDING_M = 1
-
-_CUBE_DIAGONAL = math.sqrt(3)
-
-# Up to this many sites of a cell are compared one by one; more are first treated as a box.
-_FEW_SITES = 16
+# Distances are given in whole metres, so a search looks this much further than the distance asked for.
+_SLACK_M = 1
 
 
 def located(stations: DataFrame) -> DataFrame:
@@ -33,27 +30,6 @@ def located(stations: DataFrame) -> DataFrame:
     )
 
 
-def within(seekers: DataFrame, others: DataFrame, radius_m: int, same: Sequence[str] = ()) -> DataFrame:
-    """Join rows whose ``place`` and ``other_place`` are at most the radius apart, adding ``distance_m``."""
-    pairs = _candidates(seekers, others, F.lit(radius_m + _ROUNDING_M), same)
-    return pairs.where(F.col("distance_m") <= radius_m)
-
-
-def _candidates(seekers: DataFrame, others: DataFrame, reach: Column, same: Sequence[str] = ()) -> DataFrame:
-    """Each seeker with the others in the eight cells, at most, that its reach touches."""
-    side = 2 * reach
-    for axis in AXES:
-        centre = F.col("place")[axis]
-        touched = F.sequence(F.floor((centre - reach) / side), F.floor((centre + reach) / side))
-        seekers = seekers.withColumn(axis, F.explode(touched))
-    return (
-        seekers.withColumn("cell", F.struct(*AXES))
-        .join(others.withColumn("cell", geo.cell(F.col("other_place"), side)), ["cell", *same])
-        .withColumn("distance_m", geo.distance_m(F.col("place"), F.col("other_place")))
-        .drop("cell", *AXES)
-    )
-
-
 def nearest(stations: DataFrame, count: int = 3, radius_m: int = 1000) -> DataFrame:
     """Each station's ``count`` nearest others within the radius, ranked by distance and then by id.
 
@@ -62,21 +38,21 @@ def nearest(stations: DataFrame, count: int = 3, radius_m: int = 1000) -> DataFr
     """
     places = located(stations)
     # A station may find itself, so every site keeps one more than is asked for.
-    shortlist = _leading(places, "place", ["station_id"], count + 1)
-    reaches = [float(radius_m + _ROUNDING_M)]
-    while reaches[-1] > 8 * _ROUNDING_M:
-        reaches.append(reaches[-1] / 4)
+    shortlist = materialize(_leading(places, "place", ["station_id"], count + 1))
+    reaches = [float(radius_m + _SLACK_M)]
+    while reaches[-1] > 8 * _SLACK_M:
+        reaches.append(reaches[-1] / 3)
     reach = F.col("reach")
-    on_every_grid = materialize(shortlist).withColumn("reach", F.explode(F.lit(reaches)))
+    on_every_grid = shortlist.withColumn("reach", F.explode(F.lit(reaches)))
 
-    homes = on_every_grid.withColumn("home", geo.cell(F.col("place"), (reach - _ROUNDING_M) / 2))
+    homes = on_every_grid.withColumn("home", geo.cell(F.col("place"), cube_side(reach - _SLACK_M)))
     sites = (
-        with_group_aggregates(homes, ["reach", "home"], ["station_id"], {"count": (F.sum, F.lit(1))})
+        with_group_aggregates(homes, ["reach", "home"], ["station_id"], {"at_home": (F.sum, F.lit(1))})
         .groupBy("place")
-        .agg(F.min(F.when(F.col("count") > count, reach).otherwise(reaches[0])).alias("reach"))
+        .agg(F.min(F.when(F.col("at_home") > count, reach).otherwise(reaches[0])).alias("reach"))
     )
     others = on_every_grid.withColumnsRenamed({"station_id": "neighbour_id", "place": "other_place"})
-    found = _candidates(sites, others, reach, ["reach"]).where(F.col("distance_m") <= radius_m)
+    found = _within(sites, others, reach, ["reach"]).where(F.col("distance_m") <= radius_m)
     closest = materialize(
         _leading(found, "place", ["distance_m", "neighbour_id"], count + 1)
         .groupBy("place")
@@ -90,78 +66,110 @@ def nearest(stations: DataFrame, count: int = 3, radius_m: int = 1000) -> DataFr
     )
 
 
-def _leading(rows: DataFrame, group: str, order: Sequence[str], count: int) -> DataFrame:
-    """The first rows of each group. Spark applies such a limit in every task before it shuffles."""
-    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+def sums_within(seekers: DataFrame, sites: DataFrame, radius_m: int, values: Sequence[str]) -> DataFrame:
+    """For each distinct ``(group, place)`` of the seekers: sums over the sites of its group within the radius."""
+    covered = (
+        found.join(boxes.sites.groupBy("group", "box").agg(*sums(*values)), ["group", "box"])
+        for found, boxes in _cover(seekers.select("group", "place").distinct(), sites, 0, radius_m)
+    )
+    return reduce(DataFrame.union, covered).groupBy("group", "place").agg(*sums(*values))
+
+
+def pairs_between(seekers: DataFrame, sites: DataFrame, shortest_m: int, longest_m: int) -> DataFrame:
+    """Join each seeker with the sites of its group whose ``distance_m`` is in the range."""
+    covered = (
+        found.join(boxes.sites.withColumnRenamed("place", "other_place").drop("parent"), ["group", "box"])
+        for found, boxes in _cover(seekers, sites, shortest_m, longest_m)
+    )
+    pairs = reduce(DataFrame.union, covered).withColumn("distance_m", _distance_m())
+    return pairs.drop("box", "place", "other_place")
+
+
+def _cover(seekers: DataFrame, sites: DataFrame, shortest_m: int, longest_m: int) -> Iterator[tuple[DataFrame, Boxes]]:
+    """Cover the ring around each seeker with whole boxes, splitting only those that lie across its edge.
+
+    Yields the seekers with each ``box`` inside their ring, from the largest boxes to the smallest.
+    """
+    corners = [F.col(name) for name in ("place", "place", "low", "high")]
+    least, greatest = least_distance_m(*corners), greatest_distance_m(*corners)
+    diameter_m = longest_m / 8
+    boxes = Boxes.of(sites, diameter_m)
+    outlines = boxes.outlines().withColumnRenamed("place", "other_place")
+    pairs = _within(seekers, outlines, F.lit(longest_m + diameter_m + 2 * _SLACK_M), ["group"])
+    while True:
+        pairs = materialize(
+            pairs.where((least <= longest_m) & (greatest >= shortest_m)).select(
+                *seekers.columns, "box", ((least >= shortest_m) & (greatest <= longest_m)).alias("inside")
+            )
+        )
+        yield pairs.where("inside").drop("inside"), boxes
+        across_edge = pairs.where(~F.col("inside")).withColumnRenamed("box", "parent")
+        if across_edge.isEmpty():
+            return
+        boxes = boxes.split()
+        pairs = across_edge.join(boxes.outlines().withColumnRenamed("place", "other_place"), ["group", "parent"])
 
 
 def spanning_links(stations: DataFrame, radius_m: int) -> DataFrame:
     """Edges ``(node, neighbour)`` that connect the same stations as all pairs within the radius would.
 
     Cells are so small that the stations of one, a *group*, are all within the radius; they link to its smallest
-    id. Two groups are linked if any two of their sites are close enough. A crowded cell takes part as one box:
-    it is ruled out by its bounds or linked through its first site, and split only while neither settles it.
+    id. Two groups are linked if any two of their sites are close enough. Two boxes are ruled out by their
+    corners or linked through their first sites, and split only while neither settles their groups.
     """
-    side = radius_m / _CUBE_DIAGONAL
-    places = located(stations).withColumn("home", geo.cell(F.col("place"), side))
+    places = located(stations).withColumn("home", geo.cell(F.col("place"), cube_side(radius_m)))
     grouped = materialize(
         with_group_aggregates(places, ["home"], ["station_id"], {"group": (F.min, F.col("station_id"))})
     )
-    links = [grouped.select(F.col("station_id").alias("node"), F.col("group").alias("neighbour"))]
+    links = [grouped.select("station_id", "group")]
 
-    sites = grouped.groupBy("place", "group").agg(F.min("station_id").alias("site"))
-    sites = materialize(_split_boxes(sites.withColumn("box", F.col("group")), side))
-    boxes = _boxes(sites)
+    gap = least_distance_m(*map(F.col, ("low", "high", "other_low", "other_high")))
+    boxes = Boxes.of(grouped.groupBy("group", "place").agg(F.min("station_id").alias("site")), radius_m)
     # A box lies within one radius of its first site, so boxes in reach have these within three.
-    pairs = within(boxes, _as_others(boxes), 3 * radius_m + _ROUNDING_M).where(F.col("group") < F.col("other_group"))
+    pairs = _within(boxes.outlines(), _as_others(boxes.outlines()), F.lit(3 * radius_m + 2 * _SLACK_M))
     while True:
         pairs = materialize(
-            pairs.where(_box_gap_m() <= radius_m).select(
-                F.col("group").alias("node"),
-                F.col("other_group").alias("neighbour"),
-                "box",
-                "other_box",
-                (geo.distance_m(F.col("place"), F.col("other_place")) <= radius_m).alias("linked"),
+            pairs.where((F.col("group") < F.col("other_group")) & (gap <= radius_m)).select(
+                "group", "other_group", "box", "other_box", (_distance_m() <= radius_m).alias("linked")
             )
         )
-        links.append(pairs.where("linked").select("node", "neighbour"))
-        unsettled = pairs.join(links[-1], ["node", "neighbour"], "left_anti")
+        links.append(pairs.where("linked").select("group", "other_group").distinct())
+        unsettled = pairs.where(~F.col("linked")).join(links[-1], ["group", "other_group"], "left_anti")
         if unsettled.isEmpty():
-            return reduce(DataFrame.union, links)
-        side /= 2
-        sites = materialize(_split_boxes(sites, side))
-        boxes = _boxes(sites)
-        parents = unsettled.select(F.col("box").alias("parent"), F.col("other_box").alias("other_parent"))
-        pairs = parents.join(boxes, "parent").join(_as_others(boxes), "other_parent")
-
-
-def _split_boxes(sites: DataFrame, side: float) -> DataFrame:
-    """Cut each ``box`` along a grid. A part with few sites falls apart into them. A box is named after a site."""
-    parts = sites.withColumns({"parent": F.col("box"), "part": geo.cell(F.col("place"), side)})
-    sizes = {"first_site": (F.min, F.col("site")), "sites": (F.sum, F.lit(1))}
-    box = F.when(F.col("sites") > _FEW_SITES, F.col("first_site")).otherwise(F.col("site"))
-    return with_group_aggregates(parts, ["parent", "part"], ["site"], sizes).select(
-        "site", "place", "group", "parent", box.alias("box")
-    )
+            return reduce(DataFrame.union, links).toDF("node", "neighbour")
+        boxes = boxes.split()
+        pairs = (
+            unsettled.withColumnsRenamed({"box": "parent", "other_box": "other_parent"})
+            .join(boxes.outlines(), ["group", "parent"])
+            .join(_as_others(boxes.outlines()), ["other_group", "other_parent"])
+        )
 
 
-def _boxes(sites: DataFrame) -> DataFrame:
-    place = F.col("place")
-    return sites.groupBy("box", "parent", "group").agg(
-        F.min_by(place, "site").alias("place"),
-        F.struct(*(F.min(place[axis]).alias(axis) for axis in AXES)).alias("low"),
-        F.struct(*(F.max(place[axis]).alias(axis) for axis in AXES)).alias("high"),
+def _within(seekers: DataFrame, others: DataFrame, reach: Column, same: Sequence[str] = ()) -> DataFrame:
+    """Join rows whose ``place`` and ``other_place`` are within reach, through the eight cells that it can touch."""
+    side = 2 * reach
+    for axis in AXES:
+        centre = F.col("place")[axis]
+        touched = F.sequence(F.floor((centre - reach) / side), F.floor((centre + reach) / side))
+        seekers = seekers.withColumn(axis, F.explode(touched))
+    return (
+        seekers.withColumn("cell", F.struct(*AXES))
+        .join(others.withColumn("cell", geo.cell(F.col("other_place"), side)), ["cell", *same])
+        .withColumn("distance_m", _distance_m())
+        .where(F.col("distance_m") <= reach + _SLACK_M)
+        .drop("cell", *AXES)
     )
 
 
-def _as_others(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(f"other_{name}" for name in rows.columns))
+def _distance_m() -> Column:
+    return geo.distance_m(F.col("place"), F.col("other_place"))
 
 
-def _box_gap_m() -> Column:
-    """A distance that no site of one box and site of the other can undercut."""
-    low, high, other_low, other_high = map(F.col, ("low", "high", "other_low", "other_high"))
-    return geo.arc_m(
-        *(F.greatest(low[axis] - other_high[axis], other_low[axis] - high[axis], F.lit(0.0)) for axis in AXES)
-    )
+def _leading(rows: DataFrame, group: str, order: Sequence[str], count: int) -> DataFrame:
+    """The first rows of each group. Spark applies such a limit in every task before it shuffles."""
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
+
+
+def _as_others(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))

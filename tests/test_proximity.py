@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gatetally.functions.geo import EARTH_RADIUS_M
 from gatetally.operators import proximity
@@ -54,6 +55,22 @@ def test_few_links_connect_what_all_close_pairs_would(spark, places, distances):
     assert links.count() < 5 * len(places) < (distances <= 200).sum() / 10
 
 
+def test_rings_covered_with_boxes_hold_exactly_the_sites_in_range(spark, places, distances):
+    located = proximity.located(stations_at(spark, places))
+    sites = located.groupBy("place").agg(F.min("station_id").alias("site")).withColumn("group", F.col("site") % 2)
+    ids = np.array(rows_of(sites, "site")).ravel()
+    apart = np.where(ids[:, None] % 2 == ids % 2, distances[np.ix_(ids, ids)], -1)
+
+    summed = proximity.sums_within(sites, sites.withColumn("total", F.col("site")), 700, ["total"])
+    expected = zip(ids, ((apart >= 0) & (apart <= 700)) @ ids)
+    assert rows_of(summed.join(sites, ["group", "place"]), "site", "total") == list(expected)
+
+    pairs = proximity.pairs_between(sites.withColumnRenamed("site", "seeker"), sites, 250, 700)
+    assert rows_of(pairs, "seeker", "site", "distance_m") == [
+        (ids[one], ids[other], apart[one, other]) for one, other in np.argwhere((apart >= 250) & (apart <= 700))
+    ]
+
+
 def test_components_of_long_chains_and_a_hub(spark):
     shuffled = random.Random(0).sample(range(1000, 1200), 200)
     edges = [(no, no + 1) for no in range(200)] + list(zip(shuffled, shuffled[1:]))
