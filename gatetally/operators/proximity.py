@@ -36,7 +36,7 @@ def nearest(stations: DataFrame, count: int = 3, radius_m: int = 1000) -> DataFr
     A site whose own cell of a finer grid holds enough stations need look no further than across that cell,
     which keeps the number of candidates proportional to the number of stations however close they stand.
     """
-    places = located(stations)
+    places = materialize(located(stations))
     # A station may find itself, so every site keeps one more than is asked for.
     shortlist = materialize(_leading(places, "place", ["station_id"], count + 1))
     reaches = [float(radius_m + _SLACK_M)]

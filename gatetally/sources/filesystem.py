@@ -8,6 +8,8 @@ from uuid import uuid4
 from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
+from gatetally.session import runs_on_one_machine
+
 _WRAPPER = "org.apache.hadoop.fs.FilterFileSystem"
 
 
@@ -25,6 +27,7 @@ class FileSystem:
     """The file system that holds ``location``, with the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._spark = spark
         self._gateway = spark.sparkContext._gateway
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -67,6 +70,9 @@ class FileSystem:
             raise OSError(f"could not rename {source} to {target}")
 
     def can_concatenate(self, folder: str) -> bool:
+        """Whether files can be joined in place. On a mounted disk this process would copy a whole cluster's output."""
+        if self._fs.getUri().getScheme() == "file":
+            return runs_on_one_machine(self._spark)
         return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
 
     def concatenate(self, parts: Sequence[str], target: str) -> None:

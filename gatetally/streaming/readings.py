@@ -5,6 +5,9 @@ State that is bounded by the fleet lives in Spark's state store. State that grow
 output table, of which a batch reads only what it needs.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,6 +56,7 @@ def decumulate(
     def apply(batch: DataFrame, store: TableStore) -> None:
         stored = store.read(CARRIED_STATE)
         closings = materialize(state.closing_readings(batch))
+        _record_order(store, partitions_of(closings, "file_date"))
         series = decumulation.with_baselines(batch, state.baselines(closings, stored, rules=rules), closings)
         run_together(
             store.spark,
@@ -63,6 +67,14 @@ def decumulate(
     return into_store(readings, root, apply, every)
 
 
+def _record_order(store: TableStore, file_dates: Sequence[date]) -> None:
+    """Emitted counts are never revised, so a file that is late or cut in two must stop the stream."""
+    for day in map(date.isoformat, file_dates):
+        if day <= store.notes.get("newest_file", ""):
+            raise ValueError(f"readings of file {day} arrived after file {store.notes['newest_file']} was cleaned")
+        store.notes["newest_file"] = day
+
+
 def track_latest(readings: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
     """Keep each device's latest raw reading in ``LATEST_READINGS``, in whatever order readings arrive."""
     reading = F.struct("file_date", "ts", "line_no", "description", *_COUNTERS)

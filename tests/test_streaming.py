@@ -14,28 +14,30 @@ from tests.builders import file_date, file_name, readings_table, series, write_w
 from tests.compare import rows_of
 
 
-def run_with_a_crash(spark, tmp_path, monkeypatch, job, after_commit: bool) -> TableStore:
+def deliver_and_run(spark, folder, job, text: str = "") -> TableStore:
+    """Add one device's readings to the inbox, and let the job catch up."""
+    inbox, root = str(folder / "inbox"), str(folder / "tables")
+    if text:
+        readings_table(spark, {"00": text}).coalesce(1).write.mode("append").parquet(inbox)
+    job(spark.readStream.schema(schemas.READINGS).parquet(inbox), root).awaitTermination()
+    return TableStore(spark, root)
+
+
+def run_with_a_crash(spark, folder, monkeypatch, job, after_commit: bool) -> TableStore:
     """Deliver two weeks; the second batch fails once, just before or just after its tables are committed."""
-    inbox, root = str(tmp_path / "inbox"), str(tmp_path / "tables")
     commit = TableStore.commit
 
-    def deliver_and_run(text: str) -> None:
-        if text:
-            readings_table(spark, {"00": text}).coalesce(1).write.mode("append").parquet(inbox)
-        job(spark.readStream.schema(schemas.READINGS).parquet(inbox), root).awaitTermination()
-
     def crash(store: TableStore) -> None:
         monkeypatch.undo()
         if after_commit:
             commit(store)
         raise OSError("power cut")
 
-    deliver_and_run("@0 1:100/0 2:110/1")
+    deliver_and_run(spark, folder, job, "@0 1:100/0 2:110/1")
     monkeypatch.setattr(TableStore, "commit", crash)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        deliver_and_run("@7 3:130/2 4:160/3")
-    deliver_and_run("")
-    return TableStore(spark, root)
+        deliver_and_run(spark, folder, job, "@7 3:130/2 4:160/3")
+    return deliver_and_run(spark, folder, job)
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
@@ -53,6 +55,20 @@ def test_aggregated_state_survives_a_crash(spark, tmp_path, monkeypatch, after_c
     assert store.version == 2
 
 
+def test_a_file_out_of_order_stops_the_counts_instead_of_spoiling_them(spark, tmp_path):
+    deliver_and_run(spark, tmp_path, jobs.decumulate, "@7 3:130/2")
+    with pytest.raises(StreamingQueryException, match="arrived after file 2018-01-13"):
+        deliver_and_run(spark, tmp_path, jobs.decumulate, "@0 1:100/0")
+
+
+def test_a_late_reading_joins_two_sessions(spark, tmp_path):
+    apart = deliver_and_run(spark, tmp_path, jobs.track_sessions, "@0 0:0/0 43200:0/0 64801:0/0")
+    joined = deliver_and_run(spark, tmp_path, jobs.track_sessions, "@7 21600:0/0")
+    assert apart.read(jobs.SESSIONS).count() == 3
+    sessions = rows_of(joined.read(jobs.SESSIONS), "start_ts", "end_ts", "reading_count")
+    assert sessions == [(0, 43200, 3), (64801, 64801, 1)]
+
+
 def test_a_watched_folder_takes_a_late_file_with_an_old_modification_time(spark, tmp_path):
     folder, warehouse = tmp_path / "files", str(tmp_path / "warehouse")
     write_weekly_files(folder, {"00": "@7 3:130/2 4:160/3"})
