@@ -71,6 +71,7 @@ def classify_issues(
     is_new = F.col("file_date") >= F.lit(first_new_file)
     training, new = weeks.where(~is_new & F.col("reviewed_issue").isNotNull()), weeks.where(is_new)
 
+    # One row per kind of fault.
     examples = dict(sorted(training.groupBy("reviewed_issue").count().collect()))
     issues = list(examples) or [NO_ISSUE]
     if len(issues) == 1:
@@ -87,7 +88,8 @@ def score_weeks(readings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     """Score each device and file by how rare its symptoms are in the fleet (after Li et al., 2022).
 
     Each symptom adds minus the logarithm of the share of device-weeks that show it at least as strongly, so a
-    week without symptoms scores 0. Strength is counted in doublings, which leaves at most 64 levels to learn.
+    week without symptoms scores 0. Strength is counted in doublings, so at most 64 levels of each are learned
+    and broadcast.
     """
     weeks = materialize(weekly_symptoms(readings, rules))
     strengths = F.array(*(F.floor(F.log2(F.col(name) + 1.5)) for name in SYMPTOMS))

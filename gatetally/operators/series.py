@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gatetally.functions.numbers import or_zero
 from gatetally.scratch import materialize
 from gatetally.session import parallelism
+from gatetally.sources.tables import small_table
 
 # No group of up to this many rows is worth cutting.
 MIN_SLICE_ROWS_SETTING = "spark.gatetally.series.minSliceRows"
@@ -26,6 +27,7 @@ _DEFAULT_MIN_SLICE_ROWS = 100_000
 # Above that, a group is cut when it would take more than this part of one task's fair share.
 _SLICES_PER_TASK = 4
 
+_MAX_FILTER_VALUES = 100
 _SLICE = "_slice"
 
 
@@ -111,17 +113,9 @@ class Series:
         if longest <= slice_rows:
             return cls(rows, keys, order)
 
-        # Fewer than _SLICES_PER_TASK * parallelism groups can each be this long, which bounds the broadcast.
-        long_groups = F.broadcast(materialize(sizes.where(F.col("count") > slice_rows).select(*keys)))
-        whole = rows.join(long_groups, list(keys), "left_anti").withColumn(_SLICE, F.lit(-1))
-        # Range boundaries come from a sample, so the slices are written once and then stay fixed.
-        slices = materialize(
-            rows.join(long_groups, list(keys), "left_semi")
-            .repartitionByRange(math.ceil(total / slice_rows), *keys, *order)
-            .sortWithinPartitions(*keys, *order)
-            .withColumn(_SLICE, F.spark_partition_id())
-        )
-        return cls(whole.unionByName(slices), keys, order, sliced=True)
+        # Fewer than _SLICES_PER_TASK * parallelism groups can each be this long.
+        long_groups = sizes.where(F.col("count") > slice_rows).select(*keys)
+        return cls(_cut(rows, long_groups, order, math.ceil(total / slice_rows)), keys, order, sliced=True)
 
     def regroup(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
         """A series of rows derived from this one, whose groups are no longer than the ones they came from."""
@@ -185,3 +179,23 @@ class Series:
             .drop(*carry.values())
         )
         return replace(self, rows=rows)
+
+
+def _cut(rows: DataFrame, long_groups: DataFrame, order: Sequence[str], slice_count: int) -> DataFrame:
+    """Number the slices of the long groups, which are few enough to collect. All other rows get -1."""
+    keys, found = long_groups.columns, long_groups.collect()
+    listed = F.broadcast(small_table(rows.sparkSession, found, long_groups.schema))
+    whole = rows.join(listed, keys, "left_anti").withColumn(_SLICE, F.lit(-1))
+
+    # Unlike the join, these filters reach the scan and let it skip what holds only other groups.
+    for key, values in zip(keys, map(set, zip(*found))):
+        if len(values) <= _MAX_FILTER_VALUES:
+            rows = rows.where(F.col(key).isin(values))
+    # Range boundaries come from a sample, so the slices are written once and then stay fixed.
+    slices = materialize(
+        rows.join(listed, keys, "left_semi")
+        .repartitionByRange(slice_count, *keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumn(_SLICE, F.spark_partition_id())
+    )
+    return whole.unionByName(slices)

@@ -113,8 +113,8 @@ def fill_missing_days(days: DataFrame, iterations: int = 10) -> DataFrame:
     """Complete each station's days with estimates: its own level times the system's factor for the date.
 
     Only dates between the station's first and last on which some station reported are filled. Levels and
-    factors are fitted in turn. Each station is one row, and only sums per date are collected, so an iteration
-    shuffles no stations.
+    factors are fitted in turn. Each station is one row, and only a sum per date is collected or broadcast, so an
+    iteration shuffles no stations.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")

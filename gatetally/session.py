@@ -57,7 +57,8 @@ def runs_on_one_machine(spark: SparkSession) -> bool:
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks share the work of a wide stage."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
