@@ -1,10 +1,15 @@
 """Ordered groups of rows that stay parallel when one group is a large share of the data.
 
 A plain window sends a whole group to one task, so a single chattering device can hold up a cluster.
-``Series`` measures its groups first. When all are short it is a plain window and costs nothing more.
-Groups that are too long are cut into ranges of their sort order, called slices. Each slice is windowed
-on its own, and what it needs from the others (a neighbour's value, a total so far) reaches it through a
-summary that has one row per slice. The results are the same either way.
+``Series`` counts its groups first, and when all are short it is a plain window. Groups that are too long
+are cut into ranges of their sort order, called slices. Each slice is windowed on its own, and what it
+needs from the others (a neighbour's value, a total so far) reaches it through a summary that has one row
+per slice. The results are the same either way::
+
+    series = Series.of(readings, keys=["device_id"], order=["ts", "line_no"])
+    series.preceding({"ts_before": F.col("ts")}).numbered("place").frame()
+
+Counting, cutting and summarising run Spark jobs at once; only ``frame()`` is left to be computed later.
 """
 
 import math
@@ -27,12 +32,19 @@ _DEFAULT_MIN_SLICE_ROWS = 100_000
 # Above that, a group is cut when it would take more than this part of one task's fair share.
 _SLICES_PER_TASK = 4
 
+# A filter that lists more keys than this is not worth sending to the scan.
 _MAX_FILTER_VALUES = 100
+
+_LONG_GROUP = "_long_group"
 _SLICE = "_slice"
 
 
 class _Scan(NamedTuple):
-    """A window function in the pieces that slicing needs."""
+    """A window function in the pieces that slicing needs.
+
+    ``over_rows`` answers within a slice. ``summarise_slice`` reduces a slice's values, given their places, to
+    one; ``over_slices`` works out from those what each slice is carried; ``combine`` joins the two answers.
+    """
 
     over_rows: Callable[[Column, WindowSpec], Column]
     summarise_slice: Callable[[Column, Column], Column]
@@ -114,8 +126,9 @@ class Series:
             return cls(rows, keys, order)
 
         # Fewer than _SLICES_PER_TASK * parallelism groups can each be this long.
-        long_groups = sizes.where(F.col("count") > slice_rows).select(*keys)
-        return cls(_cut(rows, long_groups, order, math.ceil(total / slice_rows)), keys, order, sliced=True)
+        long_groups = sizes.where(F.col("count") > slice_rows).select(*keys, "count").collect()
+        slice_count = sum(math.ceil(group["count"] / slice_rows) for group in long_groups)
+        return cls(rows, keys, order)._cut([group[:-1] for group in long_groups], slice_count)
 
     def regroup(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
         """A series of rows derived from this one, whose groups are no longer than the ones they came from."""
@@ -123,7 +136,7 @@ class Series:
 
     def frame(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.rows.drop(_SLICE)
+        return self.rows.drop(_LONG_GROUP, _SLICE)
 
     def with_columns(self, columns: Mapping[str, Column]) -> "Series":
         return replace(self, rows=self.rows.withColumns(dict(columns)))
@@ -156,8 +169,34 @@ class Series:
         """Add each row's place in its group, from 1."""
         return self.running_sum({name: F.lit(1)})
 
+    def _cut(self, long_groups: Sequence[tuple], slice_count: int) -> "Series":
+        """Number the long groups and their slices, because numbers sort and join faster than keys.
+
+        Any other group has no number and is one slice, named by a negative hash of its keys.
+        """
+        keys = list(self.keys)
+        numbered = [(*group, number) for number, group in enumerate(long_groups)]
+        listing = self.rows.select(*keys, F.lit(0).cast("bigint").alias(_LONG_GROUP)).schema
+        listed = F.broadcast(small_table(self.rows.sparkSession, numbered, listing))
+        whole = self.rows.join(listed, keys, "left_anti").withColumn(_SLICE, F.xxhash64(*keys).bitwiseOR(-(2**63)))
+
+        # Unlike the join, these filters reach the scan and let it skip what holds only other groups.
+        candidates = self.rows
+        for key, values in zip(keys, map(set, zip(*long_groups))):
+            if len(values) <= _MAX_FILTER_VALUES:
+                candidates = candidates.where(F.col(key).isin(values))
+        # Range boundaries come from a sample, so the slices are written once and then stay fixed. Along the sort
+        # order neither the group's nor the range's number ever falls, so their sum is distinct for each slice.
+        slices = materialize(
+            candidates.join(listed, keys)
+            .repartitionByRange(slice_count, _LONG_GROUP, *self.order)
+            .sortWithinPartitions(_LONG_GROUP, *self.order)
+            .withColumn(_SLICE, F.col(_LONG_GROUP) + F.spark_partition_id())
+        )
+        return replace(self, rows=whole.unionByName(slices, allowMissingColumns=True), sliced=True)
+
     def _scan(self, scan: _Scan, columns: Mapping[str, Column]) -> "Series":
-        part = [*self.keys, _SLICE] if self.sliced else list(self.keys)
+        part = (_SLICE, _LONG_GROUP, *self.keys) if self.sliced else self.keys
         within = Window.partitionBy(*part).orderBy(*self.order)
         rows = self.rows.withColumns({name: scan.over_rows(value, within) for name, value in columns.items()})
         if not self.sliced:
@@ -165,37 +204,17 @@ class Series:
 
         carry = {name: f"_carried_{name}" for name in columns}
         place = F.struct(*self.order)
-        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        across = Window.partitionBy(_LONG_GROUP).orderBy(_SLICE)
         carried = materialize(
-            self.rows.where(F.col(_SLICE) >= 0)
-            .groupBy(*part)
+            self.rows.where(F.col(_LONG_GROUP).isNotNull())
+            .groupBy(_SLICE, _LONG_GROUP)
             .agg(*(scan.summarise_slice(value, place).alias(name) for name, value in columns.items()))
-            .select(*part, *(scan.over_slices(F.col(name), across).alias(carry[name]) for name in columns))
+            .select(_SLICE, *(scan.over_slices(F.col(name), across).alias(carry[name]) for name in columns))
         )
-        # One row per long group and slice: both numbers are bounded by the parallelism, not by the data.
+        # One row per slice of a long group. The parallelism bounds their number, not the data.
         rows = (
-            rows.join(F.broadcast(carried), part, "left")
+            rows.join(F.broadcast(carried), _SLICE, "left")
             .withColumns({name: scan.combine(F.col(name), F.col(carry[name])) for name in columns})
             .drop(*carry.values())
         )
         return replace(self, rows=rows)
-
-
-def _cut(rows: DataFrame, long_groups: DataFrame, order: Sequence[str], slice_count: int) -> DataFrame:
-    """Number the slices of the long groups, which are few enough to collect. All other rows get -1."""
-    keys, found = long_groups.columns, long_groups.collect()
-    listed = F.broadcast(small_table(rows.sparkSession, found, long_groups.schema))
-    whole = rows.join(listed, keys, "left_anti").withColumn(_SLICE, F.lit(-1))
-
-    # Unlike the join, these filters reach the scan and let it skip what holds only other groups.
-    for key, values in zip(keys, map(set, zip(*found))):
-        if len(values) <= _MAX_FILTER_VALUES:
-            rows = rows.where(F.col(key).isin(values))
-    # Range boundaries come from a sample, so the slices are written once and then stay fixed.
-    slices = materialize(
-        rows.join(listed, keys, "left_semi")
-        .repartitionByRange(slice_count, *keys, *order)
-        .sortWithinPartitions(*keys, *order)
-        .withColumn(_SLICE, F.spark_partition_id())
-    )
-    return whole.unionByName(slices)

@@ -3,8 +3,10 @@ from datetime import date
 import pytest
 
 from gatetally.cli import main
-from gatetally.plans.warehouse import Warehouse
+from gatetally.plans.warehouse import COUNTS, Warehouse
 from gatetally.queries.catalog import all_queries
+from gatetally.sources.database import Database
+from gatetally.sources.tables import read_table
 from tests.builders import write_weekly_files
 from tests.compare import rows_of
 
@@ -29,6 +31,23 @@ def test_refresh_from_a_site_to_a_report_and_again_without_change(spark, tmp_pat
     assert capsys.readouterr().out.strip().endswith("service_month=1970-01")
 
 
+def test_adopt_repair_and_export_tables_that_were_filled_elsewhere(spark, awkward_dir, tmp_path, capsys):
+    warehouse, url = f"--warehouse={tmp_path}/warehouse", f"jdbc:derby:memory:{tmp_path.name};create=true"
+    assert main(["adopt", f"--data={awkward_dir}", warehouse]) == 0
+    assert main(["unused", warehouse]) == 0
+    assert capsys.readouterr().out == ""
+
+    assert main(["remove-replays", warehouse, f"--output={tmp_path}/removed"]) == 0
+    assert main(["unused", warehouse]) == 0
+    unused = capsys.readouterr().out.split()
+    assert unused and all("/turnstile_counts/" in path for path in unused)
+    assert not {f"file:{path}" for path in Warehouse(spark, f"{tmp_path}/warehouse").paths(COUNTS)} & set(unused)
+
+    assert main(["export-database", warehouse, f"--url={url}"]) == 0
+    distinct_counts = read_table(spark, awkward_dir, "turnstile_counts").drop("count_id").distinct()
+    assert rows_of(Database(spark, url).read(COUNTS).drop("count_id")) == rows_of(distinct_counts)
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -30,12 +30,11 @@ def scan_by_hand(rows: list[tuple]) -> list[tuple]:
     return result
 
 
-@pytest.mark.parametrize(
-    ("session", "distinct_times"), [("spark", 50), ("slicing_spark", 50), ("slicing_spark", 1)]
-)
+@pytest.mark.parametrize(("session", "distinct_times"), [("spark", 50), ("slicing_spark", 50), ("slicing_spark", 1)])
 def test_scans_equal_a_walk_over_each_sorted_group(request, session, distinct_times):
-    rows, value = skewed_rows(distinct_times), F.col("value")
+    rows = skewed_rows(distinct_times)
     series = Series.of(small_table(request.getfixturevalue(session), rows, COLUMNS), ["key"], ["ts", "line"])
+    value = F.col("value")
     scanned = (
         series.preceding({"before": value})
         .following({"after": value})
@@ -50,7 +49,7 @@ def test_scans_equal_a_walk_over_each_sorted_group(request, session, distinct_ti
 
 def test_no_window_gets_much_of_a_hot_group_even_if_all_its_times_are_equal(slicing_spark):
     series = Series.of(small_table(slicing_spark, skewed_rows(1), COLUMNS), ["key"], ["ts", "line"])
-    assert series.rows.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] <= 100
+    assert series.rows.groupBy("_slice").count().agg(F.max("count")).first()[0] <= 100
 
 
 def test_no_rows(slicing_spark):
