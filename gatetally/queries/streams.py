@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gatetally.operators import parsing
+from gatetally.operators.evaluation import spread_if_small
 from gatetally.plans.warehouse import Warehouse
 from gatetally.queries.workspace import unpacked_files
 from gatetally.scratch import scratch_path, scratch_scope
@@ -26,7 +27,7 @@ def stream_weekly_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_parse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and outcome: what a feed of raw lines left in the readings table and the quarantine."""
-    lines = read_table(spark, data_dir, "weekly_lines")
+    lines = spread_if_small(read_table(spark, data_dir, "weekly_lines"), "line_no")
     tables = replay_table(lines, shuffled("file_name", "line_no"), files.parse_feed)
     return parsing.outcome_counts(tables.read(files.FEED_READINGS), tables.read(files.FEED_REJECTS))
 

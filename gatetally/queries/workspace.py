@@ -1,7 +1,5 @@
 """Working copies of a data folder's content, for queries that run a job."""
 
-from urllib.parse import urlsplit
-
 from pyspark.sql import SparkSession
 
 from gatetally.plans.warehouse import Warehouse
@@ -34,6 +32,4 @@ def working_database(spark: SparkSession) -> Database:
         return Database(spark, url)
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"executors cannot reach an embedded database; set {WORKING_DATABASE_SETTING}")
-    place = urlsplit(scratch_path(spark, "database"))
-    storage = "directory" if place.scheme == "file" else "memory"
-    return Database(spark, f"jdbc:derby:{storage}:{place.path};create=true")
+    return Database.embedded(spark, scratch_path(spark, "database"))
