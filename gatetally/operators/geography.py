@@ -94,18 +94,7 @@ def estimate_trips(
 
     Stations on one point behave alike, so sites are balanced and their trips then shared among their stations.
     """
-    busy = (
-        per_station(counts, devices)
-        .where((F.col("entries") > 0) & (F.col("exits") > 0))
-        .join(proximity.located(stations), "station_id")
-    )
-    of_site = {
-        "site": (F.min, F.col("station_id")),
-        "stations": (F.sum, F.lit(1)),
-        "site_entries": (F.sum, F.col("entries")),
-        "site_exits": (F.sum, F.col("exits")),
-    }
-    busy = materialize(with_group_aggregates(busy, ["place"], ["station_id"], of_site))
+    busy = materialize(_busy_stations(counts, devices, stations))
     sites = busy.where(F.col("station_id") == F.col("site")).withColumn("group", F.lit(0))
 
     # Columns of the matrix are origins, and rows are destinations.
@@ -129,3 +118,16 @@ def estimate_trips(
         .withColumn("trips", F.col("push") * F.col("weight") * F.col("pull"))
         .select("origin_id", "destination_id", "distance_m", "trips")
     )
+
+
+def _busy_stations(counts: DataFrame, devices: DataFrame, stations: DataFrame) -> DataFrame:
+    """The located stations that have both entries and exits, each with its ``site`` and that site's totals."""
+    totals = per_station(counts, devices).where((F.col("entries") > 0) & (F.col("exits") > 0))
+    busy = materialize(totals.join(proximity.located(stations), "station_id"))
+    of_site = {
+        "site": (F.min, F.col("station_id")),
+        "stations": (F.sum, F.lit(1)),
+        "site_entries": (F.sum, F.col("entries")),
+        "site_exits": (F.sum, F.col("exits")),
+    }
+    return with_group_aggregates(busy, ["place"], ["station_id"], of_site)

@@ -18,7 +18,7 @@ def with_group_aggregates(
 
     A window would do this in one task per group, and so would a join with the grouped rows: Spark cannot split
     a skewed join whose other side is an aggregate on the same key. So groups are salted by their members, and
-    only their partial results, at most one per task, ever meet.
+    only their partial results, at most one per task, ever meet. The rows are read twice.
     """
     part = [*keys, "_salt"]
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*member), F.lit(parallelism(rows.sparkSession))))

@@ -63,41 +63,34 @@ def daily_ridership(device_counts: DataFrame) -> DataFrame:
 def busiest_stations(counts: DataFrame, devices: DataFrame, stations: DataFrame, top: int = 10) -> DataFrame:
     """Each file's busiest stations, with their share of its traffic and their rank a week earlier.
 
-    No file's stations are ever sorted in one place: tasks hand on only their own leaders, and a leader's
-    earlier rank is the number of stations that were ahead of it.
+    No file's stations are ever sorted in one place: each task hands on only its own leaders.
     """
-    weeks = per_station(counts, devices, file_date=F.col("file_date")).select(
-        "file_date", "station_id", (F.col("entries") + F.col("exits")).alias("traffic")
+    traffic = (F.col("entries") + F.col("exits")).alias("traffic")
+    weeks = materialize(
+        per_station(counts, devices, file_date=F.col("file_date")).select("file_date", "station_id", traffic)
     )
-    weeks = materialize(weeks)
-    standing = F.struct((-F.col("traffic")).alias("behind"), "station_id")
     rank = F.row_number().over(Window.partitionBy("file_date").orderBy(F.desc("traffic"), "station_id"))
     leaders = weeks.withColumn("rank_no", rank).where(F.col("rank_no") <= top)
-    totals = weeks.groupBy("file_date").agg(F.sum("traffic").alias("total"))
+    return (
+        leaders.join(weeks.groupBy("file_date").agg(F.sum("traffic").alias("total")), "file_date")
+        .join(_ranks_a_week_earlier(leaders, weeks), ["file_date", "station_id"], "left")
+        .join(stations, "station_id", "left")
+        .withColumn("traffic_share", F.try_divide("traffic", "total"))
+        .select("file_date", "rank_no", "station_id", "station_name", "traffic", "traffic_share", "prior_rank")
+    )
 
+
+def _ranks_a_week_earlier(leaders: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Count the stations that were not behind each leader. Both broadcasts hold only a few rows per file."""
+    standing = F.struct((-F.col("traffic")).alias("behind"), "station_id")
     week_before = weeks.select(F.date_add("file_date", 7).alias("file_date"), "station_id", standing.alias("was"))
-    # Both broadcasts hold at most ``top`` rows per file.
     leaders_before = week_before.join(F.broadcast(leaders), ["file_date", "station_id"], "left_semi")
-    prior_ranks = (
+    return (
         week_before.select("file_date", F.col("was").alias("rival"))
         .join(F.broadcast(leaders_before), "file_date")
         .groupBy("file_date", "station_id")
         .agg(F.count_if(F.col("rival") <= F.col("was")).cast("int").alias("prior_rank"))
     )
-    return (
-        leaders.join(totals, "file_date")
-        .join(prior_ranks, ["file_date", "station_id"], "left")
-        .join(stations, "station_id", "left")
-        .select(
-            "file_date",
-            "rank_no",
-            "station_id",
-            "station_name",
-            "traffic",
-            F.try_divide("traffic", "total").alias("traffic_share"),
-            "prior_rank",
-        )
-    )
 
 
 def weekday_profile(counts: DataFrame, devices: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatetally.functions.numbers import distance, or_zero, sums
+from gatetally.functions.numbers import distance, sums
 from gatetally.operators import decumulation
 from gatetally.operators.decumulation import has_step, per_counter, with_steps
 from gatetally.operators.series import Series
@@ -30,23 +30,34 @@ _COUNTER_KEY = (*DEVICE_KEY, "counter")
 def sweep(
     readings: DataFrame, candidates: Sequence[int] = CANDIDATE_LIMITS, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
-    """What each candidate limit would repair, drop and keep, judging each counter alone.
+    """What each candidate limit would repair, drop and keep, taking each counter alone.
 
-    One window tracks the latest outlier of every candidate. It sees only the rows that reach the smallest
-    candidate; all others count the same under every limit and are just added up.
+    Only the rows that reach the smallest candidate are looked at once per candidate. All others count the same
+    under every limit and are just added up.
     """
     steps = with_steps(decumulation.weekly_series(readings, rules=rules), rules).where(has_step())
     is_large = F.greatest("entry_step", "exit_step") >= min(candidates)
-    limits = F.lit(list(candidates))
-
-    small = (
-        steps.frame()
-        .where(~is_large)
-        .agg(F.count("*").alias("step_count"), *sums("entry_step", "exit_step"))
-        .select("step_count", per_counter(rules, lambda counter: {"kept_total": or_zero(counter.step)}))
-        .withColumn("threshold", F.explode(limits))
+    small = _sweep_small_steps(steps.frame().where(~is_large), candidates, rules)
+    large = _sweep_large_steps(steps.where(is_large), candidates, rules)
+    return (
+        large.unionByName(small, allowMissingColumns=True)
+        .groupBy("counter", "threshold")
+        .agg(*sums("step_count", "outliers", "repaired", "dropped", "kept_total"))
+        .fillna(0)
+    )
+
+
+def _sweep_small_steps(steps: DataFrame, candidates: Sequence[int], rules: CleaningRules) -> DataFrame:
+    """One row per counter and candidate, even if there are no steps."""
+    return (
+        steps.agg(F.count("*").alias("step_count"), *sums("entry_step", "exit_step"))
+        .select("step_count", per_counter(rules, lambda counter: {"kept_total": F.col(counter.step)}))
+        .withColumn("threshold", F.explode(F.lit(list(candidates))))
     )
 
+
+def _sweep_large_steps(steps: Series, candidates: Sequence[int], rules: CleaningRules) -> DataFrame:
+    """Repair the steps under every candidate. A single window tracks the latest outlier of them all."""
     partners = {
         f"{counter.name}_partner_{limit}": decumulation.outlier(F.col(counter.step), limit)
         for counter in rules.counters
@@ -61,12 +72,11 @@ def sweep(
     )
     step, threshold = F.col("step"), F.col("threshold")
     value = F.when(step < threshold, step).otherwise(distance(step, F.get("partners", "candidate_no")))
-    large = (
-        steps.where(is_large)
-        .latest_before(partners)
+    return (
+        steps.latest_before(partners)
         .frame()
         .select(with_partners)
-        .select("*", F.posexplode(limits).alias("candidate_no", "threshold"))
+        .select("*", F.posexplode(F.lit(list(candidates))).alias("candidate_no", "threshold"))
         .groupBy("counter", "threshold")
         .agg(
             F.count("*").alias("step_count"),
@@ -74,17 +84,9 @@ def sweep(
             F.count_if((step >= threshold) & (value < threshold)).alias("repaired"),
             F.sum(F.when(value < threshold, value)).alias("kept_total"),
         )
+        .withColumn("dropped", F.col("outliers") - F.col("repaired"))
     )
 
-    totals = (
-        large.unionByName(small, allowMissingColumns=True)
-        .groupBy("counter", "threshold")
-        .agg(*sums("step_count", "outliers", "repaired", "kept_total"))
-        .fillna(0)
-    )
-    dropped = (F.col("outliers") - F.col("repaired")).alias("dropped")
-    return totals.select("counter", "threshold", "step_count", "outliers", "repaired", dropped, "kept_total")
-
 
 def step_percentiles(readings: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Each station's raw steps within files at some percentiles, from sketches of a fixed size."""
