@@ -4,8 +4,7 @@ WITH changes AS (
     FROM counter_values
 ), runs AS (
     SELECT *,
-           count(*) FILTER (change > 0)
-               OVER (PARTITION BY ca, unit, scp, counter ORDER BY ts, file_date, line_no) AS run
+           sum(if(change > 0, 1, 0)) OVER (PARTITION BY ca, unit, scp, counter ORDER BY ts, file_date, line_no) AS run
     FROM changes
 )
 SELECT ca, unit, scp, counter, row_number() OVER (PARTITION BY ca, unit, scp, counter ORDER BY run)::INT AS run_no,
