@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.operators.groups import with_group_aggregates
-from gatetally.scratch import materialize
+from gatetally.scratch import materialize, supersede
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
     while not _are_stars(edges):
         for star in (_large_star, _small_star):
-            edges = materialize(star(edges).distinct())
+            edges = supersede(edges, star(edges).distinct())
     return edges.toDF("node", "root")
 
 

@@ -5,23 +5,25 @@ application ends. Only a session on a single machine may leave that setting out.
 """
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatetally.session import runs_on_one_machine
+from gatetally.session import overridden, runs_on_one_machine
 from gatetally.sources.filesystem import FileSystem
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the shared scratch space."""
-    return f"{_scope.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_scope.get() or application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -29,15 +31,45 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The scan has no lineage, and Spark knows its true size when it decides whether to broadcast it.
     """
-    path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a job returns, and free the scratch space and shuffle files that it took on the way."""
+    path = scratch_path(spark, "rows")
+    with scratch_scope(spark), prompt_shuffle_cleanup(spark):
+        return _store(job(), path)
+
+
+def materialize_large(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows whose shuffle files are too large to leave to the garbage collector."""
+    with prompt_shuffle_cleanup(rows.sparkSession):
+        return materialize(rows)
+
+
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark frees each action's shuffle files as soon as the action ends."""
+    return overridden(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def release(*results: DataFrame) -> None:
+    """Free results of ``materialize`` that nothing will read again. Any other DataFrame is left alone."""
+    for result in results:
+        if path := _written.pop(result, None):
+            FileSystem(result.sparkSession, path).remove_own_folder(path)
+
+
+def supersede(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next step of an iteration, and free the step before it."""
+    later = materialize(rows)
+    release(earlier)
+    return later
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space taken inside the block at its end, so long-running jobs don't pile it up."""
-    parent = _application_folder(spark)
+    parent = application_folder(spark)
     with FileSystem(spark, parent).temporary_folder(parent, "scope") as folder:
         outer = _scope.set(folder)
         try:
@@ -56,9 +88,17 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """This application's own folder in the shared space."""
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
         _application_folders[key] = FileSystem(spark, shared).application_folder(shared, "gatetally")
     return _application_folders[key]
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    scan = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _written[scan] = path
+    return scan

@@ -1,7 +1,8 @@
 """Start Spark sessions, ask what they offer, and keep them busy."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -52,7 +53,21 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
 
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether every task sees this machine's disks."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the length of the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -90,7 +90,11 @@ class FileSystem:
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.remove_own_folder(folder)
+
+    def remove_own_folder(self, folder: str) -> None:
+        """Remove a folder that this application made under a name of its own choosing."""
+        self._fs.delete(self._path(folder), True)
 
     def application_folder(self, parent: str, prefix: str) -> str:
         """A new folder that lasts until the application ends."""
