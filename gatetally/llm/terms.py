@@ -1,6 +1,6 @@
 """Choose the terms that mark one class of texts, and count them.
 
-A term is the beginning of a word ("idiot" also covers "idiotic") or, with a space at its end, a whole word. Over
+A term is a whole word, marked by a space at its end, or the stem of longer words ("idiot" for "idiotic"). Over
 all words, cosines measure topic and language, and a few telling words drown. The vocabulary therefore holds only
 terms that are significantly tied to the label (Yang and Pedersen, 1997), and all other words count as term 0.
 """
@@ -24,6 +24,8 @@ OTHER_WORDS = 0
 
 _PREFIX_LENGTHS = range(4, 9)
 _ENOUGH_TERMS_PER_EXAMPLE = 5
+# Different words with one stem are separate evidence for it, but no single example may make it significant.
+_MOST_EVIDENCE_PER_EXAMPLE = 3
 
 
 def select_terms(examples: DataFrame, max_terms: int) -> list[str]:
@@ -95,7 +97,7 @@ def _significant_terms(examples: DataFrame, max_terms: int) -> list[str]:
 
         strength = surprise(marked, chance) + surprise(unmarked, 1 - chance)
         is_telling = (marked / (marked + unmarked) > (1 + chance) / 2) & (strength > 2 * math.log(1 + tested))
-        strongest = holders.where(is_telling).orderBy(strength.desc(), "term").limit(max_terms)
+        strongest = holders.where(is_telling).orderBy(strength.desc(), F.length("term").desc(), "term").limit(max_terms)
         terms = [row.term for row in strongest.collect()]
     release(holders)
     return terms
@@ -108,8 +110,9 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         text_numbers, codes, _ = count_pairs(words.text_numbers, words.codes)
         for form in _forms(words.distinct):
             encoded = form.dictionary_encode(null_encoding="encode")
-            holders, terms, _ = count_pairs(text_numbers, encoded.indices.to_numpy()[codes])
-            counts = np.bincount(2 * terms + labels[holders], minlength=2 * len(encoded.dictionary))
+            holders, terms, variety = count_pairs(text_numbers, encoded.indices.to_numpy()[codes])
+            evidence = np.minimum(variety, _MOST_EVIDENCE_PER_EXAMPLE)
+            counts = np.bincount(2 * terms + labels[holders], evidence, 2 * len(encoded.dictionary)).astype(int)
             counted = pa.record_batch({"term": encoded.dictionary, "marked": counts[1::2], "unmarked": counts[::2]})
             yield counted.drop_null()
 
@@ -119,4 +122,4 @@ def _forms(words: pa.StringArray) -> Iterator[pa.StringArray]:
     yield pc.binary_join_element_wise(words, "", " ")
     lengths = pc.utf8_length(words)
     for length in _PREFIX_LENGTHS:
-        yield pc.if_else(pc.greater_equal(lengths, length), pc.utf8_slice_codeunits(words, 0, length), None)
+        yield pc.if_else(pc.greater(lengths, length), pc.utf8_slice_codeunits(words, 0, length), None)

@@ -24,8 +24,9 @@ from gatetally.llm.terms import OTHER_WORDS, collect_term_counts, count_terms, s
 from gatetally.scratch import release
 
 # The other words weigh just enough for the angle to tell one hit in a long text from one in a short text.
-_OTHER_WORDS_WEIGHT = 0.1
-_SMALLEST_DISTANCE = 0.05
+_OTHER_WORDS_WEIGHT = 0.2
+# Added to every distance, so that one mislabelled example nearby cannot outvote all others.
+_SMALLEST_DISTANCE = 0.5
 
 
 class ToxicityModel:

@@ -11,8 +11,8 @@ from gatetally.llm.toxicity import fit_toxicity, score_toxicity
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table, with_extras
 
-# Made-up words that play the part of insults.
-RUDE = ["zorgfy", "quaxwitz", "жужжик"]
+# Made-up words that play the part of insults. The last has several endings.
+RUDE = ["zorgfy", "quaxwitz", "жужжик{}"]
 
 
 def labels(spark, rows):
@@ -27,7 +27,8 @@ def sparse(matrix):
 @pytest.fixture(scope="module")
 def model(spark):
     random = Random(0)
-    texts = [f"{prose(random, random.randint(5, 60))} {RUDE[no % 3] if no < 45 else ''}" for no in range(300)]
+    insults = [RUDE[no % 3].format(random.choice("аеоу")) for no in range(45)] + [""] * 255
+    texts = [f"{prose(random, random.randint(5, 60))} {insult}" for insult in insults]
     verdicts = [*((no, int(no < 45)) for no in range(300)), (0, 1), (1, 0), (2, None), (None, 1), (3, 7), (999, 1)]
     return fit_toxicity(documents(spark, [*enumerate(texts), (50, None), (None, "x")]), labels(spark, verdicts))
 
@@ -48,7 +49,7 @@ def test_a_score_comes_with_its_evidence(spark, model):
     rows = [(1, "you ZORGFY!"), (2, "such «Жужжики» here"), (3, "a quiet day")]
     rude, inflected, quiet = score_toxicity(documents(spark, rows), model).orderBy("doc_id").collect()
     assert min(rude.score, inflected.score) > 0.9 > 0.1 > quiet.score
-    assert (rude.terms, quiet.terms) == (["zorg"], [])
+    assert (rude.terms, inflected.terms, quiet.terms) == (["zorgfy "], ["жужжик"], [])
     assert all(found.example_id in range(0, 45, 3) and found.toxic_examples > 0 for found in rude.neighbours)
 
 
