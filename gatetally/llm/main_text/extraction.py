@@ -23,7 +23,7 @@ from gatetally.llm.main_text.features import Forest, node_features
 from gatetally.llm.main_text.layouts import example_layouts
 
 _BLOCK_SEPARATOR = "\n\n"
-_TRAINING_PAGES = 2_000
+_TRAINING_PAGES = 3_000
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None, html_col: str = "html") -> DataFrame:

@@ -68,6 +68,7 @@ def node_features(nodes: list[Node], forest: Forest) -> np.ndarray:
         *map(forest.above, markers),
         *_densities(forest, chars, link_chars, controls),
         *_sibling_statistics(forest, chars, link_chars, kinds, tags["prose"]),
+        *_neighbouring_blocks(forest, chars, [chars, _ratio(link_chars, chars), tags["prose"]]),
         *_regions(forest, chars, chars - link_chars, tags, hints),
     ]
     return np.array(columns, np.float32).T
@@ -97,6 +98,19 @@ def _sibling_statistics(
     ]
 
 
+def _neighbouring_blocks(forest: Forest, chars: np.ndarray, measures: list[np.ndarray]) -> list[np.ndarray]:
+    """The measures and relative depth of the blocks of text just before and after each node; -1 at a page's ends."""
+    blocks = np.concatenate([[0], np.flatnonzero(chars), [0]])
+    depth = forest.above(np.ones(len(chars)))
+    columns = []
+    for edge, side in ((forest.number, 0), (forest.end, 1)):
+        block = blocks[np.searchsorted(blocks[1:-1], edge) + side]
+        exists = (chars[block] > 0) & (forest.page[block] == forest.page)
+        values = [*(measure[block] for measure in measures), np.abs(depth[block] - depth)]
+        columns += [np.where(exists, value, -1) for value in values]
+    return columns
+
+
 def _regions(
     forest: Forest, chars: np.ndarray, prose: np.ndarray, tags: dict[str, np.ndarray], hints: dict[str, np.ndarray]
 ) -> list[np.ndarray]:
