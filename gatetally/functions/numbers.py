@@ -9,11 +9,25 @@ LARGEST_BIGINT = 2**63 - 1
 
 
 def distance(first: Column, second: Column) -> Column:
-    """The absolute difference of two integers, null if either is. It stops at the largest bigint."""
+    """The absolute difference of two integers, null if either is.
+
+    One that does not fit 64 bits shows as the largest bigint, so it still compares rightly with any limit. Use
+    ``exact_distance`` for further arithmetic.
+    """
     difference = F.try_subtract(F.greatest(first, second), F.least(first, second))
     return F.when(first.isNotNull() & second.isNotNull(), F.coalesce(difference, F.lit(LARGEST_BIGINT)))
 
 
+def exact_distance(first: Column, second: Column) -> Column:
+    """The absolute difference of two integers of up to 65 bits, as a decimal."""
+    return F.abs(first.cast("decimal(20, 0)") - second)
+
+
+def as_bigint(size: Column) -> Column:
+    """Narrow an ``exact_distance`` for output, the way ``distance`` shows it."""
+    return F.when(size > LARGEST_BIGINT, LARGEST_BIGINT).otherwise(size.cast("bigint"))
+
+
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

@@ -8,7 +8,7 @@
    it, which cancels the offset of a counter that jumps away and back. The first outlier has no such partner.
 4. A row is kept if both counters end up below their limits.
 
-All files are cleaned together, and the readings are shuffled and sorted once.
+All files are cleaned together. One pass reduces the readings to their closings, and a second shuffles them once.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,7 +18,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.functions.numbers import LARGEST_BIGINT, distance, named
+from gatetally.functions.numbers import as_bigint, distance, exact_distance, named
 from gatetally.operators import state
 from gatetally.operators.series import Series
 from gatetally.rules import DEFAULT_RULES, CleaningRules, Counter
@@ -90,19 +90,24 @@ def has_step() -> Column:
     return F.col("entry_before").isNotNull()
 
 
-def outlier(step: Column, limit: Column | int) -> Column:
-    """The step if it can partner a later outlier, otherwise null. One too large to measure cannot."""
-    return F.when((step >= limit) & (step < LARGEST_BIGINT), step)
+def outlier(counter: Counter, limit: int) -> Column:
+    """The step of a row of ``with_steps`` if it reaches the limit, exact even beyond 64 bits; otherwise null."""
+    return F.when(F.col(counter.step) >= limit, exact_distance(F.col(counter.total), F.col(counter.before)))
+
+
+def repaired(step: Column, limit: Column | int, exact_step: Column, partner: Column) -> Column:
+    """The step if it is below the limit, otherwise its distance from the outlier before it."""
+    return F.when(step < limit, step).otherwise(as_bigint(exact_distance(exact_step, partner)))
 
 
 def with_repairs(steps: Series, rules: CleaningRules = DEFAULT_RULES) -> Series:
     """Add ``entries`` and ``exits``: the steps, with each outlier repaired, or null if it has no partner."""
-    partners, repaired = {}, {}
+    partners, passages = {}, {}
     for counter in rules.counters:
-        step, partner = F.col(counter.step), f"{counter.name}_partner"
-        partners[partner] = outlier(step, counter.limit)
-        repaired[counter.passages] = F.when(step < counter.limit, step).otherwise(distance(step, F.col(partner)))
-    return steps.latest_before(partners).with_columns(repaired)
+        partner = f"{counter.name}_partner"
+        partners[partner] = outlier(counter, counter.limit)
+        passages[counter.passages] = repaired(F.col(counter.step), counter.limit, partners[partner], F.col(partner))
+    return steps.latest_before(partners).with_columns(passages)
 
 
 def has_outlier(rules: CleaningRules = DEFAULT_RULES) -> Column:

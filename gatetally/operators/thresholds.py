@@ -6,13 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatetally.functions.numbers import distance, sums
+from gatetally.functions.numbers import sums
 from gatetally.operators import decumulation
 from gatetally.operators.decumulation import has_step, per_counter, with_steps
 from gatetally.operators.series import Series
 from gatetally.rules import DEFAULT_RULES, CleaningRules
 from gatetally.schemas import DEVICE_KEY, STATION_KEY
-from gatetally.scratch import materialize
+from gatetally.scratch import materialize, supersede
 
 CANDIDATE_LIMITS = range(1000, 20_001, 1000)
 PERCENTILES = (50, 90, 99)
@@ -24,6 +24,9 @@ _PERCENTILE_ACCURACY = 2000
 # How many of a counter's largest steps one pass of the clipping holds in memory.
 _STEPS_PER_PASS = 1000
 
+# Sketches hold doubles, which tell integers apart only up to here.
+_EXACT_IN_SKETCH = 2**53
+
 _COUNTER_KEY = (*DEVICE_KEY, "counter")
 
 
@@ -35,10 +38,20 @@ def sweep(
     Only the rows that reach the smallest candidate are looked at once per candidate. All others count the same
     under every limit and are just added up.
     """
-    steps = with_steps(decumulation.weekly_series(readings, rules=rules), rules).where(has_step())
+    series = with_steps(decumulation.weekly_series(readings, rules=rules), rules).where(has_step())
+    exact_steps = (
+        decumulation.outlier(counter, min(candidates)).alias(f"{counter.name}_exact") for counter in rules.counters
+    )
     is_large = F.greatest("entry_step", "exit_step") >= min(candidates)
-    small = _sweep_small_steps(steps.frame().where(~is_large), candidates, rules)
-    large = _sweep_large_steps(steps.where(is_large), candidates, rules)
+    # One pass over the readings: each large row is a group of its own, and all others fold into one.
+    steps = materialize(
+        series.frame()
+        .groupBy(F.when(is_large, F.struct(*series.keys, *series.order, *exact_steps)).alias("large"))
+        .agg(F.count("*").alias("step_count"), *sums("entry_step", "exit_step"))
+    )
+    large_rows = steps.dropna(subset="large").select("large.*", "entry_step", "exit_step")
+    small = _sweep_small_steps(steps.where(F.col("large").isNull()), candidates, rules)
+    large = _sweep_large_steps(series.regroup(large_rows, series.keys, series.order), candidates, rules)
     return (
         large.unionByName(small, allowMissingColumns=True)
         .groupBy("counter", "threshold")
@@ -50,7 +63,7 @@ def sweep(
 def _sweep_small_steps(steps: DataFrame, candidates: Sequence[int], rules: CleaningRules) -> DataFrame:
     """One row per counter and candidate, even if there are no steps."""
     return (
-        steps.agg(F.count("*").alias("step_count"), *sums("entry_step", "exit_step"))
+        steps.agg(*sums("step_count", "entry_step", "exit_step"))
         .select("step_count", per_counter(rules, lambda counter: {"kept_total": F.col(counter.step)}))
         .withColumn("threshold", F.explode(F.lit(list(candidates))))
     )
@@ -59,7 +72,7 @@ def _sweep_small_steps(steps: DataFrame, candidates: Sequence[int], rules: Clean
 def _sweep_large_steps(steps: Series, candidates: Sequence[int], rules: CleaningRules) -> DataFrame:
     """Repair the steps under every candidate. A single window tracks the latest outlier of them all."""
     partners = {
-        f"{counter.name}_partner_{limit}": decumulation.outlier(F.col(counter.step), limit)
+        f"{counter.name}_partner_{limit}": F.when(F.col(counter.step) >= limit, F.col(f"{counter.name}_exact"))
         for counter in rules.counters
         for limit in candidates
     }
@@ -67,11 +80,12 @@ def _sweep_large_steps(steps: Series, candidates: Sequence[int], rules: Cleaning
         rules,
         lambda counter: {
             "step": F.col(counter.step),
+            "exact": F.col(f"{counter.name}_exact"),
             "partners": F.array(*(f"{counter.name}_partner_{limit}" for limit in candidates)),
         },
     )
     step, threshold = F.col("step"), F.col("threshold")
-    value = F.when(step < threshold, step).otherwise(distance(step, F.get("partners", "candidate_no")))
+    value = decumulation.repaired(step, threshold, F.col("exact"), F.get("partners", "candidate_no"))
     return (
         steps.latest_before(partners)
         .frame()
@@ -89,27 +103,40 @@ def _sweep_large_steps(steps: Series, candidates: Sequence[int], rules: Cleaning
 
 
 def step_percentiles(readings: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Each station's raw steps within files at some percentiles, from sketches of a fixed size."""
+    """Each station's raw steps within files at some percentiles, from sketches of a fixed size.
+
+    The rare station with a percentile too large for a sketch to hold is ranked exactly instead.
+    """
+    steps = with_steps(decumulation.file_series(readings)).frame().where(has_step())
     shares = [percentile / 100 for percentile in percentiles]
-    sketched = (
-        with_steps(decumulation.file_series(readings))
-        .frame()
-        .where(has_step())
-        .groupBy(*STATION_KEY)
-        .agg(
-            F.count("*").alias("step_count"),
-            *(
-                F.percentile_approx(counter.step, shares, _PERCENTILE_ACCURACY).alias(counter.step)
-                for counter in DEFAULT_RULES.counters
-            ),
-        )
+    sketches = (
+        F.percentile_approx(counter.step, shares, _PERCENTILE_ACCURACY).alias(counter.step)
+        for counter in DEFAULT_RULES.counters
     )
-    values = F.map_from_arrays(F.lit(list(percentiles)), "steps")
-    return (
-        sketched.select("*", per_counter(DEFAULT_RULES, lambda counter: {"steps": F.col(counter.step)}))
-        .select("*", F.explode(values).alias("percentile_no", "step_value"))
-        .select(*STATION_KEY, "counter", "percentile_no", "step_count", "step_value")
+    sketched = materialize(
+        steps.groupBy(*STATION_KEY)
+        .agg(F.count("*").alias("step_count"), *sketches)
+        .select(*STATION_KEY, "step_count", per_counter(DEFAULT_RULES, lambda counter: {"steps": F.col(counter.step)}))
     )
+    is_rounded = F.array_max("steps") >= _EXACT_IN_SKETCH
+    if not (rounded := sketched.where(is_rounded)).isEmpty():
+        sketched = sketched.where(~is_rounded).unionByName(_exact_percentiles(steps, rounded.drop("steps"), shares))
+    values = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "steps")).alias("percentile_no", "step_value")
+    return sketched.select("*", values).select(*STATION_KEY, "counter", "percentile_no", "step_count", "step_value")
+
+
+def _exact_percentiles(steps: DataFrame, wanted: DataFrame, shares: Sequence[float]) -> DataFrame:
+    """For the ``wanted`` stations and counters, the smallest step that each share of their steps do not exceed."""
+    key = [*STATION_KEY, "counter"]
+    histogram = materialize(
+        steps.select(*STATION_KEY, per_counter(DEFAULT_RULES, lambda counter: {"step": F.col(counter.step)}))
+        .groupBy(*key, "step")
+        .count()
+        .join(wanted, key)
+    )
+    ranked = Series.of(histogram, key, ["step"]).running_sum({"rank": F.col("count")}).frame()
+    values = (F.min(F.when(F.col("rank") >= share * F.col("step_count"), F.col("step"))) for share in shares)
+    return ranked.groupBy(*key, "step_count").agg(F.array(*values).alias("steps"))
 
 
 def clipped_limits(
@@ -145,12 +172,8 @@ def clipped_limits(
         )
         if unsettled.isEmpty():
             return reduce(DataFrame.unionByName, settled).withColumnRenamed("clips", "rounds")
-        remaining = materialize(
-            remaining.drop("step_count", "clips")
-            .join(unsettled, list(_COUNTER_KEY))
-            .where(F.col("step") <= F.col("ceiling"))
-            .drop("ceiling")
-        )
+        continued = remaining.drop("step_count", "clips").join(unsettled, list(_COUNTER_KEY))
+        remaining = supersede(remaining, continued.where(F.col("step") <= F.col("ceiling")).drop("ceiling"))
 
 
 def _limits_by_largest_step(histogram: Series, deviations: float) -> DataFrame:

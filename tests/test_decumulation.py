@@ -32,6 +32,12 @@ CASES = {
     "a late reading recounts the baseline": ("@0 1:100/0 3:130/3 @7 2:110/1 4:160/4", "@0 3:30/3 @7 3:20/2 4:30/1"),
     "the baseline is last among equals": ("@0 1:100/0 2:110/1 @7 2:115/1 3:130/2", "@0 2:10/1 @7 2:5/0 3:20/1"),
     "steps beyond 64 bits": (f"@0 1:{EXTREME}/0 2:-{EXTREME}/1 3:9/2 4:12/3", "@0 4:3/1"),
+    "the largest step partners": (f"@0 1:0/0 2:{EXTREME}/1 3:5/2 4:9/3", "@0 3:5/1 4:4/1"),
+    "the largest step is the nearest partner": (
+        f"@0 1:0/0 2:10000/1 3:0/2 4:{EXTREME}/3 5:{EXTREME - 10020}/4",
+        "@0 3:0/1",
+    ),
+    "steps beyond 64 bits partner": (f"@0 1:-{EXTREME}/0 2:{EXTREME}/1 3:{30 - EXTREME}/2", "@0 3:30/1"),
 }
 COUNT = ("file_date", "ts", "entries", "exits")
 

@@ -66,3 +66,20 @@ def test_clipping_keeps_equal_huge_steps_and_steps_exactly_on_the_limit(spark):
     text = "@0 " + " ".join(f"{no}:{no * huge}/{min(no, 4)}" for no in range(86))
     limits = thresholds.clipped_limits(readings_table(spark, {"00": text}))
     assert rows_of(limits, "counter", "kept_steps", "threshold") == [("entry", 85, huge), ("exit", 85, 1.0)]
+
+
+def test_percentiles_of_steps_that_no_double_can_hold_are_real_steps(spark):
+    readings = readings_table(spark, {str(no): f"@0 1:0/0 2:{2**60 + no}/{no}" for no in range(1, 101)})
+    assert rows_of(thresholds.step_percentiles(readings), "counter", "percentile_no", "step_value") == [
+        (counter, no, base + no) for counter, base in (("entry", 2**60), ("exit", 0)) for no in (50, 90, 99)
+    ]
+
+
+def test_the_sweep_repairs_steps_beyond_64_bits(spark):
+    readings = readings_table(spark, {"00": f"@0 1:{1 - 2**63}/0 2:{2**63 - 1}/1 3:{31 - 2**63}/2 4:{35 - 2**63}/3"})
+    assert rows_of(thresholds.sweep(readings, [10, 50])) == [
+        ("entry", 10, 3, 2, 0, 2, 4),
+        ("entry", 50, 3, 2, 1, 1, 34),
+        ("exit", 10, 3, 0, 0, 0, 3),
+        ("exit", 50, 3, 0, 0, 0, 3),
+    ]
