@@ -20,7 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gatetally.functions.numbers import or_zero
+from gatetally.functions.numbers import named, or_zero
 from gatetally.scratch import materialize
 from gatetally.session import parallelism
 from gatetally.sources.tables import small_table
@@ -169,6 +169,25 @@ class Series:
         """Add each row's place in its group, from 1."""
         return self.running_sum({name: F.lit(1)})
 
+    def joined(self, marks: DataFrame, on: Sequence[str]) -> "Series":
+        """Add the columns of ``marks``, which has at most one row for a row here. ``on`` tells all rows apart."""
+        return replace(self, rows=self.rows.join(marks, list(on), "left"))
+
+    def with_stretch_aggregates(self, stretch: Column, aggregates: Mapping[str, Column]) -> "Series":
+        """Add aggregates over each run of rows with one value of ``stretch``, which never falls along a group.
+
+        They are joined to the run's first row alone and handed on from there, so no join gathers a long run.
+        """
+        stored = replace(self, rows=materialize(self.rows))
+        summary = stored.rows.groupBy(*self.keys, stretch).agg(
+            F.min(F.struct(*self.order)).alias("_start"), F.struct(*named(aggregates)).alias("_own")
+        )
+        marked = stored.joined(summary.select(*self.keys, "_start.*", "_own"), [*self.keys, *self.order])
+        figures = F.coalesce("_own", "_handed_on")
+        rows = marked.latest_before({"_handed_on": F.col("_own")}).rows
+        rows = rows.withColumns({name: figures[name] for name in aggregates})
+        return replace(self, rows=rows.drop("_own", "_handed_on"))
+
     def _cut(self, long_groups: Sequence[tuple], slice_count: int) -> "Series":
         """Number the long groups and their slices, because numbers sort and join faster than keys.
 

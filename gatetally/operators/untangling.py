@@ -3,130 +3,221 @@
 A faulty device reports from two registers in turn. The ordinary repair subtracts one jump from the next, which
 yields the traffic of two intervals for each one and so about doubles it. Here the registers are told apart:
 
-* A *move* is a reading at which either counter changes by ``min_offset`` or more.
-* A move *undoes* the one before if it soon goes back to about where that one started. Moves that undo each
-  other form an *episode*: the odd ones leave the main register and the even ones return to it.
-* Traffic is never negative, so each leaving move bounds the offset between the registers from above, and each
-  returning move from below. If the bounds agree, the registers count the same passages; with the offset taken
-  out, a move leaves its interval's traffic. Quiet hours pin the offset to within a few passages, and its error
-  cancels between leaving and returning.
-* If the bounds contradict each other, the registers count different passages, and each is credited with its
-  own advance since it was last seen.
+* A *move* is a change that the counter's own pace in that week does not explain, given the time that has passed
+  and the direction in which it counts.
+* A move *undoes* the one before if it goes back to about the level where that one started, however much later.
+  Moves that undo each other form an *episode*. The level at which an episode ends is the main register.
+* Every jump is the offset between the registers, plus traffic on the way out and minus traffic on the way back, so
+  the median jump is the offset. Quiet hours pin it to within a few passages, and its error cancels on a round trip.
+  A reading that still lies beyond its neighbours is noise, and is drawn back to the nearer one.
+* If no offset fits, the registers count different passages, and each is credited with its own advance since it was
+  last seen.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.functions.clock import DAY
-from gatetally.functions.numbers import distance, named, or_zero, sums
-from gatetally.operators.decumulation import decumulate, device_series, has_outlier, with_steps
-from gatetally.operators.groups import with_group_aggregates
+from gatetally.functions.clock import DAY, WEEK, period_no
+from gatetally.functions.numbers import named, or_zero
+from gatetally.operators.decumulation import (
+    device_series,
+    has_outlier,
+    is_kept,
+    weekly_series,
+    with_repairs,
+    with_steps,
+)
 from gatetally.operators.series import Series
 from gatetally.rules import DEFAULT_RULES, CleaningRules, Counter
 from gatetally.schemas import DEVICE_KEY
 from gatetally.scratch import materialize
 
-MIN_OFFSET = 3000
+# A counter's pace is the traffic that this share of a week's intervals stay within.
+_PACE_QUANTILE = 0.8
 
-# Moves further apart than this belong to different episodes.
-_LONGEST_STAY = 2 * DAY
+# Out, back and out again. A lone spike has two moves.
+_MOVES_OF_ALTERNATION = 3
 
+_READING = ("file_date", "line_no")
 
-def untangle(readings: DataFrame, min_offset: int = MIN_OFFSET, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+
+def untangle(readings: DataFrame, surge: float = 3, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every usable reading with its ``register`` (0 main, 1 other) and the traffic since the reading before.
 
     ``source`` is 'step' for an ordinary difference and 'untangled' for a switch of registers. It is 'unknown',
-    with null traffic, at a device's first reading and at jumps that nothing undoes, such as resets.
+    with null traffic, at a device's first reading and at outliers that nothing undoes, such as resets. Up to
+    ``surge`` times a counter's pace passes as traffic.
     """
-    is_move = F.coalesce(F.greatest("entry_step", "exit_step") >= min_offset, F.lit(False))
-    series = with_steps(device_series(readings), rules).running_sum({"move_no": is_move.cast("int")})
-    moves = series.frame().where(is_move).drop("description")
-    switches = materialize(_switches(series.regroup(moves, DEVICE_KEY, ["move_no"]), min_offset, rules))
-
-    is_switch = is_move & F.col("register").isNotNull()
-    traffic = {
-        counter.passages: F.when(is_switch, F.col(counter.passages)).when(~has_outlier(rules), F.col(counter.step))
-        for counter in rules.counters
-    }
-    source = F.when(traffic["entries"].isNull(), "unknown").when(is_switch, "untangled").otherwise("step")
+    columns = [*_READING, *DEVICE_KEY, "ts", "register", "entries", "exits", "source"]
+    return _untangled(readings, surge, rules).select(columns)
+
+
+def repair_overcount(readings: DataFrame, surge: float = 3, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Per device and file in which registers alternate: the ordinary cleaning's totals beside the untangled ones.
+
+    Both are summed over the same intervals: those that the ordinary cleaning sees and whose true traffic is known.
+    """
+    interval = [*_READING, "ts_before", *(counter.before for counter in rules.counters)]
+    passages = [counter.passages for counter in rules.counters]
+    ordinary = with_repairs(with_steps(weekly_series(readings, rules=rules), rules), rules).frame()
+    ordinary = ordinary.where(~F.col("is_baseline")).select(
+        *interval, *(F.when(is_kept(rules), F.col(name)).otherwise(0).alias(f"repaired_{name}") for name in passages)
+    )
     return (
-        series.frame()
-        .join(switches, [*DEVICE_KEY, "move_no"], "left")
-        .select(
-            "file_date",
-            "line_no",
-            *DEVICE_KEY,
-            "ts",
-            or_zero("register").alias("register"),
-            *named(traffic),
-            source.alias("source"),
+        _untangled(readings, surge, rules)
+        .where(F.col("source") != "unknown")
+        .join(ordinary, interval)
+        .groupBy(*DEVICE_KEY, "file_date")
+        .agg(
+            F.count_if(F.col("episode_moves") >= _MOVES_OF_ALTERNATION).alias("switches"),
+            *(F.sum(name).alias(f"untangled_{name}") for name in passages),
+            *(F.sum(f"repaired_{name}").alias(name) for name in passages),
         )
+        .where(F.col("switches") >= _MOVES_OF_ALTERNATION)
+        .withColumns({f"excess_{name}": F.col(name) - F.col(f"untangled_{name}") for name in passages})
     )
 
 
-def repair_overcount(readings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Per device and file with switches of register: the ordinary cleaning's totals beside the untangled ones."""
-    week = [*DEVICE_KEY, "file_date"]
-    recovered = (
-        untangle(readings, rules=rules)
-        .groupBy(week)
-        .agg(
-            F.count_if(F.col("source") == "untangled").alias("switches"),
-            F.sum("entries").alias("untangled_entries"),
-            F.sum("exits").alias("untangled_exits"),
-        )
-        .where(F.col("switches") > 0)
+def _untangled(readings: DataFrame, surge: float, rules: CleaningRules) -> DataFrame:
+    steps = with_steps(device_series(readings), rules).with_columns(_each(rules, "change", _change))
+    moves = _moves(steps, surge, rules)
+    switches = materialize(_switches(_in_episodes(steps.regroup(moves, steps.keys, steps.order), rules), rules))
+
+    is_switch = F.col("episode_moves").isNotNull()
+
+    def flow(counter: Counter) -> Column:
+        return F.when(is_switch, _of(counter, "flow")).when(~has_outlier(rules), _of(counter, "change").cast("bigint"))
+
+    flows = steps.joined(switches, _READING).with_columns(_each(rules, "flow", flow))
+    is_known = _all(rules, lambda counter: _of(counter, "flow").isNotNull())
+    traffic = {counter.passages: F.when(is_known, F.abs(_of(counter, "flow"))) for counter in rules.counters}
+    source = F.when(~is_known, "unknown").when(F.col("register").isNotNull(), "untangled").otherwise("step")
+    rows = _without_noise(flows, rules).latest_before({"stayed_on": F.col("register")}).frame()
+    return rows.withColumns({**traffic, "source": source, "register": F.coalesce("register", "stayed_on", F.lit(0))})
+
+
+def _moves(steps: Series, surge: float, rules: CleaningRules) -> DataFrame:
+    """The readings at which either counter ``moved``, with the largest change that would have been ``plausible``."""
+    elapsed = F.col("ts") - F.col("ts_before")
+
+    def traffic(counter: Counter) -> Column:
+        """A change that turns the one before around tells little about traffic, but their mean does."""
+        change, earlier = _of(counter, "change").cast("double"), _of(counter, "earlier").cast("double")
+        return F.when(change * earlier < 0, (change + earlier) / 2).otherwise(change)
+
+    def plausible(counter: Counter) -> Column:
+        intervals = F.greatest(F.try_divide(elapsed, "usual_interval"), F.lit(1.0))
+        is_backward = _of(counter, "change") * _of(counter, "direction") < 0
+        stretch = F.when(is_backward, 1.0).otherwise(surge * intervals)
+        return F.least(_of(counter, "pace") * stretch, F.lit(counter.limit - 1))
+
+    of_week = {
+        "usual_interval": F.percentile_approx(F.nullif(elapsed, F.lit(0)), 0.5),
+        **_each(rules, "pace", lambda counter: F.percentile_approx(F.abs(traffic(counter)), _PACE_QUANTILE)),
+        **_each(rules, "direction", lambda counter: F.sum(F.signum(traffic(counter)))),
+    }
+    # Weeks begin on Saturday, like those of the files.
+    week = period_no(F.col("ts") - 2 * DAY, WEEK)
+    return (
+        steps.preceding(_each(rules, "earlier", lambda counter: or_zero(_of(counter, "change"))))
+        .with_stretch_aggregates(week, of_week)
+        .frame()
+        .withColumns(_each(rules, "plausible", plausible))
+        .withColumns(_each(rules, "moved", lambda counter: F.col(counter.step) > _of(counter, "plausible")))
+        .where(_any(rules, lambda counter: _of(counter, "moved")))
     )
-    cleaned = decumulate(readings, rules=rules).groupBy(week).agg(*sums("entries", "exits"))
+
+
+def _in_episodes(moves: Series, rules: CleaningRules) -> Series:
+    """Give each move its ``move_no``, its ``episode``, and its ``advance`` from where the move before started."""
+
+    def cancels(counter: Counter) -> Column:
+        change, earlier = _of(counter, "change"), _of(counter, "earlier")
+        slack = F.greatest(F.least(F.abs(change), F.abs(earlier)), 2 * _of(counter, "pace"))
+        turns = _of(counter, "moved") & (F.signum(change) * F.signum(earlier) < 0)
+        return turns & (F.abs(_of(counter, "advance")) < slack)
+
+    lands_nearby = _all(rules, lambda counter: F.abs(_of(counter, "advance")) < 2 * counter.limit)
+    opens = ~F.coalesce(lands_nearby & _any(rules, cancels), F.lit(False))
     return (
-        recovered.join(cleaned, week, "left")
-        .fillna(0, ["entries", "exits"])
-        .withColumns({f"excess_{name}": F.col(name) - F.col(f"untangled_{name}") for name in ("entries", "exits")})
+        moves.preceding(_each(rules, "earlier", lambda counter: _of(counter, "change")))
+        .with_columns(_each(rules, "advance", lambda counter: _of(counter, "change") + _of(counter, "earlier")))
+        .running_sum({"episode": opens.cast("int"), "move_no": F.lit(1)})
     )
 
 
-def _switches(moves: Series, min_offset: int, rules: CleaningRules) -> DataFrame:
-    """The moves that belong to episodes, with the register they switch to and their traffic."""
-    numbered = materialize(_in_episodes(moves, min_offset, rules))
-    leaves = F.col("register") == 1
-    bounds = {}
-    for counter in rules.counters:
-        bounds[f"{counter.name}_least"] = (F.max, F.when(~leaves, -_change(counter)))
-        bounds[f"{counter.name}_most"] = (F.min, F.when(leaves, _change(counter)))
-    # A move that nothing undoes has no bound from below, and is no episode.
-    episodes = with_group_aggregates(numbered, [*DEVICE_KEY, "episode"], ["move_no"], bounds).dropna(subset=[*bounds])
+def _switches(moves: Series, rules: CleaningRules) -> DataFrame:
+    """The moves that belong to episodes, with the ``register`` they switch to and their signed traffic, ``flow``."""
+    way = 1 - 2 * (F.col("move_no") % 2)
+
+    def flow(counter: Counter) -> Column:
+        # Measuring from the first jump keeps the median exact when the offset is huge.
+        offset = _of(counter, "first_jump") + F.floor(_of(counter, "excess")).cast("decimal(20, 0)")
+        return _of(counter, "change") - F.when(_of(counter, "takes_part"), way * offset).otherwise(0)
 
-    same_passages = reduce(
-        and_, (F.col(f"{counter.name}_least") <= F.col(f"{counter.name}_most") for counter in rules.counters)
+    outline = {
+        "episode_moves": F.count("*"),
+        "first_move": F.min("move_no"),
+        "last_move": F.max("move_no"),
+        "has_no_time": F.bool_or(F.col("ts") == F.col("ts_before")),
+        **_each(rules, "takes_part", lambda counter: 2 * F.count_if(_of(counter, "moved")) > F.count("*")),
+        **_each(rules, "first_jump", lambda counter: F.min_by(way * _of(counter, "change"), "move_no")),
+    }
+    medians = _each(
+        rules, "excess", lambda counter: _median(way * _of(counter, "change") - _of(counter, "first_jump"))
     )
-    traffic = {}
-    for counter in rules.counters:
-        least, most = F.col(f"{counter.name}_least"), F.col(f"{counter.name}_most")
-        offset = F.when((least <= 0) & (most >= 0), 0).otherwise(F.floor((least + most) / 2))
-        shared = _change(counter) - F.when(leaves, offset).otherwise(-offset)
-        own = F.when(F.col("move_no") > F.col("episode"), _advance(counter))
-        traffic[counter.passages] = F.when(same_passages, shared.cast("bigint")).otherwise(own)
-    return episodes.select(*DEVICE_KEY, "move_no", "register", *named(traffic))
-
-
-def _in_episodes(moves: Series, min_offset: int, rules: CleaningRules) -> DataFrame:
-    """Give each move its ``episode`` (the number of the episode's first move) and the ``register`` it leads to."""
-    lands_nearby = reduce(and_, (_advance(counter) < 2 * counter.limit for counter in rules.counters))
-    cancels = reduce(or_, (_cancels(counter, min_offset) for counter in rules.counters))
-    is_soon = F.col("ts") - F.col("moved_at") <= _LONGEST_STAY
-    opens = F.when(~F.coalesce(lands_nearby & cancels & is_soon, F.lit(False)), F.col("move_no"))
-    last_move = {"moved_at": F.col("ts")}
-    for counter in rules.counters:
-        last_move |= {f"{counter.name}_left_at": F.col(counter.before), f"{counter.name}_moved": _change(counter)}
-    return (
-        moves.preceding(last_move)
-        .latest_before({"episode": opens})
+    episode = F.col("episode")
+    switches = (
+        moves.with_stretch_aggregates(episode, outline)
+        .where(F.col("episode_moves") > 1)
+        .with_stretch_aggregates(episode, medians)
+        .with_columns(_each(rules, "flow", flow))
+        .with_stretch_aggregates(episode, {"shares_passages": _all(rules, lambda counter: _offset_fits(counter, way))})
         .frame()
-        .withColumn("episode", F.coalesce(opens, "episode"))
-        .withColumn("register", F.pmod(F.col("move_no") - F.col("episode") + 1, F.lit(2)).cast("int"))
+    )
+
+    def credited(counter: Counter) -> Column:
+        own = F.when(F.col("move_no") > F.col("first_move"), _of(counter, "advance"))
+        value = F.when(F.col("shares_passages"), _of(counter, "flow")).otherwise(own)
+        return F.when(F.abs(value) < 2 * counter.limit, value.cast("bigint"))
+
+    # Two readings that disagree about one moment are a conflict, not a second register.
+    is_conflict = (F.col("episode_moves") < _MOVES_OF_ALTERNATION) & F.col("has_no_time")
+    register = F.when(~is_conflict, (F.col("last_move") - F.col("move_no")) % 2).cast("int").alias("register")
+    flows = named(_each(rules, "flow", credited))
+    return switches.select(*_READING, "episode_moves", "shares_passages", register, *flows)
+
+
+def _offset_fits(counter: Counter, way: Column) -> Column:
+    """An aggregate: whether the flows that run the wrong way are none, or few enough to be noise."""
+    wrong = F.least(F.count_if(_of(counter, "flow") < 0), F.count_if(_of(counter, "flow") > 0))
+    advance = F.when(F.col("move_no") > F.col("first_move"), F.abs(_of(counter, "advance")))
+    paces = [F.avg(F.when(way == side, advance)) for side in (1, -1)]
+    is_noise = (wrong <= F.greatest(F.count("*") / 5, F.lit(1))) & (F.greatest(*paces) <= 4 * F.least(*paces))
+    return (wrong == 0) | is_noise | ~F.bool_or(_of(counter, "takes_part"))
+
+
+def _without_noise(flows: Series, rules: CleaningRules) -> Series:
+    """Around switches, replace each level by the median of it and its neighbours. That keeps the total."""
+    shares_passages = F.coalesce("shares_passages", F.lit(False))
+
+    def correction(counter: Counter) -> Column:
+        back, ahead = -or_zero(_of(counter, "flow")), or_zero(_of(counter, "next_flow"))
+        median = F.least(F.greatest(F.least(back, ahead), F.lit(0)), F.greatest(back, ahead))
+        return F.when(shares_passages | F.col("next_shares"), median).otherwise(0)
+
+    def corrected(counter: Counter) -> Column:
+        return _of(counter, "flow") + correction(counter) - or_zero(_of(counter, "earlier_correction"))
+
+    ahead = _each(rules, "next_flow", lambda counter: or_zero(_of(counter, "flow")))
+    return (
+        flows.following({**ahead, "next_shares": shares_passages})
+        .preceding(_each(rules, "earlier_correction", correction))
+        .with_columns(_each(rules, "flow", corrected))
     )
 
 
@@ -134,13 +225,23 @@ def _change(counter: Counter) -> Column:
     return F.col(counter.total).cast("decimal(20, 0)") - F.col(counter.before)
 
 
-def _cancels(counter: Counter, min_offset: int) -> Column:
-    """Whether a large change takes back most of the move before it."""
-    change, earlier = _change(counter), F.col(f"{counter.name}_moved")
-    smaller = F.least(F.abs(change), F.abs(earlier))
-    return (smaller >= min_offset) & (F.abs(change + earlier) < smaller)
+def _median(value: Column) -> Column:
+    """An aggregate: halfway between the two middle values, from sketches that are exact for thousands of them."""
+    return (F.percentile_approx(value, 0.5) - F.percentile_approx(-value, 0.5)) / 2
+
+
+def _of(counter: Counter, measure: str) -> Column:
+    return F.col(f"{counter.name}_{measure}")
+
+
+def _each(rules: CleaningRules, measure: str, value: Callable[[Counter], Column]) -> dict[str, Column]:
+    """One column per counter, under the name by which ``_of`` finds it."""
+    return {f"{counter.name}_{measure}": value(counter) for counter in rules.counters}
+
+
+def _all(rules: CleaningRules, test: Callable[[Counter], Column]) -> Column:
+    return reduce(and_, map(test, rules.counters))
 
 
-def _advance(counter: Counter) -> Column:
-    """How far a move lands from where the move before it started."""
-    return distance(F.col(counter.total), F.col(f"{counter.name}_left_at"))
+def _any(rules: CleaningRules, test: Callable[[Counter], Column]) -> Column:
+    return reduce(or_, map(test, rules.counters))

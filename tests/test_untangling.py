@@ -1,8 +1,11 @@
 import random
+from collections import Counter
+from collections.abc import Container
 from itertools import accumulate
 
 import pytest
 
+from gatetally.functions.clock import DAY, HOUR
 from gatetally.operators.decumulation import decumulate
 from gatetally.operators.state import usable
 from gatetally.operators.untangling import repair_overcount, untangle
@@ -84,5 +87,63 @@ def test_awkward_readings_each_get_one_row_of_possible_traffic(spark, awkward_di
     assert {row.source for row in rows} == {"step", "untangled", "unknown"}
     assert all(0 <= row.entries < 14_000 and 0 <= row.exits < 12_000 for row in rows if row.source != "unknown")
 
-    switches = sum(row.source == "untangled" for row in rows)
-    assert sum(week.switches for week in repair_overcount(readings).collect()) == switches
+    switches = Counter((row.ca, row.unit, row.scp, row.file_date) for row in rows if row.source == "untangled")
+    weeks = repair_overcount(readings).collect()
+    assert weeks and all(3 <= week.switches <= switches[week[:4]] for week in weeks)
+
+
+def audits(entries: list[int], first_day: int = 2, file: int = 0) -> str:
+    """Readings four hours apart, from a Saturday on."""
+    return f"@{file} " + " ".join(f"{first_day * DAY + no * 4 * HOUR}:{entry}/0" for no, entry in enumerate(entries))
+
+
+def steady(offset: int = 0, away: Container[int] = range(5, 15, 2), pace: int = 100, noisy: int = -1) -> list[int]:
+    """Twenty readings with 1,900 passages between them."""
+    return [500_000 + pace * no + offset * (no in away) + 250 * (no == noisy) for no in range(20)]
+
+
+HARD_CASES = {
+    "a small offset": steady(2500),
+    "a tiny offset": steady(-450),
+    "alternating all week": steady(2500, away=range(1, 19, 2)),
+    "a stay of 56 hours": steady(80_000, away=range(3, 17)),
+    "a long stay at a small offset": steady(2500, away=range(3, 17)),
+    "noise on the other register": steady(80_000, noisy=9),
+    "noise on the main register": steady(80_000, noisy=8),
+    "counting backwards": steady(80_000, pace=-100),
+    "an offset beyond doubles": steady(2**62 + 1),
+}
+
+
+@pytest.fixture(scope="module")
+def hard_cases(spark):
+    readings = readings_table(spark, {name: audits(entries) for name, entries in HARD_CASES.items()})
+    return rows_of(untangle(readings), "scp", "ts", "register", "entries")
+
+
+@pytest.mark.parametrize("name", HARD_CASES)
+def test_the_true_total_is_recovered(hard_cases, name):
+    _, _, registers, entries = zip(*(row for row in hard_cases if row[0] == name))
+    assert sum(entries[1:]) == 1900
+    assert registers[5] == 1 and registers[-1] == 0
+
+
+def test_a_gap_and_a_conflicting_duplicate_open_no_episode(spark):
+    before, after = steady(), [total + 5334 for total in steady()]
+    duplicate = f"{16 * DAY}:{before[-1] + 30}/0"
+    readings = readings_table(spark, {"00": f"{audits(before)} {audits(after, first_day=16, file=14)} {duplicate}"})
+    _, registers, sources, entries = zip(*rows_of(untangle(readings), "ts", "register", "source", "entries")[1:])
+    assert (set(registers), set(sources), sum(entries)) == ({0}, {"step"}, 1900 + 3434 + 1900)
+
+
+def test_the_overcount_ignores_gaps_and_lone_spikes(spark):
+    week = audits(steady(80_000), first_day=16, file=14)
+    devices = {
+        "after a gap": f"{audits([497_400, 497_500])} {week}",
+        "alone": week,
+        "lone spikes": audits(steady(80_000, away=[5])),
+    }
+    assert rows_of(repair_overcount(readings_table(spark, devices)), "scp", "switches", "excess_entries") == [
+        ("after a gap", 10, 800),
+        ("alone", 10, 800),
+    ]
