@@ -26,6 +26,20 @@ _ANCHOR_GROUP = 2
 _BEFORE_HREF = rf"(?:[\s/]++|(?!href(?:[\s/=]|\z)){_ATTRIBUTE})*+"
 _HREF = rf"""(?is)\A{_BEFORE_HREF}href\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|\S*+)"""
 
+# The names that HTML5 added for the punctuation of addresses.
+_NAMED_PUNCTUATION = {
+    "colon": ":",
+    "equals": "=",
+    "lowbar": "_",
+    "num": "#",
+    "percnt": "%",
+    "period": ".",
+    "quest": "?",
+    "sol": "/",
+    "UnderBar": "_",
+}
+_NUMERIC_REFERENCE = r"(&#(?:\d++|[xX]\p{XDigit}++));?"
+
 
 def anchor_attributes(html: Column) -> Column:
     """The attribute text of each anchor that has any, in page order."""
@@ -35,5 +49,8 @@ def anchor_attributes(html: Column) -> Column:
 def href(attributes: Column) -> Column:
     """An anchor's first ``href`` with character references resolved; empty if it has none."""
     value = F.regexp_extract(attributes, _HREF, 1)
-    resolved = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), value)
+    as_html4 = F.regexp_replace(value, _NUMERIC_REFERENCE, "$1;")
+    for name, character in _NAMED_PUNCTUATION.items():
+        as_html4 = F.replace(as_html4, F.lit(f"&{name};"), F.lit(f"&#{ord(character)};"))
+    resolved = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), as_html4)
     return F.coalesce(F.when(attributes.contains("&"), resolved), value)

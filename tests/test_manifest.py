@@ -23,6 +23,7 @@ PAGES = {
     "a script in a comment": ("<!-- <script> --><a href=a><script></script>", ["a"]),
     "a bare less-than sign": ("1 < 2 <a href=a>", ["a"]),
     "character references": ('<a href="a&amp;b&#47;c">', ["a&b/c"]),
+    "newer references": ('<a href="d&sol;a&lowbar;b&#46txt&#x3f&amp;sol;">', ["d/a_b.txt?&sol;"]),
     "an unfinished tag": ('<a href=a><a href="no', ["a"]),
     "a very long tag": ("<a " + "x=y " * 50_000 + "href=a>" + "<!--" + "-" * 200_000, ["a"]),
 }
