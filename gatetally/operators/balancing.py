@@ -1,13 +1,14 @@
 """Iterative proportional fitting (Deming and Stephan, 1940) of a sparse matrix held as a table.
 
-The matrix never changes. Each step joins it with one vector of factors and sums into the other, so only
-partial sums of a vector are shuffled.
+The matrix never changes, and is cached once partitioned by row and once by column. Each step joins one copy with
+a vector of factors and sums into the other vector, so only vectors and their partial sums are shuffled.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.scratch import materialize
+from gatetally.scratch import materialize, release
+from gatetally.session import parallelism
 
 # Iterations between two cuts of the lineage, which keep plans short and a lost executor cheap.
 _ITERATIONS_PER_CUT = 5
@@ -22,13 +23,20 @@ def balance(cells: DataFrame, start: DataFrame, iterations: int) -> tuple[DataFr
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    columns = start
-    for remaining in reversed(range(iterations)):
-        rows = _fit(cells, columns, "column", "row")
-        if remaining % _ITERATIONS_PER_CUT == 0:
-            rows = materialize(rows)
-        columns = _fit(cells, rows, "row", "column")
-    return rows, columns
+    tasks = parallelism(cells.sparkSession)
+    by_row, by_column = (cells.repartition(tasks, key).sortWithinPartitions(key).persist() for key in ("row", "column"))
+    try:
+        columns, cuts = start, []
+        for remaining in reversed(range(iterations)):
+            rows = _fit(by_column, columns, "column", "row")
+            if remaining % _ITERATIONS_PER_CUT == 0:
+                cuts.append(rows := materialize(rows))
+                release(*cuts[:-1])
+            columns = _fit(by_row, rows, "row", "column")
+        return rows, materialize(columns)
+    finally:
+        by_row.unpersist()
+        by_column.unpersist()
 
 
 def _fit(cells: DataFrame, factors: DataFrame, known: str, wanted: str) -> DataFrame:

@@ -10,7 +10,7 @@ from gatetally.operators.balancing import balance
 from gatetally.operators.components import connected_components
 from gatetally.operators.groups import with_group_aggregates
 from gatetally.operators.ridership import per_station, station_days
-from gatetally.scratch import materialize
+from gatetally.scratch import materialize, materialize_job
 
 
 def ridership_grid(
@@ -39,7 +39,8 @@ def complexes(counts: DataFrame, devices: DataFrame, stations: DataFrame, radius
     """Each station's complex: all that chains of a shared ``unit`` or short walks lead to, with their entries."""
     units = with_group_aggregates(stations, ["unit"], ["station_id"], {"neighbour": (F.min, F.col("station_id"))})
     same_unit = units.select(F.col("station_id").alias("node"), "neighbour")
-    roots = connected_components(same_unit.union(proximity.spanning_links(stations, radius_m)))
+    walks = materialize_job(stations.sparkSession, lambda: proximity.spanning_links(stations, radius_m))
+    roots = connected_components(same_unit.union(walks))
     members = materialize(
         stations.join(roots.withColumnRenamed("node", "station_id"), "station_id", "left")
         .join(per_station(counts, devices), "station_id", "left")
@@ -68,9 +69,10 @@ def closure_spillover(counts: DataFrame, devices: DataFrame, stations: DataFrame
         F.min("station_id").alias("site"), F.count("*").alias("stations"), *sums("entries", "entries_before")
     )
     # These sums include the closed station itself, which is taken out again below.
-    areas = proximity.sums_within(closures, sites, radius_m, ["stations", "entries", "entries_before"])
+    measures = ["stations", "entries", "entries_before"]
+    areas = materialize_job(days.sparkSession, lambda: proximity.sums_within(closures, sites, radius_m, measures))
     before = F.col("entries_before") - F.col("lost_entries")
-    return closures.join(materialize(areas), ["group", "place"]).select(
+    return closures.join(areas, ["group", "place"]).select(
         "station_id",
         "service_date",
         "lost_entries",
@@ -100,11 +102,10 @@ def estimate_trips(
     # Columns of the matrix are origins, and rows are destinations.
     origins = sites.selectExpr("group", "place", "site AS column", "site_entries AS column_total")
     destinations = sites.selectExpr("group", "place", "site", "site AS row", "site_exits AS row_total")
-    cells = materialize(
-        proximity.pairs_between(origins, destinations, shortest_m, longest_m)
-        .drop("group", "site")
-        .withColumn("weight", F.exp(-F.col("distance_m") / decay_m))
-    )
+    cells = materialize_job(
+        busy.sparkSession,
+        lambda: proximity.pairs_between(origins, destinations, shortest_m, longest_m).drop("group", "site"),
+    ).withColumn("weight", F.exp(-F.col("distance_m") / decay_m))
     start = sites.select("site", "stations").toDF("column", "column_factor")
     row_factors, column_factors = balance(cells, start, iterations)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.functions.clock import AUDIT_INTERVAL, DAY, HOUR, midnight, period_no, utc_date
-from gatetally.functions.numbers import distance
+from gatetally.functions.numbers import distance, sums
 from gatetally.operators.ridership import device_stations
 from gatetally.operators.series import Series
 from gatetally.operators.state import usable
@@ -69,9 +69,10 @@ def hourly_counts(counts: DataFrame, devices: DataFrame) -> DataFrame:
     )
     hours = F.sequence(period_no(start, HOUR) * HOUR, ts - 1, F.lit(HOUR).cast("bigint"))
     share = (F.least(ts, hour_start + HOUR) - F.greatest(start, hour_start)) / (ts - start)
-    return (
-        intervals.join(device_stations(devices), "device_id")
-        .withColumn("hour_start", F.explode(hours))
-        .groupBy("station_id", "hour_start")
+    per_device = (
+        intervals.withColumn("hour_start", F.explode(hours))
+        .groupBy("device_id", "hour_start")
         .agg(*(F.sum(F.col(name) * share).alias(name) for name in ("entries", "exits")))
     )
+    per_hour = per_device.join(device_stations(devices), "device_id").groupBy("station_id", "hour_start")
+    return per_hour.agg(*sums("entries", "exits"))
