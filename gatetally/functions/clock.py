@@ -8,7 +8,7 @@ DAY = 24 * HOUR
 WEEK = 7 * DAY
 AUDIT_INTERVAL = 4 * HOUR
 
-_PERIODS_TO_2100 = 1700
+_WEEKS_TO_2100 = 6800
 
 
 def period_no(ts: Column, seconds: int) -> Column:
@@ -54,5 +54,5 @@ def utc_text(ts: Column) -> Column:
 
 
 def storage_period(ts: Column) -> Column:
-    """A four-week period to partition by. Clocks before 1970 or after 2100 share one each, which bounds them."""
-    return F.least(F.greatest(period_no(ts, 4 * WEEK), F.lit(-1)), F.lit(_PERIODS_TO_2100))
+    """A week to partition by. Clocks before 1970 or after 2100 share one each, which bounds them."""
+    return F.least(F.greatest(period_no(ts, WEEK), F.lit(-1)), F.lit(_WEEKS_TO_2100))

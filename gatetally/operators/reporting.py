@@ -1,5 +1,7 @@
 """How devices report, whatever their counters say: twice, late, too often or not at all."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,15 +80,15 @@ def spans(readings: DataFrame, seconds: int) -> DataFrame:
     )
 
 
-def merge_spans(device_spans: DataFrame, timeout: int = SESSION_TIMEOUT) -> DataFrame:
+def merge_spans(device_spans: DataFrame, timeout: int = SESSION_TIMEOUT, key: Sequence[str] = DEVICE_KEY) -> DataFrame:
     """Join each device's spans, which may overlap, into sessions more than ``timeout`` seconds apart."""
-    in_time = Window.partitionBy(*DEVICE_KEY).orderBy("start_ts", "end_ts")
+    in_time = Window.partitionBy(*key).orderBy("start_ts", "end_ts")
     reached = F.max("end_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(reached.isNull() | (F.col("start_ts") - reached > timeout), F.col("start_ts"))
     return (
         device_spans.withColumn("opens", opens)
         .withColumn("start_ts", F.max("opens").over(in_time))
-        .groupBy(*DEVICE_KEY, "start_ts")
+        .groupBy(*key, "start_ts")
         .agg(F.max("end_ts").alias("end_ts"), F.sum("reading_count").alias("reading_count"))
     )
 

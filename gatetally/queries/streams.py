@@ -50,7 +50,7 @@ def stream_decumulate(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device's latest raw reading, kept from readings that arrive in any order."""
     rows = read_table(spark, data_dir, "readings")
-    return replay_table(rows, shuffled("file_date", "line_no"), readings.track_latest).read(readings.LATEST_READINGS)
+    return readings.latest_readings(replay_table(rows, shuffled("file_date", "line_no"), readings.track_latest))
 
 
 def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_uptime_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's unbroken periods of reporting, kept while readings streamed in."""
     rows = read_table(spark, data_dir, "readings")
-    return replay_table(rows, by_file_date(rows), readings.track_sessions).read(readings.SESSIONS)
+    return readings.sessions(replay_table(rows, by_file_date(rows), readings.track_sessions))
 
 
 def stream_station_windows(spark: SparkSession, data_dir: str) -> DataFrame:

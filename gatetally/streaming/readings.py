@@ -1,8 +1,7 @@
 """Jobs over a stream of cumulative readings.
 
 None uses a watermark: devices deliver readings weeks late and stamp others years ahead, and all of them count.
-State that is bounded by the fleet lives in Spark's state store. State that grows with history lives in the
-output table, of which a batch reads only what it needs.
+State lives in the output tables, of which a batch reads and rewrites only what it touches.
 """
 
 from collections.abc import Sequence
@@ -27,8 +26,8 @@ _COUNTERS = dict(entry_counter=BIGINT, exit_counter=BIGINT)
 
 INTERVAL_COUNTS = Table("interval_counts", schemas.DEVICE_COUNTS)
 CARRIED_STATE = Table("carried_state", schemas.DEVICE_STATE)
-LATEST_READINGS = Table(
-    "latest_readings",
+LATEST_CHANGES = Table(
+    "latest_changes",
     schema(
         **_DEVICE,
         file_date=DATE,
@@ -41,7 +40,9 @@ LATEST_READINGS = Table(
     ),
 )
 DISTINCT_READINGS = Table("distinct_readings", schema(**_DEVICE, ts=BIGINT, **_COUNTERS, period=BIGINT), "period")
-SESSIONS = Table("sessions", schema(**_DEVICE, start_ts=BIGINT, end_ts=BIGINT, reading_count=BIGINT))
+SESSION_PIECES = Table(
+    "session_pieces", schema(**_DEVICE, start_ts=BIGINT, end_ts=BIGINT, reading_count=BIGINT, period=BIGINT), "period"
+)
 
 
 def decumulate(
@@ -75,22 +76,36 @@ def _record_order(store: TableStore, file_dates: Sequence[date]) -> None:
         store.notes["newest_file"] = day
 
 
-def track_latest(readings: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Keep each device's latest raw reading in ``LATEST_READINGS``, in whatever order readings arrive."""
-    reading = F.struct("file_date", "ts", "line_no", "description", *_COUNTERS)
-    changed_devices = (
-        state.usable(readings)
-        .groupBy(*DEVICE_KEY)
-        .agg(
-            F.max(reading).alias("latest"),
-            F.min("file_date").alias("first_file_date"),
-            F.count("*").alias("reading_count"),
-        )
-        .select("*", "latest.*")
-    )
-    return into_store(
-        changed_devices, root, lambda batch, store: store.upsert(LATEST_READINGS, batch, DEVICE_KEY), every, "update"
+def track_latest(readings: DataFrame, root: str, every: str | None = None, compact_after: int = 32) -> StreamingQuery:
+    """Keep each device's latest raw reading for ``latest_readings``, in whatever order readings arrive.
+
+    An upsert appends one row for each device in the batch. After ``compact_after`` of them, the next one folds the
+    table to a row per device.
+    """
+
+    def apply(batch: DataFrame, store: TableStore) -> None:
+        if len(store.paths(LATEST_CHANGES)) < compact_after:
+            store.append(LATEST_CHANGES, _fold_latest(batch))
+        else:
+            store.replace(LATEST_CHANGES, _fold_latest(store.read(LATEST_CHANGES).unionByName(batch)))
+
+    tallies = {"first_file_date": F.col("file_date"), "reading_count": F.lit(1)}
+    changes = state.usable(readings).withColumns(tallies).select(LATEST_CHANGES.schema.names)
+    return into_store(changes, root, apply, every)
+
+
+def latest_readings(store: TableStore) -> DataFrame:
+    """The table that ``track_latest`` keeps: one row per device."""
+    return _fold_latest(store.read(LATEST_CHANGES))
+
+
+def _fold_latest(changes: DataFrame) -> DataFrame:
+    folded = changes.groupBy(*DEVICE_KEY).agg(
+        F.max(F.struct("file_date", "ts", "line_no", "description", *_COUNTERS)).alias("latest"),
+        F.min("first_file_date").alias("first_file_date"),
+        F.sum("reading_count").alias("reading_count"),
     )
+    return folded.select("*", "latest.*").select(LATEST_CHANGES.schema.names)
 
 
 def deduplicate(readings: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
@@ -109,10 +124,25 @@ def deduplicate(readings: DataFrame, root: str, every: str | None = None) -> Str
 def track_sessions(
     readings: DataFrame, root: str, every: str | None = None, timeout: int = reporting.SESSION_TIMEOUT
 ) -> StreamingQuery:
-    """Keep each device's unbroken periods of reporting in ``SESSIONS``. A late reading may join two of them."""
+    """Keep each device's unbroken periods of reporting for ``sessions``. A late reading may join two of them.
+
+    Sessions are stored in weekly pieces, so a batch rewrites only the weeks that it has readings for, however long
+    the sessions that pass through them are.
+    """
 
     def apply(batch: DataFrame, store: TableStore) -> None:
-        spans = store.read(SESSIONS).unionByName(reporting.spans(batch, timeout))
-        store.replace(SESSIONS, reporting.merge_spans(spans, timeout))
+        if store.notes.setdefault("session_timeout", timeout) != timeout:
+            raise ValueError(f"the sessions in {root} were made with another timeout")
+        spans = materialize(reporting.spans(batch, timeout).withColumn("period", storage_period(F.col("start_ts"))))
+        store.merge(SESSION_PIECES, spans, join_pieces)
+
+    def join_pieces(pieces: DataFrame) -> DataFrame:
+        return reporting.merge_spans(pieces, timeout, [*DEVICE_KEY, "period"]).hint("rebalance", "period")
 
     return into_store(readings, root, apply, every)
+
+
+def sessions(store: TableStore) -> DataFrame:
+    """The table that ``track_sessions`` keeps: one row per session."""
+    timeout = store.notes.get("session_timeout", reporting.SESSION_TIMEOUT)
+    return reporting.merge_spans(store.read(SESSION_PIECES), timeout)

@@ -1,18 +1,25 @@
 """Restarts and failures. What each job computes is compared with SQL in test_queries_match_sql."""
 
 import os
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gatetally import schemas
+from gatetally.functions.clock import WEEK
 from gatetally.plans.warehouse import COUNTS, Warehouse
 from gatetally.sources.store import TableStore
+from gatetally.sources.tables import small_table
+from gatetally.streaming import files
 from gatetally.streaming import readings as jobs
+from gatetally.streaming.counts import STATION_WINDOWS, track_station_windows
 from gatetally.streaming.files import watch_folder
-from tests.builders import file_date, file_name, readings_table, series, write_weekly_files
+from tests.builders import file_date, file_name, modern_line, readings_table, series, stations_at, write_weekly_files
 from tests.compare import rows_of
 
+WEEKS = ("@0 1:100/0 2:110/1", "@7 3:130/2 4:160/3")
+
 
 def deliver_and_run(spark, folder, job, text: str = "") -> TableStore:
     """Add one device's readings to the inbox, and let the job catch up."""
@@ -23,8 +30,8 @@ def deliver_and_run(spark, folder, job, text: str = "") -> TableStore:
     return TableStore(spark, root)
 
 
-def run_with_a_crash(spark, folder, monkeypatch, job, after_commit: bool) -> TableStore:
-    """Deliver two weeks; the second batch fails once, just before or just after its tables are committed."""
+def crash_once(monkeypatch, after_commit: bool) -> None:
+    """Let the next batch fail just before or just after its tables are committed."""
     commit = TableStore.commit
 
     def crash(store: TableStore) -> None:
@@ -33,26 +40,100 @@ def run_with_a_crash(spark, folder, monkeypatch, job, after_commit: bool) -> Tab
             commit(store)
         raise OSError("power cut")
 
-    deliver_and_run(spark, folder, job, "@0 1:100/0 2:110/1")
     monkeypatch.setattr(TableStore, "commit", crash)
+
+
+def run_with_a_crash(spark, folder, monkeypatch, job, after_commit: bool, deliveries=None) -> TableStore:
+    """Make two deliveries, by default two weeks of readings; the second batch fails once."""
+    first, second = deliveries or (readings_table(spark, {"00": week}) for week in WEEKS)
+    inbox, root = str(folder / "inbox"), str(folder / "tables")
+
+    def catch_up() -> None:
+        job(spark.readStream.schema(first.schema).parquet(inbox), root).awaitTermination()
+
+    first.write.parquet(inbox)
+    catch_up()
+    second.write.mode("append").parquet(inbox)
+    crash_once(monkeypatch, after_commit)
     with pytest.raises(StreamingQueryException, match="power cut"):
-        deliver_and_run(spark, folder, job, "@7 3:130/2 4:160/3")
-    return deliver_and_run(spark, folder, job)
+        catch_up()
+    catch_up()
+    store = TableStore(spark, root)
+    assert store.version == 2
+    return store
 
 
-@pytest.mark.parametrize("after_commit", [False, True])
-def test_appended_counts_survive_a_crash(spark, tmp_path, monkeypatch, after_commit):
-    store = run_with_a_crash(spark, tmp_path, monkeypatch, jobs.decumulate, after_commit)
-    counts = rows_of(store.read(jobs.INTERVAL_COUNTS), "file_date", "ts", "entries", "exits")
+@pytest.fixture(params=[False, True], ids=["before the commit", "after the commit"])
+def crashing(request, spark, tmp_path, monkeypatch):
+    return lambda job, deliveries=None: run_with_a_crash(spark, tmp_path, monkeypatch, job, request.param, deliveries)
+
+
+def test_appended_counts_survive_a_crash(crashing):
+    counts = rows_of(crashing(jobs.decumulate).read(jobs.INTERVAL_COUNTS), "file_date", "ts", "entries", "exits")
     assert counts == series("@0 2:10/1 @7 3:20/1 4:30/1")
-    assert store.version == 2
+
+
+def test_aggregated_state_survives_a_crash(crashing):
+    assert rows_of(jobs.latest_readings(crashing(jobs.track_latest)), "entry_counter", "reading_count") == [(160, 4)]
+
+
+def test_sessions_survive_a_crash(crashing):
+    assert rows_of(jobs.sessions(crashing(jobs.track_sessions)), "start_ts", "end_ts", "reading_count") == [(1, 4, 4)]
+
+
+def test_distinct_readings_survive_a_crash(crashing):
+    assert rows_of(crashing(jobs.deduplicate).read(jobs.DISTINCT_READINGS), "ts") == [(1,), (2,), (3,), (4,)]
+
+
+def test_station_windows_survive_a_crash(spark, crashing):
+    devices, stations = small_table(spark, [(5, 0, "00")], schemas.DEVICES), stations_at(spark, [(1, 1)])
+    counts = [small_table(spark, [(no, 5, 9, None, no, 0, file_date(0))], schemas.TURNSTILE_COUNTS) for no in (10, 20)]
+    store = crashing(lambda stream, root: track_station_windows(stream, devices, stations, root), counts)
+    assert rows_of(store.read(STATION_WINDOWS), "entries", "count_rows") == [(30, 2)] * 6
+
+
+def test_parsed_lines_survive_a_crash(spark, crashing):
+    name = file_name(file_date(0))
+    lines = [[(name, no, modern_line("00", no, 0, 0)), (name, no + 1, "made-up junk")] for no in (1, 3)]
+    store = crashing(files.parse_feed, [small_table(spark, rows, schemas.WEEKLY_LINES) for rows in lines])
+    assert rows_of(store.read(files.FEED_READINGS), "line_no") == [(1,), (3,)]
+    assert rows_of(store.read(files.FEED_REJECTS), "line_no") == [(2,), (4,)]
+
+
+def test_the_queue_of_files_survives_a_crash(spark, crashing):
+    names, listing = [file_name(file_date(days)) for days in (0, 7)], small_table(spark, [], schemas.LANDED_FILES)
+    pages = [small_table(spark, [(no, "u/", None, f"<a href={names[no]}>")], schemas.INDEX_PAGES) for no in (0, 1)]
+    store = crashing(lambda stream, root: files.queue_pending_files(stream, listing, root), pages)
+    assert rows_of(store.read(files.PENDING_FILES), "file_name") == list(zip(names))
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
-def test_aggregated_state_survives_a_crash(spark, tmp_path, monkeypatch, after_commit):
-    store = run_with_a_crash(spark, tmp_path, monkeypatch, jobs.track_latest, after_commit)
-    assert rows_of(store.read(jobs.LATEST_READINGS), "entry_counter", "reading_count") == [(160, 4)]
-    assert store.version == 2
+def test_a_watched_folder_survives_a_crash(spark, tmp_path, monkeypatch, after_commit):
+    folder, warehouse = tmp_path / "files", str(tmp_path / "warehouse")
+    write_weekly_files(folder, {"00": " ".join(WEEKS)})
+    crash_once(monkeypatch, after_commit)
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        watch_folder(spark, str(folder), warehouse).awaitTermination()
+    watch_folder(spark, str(folder), warehouse).awaitTermination()
+    counts = rows_of(Warehouse(spark, warehouse).read(COUNTS), "file_date", "ts", "entries", "exits")
+    assert counts == series("@0 2:10/1 @7 3:20/1 4:30/1")
+
+
+def test_a_batch_appends_its_latest_readings_until_the_table_is_compacted(spark, tmp_path):
+    job = partial(jobs.track_latest, compact_after=2)
+    first, second, third = (deliver_and_run(spark, tmp_path, job, text) for text in (*reversed(WEEKS), "@0 9:1/1"))
+    assert set(first.paths(jobs.LATEST_CHANGES)) < set(second.paths(jobs.LATEST_CHANGES))
+    assert third.read(jobs.LATEST_CHANGES).count() == 1
+    latest = rows_of(jobs.latest_readings(third), "entry_counter", "first_file_date", "reading_count")
+    assert latest == [(160, file_date(0), 5)]
+
+
+def test_a_late_reading_joins_sessions_across_weeks_and_rewrites_only_its_own(spark, tmp_path):
+    apart = deliver_and_run(spark, tmp_path, jobs.track_sessions, f"@0 {WEEK - 21600}:0/0 {WEEK + 21600}:0/0")
+    joined = deliver_and_run(spark, tmp_path, jobs.track_sessions, f"@7 {WEEK}:0/0")
+    assert jobs.sessions(apart).count() == 2
+    assert rows_of(jobs.sessions(joined), "start_ts", "end_ts", "reading_count") == [(WEEK - 21600, WEEK + 21600, 3)]
+    assert joined.paths(jobs.SESSION_PIECES, [0]) == apart.paths(jobs.SESSION_PIECES, [0]) != []
 
 
 def test_a_file_out_of_order_stops_the_counts_instead_of_spoiling_them(spark, tmp_path):
@@ -64,8 +145,8 @@ def test_a_file_out_of_order_stops_the_counts_instead_of_spoiling_them(spark, tm
 def test_a_late_reading_joins_two_sessions(spark, tmp_path):
     apart = deliver_and_run(spark, tmp_path, jobs.track_sessions, "@0 0:0/0 43200:0/0 64801:0/0")
     joined = deliver_and_run(spark, tmp_path, jobs.track_sessions, "@7 21600:0/0")
-    assert apart.read(jobs.SESSIONS).count() == 3
-    sessions = rows_of(joined.read(jobs.SESSIONS), "start_ts", "end_ts", "reading_count")
+    assert jobs.sessions(apart).count() == 3
+    sessions = rows_of(jobs.sessions(joined), "start_ts", "end_ts", "reading_count")
     assert sessions == [(0, 43200, 3), (64801, 64801, 1)]
 
 
