@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from gatetally import schemas
 from gatetally.functions.numbers import or_zero
 from gatetally.operators import dimensions
+from gatetally.operators.numbering import with_unused_ids
 from gatetally.scratch import materialize
 from gatetally.session import run_together
 from gatetally.sources.store import Table, TableStore
@@ -41,6 +42,9 @@ CLOSINGS = Table(
 # The state that came with adopted tables. It stands in for files that were loaded elsewhere.
 OPENING_STATE = Table("opening_state", schemas.PREVIOUS_READINGS)
 
+# Below this id there is room for a billion tasks to take 2**33 ids each.
+_ROOM_FOR_BLOCKS = 2**59
+
 
 class Warehouse(TableStore):
     """The warehouse in a folder. Tables that are absent are created empty by the next commit."""
@@ -79,9 +83,17 @@ class Warehouse(TableStore):
         return self.read(table).withColumn("created", created)
 
     def replace_counts(self, counts: DataFrame, file_dates: Collection[date]) -> None:
-        """Put the counts in place of those of the given files, under ids that were never used before."""
-        count_id = F.monotonically_increasing_id() + (self.notes.get("largest_count_id", 0) + 1)
-        self._store_counts(counts.withColumn("count_id", count_id), file_dates)
+        """Put the counts in place of those of the given files, under ids that no other count has.
+
+        Normally each task takes a block of ids above all that were ever used. Where adopted ids leave no room for
+        that, the counts are stored once more to number them densely.
+        """
+        largest = self.notes.get("largest_count_id", 0)
+        if largest < _ROOM_FOR_BLOCKS:
+            counts = counts.withColumn("count_id", F.monotonically_increasing_id() + (largest + 1))
+        else:
+            counts = with_unused_ids(counts.select(COUNTS.schema.names[1:]), "count_id", self.read(COUNTS), largest)
+        self._store_counts(counts, file_dates)
 
     def _store_counts(self, counts: DataFrame, file_dates: Collection[date] | None = None) -> None:
         self.replace(COUNTS, counts, file_dates)

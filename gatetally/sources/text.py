@@ -1,26 +1,35 @@
 """Read and write folders of weekly text files, keeping the order of their lines however long they are."""
 
+import logging
 from codecs import BOM_UTF8
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from functools import partial, reduce
+from hashlib import sha1
 from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatetally import schemas
 from gatetally.functions import file_names
 from gatetally.rules import ALL_DATES, DateRange
 from gatetally.scratch import materialize
+from gatetally.session import overridden, run_together
 from gatetally.sources.filesystem import FileSystem
 from gatetally.sources.tables import empty_table
 
+log = logging.getLogger(__name__)
+
 LINES = schemas.schema(file_name=schemas.TEXT, file_date=schemas.DATE, line_no=schemas.BIGINT, raw_line=schemas.TEXT)
 
 # A split's offset takes about 100 bytes; more splits than this are joined by a shuffle instead.
 _MAX_BROADCAST_SPLITS = 1_000_000
 
-_PORTABLE_FILE_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
+# The longest name that common file systems accept.
+_MAX_NAME_BYTES = 255
 
 
 class WeeklyFile(NamedTuple):
@@ -42,42 +51,45 @@ def list_weekly_files(spark: SparkSession, folder: str, dates: DateRange = ALL_D
 
 
 def read_lines(spark: SparkSession, files: Sequence[WeeklyFile]) -> DataFrame:
-    """Every line of the files, unchanged, with its file's name and date and its ``line_no`` from 0.
+    """Every line of the files, unchanged, with its file's name and date and its ``line_no`` from 0."""
+    with scanning(spark, files) as lines:
+        return materialize(lines)
+
+
+@contextmanager
+def scanning(spark: SparkSession, files: Sequence[WeeklyFile]) -> Iterator[DataFrame]:
+    """The rows of ``read_lines`` straight from the text, for use inside the block.
 
-    Spark reads a long file in splits and has no line numbers for text. Lines are therefore numbered within
-    their split, and then shifted by the lengths of the splits before. The numbered lines are written once,
-    because a second scan need not cut the files at the same places.
+    Spark reads a long file in splits and has no line numbers for text. A first scan therefore measures the splits,
+    and the lines of a second are shifted by the lengths of the splits before theirs. Inside the block, both scans
+    cut the files at the same places even if the cluster grows or shrinks.
     """
     if not files:
-        return empty_table(spark, LINES)
-    text = spark.read.text([file.path for file in files])
-    lines = materialize(
-        text.select(
+        yield empty_table(spark, LINES)
+        return
+    setting = "spark.sql.files.minPartitionNum"
+    with overridden(spark, setting, spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)):
+        text = spark.read.text([file.path for file in files])
+        lines = text.select(
             "_metadata.file_name",
-            F.col("_metadata.file_block_start").alias("split"),
+            F.struct("_metadata.file_block_start", "_metadata.file_block_length").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
             "value",
         )
-    )
-    lines_through = F.sum("length").over(Window.partitionBy("file_name").orderBy("split"))
-    splits = (
-        lines.groupBy("file_name", "split")
-        .agg(F.count("*").alias("length"), F.max("serial").alias("last_serial"))
-        .select(
-            "file_name",
-            "split",
-            file_names.file_date(F.col("file_name")).alias("file_date"),
-            (lines_through - 1 - F.col("last_serial")).alias("shift"),
-        )
-    )
-    if text.rdd.getNumPartitions() + len(files) <= _MAX_BROADCAST_SPLITS:
-        splits = F.broadcast(splits)
-    return (
-        lines.join(splits, ["file_name", "split"])
-        .withColumn("line_no", F.col("serial") + F.col("shift"))
-        .withColumn("raw_line", _with_byte_order_mark(spark, files))
-        .select(LINES.names)
-    )
+        splits = _measure_splits(lines)
+        if text.rdd.getNumPartitions() + len(files) <= _MAX_BROADCAST_SPLITS:
+            splits = F.broadcast(splits)
+        from_end = F.col("last_serial") - F.col("serial")
+        line_no = F.when(from_end.between(0, F.col("length") - 1), F.col("last_line_no") - from_end)
+        changed = F.raise_error(F.concat("file_name", F.lit(" changed while it was being read")))
+        numbered = {"line_no": line_no.otherwise(changed), "raw_line": _with_byte_order_mark(spark, files)}
+        yield lines.join(splits, ["file_name", "split"], "left").withColumns(numbered).select(LINES.names)
+
+
+def _measure_splits(lines: DataFrame) -> DataFrame:
+    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("length"), F.max("serial").alias("last_serial"))
+    last_line_no = F.sum("length").over(Window.partitionBy("file_name").orderBy("split")) - 1
+    return splits.withColumns({"file_date": file_names.file_date(F.col("file_name")), "last_line_no": last_line_no})
 
 
 def _with_byte_order_mark(spark: SparkSession, files: Sequence[WeeklyFile]) -> Column:
@@ -97,37 +109,68 @@ def count_lines(spark: SparkSession, files: Sequence[WeeklyFile]) -> DataFrame:
     return lines.groupBy("file_name").agg(F.count("*").alias("line_count"))
 
 
-def write_text_files(lines: DataFrame, folder: str) -> list[str]:
+def write_text_files(lines: DataFrame, folder: str, supersede: bool = False) -> list[str]:
     """Write ``(file_name, line_no, raw_line)`` as one UTF-8 file per name, and return the new names.
 
-    A file gets its name only when it is complete, and a file that is there already stays as it is. Names that
-    could leave the folder or are not portable are passed over. Where the file system can concatenate, many
-    tasks share a long file; elsewhere a file can only have one writer.
+    A file gets its name only when it is complete. A file that is there already stays as it is or, with
+    ``supersede``, moves to the subfolder ``_superseded``. Names that no file directly inside the folder can have are
+    logged as a warning. Many tasks share the sorting of a long file, and their ordered parts are then joined.
     """
-    files = FileSystem(lines.sparkSession, folder)
-    lines = lines.where(F.col("file_name").rlike(_PORTABLE_FILE_NAME))
-    landed = []
+    spark = lines.sparkSession
+    files = FileSystem(spark, folder)
+    names = sorted(row.file_name for row in lines.select("file_name").distinct().collect())
+    if impossible := [name for name in names if not _is_possible_name(name)]:
+        log.warning("no file directly inside %s can be named %s", folder, impossible)
+    names = [name for name in filter(_is_possible_name, names) if supersede or not files.exists(f"{folder}/{name}")]
+    superseded = f"{folder}/_superseded/{uuid4().hex}"
+
+    in_place = files.can_concatenate(folder)
     with files.temporary_folder(folder, "_incoming") as incoming:
-        if files.can_concatenate(folder):
-            lines = lines.repartitionByRange("file_name", "line_no")
-        else:
-            lines = lines.repartition("file_name")
-        writer = lines.sortWithinPartitions("file_name", "line_no").select("file_name", "raw_line").write
-        writer.partitionBy("file_name").option("maxRecordsPerFile", 0).text(f"{incoming}/parts", "none", "\n")
-
-        for entry in files.entries(f"{incoming}/parts"):
-            name = entry.name.removeprefix("file_name=")
-            if entry.is_folder and not files.exists(f"{folder}/{name}"):
-                files.publish(_join_parts(files, entry.path), f"{folder}/{name}")
-                landed.append(name)
-    return landed
-
-
-def _join_parts(files: FileSystem, folder: str) -> str:
-    """Make one file of the parts in a folder, in the order of the tasks that wrote them."""
+        # Parts are filed under a hash, because a name may not survive as a partition's folder.
+        lines = lines.where(F.col("file_name").isin(names)).withColumn("file", F.sha1("file_name"))
+        ordered = lines.repartitionByRange("file", "line_no").sortWithinPartitions("file", "line_no")
+        writer = _unsplit(ordered.select("file", "raw_line")).partitionBy("file")
+        writer.save(f"{incoming}/parts", "text" if in_place else "parquet")
+
+        def land(name: str) -> None:
+            parts_folder = f"{incoming}/parts/file={sha1(name.encode()).hexdigest()}"
+            whole = _concatenate(files, parts_folder) if in_place else _copy_in_order(spark, files, parts_folder)
+            if supersede and files.exists(f"{folder}/{name}"):
+                files.make_folder(superseded)
+                files.publish(f"{folder}/{name}", f"{superseded}/{name}")
+            files.publish(whole, f"{folder}/{name}")
+
+        at_once = spark.sparkContext.defaultParallelism
+        for first in range(0, len(names), at_once):
+            run_together(spark, *(partial(land, name) for name in names[first : first + at_once]))
+    return names
+
+
+def _is_possible_name(name: str) -> bool:
+    return name not in ("", ".", "..") and not {"/", "\0"} & set(name) and len(name.encode()) <= _MAX_NAME_BYTES
+
+
+def _unsplit(lines: DataFrame) -> DataFrameWriter:
+    return lines.write.options(maxRecordsPerFile=0, compression="none", lineSep="\n")
+
+
+def _parts(files: FileSystem, folder: str) -> list[str]:
+    """The data files of a folder, in the order of the tasks that wrote them."""
     parts = [entry for entry in files.entries(folder) if entry.name.startswith("part-")]
+    return [part.path for part in sorted(parts, key=lambda part: int(part.name.split("-")[1]))]
+
+
+def _concatenate(files: FileSystem, folder: str) -> str:
+    """Have the file system join the text parts of a folder."""
+    parts = _parts(files, folder)
     if len(parts) == 1:
-        return parts[0].path
-    parts.sort(key=lambda part: int(part.name.split("-")[1]))
-    files.concatenate([part.path for part in parts], f"{folder}/whole")
+        return parts[0]
+    files.concatenate(parts, f"{folder}/whole")
     return f"{folder}/whole"
+
+
+def _copy_in_order(spark: SparkSession, files: FileSystem, folder: str) -> str:
+    """Stream the Parquet parts of a folder through one task into a text file, without sorting or shuffling."""
+    parts = map(spark.read.schema("raw_line string").parquet, _parts(files, folder))
+    _unsplit(reduce(DataFrame.union, parts).coalesce(1)).text(f"{folder}/whole")
+    return _parts(files, f"{folder}/whole")[0]

@@ -52,3 +52,14 @@ def test_written_files_hold_their_lines_in_order(spark, tmp_path, monkeypatch, c
     assert (folder / FIRST).read_bytes() == "".join(f"{text}\n" for text in texts).encode()
     assert (folder / SECOND).read_text() == "old"
     assert sorted(path.name for path in tmp_path.rglob("*")) == ["a folder", FIRST, SECOND]
+
+
+def test_files_with_unusual_names_are_written_and_impossible_names_reported(spark, tmp_path, caplog):
+    names = sorted(["ü .txt", "a=b:%20*.txt", "_hidden", "x" * 250, FIRST])
+    lines = small_table(spark, [(name, 0, name) for name in [*names, "../escape.txt"]], schemas.WEEKLY_LINES)
+
+    assert write_text_files(lines, str(tmp_path)) == names
+
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {name: f"{name}\n" for name in names}
+    assert "../escape.txt" in caplog.text
+    assert [file.name for file in list_weekly_files(spark, str(tmp_path))] == [FIRST]
