@@ -30,6 +30,12 @@ STATION_ATTRIBUTES = (*STATION_LABEL, "latitude", "longitude")
 READING_VALUES = ("ts", "description", "entry_counter", "exit_counter")
 COUNT_VALUES = ("ts", "description", "entries", "exits")
 
+# How a relational database declares columns, in whichever table they stand.
+REQUIRED_COLUMNS = frozenset(
+    (*DEVICE_KEY, "ts", "timestamp", "entries", "exits", "entry", "exit", "entry_counter", "exit_counter", "file_date")
+)
+FREE_TEXT_COLUMNS = frozenset(("raw_line",))
+
 
 def schema(**columns: DataType) -> StructType:
     """A flat schema with the given columns, in order."""

@@ -13,26 +13,18 @@ A store has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from gatetally.scratch import materialize
 from gatetally.sources.filesystem import FileSystem
 from gatetally.sources.tables import empty_table
 
 
-@dataclass(frozen=True)
-class FileFormat:
-    name: str
-    write_options: Mapping[str, Any] = field(default_factory=dict)
-    read_options: Mapping[str, Any] = field(default_factory=dict)
-
-
 @dataclass(frozen=True)
 class Table:
     """A table's declaration. Partition values are dates or longer periods, and never null."""
@@ -40,7 +32,6 @@ class Table:
     name: str
     schema: StructType
     partition_by: str | None = None
-    format: FileFormat = FileFormat("parquet")
 
 
 class TableStore:
@@ -80,8 +71,7 @@ class TableStore:
         paths = self.paths(table, partitions)
         if not paths:
             return empty_table(self.spark, table.schema)
-        reader = self.spark.read.format(table.format.name).options(**table.format.read_options)
-        rows = reader.schema(table.schema).option("basePath", f"{self.root}/{table.name}").load(paths)
+        rows = self.spark.read.schema(table.schema).option("basePath", f"{self.root}/{table.name}").parquet(*paths)
         return rows.select(table.schema.names)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -95,11 +85,6 @@ class TableStore:
         replaced = folders if partitions is None else _of_partitions(folders, partitions)
         self._folders[table.name] = sorted({*folders, *written} - {*replaced})
 
-    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-        """Put the rows in place of the stored ones with the same key, and keep all others."""
-        rows = materialize(rows.select(table.schema.names))
-        self.replace(table, self.read(table).join(rows, list(key), "left_anti").unionByName(rows))
-
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite only the partitions that the rows fall in, as ``combine`` of their stored and new rows.
 
@@ -134,8 +119,7 @@ class TableStore:
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = f"write={uuid4()}"
         path = f"{self.root}/{table.name}/{folder}"
-        writer = rows.select(table.schema.names).write.format(table.format.name)
-        writer.options(**table.format.write_options).save(path, partitionBy=table.partition_by)
+        rows.select(table.schema.names).write.parquet(path, partitionBy=table.partition_by)
         if table.partition_by is None:
             return [folder]
         return [f"{folder}/{entry.name}" for entry in self._files.entries(path) if entry.is_folder]
