@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatetally.operators.integrity import check_warehouse
 from gatetally.plans import export
+from gatetally.plans.database_load import load_into_database
 from gatetally.plans.download import download
 from gatetally.plans.load import load_folder
 from gatetally.plans.mapping import map_stations
@@ -39,6 +40,8 @@ _OPTIONS = {
     "--end": dict(help="the last file date, YYYY-MM-DD (default: no bound)"),
     "--entry-limit": dict(type=int, default=DEFAULT_RULES.entry_limit, help="entry steps from here on are outliers"),
     "--exit-limit": dict(type=int, default=DEFAULT_RULES.exit_limit, help="exit steps from here on are outliers"),
+    "--recheck": dict(action="store_true", help="also read loaded files whose size and time are unchanged"),
+    "--with-sheet": dict(help="a mapping sheet to apply after the load"),
     "--every": dict(help='keep running and look this often, such as "10 minutes" (default: catch up and stop)'),
     "--output": dict(help="write the result to this new Parquet folder instead of showing its first rows"),
     "name": dict(choices=sorted(all_queries()), metavar="name", help="a name from the list that 'queries' prints"),
@@ -55,7 +58,12 @@ def _download(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, given: Namespace) -> Sequence:
     """Load new and changed weekly files, and list their dates."""
-    return load_folder(spark, given.folder, given.warehouse, _dates(given), _rules(given))
+    return load_folder(spark, given.folder, given.warehouse, _dates(given), _rules(given), recheck=given.recheck)
+
+
+def _load_database(spark: SparkSession, given: Namespace) -> Sequence:
+    """Load new weekly files into the station, device, turnstile and previous tables of a database."""
+    return load_into_database(_database(spark, given), given.folder, _dates(given), given.with_sheet, _rules(given))
 
 
 def _map_stations(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -81,6 +89,12 @@ def _adopt(spark: SparkSession, given: Namespace) -> None:
     Warehouse(spark, given.warehouse).adopt(tables)
 
 
+def _adopt_database(spark: SparkSession, given: Namespace) -> None:
+    """Start a warehouse from the four tables of an exported database."""
+    database = _database(spark, given)
+    Warehouse(spark, given.warehouse).adopt({table.name: database.read(table) for table in MAIN_TABLES})
+
+
 def _check(spark: SparkSession, given: Namespace) -> DataFrame:
     """Count broken references, impossible counts and repeated rows."""
     return check_warehouse(*map(_existing(spark, given).read, MAIN_TABLES), _rules(given))
@@ -103,9 +117,7 @@ def _export_csv(spark: SparkSession, given: Namespace) -> Sequence:
 
 def _export_database(spark: SparkSession, given: Namespace) -> None:
     """Store the four main tables in a relational database."""
-    properties = json.loads(given.properties.read_text()) if given.properties else {}
-    database = Database(spark, given.url, properties)
-    export.export_database(*map(_existing(spark, given).read, MAIN_TABLES), database, _dates(given))
+    export.export_database(*map(_existing(spark, given).read, MAIN_TABLES), _database(spark, given), _dates(given))
 
 
 def _query(spark: SparkSession, given: Namespace) -> DataFrame:
@@ -115,11 +127,13 @@ def _query(spark: SparkSession, given: Namespace) -> DataFrame:
 
 _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "download": (_download, ["--index-url", "--folder", *_DATES, "--output"]),
-    "load": (_load, ["--folder", "--warehouse", *_DATES, *_LIMITS]),
+    "load": (_load, ["--folder", "--warehouse", *_DATES, *_LIMITS, "--recheck"]),
+    "load-database": (_load_database, ["--folder", "--url", "--properties", *_DATES, *_LIMITS, "--with-sheet"]),
     "map-stations": (_map_stations, ["--sheet", "--warehouse", "--output"]),
     "refresh": (_refresh, ["--index-url", "--folder", "--warehouse", "--sheet", *_DATES, *_LIMITS, "--output"]),
     "watch": (_watch, ["--folder", "--warehouse", "--every", *_LIMITS]),
     "adopt": (_adopt, ["--data", "--warehouse"]),
+    "adopt-database": (_adopt_database, ["--url", "--properties", "--warehouse"]),
     "check": (_check, ["--warehouse", *_LIMITS, "--output"]),
     "remove-replays": (_remove_replays, ["--warehouse", "--output"]),
     "unused": (_unused, ["--warehouse"]),
@@ -175,6 +189,10 @@ def _rules(given: Namespace) -> CleaningRules:
     return CleaningRules(given.entry_limit, given.exit_limit)
 
 
+def _database(spark: SparkSession, given: Namespace) -> Database:
+    return Database(spark, given.url, json.loads(given.properties.read_text()) if given.properties else {})
+
+
 def _existing(spark: SparkSession, given: Namespace) -> Warehouse:
     warehouse = Warehouse(spark, given.warehouse)
     if not warehouse.version:

@@ -1,4 +1,4 @@
-"""Loads into a working warehouse: the routine ones, and trial runs of a restart, a late file and a backfill."""
+"""Loads into a working warehouse: the routine ones, and trial runs of restarts, corrections and backfills."""
 
 from datetime import date
 
@@ -81,6 +81,23 @@ def load_late_file(spark: SparkSession, data_dir: str, late: date = TRIAL_WEEK)
     return dimensions.with_keys(compared, after.directory()).select(*schemas.DEVICE_KEY, *compared.columns[1:])
 
 
+def reload_corrected_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every file, replace some by second editions and load again; sum up each device and what it changed."""
+    warehouse = scratch_path(spark, "warehouse")
+    with scratch_scope(spark):
+        folder = unpacked_files(spark, data_dir)
+        load_folder(spark, folder, warehouse)
+        before = Warehouse(spark, warehouse)
+        write_text_files(read_table(spark, data_dir, "corrected_lines"), folder, supersede=True)
+        load_folder(spark, folder, warehouse, recheck=True)
+    after = Warehouse(spark, warehouse)
+    changes = integrity.count_changes(before.read(COUNTS), after.read(COUNTS))
+    figures = ["count_rows", "entries", "exits", "rows_removed", "rows_added"]
+    state = ["state_file_date", "state_ts", "entry_counter", "exit_counter"]
+    summary = integrity.device_summary(*map(after.read, MAIN_TABLES)).join(changes, "device_id", "left")
+    return summary.fillna(0, figures).select(*schemas.DEVICE_KEY, "station_id", "device_id", *figures, *state)
+
+
 def refresh_station_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download, load and map the default range from scratch; return the daily ridership of named stations."""
     pages, lines = read_tables(spark, data_dir, "index_pages", "weekly_lines")

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from gatetally.plans.warehouse import Warehouse
 from gatetally.scratch import scratch_path
+from gatetally.session import runs_on_one_machine
 from gatetally.sources.database import Database
 from gatetally.sources.tables import read_table
 from gatetally.sources.text import write_text_files
@@ -30,6 +31,6 @@ def working_database(spark: SparkSession) -> Database:
     """The database that the session names for trials, or a new embedded one if all tasks run in this process."""
     if url := spark.conf.get(WORKING_DATABASE_SETTING, None):
         return Database(spark, url)
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not runs_on_one_machine(spark):
         raise RuntimeError(f"executors cannot reach an embedded database; set {WORKING_DATABASE_SETTING}")
     return Database.embedded(spark, scratch_path(spark, "database"))

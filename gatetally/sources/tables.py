@@ -12,6 +12,7 @@ from gatetally import schemas
 
 SCHEMAS = {
     "weekly_lines": schemas.WEEKLY_LINES,
+    "corrected_lines": schemas.WEEKLY_LINES,
     "readings": schemas.READINGS,
     "index_pages": schemas.INDEX_PAGES,
     "landed_files": schemas.LANDED_FILES,

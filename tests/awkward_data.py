@@ -43,6 +43,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         "station_map": _sheet(rng),
         "issue_labels": _labels(rng),
     }
+    tables["weekly_lines"] = list(tables["weekly_lines"])
+    tables["corrected_lines"] = _second_editions(tables["weekly_lines"])
     for name, rows in tables.items():
         records = [dict(zip(SCHEMAS[name].names, row, strict=True)) for row in rows]
         rng.shuffle(records)
@@ -143,6 +145,18 @@ def _lines(rng: random.Random) -> Iterator[tuple]:
         yield from ((name, no * no, line) for no, line in enumerate(lines))
 
 
+def _second_editions(lines: list[tuple]) -> Iterator[tuple]:
+    """One file unchanged, one changed at the same size, one cut short with a moved device, one withdrawn, one new."""
+    for name, line_no, line in lines:
+        if name in ("turnstile_141004.txt", "notes.txt") or (name == "turnstile_180124.txt" and not line_no):
+            yield name, line_no, line
+        elif name == "turnstile_141011.txt":
+            yield name, line_no, line.replace("+0000000", "+0000001")
+        elif name == "turnstile_180203.txt" and line_no < 120**2:
+            yield name, line_no, line.replace("A0,R0,00,", "A0,R99,00,")
+            yield "turnstile_180217.txt", line_no, line
+
+
 def _corrupt(rng: random.Random, line: str) -> str:
     at = rng.randrange(len(line))
     damaged = [line[:at], line[:at] + "\0" + line[at:], line[:at] + "," + line[at:], line + "9" * 20]

@@ -7,7 +7,7 @@ from gatetally.plans.warehouse import COUNTS, Warehouse
 from gatetally.queries.catalog import all_queries
 from gatetally.sources.database import Database
 from gatetally.sources.tables import read_table
-from tests.builders import write_weekly_files
+from tests.builders import series, write_weekly_files
 from tests.compare import rows_of
 
 
@@ -48,6 +48,23 @@ def test_adopt_repair_and_export_tables_that_were_filled_elsewhere(spark, awkwar
     assert rows_of(Database(spark, url).read(COUNTS).drop("count_id")) == rows_of(distinct_counts)
 
 
+def test_adopt_a_database_load_a_week_and_export_it_back(spark, tmp_path):
+    url, folder = f"jdbc:derby:memory:{tmp_path.name};create=true", f"--folder={tmp_path}/files"
+    first, second = (f"--warehouse={tmp_path}/{name}" for name in ("first", "second"))
+    write_weekly_files(tmp_path / "files", {"00": "@0 1:100/0 2:110/1 @7 3:130/3"})
+    for command in (
+        ["load", folder, first, "--end=2018-01-06"],
+        ["export-database", first, f"--url={url}"],
+        ["adopt-database", second, f"--url={url}"],
+        ["load", folder, second, "--start=2018-01-13"],
+        ["export-database", second, f"--url={url}", "--start=2018-01-13"],
+    ):
+        assert main(command) == 0
+    assert rows_of(Database(spark, url).read(COUNTS), "file_date", "ts", "entries", "exits") == series(
+        "@0 2:10/1 @7 3:20/2"
+    )
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
