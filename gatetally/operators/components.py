@@ -1,42 +1,43 @@
-"""Connected components by alternating large and small stars (Kiveris et al., 2014).
+"""Connected components by connecting, shortcutting and altering edges (Liu and Tarjan, 2019).
 
-Chains shrink by half in each iteration and the number of edges never grows. A node's neighbours are reduced
-with ``min`` and never gathered, so a node may have any number of them.
+Each round, a node takes its smallest lower neighbour as its parent and then skips to that parent's parent, so chains
+shrink by half. Its other edges pass to the parents of their ends. The number of edges never grows. A node's
+neighbours are reduced with ``min`` and never gathered, and parents are joined back as a stored table, so that Spark
+can split the join of a node with any number of them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.operators.groups import with_group_aggregates
-from gatetally.scratch import materialize, supersede
+from gatetally.scratch import materialize, release, supersede
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, root)`` for each node of the edges ``(node, neighbour)`` but the roots, their components' smallest."""
-    edges = edges.select(F.greatest("node", "neighbour").alias("high"), F.least("node", "neighbour").alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
-    while not _are_stars(edges):
-        for star in (_large_star, _small_star):
-            edges = supersede(edges, star(edges).distinct())
-    return edges.toDF("node", "root")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move the lower end of each edge down to that node's smallest neighbour."""
-    ends = edges.withColumn("node", F.explode(F.array("low", "high")))
-    lowered = with_group_aggregates(ends, ["node"], ["low", "high"], {"smallest": (F.min, F.col("low"))})
-    return lowered.where(F.col("node") == F.col("low")).select("high", F.col("smallest").alias("low"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Tie all of a node's lower neighbours to the smallest of them; the node keeps its edge to that one."""
-    tied = with_group_aggregates(edges, ["high"], ["low"], {"smallest": (F.min, F.col("low"))})
-    high = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return tied.select(high.alias("high"), F.col("smallest").alias("low"))
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other neighbour."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("degree") > 1)).isEmpty()
+    """``(node, root)`` for each node of the edges ``(node, neighbour)`` but the roots, their components' smallest.
+
+    The edges are read twice; materialize them first if that is costly.
+    """
+    edges = _downward(edges.select("node", "neighbour"))
+    while True:
+        parents = materialize(edges.groupBy("node").agg(F.min("neighbour").alias("parent")))
+        edges = supersede(edges, _moved_to_parents(edges, parents))
+        release(parents)
+        if not edges.agg(F.bool_or("moved")).first()[0]:
+            return edges.select("node", F.col("neighbour").alias("root"))
+
+
+def _moved_to_parents(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    ends = edges.join(parents, "node").join(parents.toDF("neighbour", "beyond"), "neighbour", "left")
+    leads_to_parent = F.col("neighbour") == F.col("parent")
+    moved = ends.select(
+        F.when(leads_to_parent, F.col("node")).otherwise(F.col("parent")).alias("node"),
+        F.coalesce("beyond", "neighbour").alias("neighbour"),
+        (~leads_to_parent | F.col("beyond").isNotNull()).alias("moved"),
+    )
+    return _downward(moved).groupBy("node", "neighbour").agg(F.bool_or("moved").alias("moved"))
+
+
+def _downward(edges: DataFrame) -> DataFrame:
+    """The edges without loops, each pointing from its larger end to its smaller."""
+    ends = {"node": F.greatest("node", "neighbour"), "neighbour": F.least("node", "neighbour")}
+    return edges.where(F.col("node") != F.col("neighbour")).withColumns(ends)
