@@ -5,6 +5,7 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is a folder with th
 scratch folder between stages, so a lost executor costs at most the tasks of one stage.
 """
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from gatetally.llm.queries import piece_model_path, read_corpus_table, training_
 from gatetally.llm.simhash import drop_near_duplicates
 from gatetally.llm.toxicity import fit_toxicity, score_toxicity
 from gatetally.scratch import materialize_job, release
+from gatetally.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,3 +84,11 @@ def _unpacked(packed: DataFrame, docs: DataFrame, *added: Column) -> DataFrame:
     """The columns of ``docs`` again, in their order."""
     columns = (F.col("text") if name == "text" else F.col("others")[name].alias(name) for name in docs.columns)
     return packed.select(*columns, *added)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Clean and tokenize the documents of a data folder.")
+    parser.add_argument("data", help="the folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    given = parser.parse_args()
+    run(build_session(), given.data).write.parquet(given.output)

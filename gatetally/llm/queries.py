@@ -19,6 +19,7 @@ from gatetally.llm.sharding import assign_shards
 from gatetally.llm.simhash import near_duplicate_groups
 from gatetally.llm.top_k import quantize, top_k_search
 from gatetally.llm.toxicity import fit_toxicity, score_toxicity
+from gatetally.operators.evaluation import spread_if_small
 from gatetally.scratch import materialize, scratch_path
 from gatetally.sources.tables import table_path
 
@@ -32,7 +33,11 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """The dataset ``NAME.parquet``. A few small files of texts are first shared among all cores."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if name in ("documents", "pages") and len(rows.inputFiles()) < spark.sparkContext.defaultParallelism:
+        return spread_if_small(rows, rows.columns[0])
+    return rows
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +52,10 @@ def piece_model_path(tokenizer_dir: str | None = None) -> str:
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of equal row counts, with the size and checksum of its text."""
-    placed = assign_shards(_texts(spark, data_dir), shards=8)
-    return placed.select(
+    placed = assign_shards(read_corpus_table(spark, data_dir, "documents"), shards=8)
+    return placed.fillna("", "text").select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
+        (F.octet_length("text").cast("long") + 1).alias("size"),
         F.crc32("text").alias("text_crc32"),
         F.lit("rows").alias("law"),
         "shard",

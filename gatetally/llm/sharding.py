@@ -13,11 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gatetally.llm.batches import ship_package
-from gatetally.scratch import materialize_large
-from gatetally.sources.tables import small_table
+from gatetally.operators.numbering import number_rows
+from gatetally.scratch import prompt_shuffle_cleanup
 
 _FEISTEL_PASSES = 8
 
@@ -70,7 +69,7 @@ def assign_shards(rows: DataFrame, shards: int, key: Sequence[str] = ("doc_id",)
     if shards < 1:
         raise ValueError("there must be at least one shard")
     ship_package(rows.sparkSession)
-    numbered, row_count = _number_rows(rows, key)
+    numbered, row_count = _number_by_key(rows, key)
     permutation = Permutation(row_count, seed)
 
     @F.arrow_udf("long")
@@ -92,7 +91,7 @@ def write_shards(placed: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def _number_rows(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
+def _number_by_key(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
     """``(row, row_number)`` and the row count: a parallel sort, plus the number of rows before each partition."""
     packed = rows.select(
         F.struct("*").alias("row"), F.struct(*key).alias("key"), F.monotonically_increasing_id().alias("copy")
@@ -100,16 +99,8 @@ def _number_rows(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
     # The last sort key lets a range boundary fall inside a run of identical rows.
     ordered = packed.withColumn("content", F.xxhash64(F.col("row").cast("string")))
     ordered = ordered.orderBy(*(F.col("key")[name] for name in key), "content", "copy")
-    stored = materialize_large(
-        ordered.select("row", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("serial"))
-    )
-    shifts, row_count = [], 0
-    for part, first_serial, size in sorted(stored.groupBy("part").agg(F.min("serial"), F.count("*")).collect()):
-        shifts.append((part, row_count - first_serial))
-        row_count += size
-    per_partition = F.broadcast(small_table(rows.sparkSession, shifts, StructType.fromDDL("part int, shift long")))
-    numbered = stored.join(per_partition, "part").select("row", (F.col("serial") + F.col("shift")).alias("row_number"))
-    return numbered, row_count
+    with prompt_shuffle_cleanup(rows.sparkSession):
+        return number_rows(ordered.select("row"), "row_number")
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

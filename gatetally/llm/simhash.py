@@ -95,10 +95,14 @@ def _components(
 
     links = spanning_links(distinct, max_distance)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    firsts = materialize(rooted.groupBy("root").agg(F.min("own_first").alias("first")))
     release(links)
-    return fingerprints, rooted.join(firsts, "root")
+    rooted = distinct.join(roots, "fingerprint", "left")
+    # Only linked fingerprints are grouped here; a root then adds its own first document.
+    members = rooted.dropna(subset="root").groupBy("root").agg(F.min("own_first").alias("first"))
+    firsts = members.join(distinct.toDF("root", "own_first"), "root")
+    firsts = materialize(firsts.select("root", F.least("first", "own_first").alias("first")))
+    named = rooted.withColumn("root", F.coalesce("root", "fingerprint")).join(firsts, "root", "left")
+    return fingerprints, named.withColumn("first", F.coalesce("first", "own_first"))
 
 
 def _fingerprint_texts(shingle_words: int, texts: pa.StringArray) -> list[np.ndarray]:
