@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # Words in class names, ids and ARIA attributes that hint at an element's role.
 HINT_WORDS = {
@@ -33,7 +34,9 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTROLS = frozenset("button input select textarea".split())
-_NO_PROSE = _CONTROLS | set("audio canvas iframe noframes noscript object script style svg template title video".split())
+_NO_PROSE = _CONTROLS.union(
+    "audio canvas iframe noframes noscript object script style svg template title video".split()
+)
 _IGNORED = frozenset("body head html".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a start tag ends. Every block also ends a paragraph.
@@ -46,8 +49,11 @@ _ENDS = {
 }
 
 _HINT_BITS = {word: 1 << bit for bit, words in enumerate(HINT_WORDS.values()) for word in words.split()}
+# Hint words that are unmistakable even inside a compound such as "sitefooter".
+_HINT_IN_COMPOUND = re.compile(r"advert|breadcrumb|comments|cookie|footer|menu|nav\b|newsletter|sidebar")
 _HINT_ATTRIBUTES = frozenset(("aria-label", "class", "id", "itemprop", "role"))
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile("<[A-Za-z/!?]")
 _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
@@ -72,13 +78,18 @@ def read_pages(pages: Iterable[str]) -> list[Node]:
     return nodes
 
 
+class _OpenElement(NamedTuple):
+    tag: str
+    has_node: bool
+    hidden: bool
+
+
 class _PageReader(HTMLParser):
     def __init__(self, nodes: list[Node]) -> None:
         super().__init__()
         self._nodes, self._block = nodes, len(nodes)
         nodes.append(Node("body", self._block))
-        # For each open element: its tag, whether it has a node, and whether its text is out of sight.
-        self._open = [("body", False, False)]
+        self._open = [_OpenElement("body", has_node=False, hidden=False)]
         self._open_tags: Counter[str] = Counter()
         self._run: list[str] = []
         self._link_chars = 0
@@ -86,7 +97,9 @@ class _PageReader(HTMLParser):
     def read(self, html: str) -> None:
         # Python refuses to convert a number of thousands of digits.
         self.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html).removeprefix("\N{BYTE ORDER MARK}"))
-        self.close()
+        # A tag or comment that the page leaves unfinished is markup all the same.
+        if not _MARKUP_START.match(self.rawdata):
+            self.close()
         while len(self._open) > 1:
             self._close_innermost()
         self._end_run()
@@ -112,15 +125,21 @@ class _PageReader(HTMLParser):
             names = " ".join(value for name, value in attrs if value and name in _HINT_ATTRIBUTES)
             self._nodes.append(Node(tag, self._block, hints=_hints(names)))
             self._block = len(self._nodes) - 1
-        self._open.append((tag, has_node, hidden))
+        self._open.append(_OpenElement(tag, has_node, hidden))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self._open_tags[tag]:
-            while self._close_innermost() != tag:
-                pass
-        elif tag == "p":
-            self._end_run()
+        if not self._open_tags[tag]:
+            if tag == "p":
+                self._end_run()
+            return
+        at = next(at for at in reversed(range(len(self._open))) if self._open[at].tag == tag)
+        if tag in _BLOCKS or not any(element.has_node for element in self._open[at:]):
+            while len(self._open) > at:
+                self._close_innermost()
+        else:
+            # The end of an inline element does not end the blocks that began inside it.
+            self._open_tags[self._open.pop(at).tag] -= 1
 
     def handle_data(self, data: str) -> None:
         if not self._hidden:
@@ -134,16 +153,16 @@ class _PageReader(HTMLParser):
 
     @property
     def _hidden(self) -> bool:
-        return self._open[-1][2]
+        return self._open[-1].hidden
 
     def _end_implied_elements(self, tag: str) -> None:
         ended = ("p", *_ENDS.get(tag, ()))
-        while (self._open[-1][0] if self._hidden else self._nodes[self._block].tag) in ended:
+        while (self._open[-1].tag if self._hidden else self._nodes[self._block].tag) in ended:
             self._close_innermost()
         if not self._hidden:
             self._end_run()
 
-    def _close_innermost(self) -> str:
+    def _close_innermost(self) -> None:
         tag, has_node, _ = self._open.pop()
         self._open_tags[tag] -= 1
         if has_node:
@@ -155,7 +174,6 @@ class _PageReader(HTMLParser):
                 only_child = nodes.pop()
                 node.text, node.link_chars = only_child.text, only_child.link_chars
             node.end, self._block = len(nodes), node.parent
-        return tag
 
     def _end_run(self) -> None:
         """Make a leaf of the inline text since the last block boundary."""
@@ -173,4 +191,5 @@ def _hides(name: str, value: str | None) -> bool:
 @lru_cache(maxsize=4096)
 def _hints(names: str) -> int:
     """One bit for each role of ``HINT_WORDS`` that some word of the names hints at."""
-    return sum({_HINT_BITS.get(word.lower(), 0) for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)})
+    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", names) + _HINT_IN_COMPOUND.findall(names.lower())
+    return sum({_HINT_BITS.get(word.lower(), 0) for word in words})

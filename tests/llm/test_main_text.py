@@ -71,9 +71,10 @@ def test_sample_pages_give_exactly_their_article_element(spark, sample_dir):
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c -->seen', ["seen"]),
         ('<p hidden>no<p>a<span style="display: none">no</span><div hidden><p>no</div>b', ["a", "b"]),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul></span></div>1 < 2", ["a", "b", "c", "d", "1 < 2"]),
+        ("<b><p>mis</b>nested</p>cut <a href='off", ["misnested", "cut"]),
         (f"<![if x]><![odd[ y ]]>&#{'0' * 5000}65;&#{'9' * 5000};", ["A�"]),
     ],
-    ids=["references", "unclosed", "invisible", "hidden", "lists", "hostile"],
+    ids=["references", "unclosed", "invisible", "hidden", "lists", "misnested", "hostile"],
 )
 def test_blocks_of_broken_markup(page, expected):
     assert blocks(page) == expected
