@@ -1,13 +1,11 @@
 """Exact search for the largest integer inner products, by block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-The rows are dealt into shards and the queries into groups, both of bounded size, and every group searches every
-shard. In a shard, rows in id order form blocks. A block keeps each dimension's extremes, which bound a query's
-scores there, and its rows as a forward index, which gives the scores themselves. Only each shard's ``k`` best
-rows per query are shuffled again.
+Rows in id order are cut into shards, and queries into groups, both of a fixed size; every group searches every shard.
+A shard is cut further into blocks. A block keeps each dimension's extremes, which bound a query's scores there, and
+its rows as a forward index, which gives the scores themselves. Only each shard's ``k`` best rows per query are
+shuffled again.
 """
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gatetally.llm.batches import ship_package
 from gatetally.llm.block_search import search_blocks
-from gatetally.scratch import materialize
+from gatetally.operators.numbering import number_rows
 
 _BLOCK_ROWS = 64
 _NO_SCORE = np.iinfo(np.int64).min
@@ -46,7 +44,7 @@ def top_k_search(
     """``(query_id, rank, id, score)``: for each query the ``k`` rows with the largest inner product, or all if fewer.
 
     Both tables have an integer id and a vector of integers. A query never finds its own id, and ties go to the
-    smaller id. A task holds about ``shard_rows`` rows and ``group_queries`` queries; lower them for wide vectors.
+    smaller id. A task holds up to ``shard_rows`` rows and ``group_queries`` queries; lower them for wide vectors.
 
     Rows take no part if the id, the vector or a component is null, or if the vector is 2**31 or more long, where
     scores could pass 64 bits. Vectors with fewer components, or none, are padded with zeros. Rows with the same id
@@ -56,16 +54,16 @@ def top_k_search(
     if k < 1:
         raise ValueError("k must be at least 1")
     ship_package(rows.sparkSession)
-    queries, rows = (materialize(_usable(table, id_col, vector_col)) for table in (queries, rows))
-    groups, shards = max(1, math.ceil(queries.count() / group_queries)), max(1, math.ceil(rows.count() / shard_rows))
+    queries, groups = _cut(_usable(queries, id_col, vector_col), "group", group_queries)
+    rows, shards = _cut(_usable(rows, id_col, vector_col), "shard", shard_rows)
 
     def search(group: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(group, shard, k)
 
-    tiles = _deal(queries, "group", groups, "shard", shards).groupBy("group", "shard")
-    tiles = tiles.cogroup(_deal(rows, "shard", shards, "group", groups).groupBy("group", "shard"))
-    found = tiles.applyInArrow(search, "query_id long, query_hash long, id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "id"))
+    tiles = queries.withColumn("shard", shards).groupBy("group", "shard")
+    tiles = tiles.cogroup(rows.withColumn("group", groups).groupBy("group", "shard"))
+    found = tiles.applyInArrow(search, "query_no long, query_id long, id long, score long")
+    rank = F.row_number().over(Window.partitionBy("query_no").orderBy(F.desc("score"), "id"))
     ranked = found.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score")
     return ranked.where(F.col("rank") <= k)
 
@@ -73,14 +71,14 @@ def top_k_search(
 def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     table = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector"))
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, component: total + F.pow(component, 2))
-    usable = table.where(F.col("id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
-    return usable.distinct().withColumn("hash", F.xxhash64("id", "vector"))
+    return table.where(F.col("id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH)).distinct()
 
 
-def _deal(table: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Put each row in one part of its own side, and copy it to every part of the other side."""
-    dealt = table.withColumn(own, F.pmod("hash", F.lit(own_count)).cast("int"))
-    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+def _cut(table: DataFrame, part: str, size: int) -> tuple[DataFrame, Column]:
+    """Number the rows by id and put every ``size`` of them in one ``part``. Also return a generator of all parts."""
+    numbered, row_count = number_rows(table.orderBy("id", F.xxhash64("vector")), "number")
+    all_parts = F.explode(F.sequence(F.lit(0), F.lit(max(row_count - 1, 0) // size)))
+    return numbered.withColumn(part, F.call_function("div", F.col("number"), F.lit(size)).cast("int")), all_parts
 
 
 def _search_shard(group: pa.Table, shard: pa.Table, k: int) -> pa.Table:
@@ -101,7 +99,7 @@ def _search_shard(group: pa.Table, shard: pa.Table, k: int) -> pa.Table:
     best, scores = search_blocks(bounds, score_block, _BLOCK_ROWS, k, _NO_SCORE)
     asking, place = np.nonzero(best >= 0)
     found = {"id": ids[best[asking, place]], "score": scores[asking, place]}
-    return pa.table({"query_id": query_ids[asking], "query_hash": group["hash"].to_numpy()[asking], **found})
+    return pa.table({"query_no": group["number"].to_numpy()[asking], "query_id": query_ids[asking], **found})
 
 
 def _block_bounds(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
