@@ -19,14 +19,13 @@ def write_archive(records: DataFrame, path: str, revisit_from_bytes: int | None
     payloads of at least that size are stored as one response, that with the smallest ``record_no`` (nulls last; one
     of any tie), and revisit records that refer to it.
 
-    Null HTTP headers and payloads count as empty. Payloads of any size are stored whole, and repeated rows stay
+    Null headers and payloads count as empty. Payloads of any size are stored whole, and repeated rows stay
     separate records. Other columns are ignored, and an empty table makes an empty archive. The headers are written
     last, so an archive that was stopped halfway cannot be read as a whole one.
     """
     spark = records.sparkSession
-    records = records.select(
-        "record_no", "warc_header", *(F.coalesce(name, F.lit(b"")).alias(name) for name in ("http_header", "payload"))
-    ).withColumn("sha256", _sha256(F.col("payload")))
+    parts = (F.coalesce(name, F.lit(b"")).alias(name) for name in ("warc_header", "http_header", "payload"))
+    records = records.select("record_no", *parts).withColumn("sha256", _sha256(F.col("payload")))
     with prompt_shuffle_cleanup(spark), scratch_scope(spark):
         # Each task drops its own copies before the shuffle, so a payload arrives at most once from each.
         payloads = records.select("sha256", "payload").dropDuplicates(["sha256"])

@@ -3,6 +3,7 @@
 import io
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
+from threading import Lock
 from zipfile import ZipFile
 
 import numpy as np
@@ -24,6 +25,7 @@ TextFunction = Callable[[pa.StringArray], Sequence]
 _SLICE_BYTES = 2 * 2**20
 _PACKAGE = Path(__file__).parents[1]
 _shipped_to: set[str] = set()
+_shipping = Lock()
 
 
 def with_text_columns(
@@ -71,16 +73,20 @@ def utf8_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in tasks. One that is itself a zip file came by ``--py-files``."""
     context = spark.sparkContext
-    if context.applicationId in _shipped_to or not _PACKAGE.is_dir():
-        return
+    with _shipping:
+        if _PACKAGE.is_dir() and context.applicationId not in _shipped_to:
+            path = f"{application_folder(spark)}/{_PACKAGE.name}-tasks.zip"
+            FileSystem(spark, path).write_bytes(path, _zipped_package())
+            context.addPyFile(path)
+            _shipped_to.add(context.applicationId)
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{application_folder(spark)}/{_PACKAGE.name}-tasks.zip"
-    FileSystem(spark, path).write_bytes(path, content.getvalue())
-    context.addPyFile(path)
-    _shipped_to.add(context.applicationId)
+    return content.getvalue()
 
 
 def _valid_utf8(texts: pa.StringArray) -> pa.StringArray:

@@ -27,7 +27,9 @@ WITH split AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
     ) AS words
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ), windows AS (
     SELECT DISTINCT id AS item_id, size, array_to_string(words[start:start + size - 1], ' ') AS passage
     FROM (SELECT *, least(len(words), 10) AS size FROM split WHERE is_item AND len(words) > 0),

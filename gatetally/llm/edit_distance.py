@@ -72,7 +72,8 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
 
         return F.transform(reach, furthest)
 
-    reach = F.aggregate(F.sequence(F.lit(0), F.lit(max_edits)), F.array_repeat(F.lit(-1), 2 * max_edits + 1), spend_edit)
+    before_the_start = F.array_repeat(F.lit(-1), 2 * max_edits + 1)
+    reach = F.aggregate(F.sequence(F.lit(0), F.lit(max_edits)), before_the_start, spend_edit)
     return F.coalesce(F.get(reach, F.size(right) - F.size(left) + max_edits) >= F.size(left), F.lit(False))
 
 

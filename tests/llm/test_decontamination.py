@@ -39,7 +39,8 @@ def test_shifts_skip_no_occurrence(length, alphabet):
     random = np.random.default_rng(length)
     text = random.integers(-1, alphabet, 3000)
     windows = np.lib.stride_tricks.sliding_window_view(text, length)
-    patterns = np.unique(np.vstack([windows[[0, -1, *range(5, 2500, 97)]], random.integers(0, 9, (30, length))]), axis=0)
+    occurring = windows[[0, -1, *range(5, 2500, 97)]]
+    patterns = np.unique(np.vstack([occurring, random.integers(0, 9, (30, length))]), axis=0)
     found = [pair for starts, numbers in PatternSet(patterns).occurrences(text) for pair in zip(starts, numbers)]
     assert sorted(found) == list(zip(*np.nonzero((windows[:, None] == patterns).all(axis=2))))
 

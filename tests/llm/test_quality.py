@@ -80,7 +80,7 @@ def test_without_labels_the_odds_are_even(spark):
 
 def test_sites_of_urls(spark):
     urls = table(spark, "url string", zip(["http://WWW.A.example:80/x/y?z", "https://b.example/page", "no url", None]))
-    assert rows_of(urls.select(*site_of(urls.url))) == [(None, None), (None, None), ("a.example", "x"), ("b.example", "")]
+    assert rows_of(urls.select(*site_of(urls.url))) == [*[(None, None)] * 2, ("a.example", "x"), ("b.example", "")]
 
 
 def test_held_out_documents_are_judged_well(spark, data_root):

@@ -66,7 +66,8 @@ def test_the_report_agrees_with_comparing_all_documents(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     expected = plain_groups(rows_of(queries.read_corpus_table(spark, data_dir, "documents"), "doc_id", "text"))
     assert any(no != root for no, _, root in expected)
-    assert rows_of(queries.simhash_groups(spark, data_dir)) == [(no, f"{bits:016x}", root) for no, bits, root in expected]
+    report = queries.simhash_groups(spark, data_dir)
+    assert rows_of(report) == [(no, f"{bits:016x}", root) for no, bits, root in expected]
 
 
 def test_odd_and_long_texts(spark):
