@@ -1,6 +1,6 @@
 """Connected components by connecting, shortcutting and altering edges (Liu and Tarjan, 2019).
 
-Each round, a node takes its smallest lower neighbour as its parent and then skips to that parent's parent, so chains
+In each iteration a node takes its smallest lower neighbour as its parent and skips to that parent's parent, so chains
 shrink by half. Its other edges pass to the parents of their ends. The number of edges never grows. A node's
 neighbours are reduced with ``min`` and never gathered, and parents are joined back as a stored table, so that Spark
 can split the join of a node with any number of them.

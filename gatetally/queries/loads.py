@@ -15,7 +15,7 @@ from gatetally.scratch import scratch_path, scratch_scope
 from gatetally.session import run_together
 from gatetally.sources.publishers import archive_publisher
 from gatetally.sources.tables import read_table, read_tables, table_path
-from gatetally.sources.text import list_weekly_files
+from gatetally.sources.text import list_weekly_files, write_text_files
 
 TRIAL_WEEK = date(2018, 1, 13)
 ARCHIVE_DATES = DateRange(end=date(2016, 12, 31))

@@ -64,7 +64,10 @@ def test_a_stuck_run_needs_three_readings_and_a_whole_day(spark):
         "two readings": "@0 0:5/5 999999:5/5",
     }
     runs = counter_faults.stuck_runs(readings_table(spark, devices))
-    assert rows_of(runs, "scp", "start_ts", "end_ts", "ongoing") == [("just", 0, 86400, False), ("ongoing", 1, 86401, True)]
+    assert rows_of(runs, "scp", "start_ts", "end_ts", "ongoing") == [
+        ("just", 0, 86400, False),
+        ("ongoing", 1, 86401, True),
+    ]
 
 
 def test_alternation_needs_three_zigzags_of_at_least_the_limit(spark):
@@ -145,7 +148,10 @@ def test_midnight_is_interpolated_across_at_most_a_day_and_no_outlier(spark):
         "outlier": f"@0 {DAY - 1}:0/0 {DAY + 1}:7000/0",
     }
     estimates = resampling.midnight_counters(readings_table(spark, devices))
-    assert rows_of(estimates, "scp", "entry_estimate", "exit_estimate") == [("a day", 1749.75, 100), ("exactly then", 7, 8)]
+    assert rows_of(estimates, "scp", "entry_estimate", "exit_estimate") == [
+        ("a day", 1749.75, 100),
+        ("exactly then", 7, 8),
+    ]
 
 
 def test_a_count_covers_up_to_a_day_and_else_one_audit_interval(spark):
@@ -180,7 +186,7 @@ def test_a_complex_reaches_200_metres(spark):
     assert rows_of(complexes) == [(0, 0, 2, 11), (1, 0, 2, 11), (2, 2, 1, 100), (3, 3, 1, 1000)]
 
 
-def test_one_round_of_balancing_fits_rows_and_then_columns(spark):
+def test_one_iteration_of_balancing_fits_rows_and_then_columns(spark):
     layout = schema(row=BIGINT, column=BIGINT, weight=BIGINT, row_total=BIGINT, column_total=BIGINT)
     cells = small_table(spark, [(0, 0, 1, 8, 10), (0, 1, 3, 8, 3), (1, 0, 2, 6, 10)], layout)
     start = small_table(spark, [(0, 1), (1, 1)], schema(column=BIGINT, column_factor=BIGINT))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gatetally.operators import dimensions, parsing
 from gatetally.operators.groups import with_group_aggregates
+from gatetally.operators.series import MIN_SLICE_ROWS_SETTING
 from gatetally.queries import cleaning, places, traffic
 from gatetally.sources.tables import read_table
 from tests.builders import session_with
@@ -42,6 +43,30 @@ def test_no_python_and_no_joins_without_keys(spark, sample_dir, query):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan_of(query(spark, sample_dir)))
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """A session that slices every long group and broadcasts only on request."""
+    return session_with(spark, {MIN_SLICE_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+def shuffle_keys(plan: str) -> list[str]:
+    return [re.sub(r"#\w+", "", keys) for keys in re.findall(r"hashpartitioning\((.*?), \d+\)", plan)]
+
+
+def test_untangling_never_gathers_a_whole_device(as_if_large, awkward_dir):
+    keys = shuffle_keys(plan_of(cleaning.untangle_interleaved_counters(as_if_large, awkward_dir)))
+    assert keys and all("_slice" in key or "line_no" in key for key in keys)
+
+
+def test_counts_are_summed_per_hour_before_they_meet_their_device(as_if_large, awkward_dir):
+    above, _, below = plan_of(traffic.hourly_ridership(as_if_large, awkward_dir)).partition("Aggregate(keys=[device_id")
+    assert "SortMergeJoin" in above and "SortMergeJoin" not in below
+
+
+def test_the_sweep_takes_both_branches_from_one_pass_over_the_readings(as_if_large, awkward_dir):
+    assert "entry_counter" not in plan_of(cleaning.threshold_sweep(as_if_large, awkward_dir))
+
+
 @pytest.fixture
 def skewed(spark):
     """90,000 readings, a third from one device, in a session where nothing is small enough to broadcast."""
