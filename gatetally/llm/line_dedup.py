@@ -8,11 +8,15 @@ Only built-in Spark functions are used. Every group is reduced with ``min`` befo
 back as a stored table, which lets Spark split the join of a line or variant that is in a third of all documents.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.llm.edit_distance import deletion_variants, segment_keys, within_edits
 from gatetally.llm.identity import keyed_rows
+from gatetally.operators.evaluation import with_costly_columns
 from gatetally.scratch import materialize_large, release
 
 
@@ -37,7 +41,8 @@ def remove_repeated_lines(
     text = F.col("row")[text_col]
     texts = rows.select("doc", text.alias("text"))
 
-    lines = materialize_large(_sketch_lines(texts, max_edits, min_words))
+    sketches = materialize_large(_sketch_lines(texts, max_edits, min_words))
+    lines = sketches.where("has_words")
     originals = materialize_large(
         lines.groupBy("hash", "check").agg(
             F.min("place").alias("place"), F.count("*").alias("copies"), F.first("segments").alias("segments")
@@ -46,21 +51,22 @@ def remove_repeated_lines(
     candidates = _possible_partners(originals, texts)
     repeats = _exact_repeats(lines, originals).union(_near_repeats(candidates, max_edits))
     removals = materialize_large(_by_document(repeats))
-    release(lines, originals, candidates)
+    release(sketches, originals, candidates)
 
     gone = F.coalesce("line_nos", F.array())
     kept = F.when(F.col("line_nos").isNull(), text).otherwise(_without_lines(text, F.col("line_nos")))
-    cleaned = rows.join(removals, "doc", "left").select("row", kept.alias("text"), F.size(gone).alias("removed"))
-    result = F.col("row").withField(text_col, F.col("text")).withField("lines_removed", F.col("removed"))
-    return cleaned.select(result.alias("row")).select("row.*")
+    result = F.col("row").withField(text_col, kept).withField("lines_removed", F.size(gone))
+    return _with_line_numbers(rows, removals, "left").select(result.alias("row")).select("row.*")
 
 
 def _sketch_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     """Each line without its text: its place, a 128-bit hash of its words and its segment keys."""
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("words", _words(F.col("line")))
-    return lines.select(
+    # Generated code would otherwise hash the whole text again for each of its lines.
+    texts = with_costly_columns(texts, {"key": F.col("doc")})
+    lines = texts.select(F.col("key").alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.withColumn("words", _words(F.col("line"))).select(
         F.struct("doc", "line_no").alias("place"),
+        (F.size("words") > 0).alias("has_words"),
         F.xxhash64("words").alias("hash"),
         F.xxhash64(F.size("words"), "words").alias("check"),
         segment_keys(F.col("words"), max_edits, min_words).alias("segments"),
@@ -79,7 +85,7 @@ def _possible_partners(originals: DataFrame, texts: DataFrame) -> DataFrame:
     shared = materialize_large(segments.groupBy("segment").count().where(F.col("count") > 1).select("segment"))
     wanted = materialize_large(_by_document(segments.join(shared, "segment", "left_semi")))
 
-    lines = texts.join(wanted, "doc").select("doc", F.split("text", "\n").alias("lines"), "line_nos")
+    lines = with_costly_columns(_with_line_numbers(texts, wanted, "inner"), {"lines": F.split("text", "\n")})
     lines = lines.withColumn("line_no", F.explode("line_nos"))
     lines = lines.select(F.struct("doc", "line_no").alias("place"), F.get("lines", "line_no").alias("line"))
     ranked = lines.distinct().orderBy("place").withColumn("rank", F.monotonically_increasing_id())
@@ -108,6 +114,11 @@ def _by_document(places: DataFrame) -> DataFrame:
     return places.groupBy("place.doc").agg(F.sort_array(F.collect_set("place.line_no")).alias("line_nos"))
 
 
+def _with_line_numbers(documents: DataFrame, line_numbers: DataFrame, how: str) -> DataFrame:
+    """Join by hashing the short lists, so that the texts are never sorted. The lists grow with the corpus."""
+    return documents.join(line_numbers.hint("shuffle_hash"), "doc", how)
+
+
 def _without_lines(text: Column, line_nos: Column) -> Column:
     def join_rest(lines: Column) -> Column:
         rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos)
@@ -118,4 +129,6 @@ def _without_lines(text: Column, line_nos: Column) -> Column:
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(line, r"\s"), "")
+    # Splitting at one character needs no regular expression, and most lines have no other white space.
+    is_irregular = reduce(or_, map(line.contains, "\t\v\f\r"))
+    return F.array_remove(F.when(is_irregular, F.split(line, r"\s")).otherwise(F.split(line, " ")), "")
