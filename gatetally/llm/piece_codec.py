@@ -1,25 +1,22 @@
 """Encode and decode with a SentencePiece vocabulary of the merging (BPE) kind.
 
-Encoding starts from single characters. An agenda holds every adjacent pair of symbols that spells a piece, best
-score first and leftmost among equals; the top pair is merged and its new neighbours join the agenda. Nothing can
-merge across two characters that stand side by side in no piece, so texts are cut there into words, and a word that
-was seen before is not merged again.
+Encoding starts from single characters and merges them as ``agenda`` describes. Nothing can merge across two
+characters that stand side by side in no piece, so texts are cut there into words, and each distinct word of a batch
+is merged once. A character without a piece is spelled in byte pieces.
 """
 
-import re
-from heapq import heapify, heappop, heappush
-from itertools import chain, pairwise
+import sys
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
+from gatetally.llm.agenda import NO_SYMBOL, Merger
+from gatetally.llm.ragged import list_column, owners_of
+
 _SPACE = "▁"
-_WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
-_WORD_OR_BREAK = re.compile(f"{_SPACE}*[^{_SPACE}\n]+|{_SPACE}+|\n")
-_REMEMBERED_WORDS = 400_000
-_LONG_WORD_CHARS = 64
 # Python escapes each invalid byte as one of these surrogates; SentencePiece shows each as U+FFFD.
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), 0xFFFD)
 
@@ -31,18 +28,33 @@ class PieceCodec:
         self._model = model
         self.library = library = SentencePieceProcessor(model_proto=model)
         pieces = [library.id_to_piece(number) for number in range(len(library))]
-        special = (library.is_control, library.is_unknown, library.is_unused, library.is_byte)
-        self._ids = {piece: number for number, piece in enumerate(pieces) if not any(f(number) for f in special)}
-        self._costs = {piece: -library.get_score(number) for piece, number in self._ids.items()}
-        self._byte_ids = {int(piece[1:-1], 16): number for number, piece in enumerate(pieces) if library.is_byte(number)}
-        self._neighbours = {left + right for piece in self._ids for left, right in pairwise(piece)}
-        self._words: dict[str, bytes] = {}
-
-        if any(left != _SPACE and right == _SPACE for left, right in self._neighbours):
-            self._split = self._unmergeable_parts
-        else:
-            self._split = (_WORD if any("\n" in pair for pair in self._neighbours) else _WORD_OR_BREAK).findall
+        self._byte_ids = {int(piece[1:-1], 16): no for no, piece in enumerate(pieces) if library.is_byte(no)}
+        self._prepare_encoding(pieces)
+        self._prepare_decoding(pieces)
 
+    def _prepare_encoding(self, pieces: list[str]) -> None:
+        """A piece's symbol is its id. A character without a piece has its code point, counted from the last id on."""
+        library = self.library
+        special = (library.is_control, library.is_unknown, library.is_unused, library.is_byte)
+        ids = {piece: number for number, piece in enumerate(pieces) if not any(test(number) for test in special)}
+        joining = sorted({character for piece in ids if len(piece) > 1 for character in piece})
+        symbols = {character: len(pieces) + ord(character) for character in joining} | ids
+        halves = ((piece[:cut], piece[cut:]) for piece in ids for cut in range(1, len(piece)))
+        merges = {(symbols[a], symbols[b]): ids[a + b] for a, b in halves if a in symbols and b in symbols}
+        self._merger = Merger(merges, [library.get_score(number) for number in range(len(pieces))])
+
+        self._symbol_of = np.arange(sys.maxunicode + 1, dtype=np.int32) + len(pieces)
+        for character in (piece for piece in ids if len(piece) == 1):
+            self._symbol_of[ord(character)] = ids[character]
+        # Characters that occur in longer pieces are numbered from 1, for a small table of those that can be neighbours.
+        self._joining_no = np.zeros(sys.maxunicode + 1, np.int32)
+        self._joining_no[list(map(ord, joining))] = range(1, len(joining) + 1)
+        self._can_join = np.zeros((len(joining) + 1,) * 2, bool)
+        for left, right in {pair for piece in ids for pair in pairwise(piece)}:
+            self._can_join[self._joining_no[ord(left)], self._joining_no[ord(right)]] = True
+
+    def _prepare_decoding(self, pieces: list[str]) -> None:
+        library = self.library
         surfaces = [piece.replace(_SPACE, " ").encode() for piece in pieces]
         self._is_control = np.array([library.is_control(number) for number in range(len(pieces))])
         for number in (library.unk_id(), *np.flatnonzero(self._is_control).tolist()):
@@ -58,9 +70,20 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text, without begin or end ids."""
-        encoded = [self._encode_text(text) for text in texts]
-        offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.concatenate([np.empty(0, np.int32), *encoded]))
+        normal = [self.library.normalize(text) for text in texts]
+        characters = np.frombuffer("".join(normal).encode("utf-32-le"), "<i4")
+        text_bounds = np.cumsum([0, *map(len, normal)])
+        numbers = self._joining_no.take(characters)
+        is_bound = np.ones(len(characters) + 1, bool)
+        is_bound[1:-1] = ~self._can_join.take(numbers[:-1] * len(self._can_join) + numbers[1:])
+        is_bound[text_bounds] = True
+        word_bounds = np.flatnonzero(is_bound).astype(np.int32)
+
+        buffers = [None, pa.py_buffer(word_bounds * characters.itemsize), pa.py_buffer(characters)]
+        words = pa.Array.from_buffers(pa.binary(), len(word_bounds) - 1, buffers).dictionary_encode()
+        encoded = self._encode_words(words.dictionary).take(words.indices)
+        ids = pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(word_bounds, text_bounds)), encoded.values)
+        return ids if self._byte_ids else self._with_single_unknowns(ids)
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text that each list of ids spells, without the space that encoding puts in front."""
@@ -76,53 +99,27 @@ class PieceCodec:
             texts.append(text[1:] if first is not None and self._has_added_space[first] else text)
         return texts
 
-    def _encode_text(self, text: str) -> np.ndarray:
-        words = self._split(self.library.normalize(text))
-        known = self._words.get
-        ids = np.frombuffer(b"".join([known(word) or self._encode_word(word) for word in words]), np.int32)
-        if self._byte_ids:
-            return ids
-        # Without byte pieces, a run of unknown characters is one id.
-        return ids[(ids != self.library.unk_id()) | (np.diff(ids, prepend=-1) != 0)]
-
-    def _encode_word(self, word: str) -> bytes:
-        is_long = len(word) > _LONG_WORD_CHARS
-        ids = []
-        for symbol in chain.from_iterable(map(self._merge, self._unmergeable_parts(word) if is_long else [word])):
-            if symbol in self._ids:
-                ids.append(self._ids[symbol])
-            else:
-                ids.extend(self._byte_ids.get(byte, self.library.unk_id()) for byte in symbol.encode())
-        packed = np.array(ids, np.int32).tobytes()
-        if len(self._words) >= _REMEMBERED_WORDS:
-            self._words.clear()
-        if not is_long:
-            self._words[word] = packed
-        return packed
-
-    def _unmergeable_parts(self, text: str) -> list[str]:
-        cuts = [at for at in range(1, len(text)) if text[at - 1 : at + 1] not in self._neighbours]
-        return [text[start:stop] for start, stop in pairwise([0, *cuts, len(text)])]
-
-    def _merge(self, word: str) -> list[str]:
-        """The symbols that remain once the agenda is empty."""
-        costs, size = self._costs, len(word)
-        # The symbol at a position ends at ends[position], which is 0 once it has been merged into its left neighbour.
-        ends, previous = list(range(1, size + 1)), list(range(-1, size - 1))
-        agenda = [(costs[pair], at, at + 1, at + 2) for at in range(size - 1) if (pair := word[at : at + 2]) in costs]
-        heapify(agenda)
-        while agenda:
-            _, left, middle, right = heappop(agenda)
-            if ends[left] != middle or ends[middle] != right:
-                continue
-            ends[left], ends[middle] = right, 0
-            if left > 0 and (pair := word[previous[left] : right]) in costs:
-                heappush(agenda, (costs[pair], previous[left], left, right))
-            if right < size:
-                previous[right] = left
-                if (pair := word[left : ends[right]]) in costs:
-                    heappush(agenda, (costs[pair], left, right, ends[right]))
-        return [word[start:stop] for start, stop in enumerate(ends) if stop]
+    def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The ids of words that are given in UTF-32."""
+        offsets = np.concatenate([[0], np.cumsum(pc.binary_length(words).to_numpy() // 4)])
+        characters = np.frombuffer(words.buffers()[2] or b"", "<i4")[: offsets[-1]]
+        symbols = self._merger.merge(self._symbol_of[characters], offsets)
+        owners, symbols = owners_of(offsets)[symbols != NO_SYMBOL], symbols[symbols != NO_SYMBOL]
+
+        size = len(self.library)
+        spellings = [chr(symbol - size).encode() for symbol in symbols[symbols >= size].tolist()]
+        widths = np.ones(len(symbols), int)
+        widths[symbols >= size] = list(map(len, spellings))
+        ids = np.repeat(symbols, widths)
+        ids[ids >= size] = [self._byte_ids.get(byte, self.library.unk_id()) for byte in b"".join(spellings)]
+        return list_column(np.repeat(owners, widths), pa.array(ids), len(words))
+
+    def _with_single_unknowns(self, ids: pa.ListArray) -> pa.ListArray:
+        """Without byte pieces, a run of unknown characters is one id."""
+        numbers, owners = ids.values.to_numpy(), owners_of(ids.offsets.to_numpy())
+        repeats = (np.diff(numbers, prepend=-1) == 0) & (np.diff(owners, prepend=-1) == 0)
+        kept = ~repeats | (numbers != self.library.unk_id())
+        return list_column(owners[kept], pa.array(numbers[kept]), len(ids))
 
 
 def _to_text(content: bytes) -> str:
