@@ -5,8 +5,9 @@ yields the traffic of two intervals for each one and so about doubles it. Here t
 
 * A *move* is a change that the counter's own pace in that week does not explain, given the time that has passed
   and the direction in which it counts.
-* A move *undoes* the one before if it goes back to about the level where that one started, however much later.
-  Moves that undo each other form an *episode*. The level at which an episode ends is the main register.
+* A move *undoes* the one before if it goes back to about the level where that one started. There is no time
+  limit, but the longer the stay, the better the match must be. Moves that undo each other form an *episode*, and
+  the level at which it ends is the main register.
 * Every jump is the offset between the registers, plus traffic on the way out and minus traffic on the way back, so
   the median jump is the offset. Quiet hours pin it to within a few passages, and its error cancels on a round trip.
   A reading that still lies beyond its neighbours is noise, and is drawn back to the nearer one.
@@ -83,9 +84,10 @@ def repair_overcount(readings: DataFrame, surge: float = 3, rules: CleaningRules
 
 
 def _untangled(readings: DataFrame, surge: float, rules: CleaningRules) -> DataFrame:
-    steps = with_steps(device_series(readings), rules).with_columns(_each(rules, "change", _change))
-    moves = _moves(steps, surge, rules)
-    switches = materialize(_switches(_in_episodes(steps.regroup(moves, steps.keys, steps.order), rules), rules))
+    steps = with_steps(device_series(readings.drop("description")), rules)
+    steps = steps.with_columns(_each(rules, "change", _change))
+    moves = steps.regroup(_moves(steps, surge, rules), steps.keys, steps.order)
+    switches = materialize(_switches(_in_episodes(moves, surge, rules), rules))
 
     is_switch = F.col("episode_moves").isNotNull()
 
@@ -132,19 +134,26 @@ def _moves(steps: Series, surge: float, rules: CleaningRules) -> DataFrame:
     )
 
 
-def _in_episodes(moves: Series, rules: CleaningRules) -> Series:
+def _in_episodes(moves: Series, surge: float, rules: CleaningRules) -> Series:
     """Give each move its ``move_no``, its ``episode``, and its ``advance`` from where the move before started."""
+    days = (F.col("ts") - F.col("earlier_ts")) / DAY
 
     def cancels(counter: Counter) -> Column:
-        change, earlier = _of(counter, "change"), _of(counter, "earlier")
-        slack = F.greatest(F.least(F.abs(change), F.abs(earlier)), 2 * _of(counter, "pace"))
-        turns = _of(counter, "moved") & (F.signum(change) * F.signum(earlier) < 0)
+        change, earlier, pace = (_of(counter, measure) for measure in ("change", "earlier", "pace"))
+        smaller = F.least(F.abs(change), F.abs(earlier))
+        slack = F.when(days <= 1, F.greatest(smaller, 2 * pace)).otherwise((smaller - surge * pace) / days)
+        turns = _of(counter, "moved") & _of(counter, "had_moved") & (F.signum(change) * F.signum(earlier) < 0)
         return turns & (F.abs(_of(counter, "advance")) < slack)
 
+    last_move = {
+        "earlier_ts": F.col("ts"),
+        **_each(rules, "earlier", lambda counter: _of(counter, "change")),
+        **_each(rules, "had_moved", lambda counter: _of(counter, "moved")),
+    }
     lands_nearby = _all(rules, lambda counter: F.abs(_of(counter, "advance")) < 2 * counter.limit)
     opens = ~F.coalesce(lands_nearby & _any(rules, cancels), F.lit(False))
     return (
-        moves.preceding(_each(rules, "earlier", lambda counter: _of(counter, "change")))
+        moves.preceding(last_move)
         .with_columns(_each(rules, "advance", lambda counter: _of(counter, "change") + _of(counter, "earlier")))
         .running_sum({"episode": opens.cast("int"), "move_no": F.lit(1)})
     )

@@ -136,6 +136,12 @@ def test_a_gap_and_a_conflicting_duplicate_open_no_episode(spark):
     assert (set(registers), set(sources), sum(entries)) == ({0}, {"step"}, 1900 + 3434 + 1900)
 
 
+def test_unrelated_jumps_weeks_apart_are_no_stay(spark):
+    entries = [500_000 + 100 * no - 17_500 * (no >= 10) + 9_400 * (no >= 300) for no in range(320)]
+    rows = untangle(readings_table(spark, {"00": audits(entries)}))
+    assert rows_of(rows.groupBy("register", "source").count()) == [(0, "step", 317), (0, "unknown", 3)]
+
+
 def test_the_overcount_ignores_gaps_and_lone_spikes(spark):
     week = audits(steady(80_000), first_day=16, file=14)
     devices = {
