@@ -8,18 +8,23 @@ from pyspark.sql import functions as F
 
 
 def deletion_variants(sequences: DataFrame, max_edits: int) -> DataFrame:
-    """From ``(rank, words)``, one row ``(rank, variant)`` for each hashed member of the deletion neighbourhood.
+    """From ``(rank, words, longest)``, one row ``(rank, variant)`` per hashed member of the deletion neighbourhood.
 
     A variant is the sequence with ``max_edits`` marked gaps, each of which deletes one word or none. Two sequences
     are within ``max_edits`` exactly if they share a variant. Because the gaps are marked, *all* holders of a variant
     are that close to each other, so each has to meet only the earliest of them and never the whole group.
 
+    ``longest`` bounds the length of the sequence's partners, and with it the number of empty gaps worth trying.
+
     A variant's hash is the XOR of its words, each hashed with its position. Running XORs make that a constant
     amount of work per variant, however long the sequence is.
     """
     # An empty gap moves the words after it one position on, so there is a running XOR for each such shift.
     totals = F.array(*(_running_xor(F.col("words"), shift) for shift in range(max_edits + 1)))
-    state = sequences.select("rank", totals.alias("totals"), F.size("words").alias("length"))
+    insertions = ((max_edits + F.col("longest") - F.size("words")) / 2).cast("int")
+    state = sequences.select(
+        "rank", totals.alias("totals"), F.size("words").alias("length"), insertions.alias("most_empty_gaps")
+    )
     state = state.withColumns({"hash": F.lit(0).cast("long"), "resume": F.lit(0), "shift": F.lit(0)})
 
     def hash_up_to(stop: Column) -> Column:
@@ -27,9 +32,10 @@ def deletion_variants(sequences: DataFrame, max_edits: int) -> DataFrame:
         return F.col("hash").bitwiseXOR(F.get(running, "resume")).bitwiseXOR(F.get(running, stop))
 
     for _ in range(max_edits):
+        # Gap 2i is the empty one before word i, and gap 2i + 1 deletes that word.
         state = state.withColumn("gap", F.explode(F.sequence(2 * F.col("resume"), 2 * F.col("length"))))
         position, deleted = F.shiftright("gap", 1), F.col("gap") % 2
-        state = state.withColumns(
+        state = state.where((deleted == 1) | (F.col("shift") < F.col("most_empty_gaps"))).withColumns(
             {"hash": hash_up_to(position), "resume": position + deleted, "shift": F.col("shift") + 1 - deleted}
         )
     variant = F.xxhash64(hash_up_to(F.col("length")), F.col("length") + F.col("shift"))
@@ -39,18 +45,23 @@ def deletion_variants(sequences: DataFrame, max_edits: int) -> DataFrame:
 def segment_keys(words: Column, max_edits: int, min_words: int) -> Column:
     """A few hashes, of which any two sequences of ``min_words`` or more within ``max_edits`` share at least one.
 
-    Cut the shorter sequence into ``max_edits + 1`` segments. One has no edit, and it stands in the other sequence
-    at one of a few known places (Li et al., "Pass-Join", 2011).
+    Of ``max_edits + 1`` separate segments of the shorter sequence, one has no edit, and it stands in the other
+    sequence at one of a few known places (Li et al., "Pass-Join", 2011). Keys that are not needed are null.
     """
+    length = F.size(words)
+    widths = [_coarse(((length - surplus) / (max_edits + 1)).cast("int")) for surplus in range(max_edits + 1)]
     keys = []
-    for surplus in range(max_edits + 1):
-        shorter = F.size(words) - surplus
-        for segment in range(max_edits + 1):
-            start, stop = ((shorter * edge / (max_edits + 1)).cast("int") for edge in (segment, segment + 1))
+    for surplus, width in enumerate(widths):
+        is_needed = length - surplus >= min_words
+        # The outer segments lie at the sequence's ends, so they change only with their width.
+        is_new = is_needed & (width != widths[surplus - 1]) if surplus else is_needed
+        places = [(segment, start, is_new) for segment, start in {0: F.lit(0), max_edits: length - width}.items()]
+        for segment in range(1, max_edits):
             later = max_edits - segment
-            for shift in range(max(-segment, surplus - later), min(segment, surplus + later) + 1):
-                key = F.xxhash64(shorter, F.lit(segment), F.slice(words, start + shift + 1, stop - start))
-                keys.append(F.when(shorter >= min_words, key))
+            shifts = range(max(-segment, surplus - later), min(segment, surplus + later) + 1)
+            places += [(segment, segment * width + shift, is_needed) for shift in shifts]
+        for segment, start, is_used in places:
+            keys.append(F.when(is_used, F.xxhash64(F.lit(segment), F.slice(words, start + 1, width))))
     return F.array(*keys)
 
 
@@ -77,6 +88,12 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
     return F.coalesce(F.get(reach, F.size(right) - F.size(left) + max_edits) >= F.size(left), F.lit(False))
 
 
+def _coarse(width: Column) -> Column:
+    """Keep the three leading bits, so that sequences of similar length mostly have segments of one width."""
+    step = F.pow(2, F.floor(F.log2(F.greatest(width, F.lit(4)))) - 2).cast("int")
+    return width - width % step
+
+
 def _running_xor(words: Column, shift: int) -> Column:
     """Element ``i`` is the XOR of the first ``i`` words' hashes. The span that each element covers doubles per step."""
     hashes = F.transform(words, lambda word, at: F.xxhash64(word, at + shift))

@@ -42,11 +42,10 @@ def remove_repeated_lines(
     texts = rows.select("doc", text.alias("text"))
 
     sketches = materialize_large(_sketch_lines(texts, max_edits, min_words))
-    lines = sketches.where("has_words")
+    lines = sketches.where(F.col("length") > 0)
+    common = (F.first(name).alias(name) for name in ("length", "segments"))
     originals = materialize_large(
-        lines.groupBy("hash", "check").agg(
-            F.min("place").alias("place"), F.count("*").alias("copies"), F.first("segments").alias("segments")
-        )
+        lines.groupBy("hash", "check").agg(F.min("place").alias("place"), F.count("*").alias("copies"), *common)
     )
     candidates = _possible_partners(originals, texts)
     repeats = _exact_repeats(lines, originals).union(_near_repeats(candidates, max_edits))
@@ -56,17 +55,17 @@ def remove_repeated_lines(
     gone = F.coalesce("line_nos", F.array())
     kept = F.when(F.col("line_nos").isNull(), text).otherwise(_without_lines(text, F.col("line_nos")))
     result = F.col("row").withField(text_col, kept).withField("lines_removed", F.size(gone))
-    return _with_line_numbers(rows, removals, "left").select(result.alias("row")).select("row.*")
+    return _look_up(rows, removals, ["doc"], "left").select(result.alias("row")).select("row.*")
 
 
 def _sketch_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame:
-    """Each line without its text: its place, a 128-bit hash of its words and its segment keys."""
+    """Each line without its text: its place, its number of words, a 128-bit hash of them and its segment keys."""
     # Generated code would otherwise hash the whole text again for each of its lines.
     texts = with_costly_columns(texts, {"key": F.col("doc")})
     lines = texts.select(F.col("key").alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.withColumn("words", _words(F.col("line"))).select(
         F.struct("doc", "line_no").alias("place"),
-        (F.size("words") > 0).alias("has_words"),
+        F.size("words").alias("length"),
         F.xxhash64("words").alias("hash"),
         F.xxhash64(F.size("words"), "words").alias("check"),
         segment_keys(F.col("words"), max_edits, min_words).alias("segments"),
@@ -76,20 +75,29 @@ def _sketch_lines(texts: DataFrame, max_edits: int, min_words: int) -> DataFrame
 def _exact_repeats(lines: DataFrame, originals: DataFrame) -> DataFrame:
     """The places of all copies of a line but the first."""
     copied = originals.where(F.col("copies") > 1).select("hash", "check", F.col("place").alias("first"))
-    return lines.join(copied, ["hash", "check"]).where(F.col("place") != F.col("first")).select("place")
+    return _look_up(lines, copied, ["hash", "check"]).where(F.col("place") != F.col("first")).select("place")
 
 
 def _possible_partners(originals: DataFrame, texts: DataFrame) -> DataFrame:
-    """``(place, words, rank)`` of the distinct lines that share a segment with another. Ranks rise with places."""
-    segments = originals.select("place", F.explode("segments").alias("segment")).dropna(subset="segment")
-    shared = materialize_large(segments.groupBy("segment").count().where(F.col("count") > 1).select("segment"))
-    wanted = materialize_large(_by_document(segments.join(shared, "segment", "left_semi")))
-
-    lines = with_costly_columns(_with_line_numbers(texts, wanted, "inner"), {"lines": F.split("text", "\n")})
-    lines = lines.withColumn("line_no", F.explode("line_nos"))
-    lines = lines.select(F.struct("doc", "line_no").alias("place"), F.get("lines", "line_no").alias("line"))
-    ranked = lines.distinct().orderBy("place").withColumn("rank", F.monotonically_increasing_id())
-    candidates = materialize_large(ranked.select("place", _words(F.col("line")).alias("words"), "rank"))
+    """The distinct lines that share a segment with another, as ``(place, words, longest, rank)``.
+
+    ``longest`` is the most words of any line with such a segment. Ranks rise with places.
+    """
+    segments = originals.select("place", "length", F.explode("segments").alias("segment")).dropna(subset="segment")
+    holders = segments.groupBy("segment").agg(F.count("*").alias("count"), F.max("length").alias("longest"))
+    shared = materialize_large(holders.where(F.col("count") > 1).drop("count"))
+    sharing = _look_up(segments, shared, ["segment"]).groupBy("place.doc")
+    wanted = materialize_large(sharing.agg(F.collect_set(F.struct("place.line_no", "longest")).alias("wanted")))
+
+    lines = with_costly_columns(_look_up(texts, wanted, ["doc"]), {"lines": F.split("text", "\n")})
+    ranked = (
+        lines.select("doc", "lines", F.inline("wanted"))
+        .groupBy(F.struct("doc", "line_no").alias("place"), F.get("lines", "line_no").alias("line"))
+        .agg(F.max("longest").alias("longest"))
+        .orderBy("place")
+        .withColumn("rank", F.monotonically_increasing_id())
+    )
+    candidates = materialize_large(ranked.select("place", _words(F.col("line")).alias("words"), "longest", "rank"))
     release(shared, wanted)
     return candidates
 
@@ -99,7 +107,7 @@ def _near_repeats(candidates: DataFrame, max_edits: int) -> DataFrame:
     variants = deletion_variants(candidates, max_edits)
     holders = variants.groupBy("variant").agg(F.min("rank").alias("earliest"), F.max("rank").alias("latest"))
     shared = materialize_large(holders.where(F.col("earliest") < F.col("latest")).drop("latest"))
-    matches = variants.join(shared, "variant").where(F.col("earliest") < F.col("rank"))
+    matches = _look_up(variants, shared, ["variant"]).where(F.col("earliest") < F.col("rank"))
 
     earlier = candidates.select(F.col("rank").alias("earliest"), F.col("words").alias("earlier_words"))
     pairs = matches.select("rank", "earliest").distinct().join(earlier, "earliest").join(candidates, "rank")
@@ -114,9 +122,9 @@ def _by_document(places: DataFrame) -> DataFrame:
     return places.groupBy("place.doc").agg(F.sort_array(F.collect_set("place.line_no")).alias("line_nos"))
 
 
-def _with_line_numbers(documents: DataFrame, line_numbers: DataFrame, how: str) -> DataFrame:
-    """Join by hashing the short lists, so that the texts are never sorted. The lists grow with the corpus."""
-    return documents.join(line_numbers.hint("shuffle_hash"), "doc", how)
+def _look_up(rows: DataFrame, smaller: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
+    """Join by hashing the smaller side, so that the rows are never sorted. It has unique keys but no bounded size."""
+    return rows.join(smaller.hint("shuffle_hash"), on, how)
 
 
 def _without_lines(text: Column, line_nos: Column) -> Column:
