@@ -17,6 +17,7 @@ from gatetally.llm.agenda import NO_SYMBOL, Merger
 from gatetally.llm.ragged import list_column, owners_of
 
 _SPACE = "▁"
+_PAIR_BITS = 22
 # Python escapes each invalid byte as one of these surrogates; SentencePiece shows each as U+FFFD.
 _INVALID_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), 0xFFFD)
 
@@ -32,50 +33,16 @@ class PieceCodec:
         self._prepare_encoding(pieces)
         self._prepare_decoding(pieces)
 
-    def _prepare_encoding(self, pieces: list[str]) -> None:
-        """A piece's symbol is its id. A character without a piece has its code point, counted from the last id on."""
-        library = self.library
-        special = (library.is_control, library.is_unknown, library.is_unused, library.is_byte)
-        ids = {piece: number for number, piece in enumerate(pieces) if not any(test(number) for test in special)}
-        joining = sorted({character for piece in ids if len(piece) > 1 for character in piece})
-        symbols = {character: len(pieces) + ord(character) for character in joining} | ids
-        halves = ((piece[:cut], piece[cut:]) for piece in ids for cut in range(1, len(piece)))
-        merges = {(symbols[a], symbols[b]): ids[a + b] for a, b in halves if a in symbols and b in symbols}
-        self._merger = Merger(merges, [library.get_score(number) for number in range(len(pieces))])
-
-        self._symbol_of = np.arange(sys.maxunicode + 1, dtype=np.int32) + len(pieces)
-        for character in (piece for piece in ids if len(piece) == 1):
-            self._symbol_of[ord(character)] = ids[character]
-        # Characters that occur in longer pieces are numbered from 1, for a small table of those that can be neighbours.
-        self._joining_no = np.zeros(sys.maxunicode + 1, np.int32)
-        self._joining_no[list(map(ord, joining))] = range(1, len(joining) + 1)
-        self._can_join = np.zeros((len(joining) + 1,) * 2, bool)
-        for left, right in {pair for piece in ids for pair in pairwise(piece)}:
-            self._can_join[self._joining_no[ord(left)], self._joining_no[ord(right)]] = True
-
-    def _prepare_decoding(self, pieces: list[str]) -> None:
-        library = self.library
-        surfaces = [piece.replace(_SPACE, " ").encode() for piece in pieces]
-        self._is_control = np.array([library.is_control(number) for number in range(len(pieces))])
-        for number in (library.unk_id(), *np.flatnonzero(self._is_control).tolist()):
-            surfaces[number] = library.decode([number]).encode()
-        for byte, number in self._byte_ids.items():
-            surfaces[number] = bytes([byte])
-        self._surfaces = pa.array(surfaces, pa.binary())
-        adds_space = library.normalize("a").startswith(_SPACE)
-        self._has_added_space = [adds_space and piece.startswith(_SPACE) for piece in pieces]
-
     def __reduce__(self) -> tuple:
         return PieceCodec, (self._model,)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text, without begin or end ids."""
         normal = [self.library.normalize(text) for text in texts]
-        characters = np.frombuffer("".join(normal).encode("utf-32-le"), "<i4")
+        characters = np.frombuffer("".join(normal).encode("utf-32-le"), "<u4")
         text_bounds = np.cumsum([0, *map(len, normal)])
-        numbers = self._joining_no.take(characters)
         is_bound = np.ones(len(characters) + 1, bool)
-        is_bound[1:-1] = ~self._can_join.take(numbers[:-1] * len(self._can_join) + numbers[1:])
+        is_bound[1:-1] = ~self._may_join.take(_pair_slots(characters[:-1], characters[1:]))
         is_bound[text_bounds] = True
         word_bounds = np.flatnonzero(is_bound).astype(np.int32)
 
@@ -99,10 +66,39 @@ class PieceCodec:
             texts.append(text[1:] if first is not None and self._has_added_space[first] else text)
         return texts
 
+    def _prepare_encoding(self, pieces: list[str]) -> None:
+        """A piece's symbol is its id. A character without a piece has its code point, counted from the last id on."""
+        library = self.library
+        special = (library.is_control, library.is_unknown, library.is_unused, library.is_byte)
+        ids = {piece: number for number, piece in enumerate(pieces) if not any(test(number) for test in special)}
+        symbols = {character: len(pieces) + ord(character) for character in set("".join(ids))} | ids
+        halves = ((piece[:cut], piece[cut:]) for piece in ids for cut in range(1, len(piece)))
+        merges = {(symbols[a], symbols[b]): ids[a + b] for a, b in halves if a in symbols and b in symbols}
+        self._merger = Merger(merges, [library.get_score(number) for number in range(len(pieces))])
+
+        self._symbol_of = np.arange(sys.maxunicode + 1, dtype=np.int32) + len(pieces)
+        for character in (piece for piece in ids if len(piece) == 1):
+            self._symbol_of[ord(character)] = ids[character]
+        neighbours = np.array([pair for piece in ids for pair in pairwise(map(ord, piece))], np.uint32).reshape(-1, 2)
+        self._may_join = np.zeros(2**_PAIR_BITS, bool)
+        self._may_join[_pair_slots(*neighbours.T)] = True
+
+    def _prepare_decoding(self, pieces: list[str]) -> None:
+        library = self.library
+        surfaces = [piece.replace(_SPACE, " ").encode() for piece in pieces]
+        self._is_control = np.array([library.is_control(number) for number in range(len(pieces))])
+        for number in (library.unk_id(), *np.flatnonzero(self._is_control).tolist()):
+            surfaces[number] = library.decode([number]).encode()
+        for byte, number in self._byte_ids.items():
+            surfaces[number] = bytes([byte])
+        self._surfaces = pa.array(surfaces, pa.binary())
+        adds_space = library.normalize("a").startswith(_SPACE)
+        self._has_added_space = [adds_space and piece.startswith(_SPACE) for piece in pieces]
+
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         """The ids of words that are given in UTF-32."""
         offsets = np.concatenate([[0], np.cumsum(pc.binary_length(words).to_numpy() // 4)])
-        characters = np.frombuffer(words.buffers()[2] or b"", "<i4")[: offsets[-1]]
+        characters = np.frombuffer(words.buffers()[2] or b"", "<u4")[: offsets[-1]]
         symbols = self._merger.merge(self._symbol_of[characters], offsets)
         owners, symbols = owners_of(offsets)[symbols != NO_SYMBOL], symbols[symbols != NO_SYMBOL]
 
@@ -122,6 +118,11 @@ class PieceCodec:
         return list_column(owners[kept], pa.array(numbers[kept]), len(ids))
 
 
+def _pair_slots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Table slots for pairs of code points. A collision only leaves a word longer than it need be."""
+    return (left << _PAIR_BITS // 2 ^ right) & (2**_PAIR_BITS - 1)
+
+
 def _to_text(content: bytes) -> str:
     try:
         return content.decode()
