@@ -96,8 +96,9 @@ def _significant_terms(examples: DataFrame, max_terms: int) -> list[str]:
             return F.when(count > 0, 2 * count * F.log(count / ((marked + unmarked) * share))).otherwise(0.0)
 
         strength = surprise(marked, chance) + surprise(unmarked, 1 - chance)
-        is_telling = (marked / (marked + unmarked) > (1 + chance) / 2) & (strength > 2 * math.log(1 + tested))
-        strongest = holders.where(is_telling).orderBy(strength.desc(), F.length("term").desc(), "term").limit(max_terms)
+        is_significant = (marked > _MOST_EVIDENCE_PER_EXAMPLE) & (strength > 2 * math.log(1 + tested))
+        telling = holders.where(is_significant & (marked / (marked + unmarked) > (1 + chance) / 2))
+        strongest = telling.orderBy(strength.desc(), F.length("term").desc(), "term").limit(max_terms)
         terms = [row.term for row in strongest.collect()]
     release(holders)
     return terms
