@@ -13,4 +13,6 @@ def document_key(id_col: str, text_col: str) -> Column:
 
 def keyed_rows(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(doc, row)``: each document's key, and its columns packed where no other name can clash with them."""
-    return documents.select(document_key(id_col, text_col).alias("doc"), F.struct("*").alias("row"))
+    rows = documents.select(document_key(id_col, text_col).alias("doc"), F.struct("*").alias("row"))
+    # Stored keys have nullable fields. Any other type would be cast in a join, and the rows shuffled again.
+    return rows.withColumn("doc", F.col("doc").cast(rows.schema["doc"].dataType.toNullable()))

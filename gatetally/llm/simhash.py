@@ -56,8 +56,7 @@ def drop_near_duplicates(
     fingerprints, firsts = _components(documents, shingle_words, max_distance, id_col, text_col)
     release(fingerprints)
     keepers = firsts.where(F.col("own_first") == F.col("first")).select(F.col("first").alias("doc"))
-    rows = keyed_rows(documents, id_col, text_col).dropDuplicates(["doc"])
-    return rows.join(keepers, "doc", "left_semi").select("row.*")
+    return keyed_rows(documents, id_col, text_col).dropDuplicates(["doc"]).join(keepers, "doc").select("row.*")
 
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, tile_rows: int = _TILE_ROWS) -> DataFrame:
