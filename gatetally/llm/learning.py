@@ -6,9 +6,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatetally.llm.bit_planes import close_pairs
+from gatetally.llm.simhash import with_fingerprints
 from gatetally.scratch import materialize
 
 _FOLDS = 5
+# Generous for near copies, while two unrelated fingerprints come this close once in four million pairs.
+_COPY_DISTANCE = 12
 _NEWTON_STEPS = 50
 
 
@@ -33,6 +37,23 @@ def labelled_sample(
     return materialize(examples.agg(F.max("text").alias("text"), F.max("label").cast("int").alias("label")))
 
 
+def without_near_copies(sample: DataFrame) -> DataFrame:
+    """The examples of a ``labelled_sample`` that resemble none with the same label and a smaller id.
+
+    A text that was copied a thousand times is one piece of evidence. Counted a thousand times, each of its ordinary
+    words would seem to mark its label.
+    """
+    examples = with_fingerprints(sample).toArrow().sort_by([("label", "ascending"), ("id", "ascending")])
+    labels, fingerprints = (examples[name].to_numpy() for name in ("label", "fingerprint"))
+    firsts = np.sort(np.unique(np.column_stack([labels, fingerprints]), axis=0, return_index=True)[1])
+    label_ends = np.searchsorted(labels[firsts], labels[firsts], side="right")
+    is_copy = np.zeros(len(firsts), bool)
+    for _, later in close_pairs(fingerprints[firsts].view(np.uint64), label_ends, _COPY_DISTANCE):
+        is_copy[later] = True
+    originals = sample.sparkSession.createDataFrame(examples.select(["id"]).take(firsts[~is_copy]))
+    return sample.join(F.broadcast(originals), "id", "semi")
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 

@@ -59,6 +59,14 @@ def drop_near_duplicates(
     return keyed_rows(documents, id_col, text_col).dropDuplicates(["doc"]).join(keepers, "doc").select("row.*")
 
 
+def with_fingerprints(rows: DataFrame, shingle_words: int = 4) -> DataFrame:
+    """Replace the column ``text`` by its ``fingerprint``, as ``near_duplicate_groups`` defines it."""
+    if shingle_words < 1:
+        raise ValueError("a shingle has at least one word")
+    compute = partial(_fingerprint_texts, shingle_words)
+    return with_text_columns(rows, "text", "fingerprint long", compute, keep_text=False)
+
+
 def spanning_links(fingerprints: DataFrame, max_distance: int, tile_rows: int = _TILE_ROWS) -> DataFrame:
     """Edges ``(node, neighbour)`` that connect the distinct values of ``fingerprint`` as all their links would."""
     if not 0 <= max_distance < 32:
@@ -85,11 +93,8 @@ def _components(
     documents: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str
 ) -> tuple[DataFrame, DataFrame]:
     """``(doc, fingerprint)`` per row; and per fingerprint its ``own_first`` document and its component's ``first``."""
-    if shingle_words < 1:
-        raise ValueError("a shingle has at least one word")
     texts = documents.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    compute = partial(_fingerprint_texts, shingle_words)
-    fingerprints = materialize(with_text_columns(texts, "text", "fingerprint long", compute, keep_text=False))
+    fingerprints = materialize(with_fingerprints(texts, shingle_words))
     distinct = materialize(fingerprints.groupBy("fingerprint").agg(F.min("doc").alias("own_first")))
 
     links = spanning_links(distinct, max_distance)

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from gatetally.llm.batches import with_text_columns
 from gatetally.llm.cosine_index import CosineIndex, SparseRows
-from gatetally.llm.learning import Logistic, labelled_sample, sigmoid
+from gatetally.llm.learning import Logistic, labelled_sample, sigmoid, without_near_copies
 from gatetally.llm.ragged import expand_ranges, list_column, offsets_of, owners_of
 from gatetally.llm.terms import OTHER_WORDS, collect_term_counts, count_terms, select_terms, with_term_counts
 from gatetally.scratch import release
@@ -95,11 +95,13 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Index at most ``max_examples`` labelled documents (see ``learning.labelled_sample``) by at most ``max_terms``.
 
-    Document frequencies count every row of ``documents``. Without toxic examples, no text scores 0.5 or more.
+    Near copies with one label are one example, but document frequencies count every row of ``documents``. Without
+    toxic examples, no text scores 0.5 or more.
     """
     sample = labelled_sample(documents, labels, label_col, max_examples, id_col, text_col)
-    vocabulary = select_terms(sample, max_terms)
-    examples, counts = collect_term_counts(sample, vocabulary)
+    originals = without_near_copies(sample)
+    vocabulary = select_terms(originals, max_terms)
+    examples, counts = collect_term_counts(originals, vocabulary)
     release(sample)
 
     used = with_term_counts(documents.select(F.col(text_col).alias("text")), vocabulary)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from gatetally.llm import queries
 from gatetally.llm.cosine_index import CosineIndex, SparseRows
+from gatetally.llm.learning import without_near_copies
 from gatetally.llm.ragged import offsets_of
 from gatetally.llm.toxicity import fit_toxicity, score_toxicity
 from tests.compare import rows_of
@@ -53,6 +54,26 @@ def test_a_score_comes_with_its_evidence(spark, model):
     assert all(found.example_id in range(0, 45, 3) and found.toxic_examples > 0 for found in rude.neighbours)
 
 
+def test_near_copies_with_one_label_are_one_example(spark):
+    story, other = prose(Random(2), 300), prose(Random(3), 300)
+    rows = [(4, story, 0), (2, f"{story} again", 0), (5, story, 0), (3, f"{story} zorgfy", 1), (6, other, 0)]
+    sample = table(spark, "id long, text string, label int", rows)
+    assert rows_of(without_near_copies(sample), "id") == [(2,), (3,), (6,)]
+
+
+def test_the_ordinary_words_of_a_much_copied_toxic_text_stay_harmless(spark):
+    random = Random(4)
+    story = prose(random, 200)
+    copies = [f"{story} zorgfy {prose(random, 1)}" for _ in range(60)]
+    insults = [f"{prose(random, 40)} zorgfy" for _ in range(20)]
+    texts = [*copies, *insults, *(prose(random, 100) for _ in range(300))]
+    verdicts = labels(spark, ((no, int("zorgfy" in text)) for no, text in enumerate(texts)))
+    model = fit_toxicity(documents(spark, enumerate(texts)), verdicts)
+    assert model.vocabulary == ["", "zorgfy "]
+    scored = score_toxicity(documents(spark, [(1, story), (2, copies[0])]), model)
+    assert [round(score) for _, score in rows_of(scored, "doc_id", "score")] == [0, 1]
+
+
 def test_odd_rows(spark, model):
     late_insult = prose(Random(1), 500_000) + " quaxwitz" * 50
     rows = [*enumerate(ODD_TEXTS), (None, "zorgfy"), (None, "zorgfy"), (99, late_insult)]
