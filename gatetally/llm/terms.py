@@ -22,7 +22,7 @@ from gatetally.scratch import materialize, release
 
 OTHER_WORDS = 0
 
-_PREFIX_LENGTHS = range(4, 9)
+_PREFIX_LENGTHS = range(3, 9)
 _ENOUGH_TERMS_PER_EXAMPLE = 5
 # Different words with one stem are separate evidence for it, but no single example may make it significant.
 _MOST_EVIDENCE_PER_EXAMPLE = 3
