@@ -55,14 +55,22 @@ def with_text_columns(
     return numbered.mapInArrow(extend, result).toDF(*(rows.columns[position] for position in kept), *added.names)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: int | str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+def text_slices(
+    batches: Iterator[pa.RecordBatch], column: int | str, slice_bytes: int = _SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Cut batches into parts with a bounded amount of text; give each part with its texts, valid and not null."""
     for batch in batches:
         texts = batch[column].cast(pa.string()).fill_null("")
-        for part in bounded_slices(pc.binary_length(texts).to_numpy(), _SLICE_BYTES):
+        for part in bounded_slices(pc.binary_length(texts).to_numpy(), slice_bytes):
             yield batch[part], _valid_utf8(texts[part])
 
 
+def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    """The rows one by one, for tables in which a row holds the arrays of many documents. Nothing is copied."""
+    for batch in batches:
+        yield from batch.to_struct_array()
+
+
 def utf8_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the offsets that bound each text. Nothing is copied."""
     _, offsets, content = texts.buffers()

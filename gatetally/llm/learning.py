@@ -10,15 +10,14 @@ from gatetally.llm.bit_planes import close_pairs
 from gatetally.llm.simhash import with_fingerprints
 from gatetally.scratch import materialize
 
-_FOLDS = 5
 # Generous for near copies, while two unrelated fingerprints come this close once in four million pairs.
 _COPY_DISTANCE = 12
 _NEWTON_STEPS = 50
 
 
-def is_held_out(document_id: Column) -> Column:
-    """Whether a document is in the fifth whose labels are kept for measuring a model. One without an id is not."""
-    return F.coalesce(F.crc32(document_id.cast("string")) % _FOLDS == 0, F.lit(False))
+def is_held_out(document_id: Column, folds: int = 5) -> Column:
+    """Whether a document is in the one of ``folds`` parts that is kept for measuring a model; never without an id."""
+    return F.coalesce(F.crc32(document_id.cast("string")) % folds == 0, F.lit(False))
 
 
 def labelled_sample(

@@ -1,10 +1,12 @@
 """Split many texts into words at once."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from gatetally.llm.batches import utf8_bytes
 from gatetally.llm.ragged import owners_of
@@ -25,16 +27,30 @@ class Words(NamedTuple):
 
 def split_words(texts: pa.StringArray) -> Words:
     """Runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case."""
+    return _runs(texts, lambda byte: (byte - ord("a") < 26) | (byte - ord("0") < 10) | (byte > 127))
+
+
+def split_unicode_words(texts: pa.StringArray) -> Words:
+    """Runs of letters, marks and digits of any script, in lower case."""
+    return split_words(pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")))
+
+
+def split_at_spaces(texts: pa.StringArray) -> Words:
+    """Runs without ASCII white space, with A to Z in lower case."""
+    return _runs(texts, lambda byte: (byte != ord(" ")) & ((byte < ord("\t")) | (byte > ord("\r"))))
+
+
+def hash_words(words: pa.StringArray) -> np.ndarray:
+    """An unsigned 64-bit hash of each word."""
+    return np.fromiter(map(xxh3_64_intdigest, words.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint64)
+
+
+def _runs(texts: pa.StringArray, belongs_to_word: Callable[[np.ndarray], np.ndarray]) -> Words:
     content, bounds = utf8_bytes(pc.ascii_lower(pc.binary_join_element_wise("", texts, "", " ")))
-    in_word = (content - ord("a") < 26) | (content - ord("0") < 10) | (content > 127)
+    in_word = belongs_to_word(content)
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
     starts, stops = edges[::2], edges[1::2]
     word_bounds = np.concatenate([[0], np.cumsum(stops - starts)]).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(word_bounds), pa.py_buffer(content[in_word]))
     encoded = words.dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, bounds))
-
-
-def split_unicode_words(texts: pa.StringArray) -> Words:
-    """Runs of letters, marks and digits of any script, in lower case."""
-    return split_words(pc.utf8_lower(pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")))
