@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from gatetally.llm import archive, warc
 from gatetally.llm.decontamination import find_contamination
+from gatetally.llm.language_model import score_language
 from gatetally.llm.learning import is_held_out
+from gatetally.llm.lexical_search import build_index, search
 from gatetally.llm.line_dedup import remove_repeated_lines
 from gatetally.llm.main_text import extract_main_text
 from gatetally.llm.pieces import encode_texts
@@ -153,6 +155,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model and a unigram one, learnt from nine tenths of them."""
+    scores = score_language(_texts(spark, data_dir), ~is_held_out(F.col("doc_id"), folds=10)).scores
+    return scores.withColumn("is_training", ~F.col("is_training")).withColumnRenamed("is_training", "held_out")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its words best."""
+    found = search(build_index(_texts(spark, data_dir)), read_corpus_table(spark, data_dir, "benchmark"), k=10)
+    return found.withColumnRenamed("query_id", "item_id")
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
