@@ -1,31 +1,23 @@
 """Run array code over a text column, a few megabytes at a time."""
 
-import io
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
-from threading import Lock
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gatetally.llm.ragged import bounded_slices
-from gatetally.scratch import application_folder
-from gatetally.sources.filesystem import FileSystem
+from gatetally.shipping import ship_package
 
 TextFunction = Callable[[pa.StringArray], Sequence]
 """Takes texts without nulls. Returns one array or list for each new column, with one value per text."""
 
 # Array code needs a few dozen times its input as working memory.
 _SLICE_BYTES = 2 * 2**20
-_PACKAGE = Path(__file__).parents[1]
-_shipped_to: set[str] = set()
-_shipping = Lock()
 
 
 def with_text_columns(
@@ -78,25 +70,6 @@ def utf8_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in tasks. One that is itself a zip file came by ``--py-files``."""
-    context = spark.sparkContext
-    with _shipping:
-        if _PACKAGE.is_dir() and context.applicationId not in _shipped_to:
-            path = f"{application_folder(spark)}/{_PACKAGE.name}-tasks.zip"
-            FileSystem(spark, path).write_bytes(path, _zipped_package())
-            context.addPyFile(path)
-            _shipped_to.add(context.applicationId)
-
-
-def _zipped_package() -> bytes:
-    content = io.BytesIO()
-    with ZipFile(content, "w") as archive:
-        for module in _PACKAGE.rglob("*.py"):
-            archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    return content.getvalue()
-
-
 def _valid_utf8(texts: pa.StringArray) -> pa.StringArray:
     try:
         texts.validate(full=True)

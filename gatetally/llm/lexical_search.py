@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.functions.numbers import or_zero
-from gatetally.llm.batches import ship_package, single_rows, text_slices, with_text_columns
+from gatetally.llm.batches import single_rows, text_slices, with_text_columns
 from gatetally.llm.nra import PostingLists, best_documents
 from gatetally.llm.packing import pack, unpack
 from gatetally.llm.passes import answer_in_turn, portions
 from gatetally.llm.ragged import count_pairs, offsets_of
 from gatetally.llm.words import split_words
 from gatetally.scratch import materialize
+from gatetally.shipping import ship_package
 
 # No impact exceeds this, however often the term occurs.
 _FULL_IMPACT = 1_000_000

@@ -16,11 +16,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatetally.llm.batches import ship_package, text_slices, with_text_columns
+from gatetally.llm.batches import text_slices, with_text_columns
 from gatetally.llm.main_text.boosting import BoostedTrees
 from gatetally.llm.main_text.dom import Node, read_pages
 from gatetally.llm.main_text.features import Forest, node_features
 from gatetally.llm.main_text.layouts import example_layouts
+from gatetally.shipping import ship_package
 
 _BLOCK_SEPARATOR = "\n\n"
 _TRAINING_PAGES = 3_000

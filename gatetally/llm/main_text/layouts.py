@@ -10,8 +10,8 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from gatetally.llm.batches import ship_package
 from gatetally.llm.main_text.dom import HINT_WORDS
+from gatetally.shipping import ship_package
 
 _SEMANTIC_TAGS = {"content": "article", "menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
 

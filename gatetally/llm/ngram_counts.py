@@ -20,11 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.functions.numbers import or_zero
-from gatetally.llm.batches import ship_package, single_rows, text_slices
+from gatetally.llm.batches import single_rows, text_slices
 from gatetally.llm.packing import pack, unpack
 from gatetally.llm.ragged import list_column
 from gatetally.llm.words import hash_words, split_at_spaces
 from gatetally.scratch import materialize, materialize_large
+from gatetally.shipping import ship_package
 
 # A document's role. Tuning documents are training documents whose own counts can be left out.
 SCORED_ONLY, TRAINING, TUNING = range(3)

@@ -14,9 +14,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatetally.llm.batches import ship_package, with_text_columns
+from gatetally.llm.batches import with_text_columns
 from gatetally.llm.piece_codec import PieceCodec
 from gatetally.llm.ragged import bounded_slices
+from gatetally.shipping import ship_package
 
 _IDS_AT_ONCE = 2**20
 

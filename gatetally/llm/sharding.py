@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.llm.batches import ship_package
 from gatetally.operators.numbering import number_rows
 from gatetally.scratch import prompt_shuffle_cleanup
+from gatetally.shipping import ship_package
 
 _FEISTEL_PASSES = 8
 

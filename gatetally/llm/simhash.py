@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from gatetally.llm.batches import ship_package, with_text_columns
+from gatetally.llm.batches import with_text_columns
 from gatetally.llm.bit_planes import bits_of, close_pairs, words_of
 from gatetally.llm.identity import document_key, keyed_rows
 from gatetally.operators.components import connected_components
 from gatetally.scratch import materialize, release
+from gatetally.shipping import ship_package
 
 _HASH_SEED = 42
 _TILE_ROWS = 2048

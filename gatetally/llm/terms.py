@@ -14,11 +14,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.llm.batches import ship_package, text_slices, with_text_columns
+from gatetally.llm.batches import text_slices, with_text_columns
 from gatetally.llm.cosine_index import SparseRows
 from gatetally.llm.ragged import count_pairs, offsets_of, owners_of
 from gatetally.llm.words import split_unicode_words
 from gatetally.scratch import materialize, release
+from gatetally.shipping import ship_package
 
 OTHER_WORDS = 0
 

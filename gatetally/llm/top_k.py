@@ -12,9 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatetally.llm.batches import ship_package
 from gatetally.llm.block_search import search_blocks
 from gatetally.operators.numbering import number_rows
+from gatetally.shipping import ship_package
 
 _BLOCK_ROWS = 64
 _NO_SCORE = np.iinfo(np.int64).min

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatetally.llm.batches import ship_package
+from gatetally.shipping import ship_package
 
 _END = "\r\n\r\n"
 _BATCH_BYTES = 4 * 2**20
