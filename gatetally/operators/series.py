@@ -153,6 +153,21 @@ class Series:
         """Add the following row's values, which must not be null; a group's last row gets null."""
         return self._scan(_FOLLOWING, columns)
 
+    def recent(self, columns: Mapping[str, Column], count: int) -> "Series":
+        """Add arrays of the values of up to ``count`` preceding rows, nearest first. The values must not be null."""
+
+        def behind(value: Column, window: WindowSpec, nearest: int) -> Column:
+            return F.array_compact(F.array(*(F.lag(value, nearest + back).over(window) for back in range(count))))
+
+        def newest(*parts: Column) -> Column:
+            return F.slice(F.flatten(F.array_compact(F.array(*parts))), 1, count)
+
+        # A row's tail is its own value and those just before it in its slice. Slices hand on their last tails.
+        tails = self.with_columns({name: behind(value, self._within_slice(), 0) for name, value in columns.items()})
+        scan = _Scan(_lag, F.max_by, lambda tail, window: F.flatten(behind(tail, window, 1)), newest)
+        scanned = tails._scan(scan, {name: F.col(name) for name in columns})
+        return scanned.with_columns({name: F.coalesce(name, F.array()) for name in columns})
+
     def latest_before(self, columns: Mapping[str, Column]) -> "Series":
         """Add the nearest earlier value that is not null, however far back it lies."""
         return self._scan(_LATEST_BEFORE, columns)
@@ -214,9 +229,12 @@ class Series:
         )
         return replace(self, rows=whole.unionByName(slices, allowMissingColumns=True), sliced=True)
 
-    def _scan(self, scan: _Scan, columns: Mapping[str, Column]) -> "Series":
+    def _within_slice(self) -> WindowSpec:
         part = (_SLICE, _LONG_GROUP, *self.keys) if self.sliced else self.keys
-        within = Window.partitionBy(*part).orderBy(*self.order)
+        return Window.partitionBy(*part).orderBy(*self.order)
+
+    def _scan(self, scan: _Scan, columns: Mapping[str, Column]) -> "Series":
+        within = self._within_slice()
         rows = self.rows.withColumns({name: scan.over_rows(value, within) for name, value in columns.items()})
         if not self.sliced:
             return replace(self, rows=rows)

@@ -1,57 +1,59 @@
 """Separate interleaved counters and recover the traffic that their jumps hide.
 
-A faulty device reports from two registers in turn. The ordinary repair subtracts one jump from the next, which
+A faulty device reports from several registers in turn. The ordinary repair subtracts one jump from the next, which
 yields the traffic of two intervals for each one and so about doubles it. Here the registers are told apart:
 
-* A *move* is a change that the counter's own pace in that week does not explain, given the time that has passed
-  and the direction in which it counts.
-* A move *undoes* the one before if it goes back to about the level where that one started. There is no time
-  limit, but the longer the stay, the better the match must be. Moves that undo each other form an *episode*, and
-  the level at which it ends is the main register.
-* Every jump is the offset between the registers, plus traffic on the way out and minus traffic on the way back, so
-  the median jump is the offset. Quiet hours pin it to within a few passages, and its error cancels on a round trip.
-  A reading that still lies beyond its neighbours is noise, and is drawn back to the nearer one.
-* If no offset fits, the registers count different passages, and each is credited with its own advance since it was
-  last seen.
+1. Each counter's *pace* in a week is measured between readings that lie nearest in level, so jumps do not inflate it.
+2. A *move* is a change beyond that pace or against the counter's direction. All other changes are traffic.
+3. A device's moves are cut into overlapping windows of a fixed size. In each, ``registers`` links the stays between
+   the moves by their levels, into any number of registers, and works out the traffic inside the moves.
+4. A move that no link spans is a reset or a lasting jump, and its traffic is unknown.
+
+Only the moves reach Python, and a device that does nothing but alternate still fills many tasks. Where an episode
+crosses from one window into the next, its total can be off by the traffic of an interval or two.
 """
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from operator import and_, or_
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatetally.functions.clock import DAY, WEEK, period_no
-from gatetally.functions.numbers import named, or_zero
-from gatetally.operators.decumulation import (
-    device_series,
-    has_outlier,
-    is_kept,
-    weekly_series,
-    with_repairs,
-    with_steps,
-)
+from gatetally.functions.numbers import or_zero
+from gatetally.operators import registers
+from gatetally.operators.decumulation import device_series, is_kept, weekly_series, with_repairs, with_steps
 from gatetally.operators.series import Series
 from gatetally.rules import DEFAULT_RULES, CleaningRules, Counter
 from gatetally.schemas import DEVICE_KEY
 from gatetally.scratch import materialize
+from gatetally.session import parallelism
+from gatetally.shipping import ship_package
 
-# A counter's pace is the traffic that this share of a week's intervals stay within.
+# A counter's pace is the traffic that this share of a week's intervals stay within, plus a few passages.
 _PACE_QUANTILE = 0.8
+_IDLE_PACE = 10
+
+# How far back a reading looks for another of its own register when the pace is measured.
+_PACE_READINGS = 6
 
 # Out, back and out again. A lone spike has two moves.
 _MOVES_OF_ALTERNATION = 3
 
+_WINDOW_MOVES = 2048
+
 _READING = ("file_date", "line_no")
 
 
 def untangle(readings: DataFrame, surge: float = 3, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Every usable reading with its ``register`` (0 main, 1 other) and the traffic since the reading before.
+    """Every usable reading with its ``register`` (0 for the main one) and the traffic since the reading before.
 
     ``source`` is 'step' for an ordinary difference and 'untangled' for a switch of registers. It is 'unknown',
-    with null traffic, at a device's first reading and at outliers that nothing undoes, such as resets. Up to
-    ``surge`` times a counter's pace passes as traffic.
+    with null traffic, at a device's first reading, at jumps that nothing undoes, such as resets, and where the traffic
+    would reach a limit of ``rules``. Up to ``surge`` times a counter's pace passes as traffic.
     """
     columns = [*_READING, *DEVICE_KEY, "ts", "register", "entries", "exits", "source"]
     return _untangled(readings, surge, rules).select(columns)
@@ -85,158 +87,132 @@ def repair_overcount(readings: DataFrame, surge: float = 3, rules: CleaningRules
 
 def _untangled(readings: DataFrame, surge: float, rules: CleaningRules) -> DataFrame:
     steps = with_steps(device_series(readings.drop("description")), rules)
-    steps = steps.with_columns(_each(rules, "change", _change))
-    moves = steps.regroup(_moves(steps, surge, rules), steps.keys, steps.order)
-    switches = materialize(_switches(_in_episodes(moves, surge, rules), rules))
-
-    is_switch = F.col("episode_moves").isNotNull()
+    moves = steps.regroup(_moves(_with_pace(steps, surge, rules), surge, rules), steps.keys, steps.order)
+    marked = steps.joined(materialize(_assigned(moves, rules)), _READING)
 
     def flow(counter: Counter) -> Column:
-        return F.when(is_switch, _of(counter, "flow")).when(~has_outlier(rules), _of(counter, "change").cast("bigint"))
+        # Only moves have an ``is_step``. All other readings are steps.
+        return F.when(~F.col("is_step"), _of(counter, "flow")).otherwise(F.col(counter.step))
 
-    flows = steps.joined(switches, _READING).with_columns(_each(rules, "flow", flow))
-    is_known = _all(rules, lambda counter: _of(counter, "flow").isNotNull())
-    traffic = {counter.passages: F.when(is_known, F.abs(_of(counter, "flow"))) for counter in rules.counters}
+    is_known = F.coalesce(_all(rules, lambda counter: flow(counter) < counter.limit), F.lit(False))
+    traffic = {counter.passages: F.when(is_known, flow(counter)) for counter in rules.counters}
     source = F.when(~is_known, "unknown").when(F.col("register").isNotNull(), "untangled").otherwise("step")
-    rows = _without_noise(flows, rules).latest_before({"stayed_on": F.col("register")}).frame()
+    rows = marked.latest_before({"stayed_on": F.col("register")}).frame()
     return rows.withColumns({**traffic, "source": source, "register": F.coalesce("register", "stayed_on", F.lit(0))})
 
 
-def _moves(steps: Series, surge: float, rules: CleaningRules) -> DataFrame:
-    """The readings at which either counter ``moved``, with the largest change that would have been ``plausible``."""
-    elapsed = F.col("ts") - F.col("ts_before")
+def _with_pace(steps: Series, surge: float, rules: CleaningRules) -> DataFrame:
+    """Add each counter's ``direction`` in that week, and the ``usual`` and ``plausible`` traffic of each interval.
+
+    The ``leeway`` around the usual traffic grows only with the root of the time, because surges and lulls even out.
+    """
+    elapsed = _difference(F.col("ts"), F.col("ts_before"))
+    intervals = or_zero(F.try_divide(elapsed, "usual_interval"))
 
     def traffic(counter: Counter) -> Column:
-        """A change that turns the one before around tells little about traffic, but their mean does."""
-        change, earlier = _of(counter, "change").cast("double"), _of(counter, "earlier").cast("double")
-        return F.when(change * earlier < 0, (change + earlier) / 2).otherwise(change)
+        """The change per interval since the recent reading that is nearest in level."""
+        changes = (_difference(F.col(counter.total), F.get(_of(counter, "recent"), at)) for at in range(_PACE_READINGS))
+        options = (F.struct(F.abs(by).alias("size"), (by / ago).alias("rate")) for ago, by in enumerate(changes, 1))
+        return F.least(*(F.when(option["size"] < counter.limit, option) for option in options))["rate"]
+
+    def quantile(share: float, counter: Counter) -> Column:
+        return or_zero(F.percentile_approx(F.abs(_of(counter, "traffic")), share))
 
-    def plausible(counter: Counter) -> Column:
-        intervals = F.greatest(F.try_divide(elapsed, "usual_interval"), F.lit(1.0))
-        is_backward = _of(counter, "change") * _of(counter, "direction") < 0
-        stretch = F.when(is_backward, 1.0).otherwise(surge * intervals)
-        return F.least(_of(counter, "pace") * stretch, F.lit(counter.limit - 1))
+    def direction(counter: Counter) -> Column:
+        return F.when(F.sum(F.signum(_of(counter, "traffic"))) < 0, -1).otherwise(1)
+
+    def at_a_surge(power: float, counter: Counter) -> Column:
+        per_interval = F.least(surge * (_of(counter, "pace") + _IDLE_PACE), F.lit(counter.limit - 1))
+        return per_interval * F.greatest(intervals, F.lit(1.0)) ** power
 
     of_week = {
         "usual_interval": F.percentile_approx(F.nullif(elapsed, F.lit(0)), 0.5),
-        **_each(rules, "pace", lambda counter: F.percentile_approx(F.abs(traffic(counter)), _PACE_QUANTILE)),
-        **_each(rules, "direction", lambda counter: F.sum(F.signum(traffic(counter)))),
+        **_each(rules, "median", partial(quantile, 0.5)),
+        **_each(rules, "pace", partial(quantile, _PACE_QUANTILE)),
+        **_each(rules, "direction", direction),
     }
     # Weeks begin on Saturday, like those of the files.
     week = period_no(F.col("ts") - 2 * DAY, WEEK)
     return (
-        steps.preceding(_each(rules, "earlier", lambda counter: or_zero(_of(counter, "change"))))
+        steps.following({counter.after: F.col(counter.total) for counter in rules.counters})
+        .recent(_each(rules, "recent", lambda counter: F.col(counter.total)), _PACE_READINGS)
+        .with_columns(_each(rules, "traffic", traffic))
         .with_stretch_aggregates(week, of_week)
         .frame()
-        .withColumns(_each(rules, "plausible", plausible))
-        .withColumns(_each(rules, "moved", lambda counter: F.col(counter.step) > _of(counter, "plausible")))
-        .where(_any(rules, lambda counter: _of(counter, "moved")))
-    )
-
-
-def _in_episodes(moves: Series, surge: float, rules: CleaningRules) -> Series:
-    """Give each move its ``move_no``, its ``episode``, and its ``advance`` from where the move before started."""
-    days = (F.col("ts") - F.col("earlier_ts")) / DAY
-
-    def cancels(counter: Counter) -> Column:
-        change, earlier, pace = (_of(counter, measure) for measure in ("change", "earlier", "pace"))
-        smaller = F.least(F.abs(change), F.abs(earlier))
-        slack = F.when(days <= 1, F.greatest(smaller, 2 * pace)).otherwise((smaller - surge * pace) / days)
-        turns = _of(counter, "moved") & _of(counter, "had_moved") & (F.signum(change) * F.signum(earlier) < 0)
-        return turns & (F.abs(_of(counter, "advance")) < slack)
-
-    last_move = {
-        "earlier_ts": F.col("ts"),
-        **_each(rules, "earlier", lambda counter: _of(counter, "change")),
-        **_each(rules, "had_moved", lambda counter: _of(counter, "moved")),
-    }
-    lands_nearby = _all(rules, lambda counter: F.abs(_of(counter, "advance")) < 2 * counter.limit)
-    opens = ~F.coalesce(lands_nearby & _any(rules, cancels), F.lit(False))
-    return (
-        moves.preceding(last_move)
-        .with_columns(_each(rules, "advance", lambda counter: _of(counter, "change") + _of(counter, "earlier")))
-        .running_sum({"episode": opens.cast("int"), "move_no": F.lit(1)})
-    )
-
-
-def _switches(moves: Series, rules: CleaningRules) -> DataFrame:
-    """The moves that belong to episodes, with the ``register`` they switch to and their signed traffic, ``flow``."""
-    way = 1 - 2 * (F.col("move_no") % 2)
-
-    def flow(counter: Counter) -> Column:
-        # Measuring from the first jump keeps the median exact when the offset is huge.
-        offset = _of(counter, "first_jump") + F.floor(_of(counter, "excess")).cast("decimal(20, 0)")
-        return _of(counter, "change") - F.when(_of(counter, "takes_part"), way * offset).otherwise(0)
-
-    outline = {
-        "episode_moves": F.count("*"),
-        "first_move": F.min("move_no"),
-        "last_move": F.max("move_no"),
-        "has_no_time": F.bool_or(F.col("ts") == F.col("ts_before")),
-        **_each(rules, "takes_part", lambda counter: 2 * F.count_if(_of(counter, "moved")) > F.count("*")),
-        **_each(rules, "first_jump", lambda counter: F.min_by(way * _of(counter, "change"), "move_no")),
-    }
-    medians = _each(
-        rules, "excess", lambda counter: _median(way * _of(counter, "change") - _of(counter, "first_jump"))
-    )
-    episode = F.col("episode")
-    switches = (
-        moves.with_stretch_aggregates(episode, outline)
-        .where(F.col("episode_moves") > 1)
-        .with_stretch_aggregates(episode, medians)
-        .with_columns(_each(rules, "flow", flow))
-        .with_stretch_aggregates(episode, {"shares_passages": _all(rules, lambda counter: _offset_fits(counter, way))})
-        .frame()
-    )
-
-    def credited(counter: Counter) -> Column:
-        own = F.when(F.col("move_no") > F.col("first_move"), _of(counter, "advance"))
-        value = F.when(F.col("shares_passages"), _of(counter, "flow")).otherwise(own)
-        return F.when(F.abs(value) < 2 * counter.limit, value.cast("bigint"))
-
-    # Two readings that disagree about one moment are a conflict, not a second register.
-    is_conflict = (F.col("episode_moves") < _MOVES_OF_ALTERNATION) & F.col("has_no_time")
-    register = F.when(~is_conflict, (F.col("last_move") - F.col("move_no")) % 2).cast("int").alias("register")
-    flows = named(_each(rules, "flow", credited))
-    return switches.select(*_READING, "episode_moves", "shares_passages", register, *flows)
-
-
-def _offset_fits(counter: Counter, way: Column) -> Column:
-    """An aggregate: whether the flows that run the wrong way are none, or few enough to be noise."""
-    wrong = F.least(F.count_if(_of(counter, "flow") < 0), F.count_if(_of(counter, "flow") > 0))
-    advance = F.when(F.col("move_no") > F.col("first_move"), F.abs(_of(counter, "advance")))
-    paces = [F.avg(F.when(way == side, advance)) for side in (1, -1)]
-    is_noise = (wrong <= F.greatest(F.count("*") / 5, F.lit(1))) & (F.greatest(*paces) <= 4 * F.least(*paces))
-    return (wrong == 0) | is_noise | ~F.bool_or(_of(counter, "takes_part"))
-
-
-def _without_noise(flows: Series, rules: CleaningRules) -> Series:
-    """Around switches, replace each level by the median of it and its neighbours. That keeps the total."""
-    shares_passages = F.coalesce("shares_passages", F.lit(False))
-
-    def correction(counter: Counter) -> Column:
-        back, ahead = -or_zero(_of(counter, "flow")), or_zero(_of(counter, "next_flow"))
-        median = F.least(F.greatest(F.least(back, ahead), F.lit(0)), F.greatest(back, ahead))
-        return F.when(shares_passages | F.col("next_shares"), median).otherwise(0)
-
-    def corrected(counter: Counter) -> Column:
-        return _of(counter, "flow") + correction(counter) - or_zero(_of(counter, "earlier_correction"))
-
-    ahead = _each(rules, "next_flow", lambda counter: or_zero(_of(counter, "flow")))
-    return (
-        flows.following({**ahead, "next_shares": shares_passages})
-        .preceding(_each(rules, "earlier_correction", correction))
-        .with_columns(_each(rules, "flow", corrected))
+        .withColumns(_each(rules, "usual", lambda counter: _of(counter, "median") * intervals))
+        .withColumns(_each(rules, "plausible", partial(at_a_surge, 1)))
+        .withColumns(_each(rules, "leeway", partial(at_a_surge, 0.5)))
     )
 
 
-def _change(counter: Counter) -> Column:
-    return F.col(counter.total).cast("decimal(20, 0)") - F.col(counter.before)
-
-
-def _median(value: Column) -> Column:
-    """An aggregate: halfway between the two middle values, from sketches that are exact for thousands of them."""
-    return (F.percentile_approx(value, 0.5) - F.percentile_approx(-value, 0.5)) / 2
+def _moves(paced: DataFrame, surge: float, rules: CleaningRules) -> DataFrame:
+    """The readings at which either counter moves. ``is_step`` says if that is traffic, should nothing undo it."""
+
+    def forward(counter: Counter) -> Column:
+        return _difference(F.col(counter.total), F.col(counter.before)) * _of(counter, "direction")
+
+    def neighbours(counter: Counter) -> list[Column]:
+        earlier = _difference(F.col(counter.before), F.get(_of(counter, "recent"), 1))
+        later = _difference(F.col(counter.after), F.col(counter.total))
+        return [or_zero(change) * _of(counter, "direction") for change in (earlier, later)]
+
+    def moves(counter: Counter) -> Column:
+        # Even a plausible change may be the other half of a jump back next to it.
+        may_cancel = reduce(or_, (other.between(-forward(counter), -1) for other in neighbours(counter)))
+        return ~forward(counter).between(0, _of(counter, "plausible")) | may_cancel
+
+    def is_traffic(counter: Counter) -> Column:
+        # A real crowd builds up and ebbs, or at least stays within reach of what is plausible.
+        crowd = surge * F.greatest(_of(counter, "plausible"), *neighbours(counter))
+        return forward(counter).between(-_of(counter, "plausible"), crowd)
+
+    in_backward_run = _each(rules, "in_backward_run", lambda counter: F.least(*neighbours(counter)) < 0)
+    return paced.where(_any(rules, moves)).withColumns({"is_step": _all(rules, is_traffic), **in_backward_run})
+
+
+def _assigned(moves: Series, rules: CleaningRules) -> DataFrame:
+    """Each move with its ``flow`` in an episode and, if it is a switch, its ``register`` and ``episode_moves``."""
+    spark = moves.rows.sparkSession
+    ship_package(spark)
+    first, last = (F.floor((F.col("move_no") + side * 2 * registers.REACH) / _WINDOW_MOVES) for side in (-1, 1))
+    windows = moves.numbered("move_no").frame()
+    windows = windows.withColumn("window", F.explode(F.sequence(F.greatest(first, F.lit(0)), last)))
+    windows = windows.withColumn("is_own", F.col("window") == F.floor(F.col("move_no") / _WINDOW_MOVES))
+    flows = ", ".join(f"{counter.name}_flow long" for counter in rules.counters)
+    schema = f"file_date date, line_no long, is_step boolean, register int, episode_moves int, {flows}"
+    # Moves are few but costly, so their partitions are not left to be merged by size.
+    groups = windows.repartition(parallelism(spark), *DEVICE_KEY, "window").groupBy(*DEVICE_KEY, "window")
+    return groups.applyInArrow(lambda window: _assign_window(window, rules), schema)
+
+
+def _assign_window(window: pa.Table, rules: CleaningRules) -> pa.Table:
+    window = window.sort_by("move_no")
+
+    def of_counters(measure: str) -> np.ndarray:
+        return np.column_stack([window[f"{counter.name}_{measure}"].to_numpy() for counter in rules.counters])
+
+    jumps = of_counters("counter") - of_counters("before")
+    has_no_time = window["ts"].to_numpy() == window["ts_before"].to_numpy()
+    is_step, flows = window["is_step"].to_numpy().copy(), np.full(jumps.shape, np.nan)
+    register, episode_moves = np.zeros((2, len(window)), np.int32)
+    for episode in registers.episodes(registers.Moves(jumps, *map(of_counters, registers.Moves._fields[1:]))):
+        is_step[episode.moves], flows[episode.moves] = False, episode.traffic
+        switches = np.diff(episode.registers) != 0
+        # Two readings that disagree about one moment are a conflict, not a second register.
+        if switches.sum() >= _MOVES_OF_ALTERNATION or not has_no_time[episode.moves].any():
+            register[episode.moves], episode_moves[episode.moves] = episode.registers[1:], switches * switches.sum()
+
+    columns = {name: window[name] for name in _READING} | {"is_step": is_step}
+    for name, values in (("register", register), ("episode_moves", episode_moves)):
+        columns[name] = pa.array(values, mask=episode_moves == 0)
+    for counter, values in zip(rules.counters, flows.T):
+        columns[f"{counter.name}_flow"] = pa.array(values.clip(max=counter.limit), pa.int64(), from_pandas=True)
+    return pa.table(columns).filter(window["is_own"])
+
+
+def _difference(later: Column, earlier: Column) -> Column:
+    """Of two bigints as a double: exact where it is small, and still defined where it passes 64 bits."""
+    return F.coalesce(F.try_subtract(later, earlier).cast("double"), later.cast("double") - earlier)
 
 
 def _of(counter: Counter, measure: str) -> Column:

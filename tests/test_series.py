@@ -26,7 +26,8 @@ def scan_by_hand(rows: list[tuple]) -> list[tuple]:
         for at, row in enumerate(members):
             earlier, later = [None, *values[:at]], [*values[at + 1 :], None]
             rare = [None, *(value for value in values[:at] if value < 2)]
-            result.append((*row, earlier[-1], later[0], rare[-1], values[0], sum(values[: at + 1]), at + 1))
+            recent = values[:at][::-1][:30]
+            result.append((*row, earlier[-1], later[0], rare[-1], values[0], sum(values[: at + 1]), at + 1, recent))
     return result
 
 
@@ -42,6 +43,7 @@ def test_scans_equal_a_walk_over_each_sorted_group(request, session, distinct_ti
         .first({"opening": value})
         .running_sum({"total": value})
         .numbered("place")
+        .recent({"recent": value}, 30)
     )
     assert series.sliced == (session == "slicing_spark")
     assert rows_of(scanned.frame()) == scan_by_hand(rows)

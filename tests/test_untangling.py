@@ -1,12 +1,13 @@
 import random
 from collections import Counter
 from collections.abc import Container
-from itertools import accumulate
+from itertools import accumulate, groupby, product
 
 import pytest
 
 from gatetally.functions.clock import DAY, HOUR
 from gatetally.operators.decumulation import decumulate
+from gatetally.operators.registers import NEW_REGISTER_COST, NO_LINK, cheapest_links
 from gatetally.operators.state import usable
 from gatetally.operators.untangling import repair_overcount, untangle
 from gatetally.queries.cleaning import untangle_interleaved_counters
@@ -102,7 +103,18 @@ def steady(offset: int = 0, away: Container[int] = range(5, 15, 2), pace: int =
     return [500_000 + pace * no + offset * (no in away) + 250 * (no == noisy) for no in range(20)]
 
 
+def at_offsets(offsets: dict[int, int]) -> list[int]:
+    return [total + offsets.get(no, 0) for no, total in enumerate(steady())]
+
+
+TWO_OFFSETS = at_offsets({3: 80_000, 5: 80_000, 7: 80_000, 11: 75_000, 13: 75_000})
 HARD_CASES = {
+    "two offsets": TWO_OFFSETS,
+    "two close offsets": at_offsets({3: 80_000, 5: 80_000, 7: 80_000, 11: 80_300, 13: 80_300}),
+    "unequal lone spikes": at_offsets({5: 20_000, 9: 15_000}),
+    "three registers in turn": at_offsets({no: (0, 80_000, 200_000)[(no - 1) % 3] for no in range(4, 16)}),
+    "four close registers in turn": at_offsets({no: (0, 2000, -1500, 4000)[no % 4] for no in range(4, 19)}),
+    "a register that stays away": at_offsets({no: (-9_000, 30_000)[no % 2] for no in range(5, 17)}),
     "a small offset": steady(2500),
     "a tiny offset": steady(-450),
     "alternating all week": steady(2500, away=range(1, 19, 2)),
@@ -148,8 +160,72 @@ def test_the_overcount_ignores_gaps_and_lone_spikes(spark):
         "after a gap": f"{audits([497_400, 497_500])} {week}",
         "alone": week,
         "lone spikes": audits(steady(80_000, away=[5])),
+        "two offsets": audits(TWO_OFFSETS),
     }
     assert rows_of(repair_overcount(readings_table(spark, devices)), "scp", "switches", "excess_entries") == [
         ("after a gap", 10, 800),
         ("alone", 10, 800),
+        ("two offsets", 10, 5400),
     ]
+
+
+def test_stale_readings_around_a_reset_invent_nothing(spark):
+    reset = [15_000_000 + 30 * no if no < 10 else 30 * no - 290 for no in range(30)]
+    stale = f"{2 * DAY + 20 * 4 * HOUR}:14996000/0"
+    devices = {"an old clock": f"@0 {-300 * DAY}:3000/0 {audits(reset)}", "a stale copy": f"@0 {stale} {audits(reset)}"}
+    totals = untangle(readings_table(spark, devices)).groupBy("scp").sum("entries", "register")
+    assert [row[1:] for row in rows_of(totals)] == [(28 * 30, 0)] * 2
+
+
+def test_the_cheapest_links_equal_the_best_of_all_assignments():
+    chance = random.Random(0)
+    for _ in range(300):
+        costs = [{link: 3 * chance.random() for link in range(stay) if chance.random() < 0.5} for stay in range(7)]
+
+        def total(links):
+            taken = [link for link in links if link != NO_LINK]
+            prices = (NEW_REGISTER_COST if link == NO_LINK else options[link] for options, link in zip(costs, links))
+            return sum(prices) if len(set(taken)) == len(taken) else float("inf")
+
+        best = min(map(total, product(*([NO_LINK, *options] for options in costs))))
+        assert total(cheapest_links(costs)) == pytest.approx(best)
+
+
+def random_device(chance: random.Random) -> tuple[list[int], list[int], set[int]]:
+    """Two weeks of a counter with daily rhythm, episodes and resets: its readings, true traffic and resets."""
+    pace, way = chance.choice([5, 60, 400, 1500]), chance.choice([1, 1, 1, -1])
+    traffic = [int(pace * (0.1, 0.5, 1.5, 1.2, 1.6, 0.7)[no % 6] * chance.uniform(0.6, 1.4)) for no in range(84)]
+    offsets, resets, base = [], set(), 10**9
+    while len(offsets) < 50:
+        offsets += [base] * chance.randint(2, 8)
+        if chance.random() < 0.25:
+            resets.add(len(offsets))
+            base -= chance.randrange(10**7, 10**8)
+        else:
+            others = chance.sample([*range(-60, 0), *range(1, 60)], chance.randint(1, 4))
+            levels = [base, *(base + 30 * (pace + 10) * other for other in others)]
+            for _ in range(chance.randint(1, 8)):
+                offsets += [chance.choice(levels)] * chance.choice([1, 1, 1, 2, 3])
+    offsets += [base] * (84 - len(offsets))
+    return [offset + way * total for offset, total in zip(offsets, accumulate(traffic))], traffic, resets
+
+
+def test_random_registers_stays_and_resets_give_the_true_total(spark):
+    devices = {str(seed): random_device(random.Random(seed)) for seed in range(600)}
+    readings = readings_table(spark, {name: audits(totals) for name, (totals, _, _) in devices.items()})
+    wrong = {}
+    for name, rows in groupby(rows_of(untangle(readings), "scp", "ts", "entries"), lambda row: row[0]):
+        _, traffic, resets = devices[name]
+        found = [entries for _, _, entries in rows]
+        misjudged = {no for no, entries in enumerate(found) if entries is None} ^ {0, *resets}
+        excess = sum((found[no] or 0) - traffic[no] for no in range(1, len(traffic)) if no not in resets)
+        if misjudged or excess:
+            wrong[name] = misjudged, excess
+    assert wrong == {}
+
+
+def test_a_device_that_never_stops_alternating_is_untangled_across_windows(slicing_spark):
+    turns = [no % 3 for no in range(7000)]
+    entries = [500_000 + 100 * no + 40_000 * register for no, register in enumerate(turns)]
+    rows = rows_of(untangle(readings_table(slicing_spark, {"00": audits(entries)})), "ts", "register", "entries")
+    assert [row[1:] for row in rows] == [(0, None), *((register, 100) for register in turns[1:])]
