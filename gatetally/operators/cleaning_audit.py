@@ -6,7 +6,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatetally.functions.numbers import or_zero
+from gatetally.functions.numbers import exact_distance, or_zero
 from gatetally.operators.decumulation import has_outlier, has_step, is_kept, weekly_series, with_repairs, with_steps
 from gatetally.operators.state import is_usable
 from gatetally.rules import DEFAULT_RULES, CleaningRules
@@ -18,10 +18,14 @@ _ROW = ("file_date", "is_baseline", "line_no", *DEVICE_KEY, "ts")
 
 
 def first_differences(readings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The steps between consecutive rows of each device and file, before any repair."""
+    """The steps between consecutive rows of each device and file, before any repair, exact at any size."""
     steps = with_steps(weekly_series(readings, rules=rules), rules).frame().where(has_step())
     elapsed = F.col("ts") - F.col("ts_before")
-    return steps.select(*_ROW, elapsed.alias("elapsed_seconds"), "entry_step", "exit_step")
+    exact = (
+        exact_distance(F.col(counter.total), F.col(counter.before)).cast("decimal(20, 0)").alias(counter.step)
+        for counter in rules.counters
+    )
+    return steps.select(*_ROW, elapsed.alias("elapsed_seconds"), *exact)
 
 
 def outlier_repairs(readings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

@@ -4,6 +4,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gatetally.operators import state
+from gatetally.operators.cleaning_audit import first_differences
 from gatetally.operators.decumulation import decumulate, decumulate_across_files
 from gatetally.rules import CleaningRules
 from tests.builders import file_date, readings_table, series
@@ -83,3 +84,8 @@ def test_counts_of_a_sound_counter_add_up_to_its_advance(spark, weeks):
     counts = decumulate(readings_table(spark, {"00": " ".join(words)}))
     advance = totals[-1] - totals[1]
     assert counts.agg(F.sum("entries"), F.sum("exits")).first() == (advance, advance)
+
+
+def test_raw_steps_are_exact_beyond_64_bits(spark):
+    readings = readings_table(spark, {"00": f"@0 1:{-EXTREME - 1}/{EXTREME} 2:{EXTREME}/-1"})
+    assert rows_of(first_differences(readings), "entry_step", "exit_step") == [(2**64 - 1, 2**63)]
