@@ -21,6 +21,7 @@ NO_ISSUE = "none"
 SYMPTOMS = ("small_falls", "jumps_up", "jumps_down", "collapses", "zigzags", "idle_hours")
 
 _DEVICE_WEEK = [*DEVICE_KEY, "file_date"]
+_MOST_KINDS = 1_000
 
 
 def weekly_symptoms(readings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -71,8 +72,9 @@ def classify_issues(
     is_new = F.col("file_date") >= F.lit(first_new_file)
     training, new = weeks.where(~is_new & F.col("reviewed_issue").isNotNull()), weeks.where(is_new)
 
-    # One row per kind of fault.
-    examples = dict(sorted(training.groupBy("reviewed_issue").count().collect()))
+    examples = dict(sorted(training.groupBy("reviewed_issue").count().take(_MOST_KINDS + 1)))
+    if len(examples) > _MOST_KINDS:
+        raise ValueError(f"the verdicts name more than {_MOST_KINDS} kinds of fault; are they free text?")
     issues = list(examples) or [NO_ISSUE]
     if len(issues) == 1:
         new = new.withColumn("prediction", F.lit(0))
