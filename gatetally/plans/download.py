@@ -10,7 +10,7 @@ from gatetally.operators import manifest
 from gatetally.rules import DEFAULT_DATES, DateRange, NoFilesInRange
 from gatetally.sources.publishers import Publisher
 from gatetally.sources.tables import small_table
-from gatetally.sources.text import count_lines, list_weekly_files, write_text_files
+from gatetally.sources.text import count_lines, list_weekly_files
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ def download(
     if landed_elsewhere is not None:
         present |= {row.file_name for row in manifest.landed_weekly_files(landed_elsewhere).where(in_range).collect()}
     wanted = {link.file_name: link.file_url for link in linked if link.file_name not in present}
-    landed = set(write_text_files(publisher(wanted), folder)) if wanted else set()
+    landed = set(publisher(wanted, folder)) if wanted else set()
     log.info("%d files linked, %d missing, %d fetched", len(linked), len(wanted), len(landed))
 
     fetched = {file.name: file for file in list_weekly_files(spark, folder, dates) if file.name in landed}

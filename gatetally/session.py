@@ -76,8 +76,8 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
+def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> tuple[Any, ...]:
     """Run independent Spark actions side by side and return their results. All end before an error is raised."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(at_once or len(actions)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return tuple(future.result() for future in futures)

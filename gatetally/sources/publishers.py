@@ -1,6 +1,7 @@
 """Where weekly files come from: the publisher's site, or an archive of their lines."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from http.client import IncompleteRead
 from urllib.error import HTTPError, URLError
 from urllib.request import urlopen
@@ -11,39 +12,47 @@ from pyspark.sql import functions as F
 
 from gatetally import schemas
 from gatetally.scratch import materialize
+from gatetally.session import run_together
+from gatetally.shipping import ship_package
 from gatetally.sources.tables import small_table
+from gatetally.sources.text import write_text_files, write_text_stream
 
-Publisher = Callable[[Mapping[str, str]], DataFrame]
-"""Takes file names with their addresses; returns ``(file_name, line_no, raw_line)`` of the files it has."""
+Publisher = Callable[[Mapping[str, str], str], list[str]]
+"""Takes file names with their addresses, and a folder. Lands the files it has there, whole, and returns their names."""
 
 _TIMEOUT_SECONDS = 120
-_BATCH_BYTES = 16 * 2**20
+_PIECE_BYTES = 2**20
 _GONE = (404, 410)
-_ADDRESSES = schemas.schema(file_name=schemas.TEXT, url=schemas.TEXT)
 
 
 def archive_publisher(lines: DataFrame) -> Publisher:
     """Serve files from a table of their lines."""
-    return lambda wanted: lines.where(F.col("file_name").isin(list(wanted)))
+    return lambda wanted, folder: write_text_files(lines.where(F.col("file_name").isin(list(wanted))), folder)
 
 
 def web_publisher(spark: SparkSession, connections: int = 8) -> Publisher:
-    """Fetch files from their addresses, in at most ``connections`` tasks that stream them in batches.
+    """Fetch files from their addresses, at most ``connections`` at a time.
 
-    A dead link gives no lines. Any other failure, a cut transfer included, fails the task so that Spark
-    tries it again.
+    The task that reads a response also writes it, so a file is stored once and never sorted or held in memory. A dead
+    link or an empty response lands nothing. Any other failure, a cut transfer included, fails the task so that Spark
+    tries it again. If that does not help, the error is raised once all other files have landed.
     """
 
-    def fetch(wanted: Mapping[str, str]) -> DataFrame:
-        addresses = small_table(spark, wanted.items(), _ADDRESSES).repartition(connections)
-        lines = addresses.mapInArrow(_stream_lines, "file_name string, line_no bigint, raw_line binary")
-        return materialize(lines.withColumn("raw_line", F.col("raw_line").cast("string")))
+    def fetch(url: str, folder: str, name: str) -> bool:
+        pieces = spark.range(1, numPartitions=1).mapInArrow(partial(_stream, url), "lines binary")
+        return write_text_stream(pieces.select(F.col("lines").cast("string")), folder, name)
 
-    return fetch
+    def land(wanted: Mapping[str, str], folder: str) -> list[str]:
+        ship_package(spark)
+        fetches = (partial(fetch, url, folder, name) for name, url in wanted.items())
+        return [name for name, landed in zip(wanted, run_together(spark, *fetches, at_once=connections)) if landed]
+
+    return land
 
 
 def fetch_index_pages(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
     """Fetch the publisher's index pages once. ``html`` is null for a page that doesn't exist."""
+    ship_package(spark)
     addresses = small_table(spark, enumerate(urls, 1), schemas.schema(page_id=schemas.BIGINT, url=schemas.TEXT))
     html = F.udf(_page_text, "string", useArrow=True)("url")
     return materialize(addresses.withColumns({"fetched_at": F.localtimestamp(), "html": html}))
@@ -68,27 +77,19 @@ def _page_text(url: str) -> str | None:
         return response.read().decode(response.headers.get_content_charset("utf-8"), "replace")
 
 
-def _stream_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for address in batch.to_pylist():
-            response = _open(address["url"])
-            if response is not None:
-                with response:
-                    yield from _line_batches(address["file_name"], response)
-
-
-def _line_batches(file_name: str, response) -> Iterator[pa.RecordBatch]:
-    line_no = received = 0
-    while lines := response.readlines(_BATCH_BYTES):
-        yield pa.record_batch(
-            {
-                "file_name": pa.repeat(file_name, len(lines)),
-                "line_no": pa.array(range(line_no, line_no + len(lines)), pa.int64()),
-                "raw_line": pa.array([line.removesuffix(b"\n") for line in lines], pa.binary()),
-            }
-        )
-        line_no += len(lines)
-        received += sum(map(len, lines))
+def _stream(url: str, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    response = _open(url)
+    if response is not None:
+        with response:
+            yield from _line_batches(response)
+
+
+def _line_batches(response) -> Iterator[pa.RecordBatch]:
+    """Rows of many whole lines each, without the last line's end."""
+    received = 0
+    while piece := response.read(_PIECE_BYTES) + response.readline():
+        yield pa.record_batch({"lines": [piece.removesuffix(b"\n")]})
+        received += len(piece)
     missing = int(response.headers.get("Content-Length", received)) - received
     if missing > 0:
         raise IncompleteRead(b"", missing)

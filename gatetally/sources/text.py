@@ -51,39 +51,54 @@ def list_weekly_files(spark: SparkSession, folder: str, dates: DateRange = ALL_D
 
 
 def read_lines(spark: SparkSession, files: Sequence[WeeklyFile]) -> DataFrame:
-    """Every line of the files, unchanged, with its file's name and date and its ``line_no`` from 0."""
-    with scanning(spark, files) as lines:
-        return materialize(lines)
+    """Every line of the files, unchanged, with its file's name and date and its ``line_no`` from 0.
+
+    The text is read once and stored. Spark reads a long file in splits and has no line numbers for text, so each line
+    is then shifted by the lengths of the splits before its own.
+    """
+    if not files:
+        return empty_table(spark, LINES)
+    lines, most_splits = _scan(spark, files)
+    return _numbered(materialize(lines), files, most_splits)
 
 
 @contextmanager
 def scanning(spark: SparkSession, files: Sequence[WeeklyFile]) -> Iterator[DataFrame]:
     """The rows of ``read_lines`` straight from the text, for use inside the block.
 
-    Spark reads a long file in splits and has no line numbers for text. A first scan therefore measures the splits,
-    and the lines of a second are shifted by the lengths of the splits before theirs. Inside the block, both scans
-    cut the files at the same places even if the cluster grows or shrinks.
+    A first scan only measures the splits, which costs less than storing the lines. Inside the block, both scans cut
+    the files at the same places even if the cluster grows or shrinks.
     """
     if not files:
         yield empty_table(spark, LINES)
         return
     setting = "spark.sql.files.minPartitionNum"
     with overridden(spark, setting, spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)):
-        text = spark.read.text([file.path for file in files])
-        lines = text.select(
-            "_metadata.file_name",
-            F.struct("_metadata.file_block_start", "_metadata.file_block_length").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            "value",
-        )
-        splits = _measure_splits(lines)
-        if text.rdd.getNumPartitions() + len(files) <= _MAX_BROADCAST_SPLITS:
-            splits = F.broadcast(splits)
-        from_end = F.col("last_serial") - F.col("serial")
-        line_no = F.when(from_end.between(0, F.col("length") - 1), F.col("last_line_no") - from_end)
-        changed = F.raise_error(F.concat("file_name", F.lit(" changed while it was being read")))
-        numbered = {"line_no": line_no.otherwise(changed), "raw_line": _with_byte_order_mark(spark, files)}
-        yield lines.join(splits, ["file_name", "split"], "left").withColumns(numbered).select(LINES.names)
+        lines, most_splits = _scan(spark, files)
+        yield _numbered(lines, files, most_splits)
+
+
+def _scan(spark: SparkSession, files: Sequence[WeeklyFile]) -> tuple[DataFrame, int]:
+    """The lines with their splits and their serial numbers there, and a bound on the number of splits."""
+    text = spark.read.text([file.path for file in files])
+    lines = text.select(
+        "_metadata.file_name",
+        F.struct("_metadata.file_block_start", "_metadata.file_block_length").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        "value",
+    )
+    return lines, text.rdd.getNumPartitions() + len(files)
+
+
+def _numbered(lines: DataFrame, files: Sequence[WeeklyFile], most_splits: int) -> DataFrame:
+    splits = _measure_splits(lines)
+    if most_splits <= _MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    from_end = F.col("last_serial") - F.col("serial")
+    line_no = F.when(from_end.between(0, F.col("length") - 1), F.col("last_line_no") - from_end)
+    changed = F.raise_error(F.concat("file_name", F.lit(" changed while it was being read")))
+    numbered = {"line_no": line_no.otherwise(changed), "raw_line": _with_byte_order_mark(lines.sparkSession, files)}
+    return lines.join(splits, ["file_name", "split"], "left").withColumns(numbered).select(LINES.names)
 
 
 def _measure_splits(lines: DataFrame) -> DataFrame:
@@ -140,12 +155,24 @@ def write_text_files(lines: DataFrame, folder: str, supersede: bool = False) ->
                 files.publish(f"{folder}/{name}", f"{superseded}/{name}")
             files.publish(whole, f"{folder}/{name}")
 
-        at_once = spark.sparkContext.defaultParallelism
-        for first in range(0, len(names), at_once):
-            run_together(spark, *(partial(land, name) for name in names[first : first + at_once]))
+        run_together(spark, *(partial(land, name) for name in names), at_once=spark.sparkContext.defaultParallelism)
     return names
 
 
+def write_text_stream(lines: DataFrame, folder: str, name: str) -> bool:
+    """Write the rows of a single task, as they come, to a new file that gets its name only when it is complete.
+
+    Returns whether there were any; without rows no file is made.
+    """
+    files = FileSystem(lines.sparkSession, folder)
+    with files.temporary_folder(folder, "_incoming") as incoming:
+        _unsplit(lines.coalesce(1)).text(f"{incoming}/whole")
+        [whole] = _parts(files, f"{incoming}/whole")
+        if has_lines := bool(files.read_bytes(whole, 1)):
+            files.publish(whole, f"{folder}/{name}")
+    return has_lines
+
+
 def _is_possible_name(name: str) -> bool:
     return name not in ("", ".", "..") and not {"/", "\0"} & set(name) and len(name.encode()) <= _MAX_NAME_BYTES
 
