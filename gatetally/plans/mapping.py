@@ -14,6 +14,7 @@ def map_stations(spark: SparkSession, sheet: str, warehouse: str) -> DataFrame:
     """
     rows = read_sheet(spark, sheet)
     target = Warehouse(spark, warehouse)
+    target.refresh_views()
     stations = target.read(STATIONS)
     mapped = apply_sheet(stations, rows)
     if not mapped.subtract(stations).isEmpty():

@@ -4,7 +4,7 @@ from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,7 @@ from gatetally.operators.numbering import with_unused_ids
 from gatetally.scratch import materialize
 from gatetally.session import run_together
 from gatetally.sources.store import Table, TableStore
+from gatetally.sources.views import View
 
 STATIONS = Table("stations", schemas.STATIONS)
 DEVICES = Table("devices", schemas.DEVICES)
@@ -22,6 +23,9 @@ COUNTS = Table("turnstile_counts", schemas.TURNSTILE_COUNTS, "file_date")
 STATE = Table("previous_readings", schemas.PREVIOUS_READINGS)
 MAIN_TABLES = (STATIONS, DEVICES, COUNTS, STATE)
 
+# The names under which a catalog shows the main tables.
+PUBLISHED_NAMES = {"station": STATIONS, "device": DEVICES, "turnstile": COUNTS, "previous": STATE}
+
 # The quarantine of lines and readings that could not be parsed.
 REJECTS = Table("rejects", schemas.REJECTS, "file_date")
 
@@ -54,6 +58,34 @@ class Warehouse(TableStore):
         for table in (*MAIN_TABLES, REJECTS, PARSED, CLOSINGS, OPENING_STATE):
             self.create(table)
 
+    def commit(self) -> None:
+        super().commit()
+        self.refresh_views()
+
+    def publish(self, namespace: str) -> None:
+        """Show the main tables as ``station``, ``device``, ``turnstile`` and ``previous`` in a catalog namespace.
+
+        The namespace is created if it is absent. It goes on record, so the names follow every later commit by any
+        session with the same catalog. Publishing again changes nothing, and names that mean something else are refused.
+        """
+        for view in self._views(namespace):
+            view.check_name()
+        if namespace not in self.notes.get("namespaces", []):
+            self.notes.setdefault("namespaces", []).append(namespace)
+            self.commit()
+        for view in self._views(namespace):
+            view.create()
+
+    def refresh_views(self) -> None:
+        """Bring the published names up to date. Stations and devices go first, so that no reference leads nowhere."""
+        for namespace in self.notes.get("namespaces", []):
+            for view in self._views(namespace):
+                view.refresh()
+
+    def _views(self, namespace: str) -> list[View]:
+        committed = TableStore(self.spark, self.root)
+        return [View(committed, table, namespace, name) for name, table in PUBLISHED_NAMES.items()]
+
     def adopt(self, tables: Mapping[str, DataFrame]) -> None:
         """Start a new warehouse from copies of main tables that were filled elsewhere, given by name."""
         if self.version:
@@ -96,9 +128,9 @@ class Warehouse(TableStore):
         self._store_counts(counts, file_dates)
 
     def _store_counts(self, counts: DataFrame, file_dates: Collection[date] | None = None) -> None:
-        self.replace(COUNTS, counts, file_dates)
-        largest = self.read(COUNTS, file_dates).agg(or_zero(F.max("count_id"))).first()[0]
-        self.notes["largest_count_id"] = max(largest, self.notes.get("largest_count_id", 0))
+        written = Observation()
+        self.replace(COUNTS, counts.observe(written, or_zero(F.max("count_id")).alias("largest")), file_dates)
+        self.notes["largest_count_id"] = max(written.get["largest"], self.notes.get("largest_count_id", 0))
 
     def directory(self) -> DataFrame:
         """Every device with its station's keys and attributes, computed now so that joins know its size."""

@@ -38,6 +38,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def entries(self, folder: str) -> list[FileInfo]:
         """The entries directly inside a folder, by name; none if the folder is missing."""
         if not self.exists(folder):

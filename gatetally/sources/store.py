@@ -59,9 +59,13 @@ class TableStore:
             raise ValueError(f"{table.name} is stored as {self._schemas[table.name]}, not {declared}")
         self._folders.setdefault(table.name, [])
 
+    def folders(self, table: Table) -> list[str]:
+        """The table's current folders below its own, such as ``write=9c41.../file_date=2018-01-06``."""
+        return self._folders.get(table.name, [])
+
     def paths(self, table: Table, partitions: Collection | None = None) -> list[str]:
         """The folders that hold the table, or some of its partitions."""
-        folders = self._folders.get(table.name, [])
+        folders = self.folders(table)
         if partitions is not None:
             folders = _of_partitions(folders, partitions)
         return [f"{self.root}/{table.name}/{folder}" for folder in folders]
