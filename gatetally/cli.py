@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatetally.operators.integrity import check_warehouse
 from gatetally.plans import export
-from gatetally.plans.database_load import load_into_database
+from gatetally.plans.database_load import load_into_database, map_database_stations
 from gatetally.plans.download import download
 from gatetally.plans.load import load_folder
 from gatetally.plans.mapping import map_stations
@@ -34,6 +34,7 @@ _OPTIONS = {
     "--sheet": dict(required=True, help="the mapping sheet, as a .csv file or a Parquet dataset"),
     "--data": dict(required=True, help="a folder of Parquet datasets"),
     "--target": dict(required=True, help="the folder to export to"),
+    "--namespace": dict(required=True, help="a namespace (database) of the session's catalog"),
     "--url": dict(required=True, help="a JDBC connection string"),
     "--properties": dict(type=Path, help="a JSON file with the user, password and other JDBC options"),
     "--start": dict(help="the first file date, YYYY-MM-DD (default: no bound)"),
@@ -71,6 +72,16 @@ def _map_stations(spark: SparkSession, given: Namespace) -> DataFrame:
     return map_stations(spark, given.sheet, given.warehouse)
 
 
+def _map_database(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Give the stations of a database the names and places in a sheet, without loading any file."""
+    return map_database_stations(_database(spark, given), given.sheet)
+
+
+def _publish(spark: SparkSession, given: Namespace) -> None:
+    """Show the warehouse's current rows as station, device, turnstile and previous in the catalog."""
+    _existing(spark, given).publish(given.namespace)
+
+
 def _refresh(spark: SparkSession, given: Namespace) -> DataFrame:
     """Download, load and map, then report daily ridership."""
     dates, rules = _dates(given), _rules(given)
@@ -130,6 +141,8 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "load": (_load, ["--folder", "--warehouse", *_DATES, *_LIMITS, "--recheck"]),
     "load-database": (_load_database, ["--folder", "--url", "--properties", *_DATES, *_LIMITS, "--with-sheet"]),
     "map-stations": (_map_stations, ["--sheet", "--warehouse", "--output"]),
+    "map-database": (_map_database, ["--sheet", "--url", "--properties", "--output"]),
+    "publish": (_publish, ["--warehouse", "--namespace"]),
     "refresh": (_refresh, ["--index-url", "--folder", "--warehouse", "--sheet", *_DATES, *_LIMITS, "--output"]),
     "watch": (_watch, ["--folder", "--warehouse", "--every", *_LIMITS]),
     "adopt": (_adopt, ["--data", "--warehouse"]),

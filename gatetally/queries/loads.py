@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gatetally import schemas
 from gatetally.operators import dimensions, integrity, ridership
 from gatetally.plans.load import Load, load_files, load_folder
+from gatetally.plans.mapping import map_stations
 from gatetally.plans.refresh import refresh
 from gatetally.plans.warehouse import COUNTS, MAIN_TABLES, STATE, Warehouse
-from gatetally.queries.workspace import unpacked_files, working_warehouse
+from gatetally.queries.workspace import unpacked_files, working_namespace, working_warehouse
 from gatetally.rules import DEFAULT_DATES, DateRange
-from gatetally.scratch import scratch_path, scratch_scope
+from gatetally.scratch import materialize, scratch_path, scratch_scope
 from gatetally.session import run_together
 from gatetally.sources.publishers import archive_publisher
 from gatetally.sources.tables import read_table, read_tables, table_path
@@ -20,6 +21,23 @@ from gatetally.sources.text import list_weekly_files, write_text_files
 TRIAL_WEEK = date(2018, 1, 13)
 ARCHIVE_DATES = DateRange(end=date(2016, 12, 31))
 
+# What an analyst can ask of a published warehouse, knowing nothing but its four names.
+STATION_SUMMARY_SQL = """
+WITH traffic AS (
+    SELECT device_id, count(*) AS count_rows, sum(entries) AS entries, sum(exits) AS exits
+    FROM {namespace}.turnstile
+    GROUP BY device_id
+)
+SELECT :stage AS stage, station_id, ca, unit, station_name, count(device_id) AS device_count,
+       count(file_date) AS state_rows, max(file_date) AS state_file_date, coalesce(sum(count_rows), 0) AS count_rows,
+       coalesce(sum(entries), 0) AS entries, coalesce(sum(exits), 0) AS exits
+FROM {namespace}.station
+LEFT JOIN {namespace}.device USING (station_id)
+LEFT JOIN {namespace}.previous USING (device_id)
+LEFT JOIN traffic USING (device_id)
+GROUP BY station_id, ca, unit, station_name
+"""
+
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse from every weekly file, and return its counts."""
@@ -98,6 +116,21 @@ def reload_corrected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.fillna(0, figures).select(*schemas.DEVICE_KEY, "station_id", "device_id", *figures, *state)
 
 
+def publish_warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a new warehouse once; sum up each station by plain SQL, before and after corrections and mapping."""
+    folder, warehouse = unpacked_files(spark, data_dir), scratch_path(spark, "warehouse")
+    with working_namespace(spark) as namespace:
+        summary = STATION_SUMMARY_SQL.format(namespace=namespace)
+        load_folder(spark, folder, warehouse)
+        Warehouse(spark, warehouse).publish(namespace)
+        loaded = materialize(spark.sql(summary, {"stage": "loaded"}))
+
+        write_text_files(read_table(spark, data_dir, "corrected_lines"), folder, supersede=True)
+        load_folder(spark, folder, warehouse, recheck=True)
+        map_stations(spark, table_path(data_dir, "station_map"), warehouse)
+        return loaded.union(materialize(spark.sql(summary, {"stage": "updated"})))
+
+
 def refresh_station_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download, load and map the default range from scratch; return the daily ridership of named stations."""
     pages, lines = read_tables(spark, data_dir, "index_pages", "weekly_lines")

@@ -1,5 +1,9 @@
 """Working copies of a data folder's content, for queries that run a job."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 from gatetally.plans.warehouse import Warehouse
@@ -8,6 +12,7 @@ from gatetally.session import runs_on_one_machine
 from gatetally.sources.database import Database
 from gatetally.sources.tables import read_table
 from gatetally.sources.text import write_text_files
+from gatetally.sources.views import sql_text
 
 WORKING_DATABASE_SETTING = "spark.gatetally.workingDatabase.url"
 
@@ -27,6 +32,17 @@ def working_warehouse(spark: SparkSession, data_dir: str, *tables: str) -> Wareh
     return warehouse
 
 
+@contextmanager
+def working_namespace(spark: SparkSession) -> Iterator[str]:
+    """A new namespace in the session's catalog that lasts as long as the block."""
+    name = f"gatetally_{uuid4().hex}"
+    spark.sql(f"CREATE NAMESPACE {name} LOCATION {sql_text(scratch_path(spark, 'namespace'))}")
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP NAMESPACE {name} CASCADE")
+
+
 def working_database(spark: SparkSession) -> Database:
     """The database that the session names for trials, or a new embedded one if all tasks run in this process."""
     if url := spark.conf.get(WORKING_DATABASE_SETTING, None):
