@@ -11,24 +11,35 @@ from typing import NamedTuple
 
 import numpy as np
 
-# How many moves a register may be absent and still be recognised.
+# For how many moves, and how many days, a register may be absent and still be recognised.
 REACH = 128
+_REACH_DAYS = 14
 NO_LINK = -1
 
-# Links cost less than a new register, and a counter's running backwards nearly as much.
+# The more doubtful a link is, the nearer its cost comes to this.
 NEW_REGISTER_COST = 3.0
-_BACKWARD_COST = 1.6
 _STATES = 16
 
+# A jump out and back of this many times the advance is surely a round trip, so a few times the leeway is believed.
+_SPIKE_CONTRAST, _SPIKE_LEEWAYS = 10, 4
+
+# Up to this share of an episode's traffic may run the wrong way as noise.
+_MOST_NOISE = 0.1
+
 
 class Moves(NamedTuple):
-    """``usual`` is the traffic to expect, ``leeway`` the most by which it may be off, and ``direction`` 1 or -1."""
+    """``usual`` is the traffic to expect, ``leeway`` the most by which it may be off, and ``direction`` 1 or -1.
+
+    ``days`` is a move's time, and ``is_step`` says whether it could be mere traffic. These two have no columns.
+    """
 
     jumps: np.ndarray
     usual: np.ndarray
     leeway: np.ndarray
     direction: np.ndarray
     in_backward_run: np.ndarray
+    days: np.ndarray
+    is_step: np.ndarray
 
 
 class Episode(NamedTuple):
@@ -90,15 +101,27 @@ def _link_costs(moves: Moves) -> list[dict[int, float]]:
         sums = _running_sums(values)
         return (sums[later] - sums[earlier]).astype(float)
 
-    advance = between(moves.jumps) * moves.direction[later - 1]
+    direction = moves.direction[later - 1]
+    advance, out, back = (direction * 1.0 * by for by in (between(moves.jumps), *moves.jumps[[earlier, later - 1]]))
     surprise = np.abs(np.abs(advance) - between(moves.usual)) / np.sqrt(between(moves.leeway**2).clip(min=1))
     is_forward = (advance >= 0).all(axis=1)
-    # Across one clear spike, a counter may also have run backwards.
-    is_spike = (skipped == 1) & (np.abs(moves.jumps[earlier] / 10).max(axis=1) > np.abs(advance).max(axis=1))
-    comes_back = between(np.sign(moves.jumps) == -moves.direction).any(axis=1) & (is_forward | is_spike)
-    runs_on = ((advance >= 0) | moves.in_backward_run[earlier]).all(axis=1)
-    is_possible = (surprise <= 1).all(axis=1) & np.where(skipped > 0, comes_back, runs_on)
-    prices = surprise.mean(axis=1) + np.log1p(skipped) / 20 + _BACKWARD_COST * ~is_forward
+    may_run_on = moves.is_step & ((np.sign(moves.jumps) != -moves.direction) | moves.in_backward_run).all(axis=1)
+
+    # To have been away, the counter must have left the range that it covers and come back from outside it.
+    was_away = np.all([((jump < 0) | (jump > advance)).any(axis=1) for jump in (out, back)], axis=0)
+    was_away &= ~(may_run_on[earlier] & may_run_on[later - 1])
+    contrast = (np.minimum(np.abs(out), np.abs(back)) / np.maximum(np.abs(advance), moves.leeway[earlier])).max(axis=1)
+    was_away &= moves.days[later - 1] - moves.days[earlier] <= np.where(contrast > 1, _REACH_DAYS, 1)
+    is_spike = (skipped == 1) & (contrast > _SPIKE_CONTRAST)
+    fits = np.where(is_spike, surprise.max(axis=1) <= _SPIKE_LEEWAYS, is_forward & (surprise.max(axis=1) <= 1))
+    is_possible = np.where(skipped > 0, was_away & fits, may_run_on[earlier])
+
+    # Skipping a stay that lies on the way would split one register in two.
+    distances = np.full((len(moves.jumps) + 1, REACH), np.inf)
+    distances[later, skipped] = np.where(is_possible & is_forward, advance.sum(axis=1) + skipped / REACH, np.inf)
+    skips_its_own = (distances > np.minimum.accumulate(distances, axis=1))[later, skipped]
+    doubt = (surprise**2).sum(axis=1) + np.log1p(skipped) / 50 + 2 * (skips_its_own | ~is_forward)
+    prices = NEW_REGISTER_COST * doubt / (1 + doubt)
 
     costs: list[dict[int, float]] = [{} for _ in range(len(moves.jumps) + 1)]
     for stay, link, price in zip(*(values[is_possible].tolist() for values in (later, earlier, prices))):
@@ -124,8 +147,9 @@ def _traffic(moves: Moves, links: np.ndarray, registers: np.ndarray) -> np.ndarr
     counters = zip((moves.jumps * direction).T, np.diff(usual, axis=0).clip(min=1e-3).T)
     flows = np.column_stack([_without_offsets(jumps, expected, registers) for jumps, expected in counters])
 
-    rates = np.abs(advances).sum(axis=1) / (usual[linked] - usual[links[linked]]).sum(axis=1).clip(min=1)
-    if (flows < 0).any() and _differ_in_pace(rates, registers[linked]):
+    spans = (usual[linked] - usual[links[linked]]).sum(axis=1)
+    no_offsets_fit = -flows[flows < 0].sum(dtype=float) > _MOST_NOISE * np.abs(flows).sum(dtype=float)
+    if no_offsets_fit and _differ_in_pace(registers[linked], np.abs(advances).sum(axis=1), spans):
         own = np.full(flows.shape, np.nan)
         own[linked - 1] = np.abs(advances)
         return own
@@ -156,11 +180,13 @@ def _without_offsets(jumps: np.ndarray, usual: np.ndarray, registers: np.ndarray
     return flows
 
 
-def _differ_in_pace(rates: np.ndarray, registers: np.ndarray) -> bool:
-    """Whether one register keeps advancing more than twice as fast as another."""
-    repeated = [rates[registers == register] for register in np.flatnonzero(np.bincount(registers) > 1)]
-    slowest = min((np.quantile(own, 0.5, method="higher") for own in repeated), default=np.inf)
-    return any(np.quantile(own, 0.5, method="lower") > 2 * slowest for own in repeated)
+def _differ_in_pace(registers: np.ndarray, advances: np.ndarray, spans: np.ndarray) -> bool:
+    """Whether, of the registers that are seen again and again, one advances more than twice as fast as another."""
+    returns, span = np.bincount(registers), np.bincount(registers, spans)
+    lasting = np.flatnonzero((returns > max(1, returns.max() / 2)) & (span > span.max() / 2))
+    rates = [(advances / spans)[registers == register] for register in lasting]
+    slowest = min((np.quantile(own, 0.5, method="higher") for own in rates), default=np.inf)
+    return any(np.quantile(own, 0.5, method="lower") > 2 * slowest for own in rates)
 
 
 def _running_sums(values: np.ndarray) -> np.ndarray:

@@ -34,7 +34,9 @@ from gatetally.session import parallelism
 from gatetally.shipping import ship_package
 
 # A counter's pace is the traffic that this share of a week's intervals stay within, plus a few passages.
+# Its peak also takes in a rush that comes only once a day.
 _PACE_QUANTILE = 0.8
+_PEAK_QUANTILE = 0.95
 _IDLE_PACE = 10
 
 # How far back a reading looks for another of its own register when the pace is measured.
@@ -104,7 +106,7 @@ def _untangled(readings: DataFrame, surge: float, rules: CleaningRules) -> DataF
 def _with_pace(steps: Series, surge: float, rules: CleaningRules) -> DataFrame:
     """Add each counter's ``direction`` in that week, and the ``usual`` and ``plausible`` traffic of each interval.
 
-    The ``leeway`` around the usual traffic grows only with the root of the time, because surges and lulls even out.
+    The ``leeway`` around the usual traffic grows only a little with the time, so a long gap does not excuse any level.
     """
     elapsed = _difference(F.col("ts"), F.col("ts_before"))
     intervals = or_zero(F.try_divide(elapsed, "usual_interval"))
@@ -116,19 +118,24 @@ def _with_pace(steps: Series, surge: float, rules: CleaningRules) -> DataFrame:
         return F.least(*(F.when(option["size"] < counter.limit, option) for option in options))["rate"]
 
     def quantile(share: float, counter: Counter) -> Column:
-        return or_zero(F.percentile_approx(F.abs(_of(counter, "traffic")), share))
+        """Among the intervals with traffic, so that days of standing still do not make it zero."""
+        return or_zero(F.percentile_approx(F.abs(F.nullifzero(_of(counter, "traffic"))), share))
 
     def direction(counter: Counter) -> Column:
         return F.when(F.sum(F.signum(_of(counter, "traffic"))) < 0, -1).otherwise(1)
 
-    def at_a_surge(power: float, counter: Counter) -> Column:
-        per_interval = F.least(surge * (_of(counter, "pace") + _IDLE_PACE), F.lit(counter.limit - 1))
-        return per_interval * F.greatest(intervals, F.lit(1.0)) ** power
+    def at_a_surge(counter: Counter) -> Column:
+        return F.least(surge * (_of(counter, "pace") + _IDLE_PACE), F.lit(counter.limit - 1))
+
+    def leeway(counter: Counter) -> Column:
+        rush = F.least(2 * _of(counter, "peak"), surge * at_a_surge(counter), F.lit(counter.limit - 1))
+        return F.greatest(at_a_surge(counter), rush) * F.least(F.sqrt(F.greatest(intervals, F.lit(1.0))), F.lit(surge))
 
     of_week = {
         "usual_interval": F.percentile_approx(F.nullif(elapsed, F.lit(0)), 0.5),
         **_each(rules, "median", partial(quantile, 0.5)),
         **_each(rules, "pace", partial(quantile, _PACE_QUANTILE)),
+        **_each(rules, "peak", partial(quantile, _PEAK_QUANTILE)),
         **_each(rules, "direction", direction),
     }
     # Weeks begin on Saturday, like those of the files.
@@ -140,8 +147,8 @@ def _with_pace(steps: Series, surge: float, rules: CleaningRules) -> DataFrame:
         .with_stretch_aggregates(week, of_week)
         .frame()
         .withColumns(_each(rules, "usual", lambda counter: _of(counter, "median") * intervals))
-        .withColumns(_each(rules, "plausible", partial(at_a_surge, 1)))
-        .withColumns(_each(rules, "leeway", partial(at_a_surge, 0.5)))
+        .withColumns(_each(rules, "plausible", lambda counter: at_a_surge(counter) * F.greatest(intervals, F.lit(1.0))))
+        .withColumns(_each(rules, "leeway", leeway))
     )
 
 
@@ -161,12 +168,15 @@ def _moves(paced: DataFrame, surge: float, rules: CleaningRules) -> DataFrame:
         may_cancel = reduce(or_, (other.between(-forward(counter), -1) for other in neighbours(counter)))
         return ~forward(counter).between(0, _of(counter, "plausible")) | may_cancel
 
+    def runs_backward(counter: Counter) -> Column:
+        return reduce(or_, (other.between(-_of(counter, "plausible"), -1) for other in neighbours(counter)))
+
     def is_traffic(counter: Counter) -> Column:
-        # A real crowd builds up and ebbs, or at least stays within reach of what is plausible.
-        crowd = surge * F.greatest(_of(counter, "plausible"), *neighbours(counter))
-        return forward(counter).between(-_of(counter, "plausible"), crowd)
+        crowd = F.least(surge**2 * _of(counter, "plausible"), F.lit(counter.limit))
+        most = F.when((forward(counter) > 0) | runs_backward(counter), crowd).otherwise(0)
+        return F.col(counter.step) <= F.greatest(most, _of(counter, "plausible"))
 
-    in_backward_run = _each(rules, "in_backward_run", lambda counter: F.least(*neighbours(counter)) < 0)
+    in_backward_run = _each(rules, "in_backward_run", runs_backward)
     return paced.where(_any(rules, moves)).withColumns({"is_step": _all(rules, is_traffic), **in_backward_run})
 
 
@@ -191,13 +201,15 @@ def _assign_window(window: pa.Table, rules: CleaningRules) -> pa.Table:
     def of_counters(measure: str) -> np.ndarray:
         return np.column_stack([window[f"{counter.name}_{measure}"].to_numpy() for counter in rules.counters])
 
+    times, is_step = (window[name].to_numpy() for name in ("ts", "is_step"))
+    figures = {name: of_counters(name) for name in ("usual", "leeway", "direction", "in_backward_run")}
     jumps = of_counters("counter") - of_counters("before")
-    has_no_time = window["ts"].to_numpy() == window["ts_before"].to_numpy()
-    is_step, flows = window["is_step"].to_numpy().copy(), np.full(jumps.shape, np.nan)
-    register, episode_moves = np.zeros((2, len(window)), np.int32)
-    for episode in registers.episodes(registers.Moves(jumps, *map(of_counters, registers.Moves._fields[1:]))):
-        is_step[episode.moves], flows[episode.moves] = False, episode.traffic
+    moves = registers.Moves(jumps, days=times / DAY, is_step=is_step, **figures)
+    has_no_time, is_step = times == window["ts_before"].to_numpy(), is_step.copy()
+    flows, (register, episode_moves) = np.full(jumps.shape, np.nan), np.zeros((2, len(window)), np.int32)
+    for episode in registers.episodes(moves):
         switches = np.diff(episode.registers) != 0
+        is_step[episode.moves], flows[episode.moves] = ~switches, episode.traffic
         # Two readings that disagree about one moment are a conflict, not a second register.
         if switches.sum() >= _MOVES_OF_ALTERNATION or not has_no_time[episode.moves].any():
             register[episode.moves], episode_moves[episode.moves] = episode.registers[1:], switches * switches.sum()
