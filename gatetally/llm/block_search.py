@@ -7,38 +7,44 @@ import numpy as np
 BlockScorer = Callable[[int, np.ndarray], np.ndarray]
 """Takes a block's number and some queries' numbers. Returns their scores against each row of the block."""
 
+_NO_ROW = np.iinfo(np.int64).max
+
 
 def search_blocks(
-    bounds: np.ndarray, score_block: BlockScorer, block_rows: int, k: int, no_score: float
+    bounds: np.ndarray, score_block: BlockScorer, block_rows: np.ndarray, k: int, floors: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each query's ``k`` best rows and their scores, best first and ties to the smaller row.
 
-    ``bounds[query, block]`` is at least every score in the block. Each query visits blocks from its highest bound
-    down, until the bounds fall below its k-th score. A row that scores ``no_score``, which is below all real scores,
-    is no result; places that stay empty have that score and row -1.
+    ``block_rows[block]`` numbers a block's rows, and ``bounds[query, block]`` is at least every score among them. Each
+    query visits blocks from its highest bound down, until the bounds fall below its k-th score. A row that scores less
+    than the query's floor is no result; places that stay empty have the floor as their score, and row -1.
     """
-    rows = np.full((len(bounds), k), -1)
-    scores = np.full((len(bounds), k), no_score)
+    rows, scores = np.full((len(bounds), k), _NO_ROW), np.repeat(floors[:, None], k, axis=1)
     for block, queries in _visits(bounds, scores[:, -1]):
         found = score_block(block, queries)
         useful = found.max(axis=1) >= scores[queries, -1]
         queries, found = queries[useful], found[useful]
-        numbers = np.broadcast_to(block * block_rows + np.arange(found.shape[1]), found.shape)
-        all_rows, all_scores = np.hstack([rows[queries], numbers]), np.hstack([scores[queries], found])
-        best = np.lexsort((-all_rows, all_scores))[:, : -k - 1 : -1]
-        rows[queries], scores[queries] = (np.take_along_axis(both, best, axis=1) for both in (all_rows, all_scores))
-    return rows, scores
+        kth = max(found.shape[1] - k, 0)
+        finders, lanes = np.nonzero(found >= np.maximum(np.partition(found, kth)[:, [kth]], scores[queries, -1:]))
+
+        owners = np.append(np.repeat(np.arange(len(queries)), k), finders)
+        all_rows = np.append(rows[queries], block_rows[block, lanes])
+        all_scores = np.append(scores[queries], found[finders, lanes])
+        order = np.lexsort((all_rows, -all_scores, owners))
+        best = order[np.searchsorted(owners[order], np.arange(len(queries)))[:, None] + np.arange(k)]
+        rows[queries], scores[queries] = all_rows[best], all_scores[best]
+    return np.where(rows == _NO_ROW, -1, rows), scores
 
 
 def _visits(bounds: np.ndarray, kth_scores: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Blocks with the queries that still need them; the caller raises ``kth_scores`` in place as it goes.
 
-    All queries advance together, in waves of 1, 2, 4... blocks each, so that a block is scored for many at once.
+    All queries advance together, in waves of 1, 4, 16... blocks each, so that a block is scored for many at once.
     """
     order = np.argsort(-bounds, axis=1, kind="stable")
     start = 0
     while start < bounds.shape[1]:
-        wave = order[:, start : 2 * start + 1]
+        wave = order[:, start : 4 * start + 1]
         wanted = np.zeros(bounds.shape, bool)
         np.put_along_axis(wanted, wave, np.take_along_axis(bounds, wave, axis=1) >= kth_scores[:, None], axis=1)
         if not wanted.any():
@@ -47,4 +53,4 @@ def _visits(bounds: np.ndarray, kth_scores: np.ndarray) -> Iterator[tuple[int, n
             queries = np.flatnonzero(wanted[:, block] & (bounds[:, block] >= kth_scores))
             if len(queries):
                 yield int(block), queries
-        start = 2 * start + 1
+        start = 4 * start + 1

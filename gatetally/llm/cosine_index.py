@@ -1,13 +1,26 @@
-"""Exact nearest neighbours by cosine among sparse vectors, with a block-max inverted index (Ding and Suel, 2011)."""
+"""Exact nearest neighbours by cosine among sparse vectors, with a block-max inverted index (Ding and Suel, 2011).
 
+The short posting lists of rare terms carry most of a cosine, and are read whole. The long lists of common terms hold
+most of the postings. They are cut into blocks of rows with each term's largest weight there, and a block of them is
+read only while those maxima could still lift one of its rows to the k-th cosine.
+
+Weights are whole multiples of 2**-24. Their sums are then exact in any order, so equal cosines are true ties and
+rounding never puts a bound below a score.
+"""
+
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from gatetally.llm.block_search import search_blocks
-from gatetally.llm.ragged import expand_ranges, owners_of
+from gatetally.llm.ragged import offsets_of, owners_of
 
-_BLOCK_ROWS = 64
+_STEP = 2.0**-24
+_BLOCK_ROWS = 256
+# A list is long if it holds at least one row in this many, so its blocks take at most this many cells per posting.
+_LONG_LIST_ROWS = 20
+_CELLS_AT_ONCE = 2**22
 
 
 class SparseRows(NamedTuple):
@@ -23,36 +36,74 @@ class SparseRows(NamedTuple):
 
     def unit_length(self) -> "SparseRows":
         owners = owners_of(self.offsets)
-        return self._replace(values=self.values / np.sqrt(np.bincount(owners, self.values**2, self.size))[owners])
+        lengths = np.sqrt(np.bincount(owners, self.values**2, self.size))
+        return self._replace(values=(np.ceil(self.values / lengths[owners] / _STEP) * _STEP).astype(np.float32))
+
+    def only(self, kept: np.ndarray) -> "SparseRows":
+        """The same rows with some of their entries."""
+        entries = np.flatnonzero(kept)
+        return SparseRows(np.searchsorted(entries, self.offsets), self.terms[entries], self.values[entries])
 
 
 class CosineIndex:
-    """Posting lists cut at every block of rows, with each term's largest weight in each block."""
+    """Rows and queries are results of ``unit_length``. Queries leave out the terms from ``term_count`` on."""
 
     def __init__(self, rows: SparseRows, term_count: int) -> None:
-        rows = rows.unit_length()
-        blocks, lanes = np.divmod(owners_of(rows.offsets), _BLOCK_ROWS)
-        self._maxima = np.zeros((term_count, -(-rows.size // _BLOCK_ROWS)))
-        np.maximum.at(self._maxima, (rows.terms, blocks), rows.values)
-        lists = rows.terms * self._maxima.shape[1] + blocks
-        order = np.argsort(lists, kind="stable")
-        self._offsets = np.searchsorted(lists[order], np.arange(self._maxima.size + 1)).astype(np.int32)
-        self._lanes, self._weights = lanes[order].astype(np.int8), rows.values[order]
+        lengths = np.bincount(rows.terms, minlength=term_count)
+        self._long_count = np.count_nonzero(lengths > max(rows.size / _LONG_LIST_ROWS, 1))
+        self._columns = np.full(term_count, -1, np.int32)
+        self._columns[np.argsort(-lengths, kind="stable")[: self._long_count]] = np.arange(self._long_count)
+
+        # Rows with the same common terms go together, which keeps the maxima of the other terms low.
+        common = self._common_part(rows)
+        by_place = np.lexsort([np.arange(rows.size), *np.packbits(common > 0, axis=1).T[::-1]])
+        self._block_rows = np.append(by_place, np.full(-rows.size % _BLOCK_ROWS, -1)).reshape(-1, _BLOCK_ROWS)
+        self._blocks = np.zeros((*self._block_rows.shape, self._long_count), np.float32)
+        for block, members in zip(self._blocks, self._block_rows):
+            block[members >= 0] = common[members[members >= 0]]
+        self._maxima = self._blocks.max(axis=1)
+
+        rare = rows.only(self._columns[rows.terms] < 0)
+        order = np.argsort(rare.terms)
+        self._offsets = offsets_of(rare.terms[order], term_count)
+        self._places = np.repeat(np.argsort(by_place).astype(np.int32), np.diff(rare.offsets))[order]
+        self._weights = rare.values[order]
 
     def nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``k`` nearest rows and their cosines, ties to the smaller row. Row -1 fills up with cosine 0."""
-        queries = queries.unit_length()
-        owners = owners_of(queries.offsets)
-        bounds = np.zeros((queries.size, self._maxima.shape[1]))
-        # Bounds add their terms in the same order as scores do, so rounding cannot put one below a score.
-        for block, maxima in enumerate(self._maxima.T):
-            bounds[:, block] = np.bincount(owners, queries.values * maxima[queries.terms], queries.size)
-        return search_blocks(bounds, lambda block, asking: self._score(queries, block, asking), _BLOCK_ROWS, k, 0.0)
-
-    def _score(self, queries: SparseRows, block: int, asking: np.ndarray) -> np.ndarray:
-        owners, entries = expand_ranges(queries.offsets[asking], queries.offsets[asking + 1])
-        lists = queries.terms[entries] * self._maxima.shape[1] + block
-        sources, postings = expand_ranges(self._offsets[lists], self._offsets[lists + 1])
-        products = queries.values[entries[sources]] * self._weights[postings]
-        cells = owners[sources] * _BLOCK_ROWS + self._lanes[postings]
-        return np.bincount(cells, products, len(asking) * _BLOCK_ROWS).reshape(-1, _BLOCK_ROWS)
+        rows, cosines = np.zeros((queries.size, k), np.int64), np.zeros((queries.size, k))
+        at_once = max(1, _CELLS_AT_ONCE // max(self._block_rows.size, self._long_count, 1))
+        for first in range(0, queries.size, at_once):
+            offsets = queries.offsets[first : first + at_once + 1]
+            some = SparseRows(offsets - offsets[0], *(values[offsets[0] : offsets[-1]] for values in queries[1:]))
+            rows[first : first + at_once], cosines[first : first + at_once] = self._search(some, k)
+        return rows, cosines * (rows >= 0)
+
+    def _search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
+        common, partial = self._common_part(queries).astype(float), self._rare_sums(queries)
+
+        def score_block(block: int, asking: np.ndarray) -> np.ndarray:
+            return partial[asking, block] + common[asking] @ self._blocks[block].astype(float).T
+
+        bounds = partial.max(axis=2) + common @ self._maxima.T
+        return search_blocks(bounds, score_block, self._block_rows, k, floors=np.full(queries.size, _STEP**2))
+
+    def _common_part(self, rows: SparseRows) -> np.ndarray:
+        common = rows.only(self._columns[rows.terms] >= 0)
+        matrix = np.zeros((rows.size, self._long_count), np.float32)
+        matrix[owners_of(common.offsets), self._columns[common.terms]] = common.values
+        return matrix
+
+    def _rare_sums(self, queries: SparseRows) -> np.ndarray:
+        """What the short lists add to each cosine, by query, block and row."""
+        sums = np.empty((queries.size, self._block_rows.size))
+        stops, values = self._offsets[queries.terms + 1], queries.values.astype(float)
+        all_lengths = stops - self._offsets[queries.terms]
+        for query, (first, stop) in enumerate(pairwise(queries.offsets)):
+            lengths = all_lengths[first:stop]
+            postings = np.repeat(stops[first:stop] - np.cumsum(lengths), lengths)
+            postings += np.arange(len(postings))
+            products = np.repeat(values[first:stop], lengths)
+            products *= self._weights.take(postings)
+            sums[query] = np.bincount(self._places.take(postings), products, sums.shape[1])
+        return sums.reshape(queries.size, *self._block_rows.shape)

@@ -1,6 +1,7 @@
 """What the classifiers share: a held-out split, a bounded sample of labelled texts, and logistic regression."""
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -10,8 +11,6 @@ from gatetally.llm.bit_planes import close_pairs
 from gatetally.llm.simhash import with_fingerprints
 from gatetally.scratch import materialize
 
-# Generous for near copies, while two unrelated fingerprints come this close once in four million pairs.
-_COPY_DISTANCE = 12
 _NEWTON_STEPS = 50
 
 
@@ -36,18 +35,26 @@ def labelled_sample(
     return materialize(examples.agg(F.max("text").alias("text"), F.max("label").cast("int").alias("label")))
 
 
-def without_near_copies(sample: DataFrame) -> DataFrame:
+def within_bytes(sample: DataFrame, key_col: str, text_col: str, max_bytes: int) -> DataFrame:
+    """As many whole rows of a bounded sample, in the order of their keys' hashes, as have ``max_bytes`` of text."""
+    sizes = sorted(sample.select(F.xxhash64(key_col), F.octet_length(text_col)).collect())
+    beyond = [order for (order, _), total in zip(sizes, accumulate(size for _, size in sizes)) if total > max_bytes]
+    return sample.where(F.xxhash64(key_col) < beyond[0]) if beyond else sample
+
+
+def without_near_copies(sample: DataFrame, copy_distance: int = 12) -> DataFrame:
     """The examples of a ``labelled_sample`` that resemble none with the same label and a smaller id.
 
     A text that was copied a thousand times is one piece of evidence. Counted a thousand times, each of its ordinary
-    words would seem to mark its label.
+    words would seem to mark its label. Copies have SimHash fingerprints at most ``copy_distance`` bits apart; unrelated
+    texts come within 12 bits once in four million pairs.
     """
     examples = with_fingerprints(sample).toArrow().sort_by([("label", "ascending"), ("id", "ascending")])
     labels, fingerprints = (examples[name].to_numpy() for name in ("label", "fingerprint"))
     firsts = np.sort(np.unique(np.column_stack([labels, fingerprints]), axis=0, return_index=True)[1])
     label_ends = np.searchsorted(labels[firsts], labels[firsts], side="right")
     is_copy = np.zeros(len(firsts), bool)
-    for _, later in close_pairs(fingerprints[firsts].view(np.uint64), label_ends, _COPY_DISTANCE):
+    for _, later in close_pairs(fingerprints[firsts].view(np.uint64), label_ends, copy_distance):
         is_copy[later] = True
     originals = sample.sparkSession.createDataFrame(examples.select(["id"]).take(firsts[~is_copy]))
     return sample.join(F.broadcast(originals), "id", "semi")

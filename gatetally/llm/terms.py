@@ -1,12 +1,12 @@
-"""Choose the terms that mark one class of texts, and count them.
+"""The terms of texts: all their words, and the markers of one class.
 
-A term is a whole word, marked by a space at its end, or the stem of longer words ("idiot" for "idiotic"). Over
-all words, cosines measure topic and language, and a few telling words drown. The vocabulary therefore holds only
-terms that are significantly tied to the label (Yang and Pedersen, 1997), and all other words count as term 0.
+A marker is a whole word, written with a space at its end, or the stem of longer words ("idiot" for "idiotic"). Markers
+are chosen for being significantly tied to the label (Yang and Pedersen, 1997), and are counted beside the words.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,68 +17,111 @@ from pyspark.sql import functions as F
 from gatetally.llm.batches import text_slices, with_text_columns
 from gatetally.llm.cosine_index import SparseRows
 from gatetally.llm.ragged import count_pairs, offsets_of, owners_of
-from gatetally.llm.words import split_unicode_words
+from gatetally.llm.words import hash_words, split_unicode_words
 from gatetally.scratch import materialize, release
 from gatetally.shipping import ship_package
 
-OTHER_WORDS = 0
-
 _PREFIX_LENGTHS = range(3, 9)
 _ENOUGH_TERMS_PER_EXAMPLE = 5
 # Different words with one stem are separate evidence for it, but no single example may make it significant.
 _MOST_EVIDENCE_PER_EXAMPLE = 3
 
 
-def select_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The vocabulary for a bounded sample ``(id, text, label)``: a blank for term 0, and the terms that mark label 1.
+@dataclass(frozen=True)
+class Vocabulary:
+    """Terms are numbered from the markers on through the known words, which are given as sorted hashes."""
+
+    markers: list[str]
+    word_hashes: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return len(self.markers) + len(self.word_hashes)
+
+    def count(self, texts: pa.StringArray) -> SparseRows:
+        """How often each text uses each term. Unknown words get passing numbers from ``size`` on."""
+        words = split_unicode_words(texts)
+        hashes = hash_words(words.distinct)
+        places = np.searchsorted(self.word_hashes, hashes)
+        is_known = self.word_hashes.take(places, mode="clip") == hashes if len(self.word_hashes) else False
+        numbers = np.where(is_known, len(self.markers) + places, self.size + np.arange(len(hashes)))
+
+        markers = pa.array(self.markers, pa.string())
+        marks = np.array([pc.index_in(form, markers).fill_null(-1).to_numpy() for form in _forms(words.distinct)])
+        positions = np.flatnonzero((marks >= 0).any(axis=0)[words.codes])
+        found, text_of = marks[:, words.codes[positions]], words.text_numbers
+        owners, terms, counts = count_pairs(
+            np.append(text_of, text_of[positions[np.nonzero(found >= 0)[1]]]),
+            np.append(numbers[words.codes], found[found >= 0]),
+        )
+        return SparseRows(offsets_of(owners, len(texts)), terms, counts)
+
+    def count_known(self, texts: pa.StringArray) -> SparseRows:
+        counts = self.count(texts)
+        return counts.only(counts.terms < self.size)
+
+
+def words_of_sample(examples: DataFrame) -> np.ndarray:
+    """The sorted hashes of all words in the column ``text`` of a bounded sample."""
+    ship_package(examples.sparkSession)
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_slices(batches, "text"):
+            yield pa.record_batch({"hash": hash_words(split_unicode_words(texts).distinct).view(np.int64)})
+
+    return np.unique(examples.select("text").mapInArrow(hashes, "hash long").toArrow()[0].to_numpy().view(np.uint64))
+
 
-    Terms are taken strongest first. One is passed over if it overlaps a term already taken, or if all its examples
-    have enough terms already, which keeps out the ordinary words of a text that has many near copies.
+def document_frequencies(texts: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
+    """How many rows hold each term in their ``text``, and how many rows there are. Each task sends one sum per term."""
+    ship_package(texts.sparkSession)
+    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders = np.zeros(shared.value.size + 1, np.int64)
+        for _, some in text_slices(batches, "text"):
+            np.add.at(holders, shared.value.count_known(some).terms, 1)
+            holders[-1] += len(some)
+        yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
+
+    terms, holders = texts.mapInArrow(tally, "term long, holders long").groupBy("term").sum("holders").toArrow().columns
+    totals = np.bincount(terms.to_numpy(), holders.to_numpy(), vocabulary.size + 1)
+    return totals[:-1], int(totals[-1])
+
+
+def select_markers(examples: DataFrame, max_markers: int) -> list[str]:
+    """The words and stems that mark label 1 in a bounded sample ``(id, text, label)``.
+
+    They are taken strongest first. One is passed over if it overlaps one already taken, or if all its examples have
+    enough markers already, which keeps out the ordinary words of a text that has many near copies.
     """
-    candidates = ["", *_significant_terms(examples, max_terms)]
-    _, counts = collect_term_counts(examples.where(F.col("label") == 1), candidates)
+    candidates = _significant_terms(examples, max_markers)
+    count = Vocabulary(candidates, np.empty(0, np.uint64)).count_known
+    _, counts = collect_rows(examples.where(F.col("label") == 1), count)
     order = np.argsort(counts.terms, kind="stable")
     holders = np.split(owners_of(counts.offsets)[order], offsets_of(counts.terms[order], len(candidates))[1:-1])
     taken, terms_of_example = [], np.zeros(counts.size, int)
-    for term, holding in zip(candidates[1:], holders[1:]):
+    for term, holding in zip(candidates, holders):
         is_needed = (terms_of_example[holding] < _ENOUGH_TERMS_PER_EXAMPLE).any()
         if is_needed and not any(term.startswith(other) or other.startswith(term) for other in taken):
             taken.append(term)
             terms_of_example[holding] += 1
-    return ["", *taken]
+    return taken
 
 
-def count_terms(texts: pa.StringArray, vocabulary: Sequence[str]) -> SparseRows:
-    """How often each text uses each term. Term 0 is counted from one, so that even an empty text has a direction."""
-    words = split_unicode_words(texts)
-    known = pa.array(vocabulary, pa.string())
-    numbers = np.array([pc.index_in(form, known).fill_null(OTHER_WORDS).to_numpy() for form in _forms(words.distinct)])
-    positions = np.flatnonzero(numbers.any(axis=0)[words.codes])
-    text_of = np.searchsorted(words.offsets, positions, side="right") - 1
-    found = numbers[:, words.codes[positions]]
-    owners, terms, counts = count_pairs(
-        np.concatenate([np.arange(len(texts)), text_of[np.nonzero(found)[1]]]),
-        np.concatenate([np.full(len(texts), OTHER_WORDS), found[np.nonzero(found)]]),
-    )
-    counts[terms == OTHER_WORDS] += np.diff(words.offsets) - np.bincount(text_of, minlength=len(texts))
-    return SparseRows(offsets_of(owners, len(texts)), terms, counts)
-
-
-def with_term_counts(rows: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Replace the column ``text`` by the parallel arrays ``terms`` and ``counts``."""
+def collect_rows(examples: DataFrame, describe: Callable[[pa.StringArray], SparseRows]) -> tuple[pa.Table, SparseRows]:
+    """The other columns of a bounded sample in id order, and the sparse rows that describe its texts."""
+    shared = examples.sparkSession.sparkContext.broadcast(describe)
 
     def compute(texts: pa.StringArray) -> list[pa.Array]:
-        offsets, *columns = count_terms(texts, vocabulary)
-        return [pa.ListArray.from_arrays(offsets.astype(np.int32), values) for values in columns]
-
-    return with_text_columns(rows, "text", "terms array<long>, counts array<long>", compute, keep_text=False)
-
+        offsets, terms, values = shared.value(texts)
+        columns = terms.astype(np.int32), values.astype(np.float32)
+        return [pa.ListArray.from_arrays(offsets.astype(np.int32), column) for column in columns]
 
-def collect_term_counts(examples: DataFrame, vocabulary: Sequence[str]) -> tuple[pa.Table, SparseRows]:
-    """The rows of a bounded sample in id order, and their term counts."""
-    table = with_term_counts(examples, vocabulary).toArrow().sort_by("id")
+    described = with_text_columns(examples, "text", "terms array<int>, values array<float>", compute, keep_text=False)
+    table, names = described.toArrow().sort_by("id"), ["terms", "values"]
     offsets = np.cumsum([0, *pc.list_value_length(table["terms"]).to_pylist()])
-    return table, SparseRows(offsets, *(pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts")))
+    return table.drop_columns(names), SparseRows(offsets, *(pc.list_flatten(table[name]).to_numpy() for name in names))
 
 
 def _significant_terms(examples: DataFrame, max_terms: int) -> list[str]:

@@ -1,117 +1,220 @@
 """Exact search for the largest integer inner products, by block-max pruning (Mallia, Suel and Tonellotto, 2024).
 
-Rows in id order are cut into shards, and queries into groups, both of a fixed size; every group searches every shard.
-A shard is cut further into blocks. A block keeps each dimension's extremes, which bound a query's scores there, and
-its rows as a forward index, which gives the scores themselves. Only each shard's ``k`` best rows per query are
-shuffled again.
+Rows in id order are stored once, as shards of blocks. Shards and blocks keep each dimension's extremes, which bound a
+query's scores there, and a block's rows are its forward index. Queries are broadcast in bounded portions, and the
+shards are scanned where they lie. Each query first searches the shard with its highest bound. The k-th score from
+there goes with it to all other shards, and those whose bound is lower are not even unpacked.
 """
 
+import math
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from gatetally.llm.batches import single_rows
 from gatetally.llm.block_search import search_blocks
-from gatetally.operators.numbering import number_rows
+from gatetally.llm.packing import pack, unpack
+from gatetally.llm.passes import answer_in_turn, portions
+from gatetally.scratch import materialize, materialize_large
 from gatetally.shipping import ship_package
 
 _BLOCK_ROWS = 64
-_NO_SCORE = np.iinfo(np.int64).min
-# Two vectors with squared lengths below this have a product that fits 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**62
+_CELLS_AT_ONCE = 2**20
+_QUERIES_AT_ONCE = 8_192
+_NO_FLOOR = -sys.float_info.max
+# Doubles add up products without error while the sum of their sizes stays below this.
+_EXACT_IN_DOUBLES = 2.0**52
+_whole = np.frompyfunc(int, 1, 1)
 
 
 def quantize(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` for each component, and null for one that is null, not finite or beyond 64 bits."""
+    """``floor(scale * x)`` for each component, as a double; null for one that is null or not finite."""
 
     def floor(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).when(F.abs(scaled) < math.inf, scaled)
 
     return F.transform(vector, floor)
 
 
 def top_k_search(
-    queries: DataFrame,
-    rows: DataFrame,
-    k: int,
-    id_col: str = "vec_id",
-    vector_col: str = "vector",
-    shard_rows: int = 16_384,
-    group_queries: int = 8_192,
+    queries: DataFrame, rows: DataFrame, k: int, id_col: str = "vec_id", vector_col: str = "vector"
 ) -> DataFrame:
     """``(query_id, rank, id, score)``: for each query the ``k`` rows with the largest inner product, or all if fewer.
 
-    Both tables have an integer id and a vector of integers. A query never finds its own id, and ties go to the
-    smaller id. A task holds up to ``shard_rows`` rows and ``group_queries`` queries; lower them for wide vectors.
+    Both tables have an integer id and a vector of whole numbers, as integers or doubles. Scores are exact at any size;
+    it is an error if one that would be returned does not fit a long. A query never finds rows with its own id, and
+    ties go to the smaller id.
 
-    Rows take no part if the id, the vector or a component is null, or if the vector is 2**31 or more long, where
-    scores could pass 64 bits. Vectors with fewer components, or none, are padded with zeros. Rows with the same id
-    and vector count once; different vectors under one id are separate rows and queries. Other columns are ignored,
-    and without queries or rows the result is empty.
+    Rows take no part if the id, the vector or a component is null. Vectors with fewer components, or none, are padded
+    with zeros. Repeated rows are separate rows and queries. Other columns are ignored, and without queries or rows the
+    result is empty.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    ship_package(rows.sparkSession)
-    queries, groups = _cut(_usable(queries, id_col, vector_col), "group", group_queries)
-    rows, shards = _cut(_usable(rows, id_col, vector_col), "shard", shard_rows)
-
-    def search(group: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_shard(group, shard, k)
+    return search_shards(build_shards(rows, id_col, vector_col), queries, k, id_col, vector_col)
 
-    tiles = queries.withColumn("shard", shards).groupBy("group", "shard")
-    tiles = tiles.cogroup(rows.withColumn("group", groups).groupBy("group", "shard"))
-    found = tiles.applyInArrow(search, "query_no long, query_id long, id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_no").orderBy(F.desc("score"), "id"))
-    ranked = found.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score")
-    return ranked.where(F.col("rank") <= k)
 
-
-def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    table = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<long>").alias("vector"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, component: total + F.pow(component, 2))
-    return table.where(F.col("id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH)).distinct()
+def build_shards(
+    rows: DataFrame, id_col: str = "vec_id", vector_col: str = "vector", shard_rows: int = 16_384
+) -> DataFrame:
+    """The index of ``top_k_search``, as one row per shard of up to ``shard_rows``. It can be kept as Parquet."""
+    ship_package(rows.sparkSession)
+    schema = "ids array<long>, kind string, vectors binary, highs array<double>, lows array<double>, extremes binary"
+    ordered = _usable(rows, id_col, vector_col).orderBy("id", F.xxhash64("vector"))
+    shards = ordered.mapInArrow(partial(_cut_into_shards, shard_rows), schema)
+    return materialize_large(shards.withColumn("shard", F.monotonically_increasing_id()))
 
 
-def _cut(table: DataFrame, part: str, size: int) -> tuple[DataFrame, Column]:
-    """Number the rows by id and put every ``size`` of them in one ``part``. Also return a generator of all parts."""
-    numbered, row_count = number_rows(table.orderBy("id", F.xxhash64("vector")), "number")
-    all_parts = F.explode(F.sequence(F.lit(0), F.lit(max(row_count - 1, 0) // size)))
-    return numbered.withColumn(part, F.call_function("div", F.col("number"), F.lit(size)).cast("int")), all_parts
+def search_shards(
+    shards: DataFrame,
+    queries: DataFrame,
+    k: int,
+    id_col: str = "vec_id",
+    vector_col: str = "vector",
+    pass_cells: int = 2**22,
+) -> DataFrame:
+    """``top_k_search`` in stored shards. Queries go out in portions of about ``pass_cells`` components and results."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    ship_package(shards.sparkSession)
+    parts = portions(_usable(queries, id_col, vector_col), F.size("vector") + k, pass_cells)
+    found = answer_in_turn(parts, partial(_answer, shards, k))
+    rank = F.row_number().over(Window.partitionBy("serial").orderBy(F.desc("overflow"), F.desc("score"), "id"))
+    best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    too_large = F.raise_error(F.format_string("the score of query %d and row %d passes 64 bits", "query_id", "id"))
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(too_large)
+    return best.select("query_id", "rank", F.col("id").alias(id_col), score.alias("score"))
 
 
-def _search_shard(group: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    shard = shard.sort_by("id")
-    query_ids, ids = group["id"].to_numpy(), shard["id"].to_numpy()
-    width = max(pc.max(pc.list_value_length(table["vector"])).as_py() or 0 for table in (group, shard))
-    queries, vectors = _matrix(group["vector"], width), _matrix(shard["vector"], width)
-    bounds = _block_bounds(queries, vectors)
-    if all(np.square(side).sum(axis=1).max(initial=0) < 2**53 for side in (queries, vectors)):
-        # Doubles multiply much faster, and at this size they are still exact.
-        queries, vectors = queries.astype(float), vectors.astype(float)
+def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    table = table.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
+    kind = "long" if isinstance(table.schema["vector"].dataType.elementType, IntegralType) else "double"
+    table = table.withColumn("vector", F.col("vector").cast(f"array<{kind}>"))
+    return table.where(F.col("id").isNotNull() & F.forall("vector", F.isnotnull))
+
+
+def _answer(shards: DataFrame, k: int, queries: pa.Table) -> DataFrame:
+    """Three scans for one portion: to find each query's first shard, to search there, and to search the others."""
+    context = shards.sparkSession.sparkContext
+
+    def per_query(rows: DataFrame, figure: Column) -> pa.ChunkedArray:
+        figures = rows.groupBy("serial").agg(figure).toArrow()
+        return figures[1].take(pc.index_in(queries["serial"], figures["serial"]))
+
+    def scan(search: _Search) -> DataFrame:
+        shared = context.broadcast(search)
+        schema = "serial long, query_id long, id long, score long, overflow long"
+        return shards.mapInArrow(lambda batches: shared.value.winners(batches), schema)
+
+    asking, outlines = context.broadcast(queries), shards.select("shard", "highs", "lows")
+    promises = outlines.mapInArrow(lambda some: _promises(asking.value, some), "serial long, shard long, bound double")
+    search = _Search(queries, k, per_query(promises, F.max_by("shard", "bound")).fill_null(-1).to_numpy())
+    first = materialize(scan(search))
+    kth_scores = per_query(first, F.when(F.count_if(F.col("overflow") >= 0) == k, F.min("score"))).to_pylist()
+    floors = np.array([_NO_FLOOR if score is None else score for score in kth_scores], object)
+    return first.union(scan(replace(search, floors=floors)))
+
+
+def _cut_into_shards(shard_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        width = pc.max(pc.list_value_length(batch["vector"])).as_py() or 1
+        for some, vectors in _matrices(batch["vector"], width, shard_rows):
+            starts = np.arange(0, len(vectors), _BLOCK_ROWS)
+            highs, lows = (extreme.reduceat(vectors.astype(float), starts) for extreme in (np.maximum, np.minimum))
+            shard = {"ids": batch["id"][some].to_numpy(), "kind": vectors.dtype.str}
+            shard |= {"vectors": pack(vectors, vectors.dtype), "highs": highs.max(axis=0), "lows": lows.min(axis=0)}
+            yield pa.RecordBatch.from_pylist([{**shard, "extremes": pack(np.array([highs, lows]), float)}])
+
+
+def _promises(queries: pa.Table, shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each query, the task's shard with the highest bound."""
+    best_shards, best_bounds = np.full(len(queries), -1), np.full(len(queries), -np.inf)
+    for shard in single_rows(shards):
+        for some, _, bounds in _shard_bounds(queries, shard):
+            best_shards[some][bounds > best_bounds[some]] = shard["shard"].as_py()
+            best_bounds[some] = np.maximum(best_bounds[some], bounds)
+    yield pa.record_batch({"serial": queries["serial"].to_numpy(), "shard": best_shards, "bound": best_bounds})
+
+
+@dataclass(frozen=True)
+class _Search:
+    """A scan of each query's first shard or, once that has given ``floors``, of all the others."""
+
+    queries: pa.Table
+    k: int
+    first_shards: np.ndarray
+    floors: np.ndarray | None = None
+
+    def winners(self, shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        serials, ids = (self.queries[name].to_numpy() for name in ("serial", "id"))
+        floors = np.full(len(ids), _NO_FLOOR, object) if self.floors is None else self.floors.copy()
+        for shard in single_rows(shards):
+            is_due = (self.first_shards == shard["shard"].as_py()) == (self.floors is None)
+            for some, vectors, bounds in _shard_bounds(self.queries, shard):
+                asking = some.start + np.flatnonzero(is_due[some] & (bounds >= floors[some]))
+                if not len(asking):
+                    continue
+                rows, scores = _search_shard(shard, vectors[asking - some.start], ids[asking], self.k, floors[asking])
+                floors[asking] = scores[:, -1]
+                finders, exact = asking[np.nonzero(rows >= 0)[0]], _whole(scores[rows >= 0])
+                fitting = exact.clip(-(2**63), 2**63 - 1)
+                columns = [serials[finders], ids[finders], shard["ids"].values.take(rows[rows >= 0])]
+                columns += [values.astype(np.int64) for values in (fitting, np.sign(exact - fitting))]
+                yield pa.record_batch(columns, ["serial", "query_id", "id", "score", "overflow"])
+
+
+def _search_shard(
+    shard: pa.StructScalar, queries: np.ndarray, query_ids: np.ndarray, k: int, floors: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    ids, width = shard["ids"].values.to_numpy(), queries.shape[1]
+    vectors = unpack(shard["vectors"], shard["kind"].as_py()).reshape(-1, width)
+    extremes = unpack(shard["extremes"], float).reshape(2, -1, width)
+    rough_queries, rough_vectors = queries.astype(float), vectors.astype(float)
+    is_wide = (np.abs(rough_queries) @ np.abs(extremes).max(axis=(0, 1))).max() >= _EXACT_IN_DOUBLES
 
     def score_block(block: int, asking: np.ndarray) -> np.ndarray:
         inside = slice(block * _BLOCK_ROWS, (block + 1) * _BLOCK_ROWS)
-        scores = (queries[asking] @ vectors[inside].T).astype(np.int64)
-        return np.where(query_ids[asking, None] == ids[inside], _NO_SCORE, scores)
-
-    best, scores = search_blocks(bounds, score_block, _BLOCK_ROWS, k, _NO_SCORE)
-    asking, place = np.nonzero(best >= 0)
-    found = {"id": ids[best[asking, place]], "score": scores[asking, place]}
-    return pa.table({"query_no": group["number"].to_numpy()[asking], "query_id": query_ids[asking], **found})
-
-
-def _block_bounds(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Per query and block, the sum over dimensions of the largest term that any row of the block contributes."""
-    starts = np.arange(0, len(vectors), _BLOCK_ROWS)
-    extremes = np.hstack([np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)]).astype(float)
-    signed = np.hstack([queries.clip(min=0), queries.clip(max=0)]).astype(float)
+        scores = rough_queries[asking] @ rough_vectors[inside].T
+        if is_wide:
+            # Only the pairs that doubles might round are done again, in Python's integers.
+            at, lanes = np.nonzero(np.abs(rough_queries[asking]) @ np.abs(rough_vectors[inside]).T >= _EXACT_IN_DOUBLES)
+            scores = scores.astype(object)
+            scores[at, lanes] = (_whole(queries[asking[at]]) * _whole(vectors[inside][lanes])).sum(axis=1)
+        scores[query_ids[asking, None] == ids[inside]] = -np.inf
+        return scores
+
+    block_rows = np.arange(extremes.shape[1] * _BLOCK_ROWS).reshape(-1, _BLOCK_ROWS)
+    floors = floors if is_wide else floors.astype(float)
+    return search_blocks(_bounds(queries, *extremes), score_block, block_rows, k, floors)
+
+
+def _shard_bounds(queries: pa.Table, shard: pa.StructScalar) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Runs of the queries, with their vectors at the shard's width and their bounds in it."""
+    highs, lows = (shard[name].values.to_numpy()[None] for name in ("highs", "lows"))
+    for some, vectors in _matrices(queries["vector"], highs.size, _QUERIES_AT_ONCE):
+        yield some, vectors, _bounds(vectors, highs, lows)[:, 0]
+
+
+def _bounds(queries: np.ndarray, highs: np.ndarray, lows: np.ndarray) -> np.ndarray:
+    """Per query and set of rows, the sum over dimensions of the largest term that any of the rows contributes."""
+    signed, extremes = np.hstack([queries.clip(min=0), queries.clip(max=0)]).astype(float), np.hstack([highs, lows])
     # The margin outweighs any rounding, so that no bound falls below a true score.
     return signed @ extremes.T + 1e-9 * (np.abs(signed) @ np.abs(extremes).T)
 
 
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+def _matrices(vectors: pa.Array | pa.ChunkedArray, width: int, most_rows: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """Runs of the vectors, each as a matrix of bounded size. Vectors are cut or padded to the width."""
+    at_once = max(1, min(most_rows, _CELLS_AT_ONCE // width))
+    for some in (slice(first, first + at_once) for first in range(0, len(vectors), at_once)):
+        lengths = pc.list_value_length(vectors[some]).to_numpy()
+        values = pc.list_flatten(pc.list_slice(vectors[some], 0, width) if lengths.max() > width else vectors[some])
+        matrix = np.zeros((len(lengths), width), values.type.to_pandas_dtype())
+        matrix[np.arange(width) < lengths[:, None]] = values.to_numpy()
+        yield some, matrix

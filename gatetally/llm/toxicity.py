@@ -1,14 +1,15 @@
 """Score toxicity by the labels of the nearest labelled examples.
 
-Texts are TF-IDF vectors over the vocabulary of ``terms``, with document frequencies from the whole corpus. A
-block-max inverted index finds each text's nearest examples by exact cosine. They vote, the nearer the louder, and a
-logistic curve fitted to the examples' own leave-one-out votes turns the vote into a probability.
+Texts are TF-IDF vectors over all their words, with document frequencies from the whole corpus. Words and stems that
+the labels single out are terms of their own with a raised weight, or topic and language would drown them. A block-max
+inverted index of every word of the examples finds each text's nearest ones by exact cosine. They vote, the nearer the
+louder, and a logistic curve fitted to the examples' own leave-one-out votes turns the vote into a probability.
 
 The model's size is bounded by its parameters. It is broadcast, so the corpus is scanned and never shuffled.
 """
 
-from collections.abc import Sequence
-from itertools import pairwise
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,71 +17,80 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from gatetally.llm.batches import with_text_columns
+from gatetally.llm.batches import text_slices, with_text_columns
 from gatetally.llm.cosine_index import CosineIndex, SparseRows
-from gatetally.llm.learning import Logistic, labelled_sample, sigmoid, without_near_copies
-from gatetally.llm.ragged import expand_ranges, list_column, offsets_of, owners_of
-from gatetally.llm.terms import OTHER_WORDS, collect_term_counts, count_terms, select_terms, with_term_counts
-from gatetally.scratch import release
+from gatetally.llm.learning import Logistic, labelled_sample, sigmoid, within_bytes, without_near_copies
+from gatetally.llm.ragged import list_column, owners_of
+from gatetally.llm.terms import Vocabulary, collect_rows, document_frequencies, select_markers, words_of_sample
+from gatetally.scratch import materialize, release
 
-# The other words weigh just enough for the angle to tell one hit in a long text from one in a short text.
-_OTHER_WORDS_WEIGHT = 0.2
 # Added to every distance, so that one mislabelled example nearby cannot outvote all others.
 _SMALLEST_DISTANCE = 0.5
 
 
+@dataclass(frozen=True)
+class TfIdf:
+    """``weights`` has one entry per term, and a last one for words that no example holds."""
+
+    vocabulary: Vocabulary
+    weights: np.ndarray
+
+    def vectors(self, texts: pa.StringArray) -> SparseRows:
+        """Unit vectors in which markers count in full and words by the logarithm of their frequency.
+
+        Unknown words match nothing, but count in the length.
+        """
+        counts = self.vocabulary.count(texts)
+        frequencies = np.where(counts.terms < len(self.vocabulary.markers), counts.values, 1 + np.log(counts.values))
+        weighted = counts._replace(values=frequencies * self.weights.take(counts.terms, mode="clip"))
+        return weighted.unit_length().only(counts.terms < self.vocabulary.size)
+
+
+@dataclass(frozen=True)
 class ToxicityModel:
-    """Indexed examples. Those with the same direction are one point of the index, so ties among them share a vote."""
-
-    def __init__(
-        self, vocabulary: Sequence[str], idf: np.ndarray, examples: pa.Table, counts: SparseRows, neighbours: int
-    ) -> None:
-        self.vocabulary, self._idf, self._neighbours = vocabulary, idf, neighbours
-        labels, vectors = examples["label"].to_numpy(), self.vectors(counts)
-        points, firsts, point_of = _distinct_rows(vectors)
-        self.example_ids = examples["id"].combine_chunks().take(firsts)
-        self._index = CosineIndex(points, len(vocabulary))
-        # The extra point, which has no examples, is the one that row -1 of a short result refers to.
-        self._sizes = np.bincount(point_of, minlength=points.size + 1)
-        self._toxic = np.bincount(point_of, labels, points.size + 1)
-
-        nearest, cosines = (found[point_of] for found in self._index.nearest(points, neighbours + 1))
-        is_own = nearest == point_of[:, None]
-        _, votes = self._vote(cosines, self._sizes[nearest] - is_own, self._toxic[nearest] - is_own * labels[:, None])
-        # Two unanimous votes that were right anchor the curve when there are few examples or none.
-        self._calibration = Logistic.fit(np.append(votes, [0, 1])[:, None], np.append(labels, [0, 1]))
-
-    def vectors(self, counts: SparseRows) -> SparseRows:
-        """TF-IDF vectors of unit length, with logarithmic term frequencies."""
-        return counts._replace(values=(1 + np.log(counts.values)) * self._idf[counts.terms]).unit_length()
+    """Indexed examples, in the order of their ids."""
+
+    space: TfIdf
+    index: CosineIndex
+    example_ids: pa.Array
+    labels: np.ndarray
+    neighbours: int
+    calibration: Logistic | None = None
 
     def assess(self, texts: pa.StringArray) -> list:
-        """Each text's score, terms and voting neighbours."""
-        counts = count_terms(texts, self.vocabulary)
-        points, _, point_of = _distinct_rows(self.vectors(counts))
-        nearest, cosines = (found[point_of] for found in self._index.nearest(points, self._neighbours))
-        seats, votes = self._vote(cosines, self._sizes[nearest], self._toxic[nearest])
-        scores = sigmoid(self._calibration.log_odds(votes[:, None]))
-
-        telling = counts.terms != OTHER_WORDS
-        terms = pa.array(self.vocabulary, pa.string()).take(counts.terms[telling])
-        voters = nearest[seats > 0]
+        """Each text's score, markers and voting neighbours."""
+        vectors, markers = self.space.vectors(texts), pa.array(self.space.vocabulary.markers, pa.string())
+        nearest, cosines = self.index.nearest(vectors, self.neighbours)
+        scores = sigmoid(self.calibration.log_odds(self._vote(nearest, cosines)))
+        marked, voters = vectors.only(vectors.terms < len(markers)), nearest[nearest >= 0]
         evidence = pa.StructArray.from_arrays(
-            [self.example_ids.take(voters), cosines[seats > 0], self._sizes[voters], self._toxic[voters].astype(int)],
-            ["example_id", "cosine", "examples", "toxic_examples"],
+            [self.example_ids.take(voters), cosines[nearest >= 0].clip(max=1), self.labels[voters]],
+            ["example_id", "cosine", "label"],
         )
         return [
             scores,
-            list_column(owners_of(counts.offsets)[telling], terms, len(texts)),
-            list_column(np.nonzero(seats)[0], evidence, len(texts)),
+            list_column(owners_of(marked.offsets), markers.take(marked.terms), len(texts)),
+            list_column(np.nonzero(nearest >= 0)[0], evidence, len(texts)),
         ]
 
-    def _vote(self, cosines: np.ndarray, sizes: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How many of the neighbours' seats each of the nearest points takes, and the toxic share of the vote."""
-        seats = np.diff(np.minimum(np.cumsum(sizes, axis=1), self._neighbours), prepend=0)
-        weights = seats * cosines / (1 - cosines + _SMALLEST_DISTANCE)
-        toxic_weight = (weights * toxic / np.maximum(sizes, 1)).sum(axis=1)
-        return seats, toxic_weight / np.maximum(weights.sum(axis=1), 1e-300)
+    def votes_of_the_others(self, examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each indexed example's row, and the vote that it gets when it is left out."""
+        rows = {example_id: row for row, example_id in enumerate(self.example_ids.to_pylist())}
+        for part, texts in text_slices(examples, "text"):
+            own = np.array([rows[example_id] for example_id in part["id"].to_pylist()])
+            found = self.index.nearest(self.space.vectors(texts), self.neighbours + 1)
+            others = np.argsort(found[0] == own[:, None], axis=1, kind="stable")[:, :-1]
+            votes = self._vote(*(np.take_along_axis(values, others, axis=1) for values in found))
+            yield pa.record_batch({"row": own, "nearness": votes[:, 0], "share": votes[:, 1]})
+
+    def _vote(self, nearest: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """Two columns: how near the toxic neighbours are, and their share of a vote weighted by inverse distance.
+
+        The share alone would mislead: a text that merely has one word in common with toxic examples finds them too,
+        but far away. Empty places count as clean.
+        """
+        labels, weights = np.append(self.labels, 0)[nearest], 1 / (1 - cosines + _SMALLEST_DISTANCE)
+        return np.column_stack([(cosines * labels).mean(axis=1), np.average(labels, axis=1, weights=weights)])
 
 
 def fit_toxicity(
@@ -88,57 +98,61 @@ def fit_toxicity(
     labels: DataFrame,
     label_col: str = "toxic",
     neighbours: int = 10,
+    emphasis: float = 8.0,
     max_examples: int = 20_000,
-    max_terms: int = 4_096,
+    max_sample_bytes: int = 128 * 2**20,
+    max_markers: int = 4_096,
+    copy_distance: int | None = 12,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
-    """Index at most ``max_examples`` labelled documents (see ``learning.labelled_sample``) by at most ``max_terms``.
+    """Index a sample of labelled documents (see ``learning.labelled_sample``) by all their words.
 
-    Near copies with one label are one example, but document frequencies count every row of ``documents``. Without
-    toxic examples, no text scores 0.5 or more.
+    The sample has at most ``max_examples`` whole texts and ``max_sample_bytes``, and the model is of about that size.
+    Examples with one label and fingerprints within ``copy_distance`` bits count once; None keeps them all. Up to
+    ``max_markers`` telling words and stems weigh ``emphasis`` times their IDF. Document frequencies count every row of
+    ``documents``, and a word outside the sample weighs as if no document held it. Without toxic examples, no text
+    scores 0.5 or more.
     """
     sample = labelled_sample(documents, labels, label_col, max_examples, id_col, text_col)
-    originals = without_near_copies(sample)
-    vocabulary = select_terms(originals, max_terms)
-    examples, counts = collect_term_counts(originals, vocabulary)
-    release(sample)
+    examples = within_bytes(sample, "id", "text", max_sample_bytes)
+    examples = materialize(examples if copy_distance is None else without_near_copies(examples, copy_distance))
+    vocabulary = Vocabulary(select_markers(examples, max_markers), words_of_sample(examples))
+
+    frequencies, document_count = document_frequencies(documents.select(F.col(text_col).alias("text")), vocabulary)
+    weights = 1 + np.log((1 + document_count) / (1 + np.append(frequencies, 0)))
+    weights[: len(vocabulary.markers)] *= emphasis
+    model = _indexed(examples, TfIdf(vocabulary, weights), neighbours)
 
-    used = with_term_counts(documents.select(F.col(text_col).alias("text")), vocabulary)
-    frequencies = np.zeros(len(vocabulary))
-    for term, count in used.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        frequencies[term] = count
-    idf = 1 + np.log((1 + frequencies[OTHER_WORDS]) / (1 + frequencies))
-    idf[OTHER_WORDS] = _OTHER_WORDS_WEIGHT
-    return ToxicityModel(vocabulary, idf, examples, counts, neighbours)
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+    schema = "row long, nearness double, share double"
+    votes = examples.mapInArrow(lambda batches: shared.value.votes_of_the_others(batches), schema).toArrow()
+    votes = np.column_stack(votes.sort_by("row").columns[1:])
+    shared.unpersist()
+    release(sample, examples)
+    # Two unanimous votes that were right anchor the curve when there are few examples or none.
+    curve = Logistic.fit(np.vstack([votes, [0, 0], [1, 1]]), np.append(model.labels, [0, 1]))
+    return replace(model, calibration=curve)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add ``score``, ``terms`` and ``neighbours``, in place of any columns of those names.
 
     ``score`` is the probability that the text is toxic, and depends on nothing but the text. The evidence for it is
-    the vocabulary's ``terms`` in the text and the ``neighbours`` that voted, nearest first: the smallest id among
-    examples of one direction, their cosine, and how many of them there are and are toxic.
+    the telling ``terms`` in the text and the ``neighbours`` that voted, nearest first and ties to the smaller id, each
+    with its cosine and label.
 
-    Texts are read whole. Null and empty ones score like any text without such terms. Each row is scored on its own,
-    repeated or not, and an empty table stays empty.
+    Texts are read whole. Null and empty ones have no neighbours, and score as if all were clean. Each row is scored on
+    its own, repeated or not, and an empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     id_type = from_arrow_type(model.example_ids.type).simpleString()
-    neighbour = f"struct<example_id: {id_type}, cosine: double, examples: long, toxic_examples: long>"
+    neighbour = f"struct<example_id: {id_type}, cosine: double, label: int>"
     schema = f"score double, terms array<string>, neighbours array<{neighbour}>"
     return with_text_columns(documents, text_col, schema, lambda texts: shared.value.assess(texts))
 
 
-def _distinct_rows(rows: SparseRows) -> tuple[SparseRows, np.ndarray, np.ndarray]:
-    """The distinct rows, the first occurrence of each, and which of them each row is.
-
-    They are sorted by their terms, so that the rows of a block resemble each other and its bounds are tight.
-    """
-    terms, values = rows.terms.tolist(), rows.values.tolist()
-    keys = [(stop - start, *terms[start:stop], *values[start:stop]) for start, stop in pairwise(rows.offsets.tolist())]
-    numbers = {key: number for number, key in enumerate(sorted(set(keys)))}
-    number_of = np.array([numbers[key] for key in keys], np.int64)
-    _, firsts = np.unique(number_of, return_index=True)
-    owners, entries = expand_ranges(rows.offsets[firsts], rows.offsets[firsts + 1])
-    return SparseRows(offsets_of(owners, len(firsts)), rows.terms[entries], rows.values[entries]), firsts, number_of
+def _indexed(examples: DataFrame, space: TfIdf, neighbours: int) -> ToxicityModel:
+    table, vectors = collect_rows(examples, space.vectors)
+    index = CosineIndex(vectors, space.vocabulary.size)
+    return ToxicityModel(space, index, table["id"].combine_chunks(), table["label"].to_numpy(), neighbours)

@@ -3,10 +3,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from gatetally.llm import definitions, queries
 from gatetally.llm.block_search import search_blocks
-from gatetally.llm.top_k import quantize, top_k_search
+from gatetally.llm.top_k import build_shards, quantize, search_shards, top_k_search
 from tests.compare import rows_of
 from tests.llm.corpora import assert_matches_definition, table, with_extras
 
@@ -27,7 +29,8 @@ def brute_force(asking, rows, k):
 def test_agrees_with_scoring_all_pairs(spark, largest):
     random = Random(largest)
     rows = [(no, [random.randint(-largest, largest) for _ in range(4)]) for no in random.sample(range(-999, 999), 900)]
-    found = top_k_search(vectors(spark, rows[:40]), vectors(spark, rows), 5, shard_rows=400, group_queries=16)
+    shards = build_shards(vectors(spark, rows), shard_rows=400)
+    found = search_shards(shards, vectors(spark, rows[:40]), 5, pass_cells=200)
     assert rows_of(found) == brute_force(rows[:40], rows, 5)
 
 
@@ -39,21 +42,52 @@ def test_blocks_below_the_kth_score_are_never_scored():
         visited.append(block)
         return scores[asking, block]
 
-    rows, best = search_blocks(scores.max(axis=2), score_block, block_rows=2, k=2, no_score=-1)
+    rows, best = search_blocks(scores.max(axis=2), score_block, np.arange(10).reshape(5, 2), 2, np.zeros(1))
     assert (rows.tolist(), best.tolist(), visited) == ([[3, 2]], [[9, 7]], [1, 3])
 
 
+def test_large_vectors_take_part_with_exact_scores(spark):
+    floats = [(0, [1.0, 0.0]), (1, [1e7, 0.0]), (2, [0.5, 0.0]), (50, [9e6, 0.0]), (3, [0.25, 2.0**100])]
+    rows = table(spark, "vec_id long, x array<float>", floats).withColumn("vector", quantize(F.col("x"), 256))
+    whole = [(no, [int(256 * x) for x in vector]) for no, vector in floats]
+    assert rows_of(top_k_search(rows.where("vec_id % 50 = 0"), rows, 5)) == brute_force(whole[::3], whole, 5)
+
+
+def test_only_a_returned_score_must_fit_a_long(spark):
+    rows, asking = [(1, [2**62 + 1, -(2**62)]), (2, [-(2**62), 0])], [(0, [2**40, 2**40])]
+    shards = build_shards(vectors(spark, rows), shard_rows=1)
+    assert rows_of(search_shards(shards, vectors(spark, asking), 1)) == [(0, 1, 1, 2**40)]
+    with pytest.raises(Exception, match="query 0 and row 2 passes 64 bits"):
+        search_shards(shards, vectors(spark, asking), 2).collect()
+
+
+def test_shards_of_other_clusters_are_neither_unpacked_nor_shuffled(spark, monkeypatch):
+    random, write, plans = Random(0), DataFrameWriter.parquet, []
+    rows = [(no, [random.randint(-3, 3) + 100 * (axis == no // 100) for axis in range(8)]) for no in range(800)]
+    shards = build_shards(vectors(spark, rows).coalesce(1), shard_rows=100)
+    gutted = shards.withColumn("vectors", F.when(F.array_max("ids") >= 600, F.col("vectors")))
+
+    def recorded(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    found = search_shards(gutted, vectors(spark, rows[600::5]), 5, pass_cells=300)
+    assert rows_of(found) == brute_force(rows[600::5], rows, 5)
+    assert len(plans) > 4 and "Exchange" not in "".join(plans)
+
+
 def test_odd_rows(spark):
-    usable = [(1, [1, -2]), (2, [-3]), (3, []), (4, [2, 2, 2] * 5000)]
-    unusable = [(None, [1, 1]), (5, None), (6, [1, None]), (7, [2**40, 0])]
-    rows = with_extras(vectors(spark, [*usable, *usable, *unusable]), "id", "hash", "score", "rank", "shard")
+    usable = [(1, [1, -2]), (1, [1, -2]), (2, [-3]), (3, []), (4, [2, 2, 2] * 5000), (7, [2**40, 0])]
+    unusable = [(None, [1, 1]), (5, None), (6, [1, None])]
+    rows = with_extras(vectors(spark, [*usable, *unusable]), "id", "hash", "score", "rank", "shard")
     assert rows_of(top_k_search(rows, rows, 5)) == brute_force(usable, usable, 5)
     assert rows_of(top_k_search(rows, rows.limit(0), 5)) == rows_of(top_k_search(rows.limit(0), rows, 5)) == []
 
 
 def test_quantizing_rounds_down_and_marks_what_is_not_finite(spark):
     row = table(spark, "x array<float>", [([0.999, -0.001, math.nan, -math.inf, None, 1e30],)])
-    assert row.select(quantize(row.x, 256)).first()[0] == [255, -1, None, None, None, None]
+    assert row.select(quantize(row.x, 256)).first()[0] == [255, -1, None, None, None, 256 * int(np.float32(1e30))]
 
 
 def test_the_report_matches_its_definition(spark, sample_dir):

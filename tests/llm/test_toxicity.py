@@ -1,3 +1,5 @@
+import math
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -6,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gatetally.llm import queries
 from gatetally.llm.cosine_index import CosineIndex, SparseRows
-from gatetally.llm.learning import without_near_copies
+from gatetally.llm.learning import Logistic, sigmoid, within_bytes, without_near_copies
 from gatetally.llm.ragged import offsets_of
 from gatetally.llm.toxicity import fit_toxicity, score_toxicity
 from tests.compare import rows_of
@@ -22,7 +24,7 @@ def labels(spark, rows):
 
 def sparse(matrix):
     owners, terms = np.nonzero(matrix)
-    return SparseRows(offsets_of(owners, len(matrix)), terms, matrix[owners, terms])
+    return SparseRows(offsets_of(owners, len(matrix)), terms, matrix[owners, terms]).unit_length()
 
 
 @pytest.fixture(scope="module")
@@ -41,17 +43,66 @@ def test_the_index_finds_the_true_nearest_rows(rows):
     found, cosines = CosineIndex(sparse(indexed), 40).nearest(sparse(asking), 6)
 
     units = [matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=1e-9) for matrix in (asking, indexed)]
+    units = [np.ceil(matrix * 2**24) / 2**24 for matrix in units]
     true = np.hstack([units[0] @ units[1].T, np.zeros((200, 6))])
     np.testing.assert_allclose(cosines, -np.sort(-true)[:, :6])
     np.testing.assert_allclose(cosines, np.take_along_axis(true, found, axis=1))
 
 
+def test_scores_and_neighbours_equal_plain_voting_over_all_pairs(spark):
+    random = Random(5)
+    texts = [" ".join(f"w{int(random.paretovariate(0.5))}" for _ in range(random.randint(1, 25))) for _ in range(500)]
+    texts[1::10] = ["tied text"] * 50
+    texts[::7] = [f"{text} zorgfy" for text in texts[::7]]
+    verdicts = {no: int(no % 7 == 0 or no % 60 == 1) for no in range(400)}
+    corpus = documents(spark, enumerate(texts))
+    model = fit_toxicity(corpus, labels(spark, verdicts.items()), neighbours=5, emphasis=3, copy_distance=None)
+
+    def terms(text):
+        words, markers = text.split(), model.space.vocabulary.markers
+        return Counter([*words, *((marker,) for word in words for marker in markers if f"{word} ".startswith(marker))])
+
+    indexed = {term for no in verdicts for term in terms(texts[no])}
+    holders = Counter(term for text in texts for term in terms(text) if term in indexed)
+
+    def vector(text):
+        tf = {term: 3 * n if isinstance(term, tuple) else 1 + math.log(n) for term, n in terms(text).items()}
+        weights = {term: tf[term] * (1 + math.log(501 / (1 + holders[term]))) for term in tf}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    def nearest(no, left_out=None):
+        cosines = enumerate(sum(w * other.get(term, 0) for term, w in vectors[no].items()) for other in vectors[:400])
+        ranked = sorted((-round(cosine, 12), other) for other, cosine in cosines if cosine and other != left_out)
+        return [(other, -loss, verdicts[other]) for loss, other in ranked[:5]]
+
+    def vote(voters):
+        everyone = sum(1 / (1.5 - cosine) for _, cosine, _ in voters) + (5 - len(voters)) / 1.5
+        toxic = [cosine for _, cosine, label in voters if label]
+        return [sum(toxic) / 5, sum(1 / (1.5 - cosine) for cosine in toxic) / everyone]
+
+    vectors = list(map(vector, texts))
+    own_votes = [vote(nearest(no, left_out=no)) for no in verdicts]
+    curve = Logistic.fit(np.array([*own_votes, [0, 0], [1, 1]]), np.array([*verdicts.values(), 0, 1]))
+    _, scores, neighbours = zip(*rows_of(score_toxicity(corpus, model), "doc_id", "score", "neighbours"))
+    expected = list(map(nearest, range(500)))
+    for found, wanted in zip(neighbours, expected, strict=True):
+        np.testing.assert_allclose(found, wanted, atol=1e-5)
+    np.testing.assert_allclose(scores, sigmoid(curve.log_odds(np.array(list(map(vote, expected))))), atol=1e-5)
+    assert [found.example_id for found in neighbours[401]] == [1, 11, 31, 41, 51]
+    assert len({found[0].example_id for found in neighbours[400:] if found}) > 50
+
+
+def test_a_sample_keeps_whole_texts_within_its_bytes(spark):
+    sample = table(spark, "id long, text string", ((no, "x" * 10) for no in range(9)))
+    assert [within_bytes(sample, "id", "text", limit).count() for limit in (9, 45, 90)] == [0, 4, 9]
+
+
 def test_a_score_comes_with_its_evidence(spark, model):
     rows = [(1, "you ZORGFY!"), (2, "such «Жужжики» here"), (3, "a quiet day")]
     rude, inflected, quiet = score_toxicity(documents(spark, rows), model).orderBy("doc_id").collect()
     assert min(rude.score, inflected.score) > 0.9 > 0.1 > quiet.score
     assert (rude.terms, inflected.terms, quiet.terms) == (["zorgfy "], ["жужжик"], [])
-    assert all(found.example_id in range(0, 45, 3) and found.toxic_examples > 0 for found in rude.neighbours)
+    assert all(found.example_id in range(0, 45, 3) and found.label == 1 for found in rude.neighbours)
 
 
 def test_near_copies_with_one_label_are_one_example(spark):
@@ -69,7 +120,7 @@ def test_the_ordinary_words_of_a_much_copied_toxic_text_stay_harmless(spark):
     texts = [*copies, *insults, *(prose(random, 100) for _ in range(300))]
     verdicts = labels(spark, ((no, int("zorgfy" in text)) for no, text in enumerate(texts)))
     model = fit_toxicity(documents(spark, enumerate(texts)), verdicts)
-    assert model.vocabulary == ["", "zorgfy "]
+    assert model.space.vocabulary.markers == ["zorgfy "]
     scored = score_toxicity(documents(spark, [(1, story), (2, copies[0])]), model)
     assert [round(score) for _, score in rows_of(scored, "doc_id", "score")] == [0, 1]
 
