@@ -1,7 +1,7 @@
 """Turn texts into SentencePiece ids and back, in Arrow batches and without a shuffle.
 
 The model file is read once, on the machine that starts the job, and broadcast. Its size is that of its vocabulary.
-In every batch, results of ``piece_codec`` are compared with those of the sentencepiece library, so a model whose
+Every result of ``piece_codec`` is compared with that of the sentencepiece library, so a model whose
 rules the codec does not follow, such as a unigram model, stops the job instead of giving other ids.
 """
 
@@ -22,32 +22,29 @@ from gatetally.shipping import ship_package
 _IDS_AT_ONCE = 2**20
 
 
-def encode_texts(
-    documents: DataFrame, model_path: str, text_col: str = "text", decode: bool = False, check_every: int = 16
-) -> DataFrame:
+def encode_texts(documents: DataFrame, model_path: str, text_col: str = "text", decode: bool = False) -> DataFrame:
     """Add ``ids``, and with ``decode`` the text ``decoded`` from them, in place of any columns of those names.
 
     There are no begin or end ids and no sampling. Every text is encoded whole, and a null or empty one has no ids.
-    Each row is encoded on its own, repeated or not, and an empty table stays empty. The first text of every batch
-    and every ``check_every``-th after it also go through the library; 1 checks all of them.
+    Each row is encoded on its own, repeated or not, and an empty table stays empty.
     """
     codec = _broadcast_codec(documents.sparkSession, model_path)
 
     def compute(batch: pa.StringArray) -> list:
         texts = batch.to_pylist()
-        ids = codec.value.encode(texts)
-        _require_equal(ids[::check_every].to_pylist(), codec.value.library.encode(texts[::check_every], num_threads=1))
-        return [ids, _checked_decode(codec.value, ids, check_every)] if decode else [ids]
+        ids, from_library = codec.value.encode(texts), codec.value.library.encode(texts, num_threads=1)
+        _require_equal(ids, pa.array(from_library, ids.type))
+        return [ids, _checked_decode(codec.value, ids, from_library)] if decode else [ids]
 
     schema = "ids array<int>, decoded string" if decode else "ids array<int>"
     return with_text_columns(documents, text_col, schema, compute)
 
 
-def decode_ids(rows: DataFrame, model_path: str, ids_col: str = "ids", check_every: int = 16) -> DataFrame:
+def decode_ids(rows: DataFrame, model_path: str, ids_col: str = "ids") -> DataFrame:
     """Add the text ``decoded`` from lists of ids, in place of any column of that name.
 
     A null or empty list spells the empty text, and null ids are skipped. Control ids spell nothing, bytes that are
-    no UTF-8 spell U+FFFD, and an id outside the vocabulary is an error. ``check_every`` is as in ``encode_texts``.
+    no UTF-8 spell U+FFFD, and an id outside the vocabulary is an error.
     """
     codec = _broadcast_codec(rows.sparkSession, model_path)
 
@@ -55,7 +52,7 @@ def decode_ids(rows: DataFrame, model_path: str, ids_col: str = "ids", check_eve
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
             for part in bounded_slices(np.diff(ids.offsets.to_numpy()), _IDS_AT_ONCE):
-                yield pa.array(_checked_decode(codec.value, ids[part], check_every), pa.string())
+                yield pa.array(_checked_decode(codec.value, ids[part], ids[part].to_pylist()), pa.string())
 
     return rows.withColumn("decoded", spell(F.coalesce(F.array_compact(F.col(ids_col).cast("array<int>")), F.array())))
 
@@ -65,12 +62,12 @@ def _broadcast_codec(spark: SparkSession, model_path: str) -> Broadcast:
     return spark.sparkContext.broadcast(PieceCodec(Path(model_path).read_bytes()))
 
 
-def _checked_decode(codec: PieceCodec, ids: pa.ListArray, check_every: int) -> list[str]:
+def _checked_decode(codec: PieceCodec, ids: pa.ListArray, as_lists: list[list[int]]) -> list[str]:
     texts = codec.decode(ids)
-    _require_equal(texts[::check_every], [codec.library.decode(some) or "" for some in ids[::check_every].to_pylist()])
+    _require_equal(texts, [codec.library.decode(some) or "" for some in as_lists])
     return texts
 
 
-def _require_equal(own: list, from_library: list) -> None:
+def _require_equal(own: list | pa.Array, from_library: list | pa.Array) -> None:
     if own != from_library:
         raise ValueError("the result differs from that of the sentencepiece library; is this a plain BPE model?")
