@@ -123,8 +123,8 @@ def _by_document(places: DataFrame) -> DataFrame:
 
 
 def _look_up(rows: DataFrame, smaller: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
-    """Join by hashing the smaller side, so that the rows are never sorted. It has unique keys but no bounded size."""
-    return rows.join(smaller.hint("shuffle_hash"), on, how)
+    """Join by sorting, which can spill. The smaller side has unique keys but no bounded size."""
+    return rows.join(smaller.hint("merge"), on, how)
 
 
 def _without_lines(text: Column, line_nos: Column) -> Column:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from gatetally.llm import archive, warc
+from gatetally.llm import archive, line_dedup, warc
 from gatetally.llm.quality import fit_text_classifier, score_quality
 from gatetally.llm.simhash import near_duplicate_groups
 from tests.builders import session_with
@@ -51,3 +51,17 @@ def test_a_hot_site_is_scored_in_many_tasks(corpus):
 def test_the_records_of_a_hot_payload_are_rebuilt_in_many_tasks(corpus, tmp_path):
     archive.write_archive(warc.page_records(corpus.toDF("page_id", "html", "url")), str(tmp_path / "archive"))
     assert largest_share_of_a_task(archive.read_archive(corpus.sparkSession, str(tmp_path / "archive"))) < 0.2
+
+
+def test_the_copies_of_a_hot_line_meet_their_original_in_many_tasks(corpus, monkeypatch):
+    find_repeats, tasks = line_dedup._exact_repeats, []
+
+    def recorded(lines, originals):
+        repeats = find_repeats(lines, originals)
+        tasks.extend(repeats.select(F.spark_partition_id()).toArrow()[0].to_pylist())
+        return repeats
+
+    monkeypatch.setattr(line_dedup, "_exact_repeats", recorded)
+    cleaned = line_dedup.remove_repeated_lines(corpus)
+    assert cleaned.where("lines_removed = 1").count() == 2 * (ROWS // 3 - 1)
+    assert len(tasks) == ROWS // 3 - 1 and max(map(tasks.count, set(tasks))) < 0.4 * len(tasks)
