@@ -2,9 +2,9 @@
 
 The benchmark's windows are indexed for Wu-Manber search and sent to the tasks, so the corpus is scanned and never
 shuffled. The benchmark is measured first: one that is too large for one index is searched for in several passes.
+Each reads the source and stores only its hits, which are merged and joined to the documents once.
 """
 
-import math
 from collections.abc import Iterator
 from uuid import uuid4
 
@@ -13,12 +13,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from gatetally.llm.batches import with_text_columns
+from gatetally.llm.passes import answer_in_turn, portions
 from gatetally.llm.ragged import count_pairs, expand_ranges, list_column, offsets_of
 from gatetally.llm.words import split_words
 from gatetally.llm.wu_manber import PatternSet
-from gatetally.scratch import materialize, release
+from gatetally.scratch import materialize
 
 
 def find_contamination(
@@ -43,21 +45,10 @@ def find_contamination(
     if window_words < 1:
         raise ValueError("a window has at least one word")
     items = benchmark.select("item_id", "text").where(F.col("text") != "").distinct()
-    passes = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / pass_bytes))
-    parts = [items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == part) for part in range(passes)]
-
-    found, stored = _search(documents, text_col, parts[0], window_words, "spans", "item_ids"), []
-    for part in parts[1:]:
-        # Storing each pass keeps one index at a time in a task's memory.
-        stored.append(materialize(found))
-        release(*stored[:-1])
-        spans, item_ids = (f"more_{uuid4().hex}" for _ in range(2))
-        merged = {
-            "spans": _merge_spans(F.concat("spans", spans)),
-            "item_ids": F.array_sort(F.array_union("item_ids", item_ids)),
-        }
-        found = _search(stored[-1], text_col, part, window_words, spans, item_ids)
-        found = found.withColumns(merged).drop(spans, item_ids)
+    first, *others = portions(items, F.octet_length("text"), pass_bytes)
+    found = _search(documents, text_col, first.toArrow(), window_words)
+    if others:
+        found = _with_hits(found, text_col, _hits(documents.select(text_col).toDF("text"), others, window_words))
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
     return found.withColumn("n_hit", n_hit)
 
@@ -113,15 +104,32 @@ class _WindowIndex:
                 yield starts[:, None] + np.arange(patterns.length), texts[owners], sources[entries]
 
 
-def _search(
-    documents: DataFrame, text_col: str, items: DataFrame, window_words: int, spans_col: str, item_ids_col: str
-) -> DataFrame:
-    index = documents.sparkSession.sparkContext.broadcast(_WindowIndex(items.toArrow(), window_words))
-    id_type = items.schema["item_id"].dataType.simpleString()
-    schema = f"n_words long, {spans_col} array<struct<start: long, stop: long>>, {item_ids_col} array<{id_type}>"
+def _search(documents: DataFrame, text_col: str, items: pa.Table, window_words: int) -> DataFrame:
+    index = documents.sparkSession.sparkContext.broadcast(_WindowIndex(items, window_words))
+    id_type = from_arrow_type(items["item_id"].type).simpleString()
+    schema = f"n_words long, spans array<struct<start: long, stop: long>>, item_ids array<{id_type}>"
     return with_text_columns(documents, text_col, schema, lambda texts: index.value.search(texts))
 
 
+def _hits(texts: DataFrame, parts: list[DataFrame], window_words: int) -> DataFrame:
+    """``(digest, spans, item_ids)`` of each distinct text that any of the parts of the benchmark hits."""
+
+    def answer(items: pa.Table) -> DataFrame:
+        found = _search(texts, "text", items, window_words).where(F.size("spans") > 0)
+        return found.select(F.sha2("text", 256).alias("digest"), "spans", "item_ids").dropDuplicates(["digest"])
+
+    gathered = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
+    return materialize(answer_in_turn(parts, answer).groupBy("digest").agg(*gathered))
+
+
+def _with_hits(found: DataFrame, text_col: str, hits: DataFrame) -> DataFrame:
+    rows = found.select(F.sha2(F.coalesce(text_col, F.lit("")), 256).alias("digest"), F.struct("*").alias("row"))
+    spans, item_ids = (F.concat(F.col("row")[name], F.coalesce(name, F.array())) for name in ("spans", "item_ids"))
+    merged = F.col("row").withField("spans", _merge_spans(spans))
+    merged = merged.withField("item_ids", F.array_sort(F.array_distinct(item_ids)))
+    return rows.join(hits, "digest", "left").select(merged.alias("row")).select("row.*")
+
+
 def _merge_spans(spans: Column) -> Column:
     """Join spans that overlap or touch. With starts and stops sorted apart, a gap is a start beyond the stop before."""
 

@@ -3,6 +3,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gatetally.llm import definitions, queries
 from gatetally.llm.decontamination import find_contamination
@@ -46,8 +47,14 @@ def test_shifts_skip_no_occurrence(length, alphabet):
 
 
 @pytest.mark.parametrize("pass_bytes", [150, 10**6], ids=["several passes", "one pass"])
-def test_agrees_with_trying_every_window_everywhere(spark, pass_bytes):
-    random = Random(0)
+def test_agrees_with_trying_every_window_everywhere(spark, pass_bytes, monkeypatch):
+    random, write, stored = Random(0), DataFrameWriter.parquet, set()
+
+    def recorded(writer, *arguments, **options):
+        stored.add(tuple(writer._df.columns))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
 
     def text(fewest, most):
         words = random.choices(["a", "A", "b", "é", "É", "7"], k=random.randint(fewest, most))
@@ -57,6 +64,8 @@ def test_agrees_with_trying_every_window_everywhere(spark, pass_bytes):
     rows = [(no, text(0, 40)) for no in range(200)]
     found = find_contamination(documents(spark, rows), benchmark(spark, items), 4, pass_bytes=pass_bytes)
     assert rows_of(found, *RESULT) == [brute_force(*row, items, 4) for row in rows]
+    # Only the benchmark and the hits are ever stored, never a document's text.
+    assert stored <= {("item_id", "text", "serial"), ("digest", "spans", "item_ids")}
 
 
 def test_odd_rows(spark):
