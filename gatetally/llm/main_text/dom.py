@@ -1,6 +1,7 @@
-"""Read pages into one table of their block-level nodes, in document order.
+"""Read pages into one table of their nodes, in document order.
 
-Leaves are blocks of text. Inline markup leaves no node, and neither does an element without visible text.
+Leaves are runs of text. An inline element has a node only if it is a custom element or its names hint at a peripheral
+role; it then cuts its block into several leaves. An element without visible text has none.
 """
 
 import re
@@ -26,6 +27,20 @@ HINT_WORDS = {
     "comments": "comment commentlist comments discussion feedback replies reply respond responses",
 }
 
+# Words that accompany a hint without changing its sense, as in "sidebar-wrapper".
+LAYOUT_WORDS = (
+    "area articles bar block bottom box btn button buttons col column container global icons inline inner item items "
+    "left link links list mobile module outer page panel posts primary reader right secondary section site slot sticky "
+    "stories thread top unit user wrap wrapper"
+).split()
+# Words that turn a class name into a statement about something else, as in "tag-search" or "has-sidebar".
+QUALIFIERS = "category has no tag topic with without".split()
+# Hint words that are hardly ever the subject of a passage.
+_NEVER_TOPICS = frozenset(
+    "ad ads adsbygoogle adslot advert adverts advertisement breadcrumb breadcrumbs comment commentlist comments footer "
+    "header nav navbar newsletter promo promoted replies respond sidebar signup sponsored subscribe".split()
+)
+
 # Classes of elements in the HTML standard.
 _BLOCKS = frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -59,15 +74,23 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 @dataclass(slots=True)
 class Node:
-    """The nodes after this one, up to ``end``, are its descendants. A page's root is its own parent."""
+    """The nodes after this one, up to ``end``, are its descendants. A page's root is its own parent.
+
+    ``hints`` has a bit for each role that the node's names state, and ``vague_hints`` for each that they mention but
+    may mean as a topic. A leaf has a ``text``, also ``raw`` with its white space, and ``continues`` a block or not.
+    """
 
     tag: str
     parent: int
     end: int = 0
+    inline: bool = False
     hints: int = 0
+    vague_hints: int = 0
     controls: int = 0
     link_chars: int = 0
     text: str = ""
+    raw: str = ""
+    continues: bool = False
 
 
 def read_pages(pages: Iterable[str]) -> list[Node]:
@@ -93,6 +116,7 @@ class _PageReader(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._run: list[str] = []
         self._link_chars = 0
+        self._block_has_text = False
 
     def read(self, html: str) -> None:
         # Python refuses to convert a number of thousands of digits.
@@ -120,10 +144,14 @@ class _PageReader(HTMLParser):
             return
 
         hidden = self._hidden or tag in _NO_PROSE or any(_hides(*attribute) for attribute in attrs)
-        has_node = tag in _BLOCKS and not hidden
+        names = tuple((name, value) for name, value in attrs if value and name in _HINT_ATTRIBUTES)
+        hints, vague_hints = _hints((("class", tag), *names) if "-" in tag else names)
+        # In program text, a class such as "comment" colours a token.
+        stands_out = ("-" in tag or (hints | vague_hints) & ~_HINT_BITS["content"]) and not self._in_program_text
+        has_node = bool(tag in _BLOCKS or stands_out) and not hidden
         if has_node:
-            names = " ".join(value for name, value in attrs if value and name in _HINT_ATTRIBUTES)
-            self._nodes.append(Node(tag, self._block, hints=_hints(names)))
+            self._end_run(ends_block=tag in _BLOCKS)
+            self._nodes.append(Node(tag, self._block, inline=tag not in _BLOCKS, hints=hints, vague_hints=vague_hints))
             self._block = len(self._nodes) - 1
         self._open.append(_OpenElement(tag, has_node, hidden))
         self._open_tags[tag] += 1
@@ -134,7 +162,8 @@ class _PageReader(HTMLParser):
                 self._end_run()
             return
         at = next(at for at in reversed(range(len(self._open))) if self._open[at].tag == tag)
-        if tag in _BLOCKS or not any(element.has_node for element in self._open[at:]):
+        holds_blocks = any(element.has_node and element.tag in _BLOCKS for element in self._open[at:])
+        if tag in _BLOCKS or self._open[at].has_node or not holds_blocks:
             while len(self._open) > at:
                 self._close_innermost()
         else:
@@ -155,9 +184,20 @@ class _PageReader(HTMLParser):
     def _hidden(self) -> bool:
         return self._open[-1].hidden
 
+    @property
+    def _in_program_text(self) -> bool:
+        return bool(self._open_tags["pre"] or self._open_tags["code"])
+
+    def _enclosing_tag(self, starting: str) -> str:
+        """The element that a start tag may end. An inline node can hold a ``div``, as adverts in a paragraph do."""
+        node = self._nodes[self._block]
+        while node.inline and starting != "div":
+            node = self._nodes[node.parent]
+        return self._open[-1].tag if self._hidden else node.tag
+
     def _end_implied_elements(self, tag: str) -> None:
         ended = ("p", *_ENDS.get(tag, ()))
-        while (self._open[-1].tag if self._hidden else self._nodes[self._block].tag) in ended:
+        while self._enclosing_tag(tag) in ended:
             self._close_innermost()
         if not self._hidden:
             self._end_run()
@@ -166,22 +206,26 @@ class _PageReader(HTMLParser):
         tag, has_node, _ = self._open.pop()
         self._open_tags[tag] -= 1
         if has_node:
-            self._end_run()
+            self._end_run(ends_block=tag in _BLOCKS)
             nodes, node = self._nodes, self._nodes[self._block]
             if nodes[-1] is node:
                 nodes[node.parent].controls += nodes.pop().controls
             elif nodes[-2] is node and nodes[-1].tag == "#text":
                 only_child = nodes.pop()
-                node.text, node.link_chars = only_child.text, only_child.link_chars
+                node.text, node.raw = only_child.text, only_child.raw
+                node.link_chars, node.continues = only_child.link_chars, only_child.continues
             node.end, self._block = len(nodes), node.parent
 
-    def _end_run(self) -> None:
-        """Make a leaf of the inline text since the last block boundary."""
-        if self._run:
-            if text := " ".join("".join(self._run).split()):
-                link_chars = min(self._link_chars, len(text))
-                self._nodes.append(Node("#text", self._block, len(self._nodes) + 1, link_chars=link_chars, text=text))
+    def _end_run(self, ends_block: bool = True) -> None:
+        """Make a leaf of the text since the last node. Inside a block, mere white space waits for the next leaf."""
+        raw = "".join(self._run)
+        if text := " ".join(raw.split()):
+            leaf = Node("#text", self._block, len(self._nodes) + 1, text=text, raw=raw, continues=self._block_has_text)
+            leaf.link_chars, self._block_has_text = min(self._link_chars, len(text)), True
+            self._nodes.append(leaf)
+        if text or ends_block:
             self._run, self._link_chars = [], 0
+        self._block_has_text &= not ends_block
 
 
 def _hides(name: str, value: str | None) -> bool:
@@ -189,7 +233,22 @@ def _hides(name: str, value: str | None) -> bool:
 
 
 @lru_cache(maxsize=4096)
-def _hints(names: str) -> int:
-    """One bit for each role of ``HINT_WORDS`` that some word of the names hints at."""
-    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", names) + _HINT_IN_COMPOUND.findall(names.lower())
-    return sum({_HINT_BITS.get(word.lower(), 0) for word in words})
+def _hints(attributes: tuple[tuple[str, str], ...]) -> tuple[int, int]:
+    """A node's ``hints`` and ``vague_hints``. Names such as "side-effects" are vague, and so is the id "discussion"."""
+    plain = vague = 0
+    for attribute, value in attributes:
+        for name in value.split() if attribute == "class" else [value]:
+            words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)]
+            bits = sum({_HINT_BITS.get(word, 0) for word in words + _HINT_IN_COMPOUND.findall(name.lower())})
+            if bits and _is_plain(attribute, words):
+                plain |= bits
+            else:
+                vague |= bits
+    return plain, vague & ~plain
+
+
+def _is_plain(attribute: str, words: list[str]) -> bool:
+    only_layout = all(word in _HINT_BITS or word in LAYOUT_WORDS for word in words)
+    if attribute in ("id", "aria-label"):
+        return only_layout and (len(words) > 1 or words[0] in _NEVER_TOPICS)
+    return only_layout or (words[0] not in QUALIFIERS and not _NEVER_TOPICS.isdisjoint(words))

@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatetally.llm.batches import text_slices, with_text_columns
+from gatetally.llm.learning import within_bytes
 from gatetally.llm.main_text.boosting import BoostedTrees
 from gatetally.llm.main_text.dom import Node, read_pages
-from gatetally.llm.main_text.features import Forest, node_features
+from gatetally.llm.main_text.features import Forest, node_features, shares_its_block
 from gatetally.llm.main_text.layouts import example_layouts
+from gatetally.scratch import materialize, release
 from gatetally.shipping import ship_package
 
 _BLOCK_SEPARATOR = "\n\n"
@@ -41,12 +43,19 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None, html_
     return with_text_columns(pages, html_col, "text string", extract, keep_text=False)
 
 
-def fit_extractor(labelled_pages: DataFrame, max_pages: int = _TRAINING_PAGES) -> BoostedTrees:
-    """Train on at most ``max_pages`` rows ``(html, main_text)``, chosen by a hash. Rows with a null are left out."""
+def fit_extractor(
+    labelled_pages: DataFrame, max_pages: int = _TRAINING_PAGES, max_bytes: int = 64 * 2**20
+) -> BoostedTrees:
+    """Train on rows ``(html, main_text)`` chosen by a hash: at most ``max_pages``, with at most ``max_bytes`` of html.
+
+    Rows with a null are left out.
+    """
     ship_package(labelled_pages.sparkSession)
     sample = labelled_pages.select("html", "main_text", F.xxhash64("html").alias("order")).dropna()
-    sample = sample.orderBy("order").limit(max_pages).repartition("order")
-    nodes = sample.mapInArrow(_labelled_nodes, "order long, is_main boolean, features array<float>").toArrow()
+    sample = materialize(sample.orderBy("order").limit(max_pages).repartition("order"))
+    schema = "order long, is_main boolean, features array<float>"
+    nodes = within_bytes(sample, "html", "html", max_bytes).mapInArrow(_labelled_nodes, schema).toArrow()
+    release(sample)
     if not len(nodes):
         raise ValueError("there are no labelled pages to learn from")
     order = pc.sort_indices(nodes["order"]).to_numpy()
@@ -82,19 +91,23 @@ def _main_texts(model: BoostedTrees, pages: pa.StringArray) -> list[list[str]]:
     nodes = read_pages(pages.to_pylist())
     forest = Forest(nodes)
     kept = decode(nodes, model.log_odds(node_features(nodes, forest)).tolist())
-    blocks: list[list[str]] = [[] for _ in range(len(pages))]
+    blocks: list[list[list[str]]] = [[] for _ in range(len(pages))]
     for node, page, is_kept in zip(nodes, forest.page.tolist(), kept):
-        if is_kept and node.text:
-            blocks[page].append(node.text)
-    return [[_BLOCK_SEPARATOR.join(texts) for texts in blocks]]
+        if node.text and not node.continues:
+            blocks[page].append([])
+        if node.text and is_kept:
+            blocks[page][-1].append(node.raw)
+    return [[_BLOCK_SEPARATOR.join(" ".join("".join(runs).split()) for runs in page if runs) for page in blocks]]
 
 
 def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, pages in text_slices(batches, "html"):
         nodes = read_pages(pages.to_pylist())
         forest = Forest(nodes)
-        main_blocks = [set(text.split(_BLOCK_SEPARATOR)) - {""} for text in part["main_text"].to_pylist()]
-        is_main = np.array([node.text in main_blocks[page] for node, page in zip(nodes, forest.page)])
+        main_texts = part["main_text"].to_pylist()
+        main_blocks = [set(text.split(_BLOCK_SEPARATOR)) - {""} for text in main_texts]
+        places = zip(nodes, forest.page, shares_its_block(nodes))
+        is_main = [node.text in (main_texts if shares else main_blocks)[page] for node, page, shares in places]
         features = pa.array(list(node_features(nodes, forest)), pa.list_(pa.float32()))
         yield pa.record_batch(
             {"order": part["order"].take(forest.page), "is_main": forest.below(is_main) > 0, "features": features}

@@ -7,6 +7,7 @@ from gatetally.llm.main_text.dom import HINT_WORDS, Node
 _TAGS_OF_KIND = {
     "article": "article",
     "main": "main",
+    "section": "section",
     "menu": "menu nav search",
     "header": "header",
     "footer": "footer",
@@ -58,11 +59,11 @@ class Forest:
 
 def node_features(nodes: list[Node], forest: Forest) -> np.ndarray:
     """One row per node. It depends on the node's own page alone."""
-    own = np.array([(len(n.text), n.link_chars, n.controls, n.hints, _KIND_OF_TAG.get(n.tag, -1)) for n in nodes])
-    chars, link_chars, controls, hint_bits, kinds = own.T
+    own = np.array([(len(n.text), n.link_chars, n.controls, _KIND_OF_TAG.get(n.tag, -1)) for n in nodes])
+    chars, link_chars, controls, kinds = own.T
     tags = {name: kinds == kind for kind, name in enumerate(_TAGS_OF_KIND)}
-    hints = {name: (hint_bits >> bit & 1) == 1 for bit, name in enumerate(HINT_WORDS)}
-    markers = [*tags.values(), *hints.values()]
+    hints, doubts = _weigh_hints(nodes, forest, chars, link_chars, controls, tags)
+    markers = [*tags.values(), *hints.values(), *doubts]
     columns = [
         *markers,
         *map(forest.above, markers),
@@ -74,6 +75,51 @@ def node_features(nodes: list[Node], forest: Forest) -> np.ndarray:
     return np.array(columns, np.float32).T
 
 
+def shares_its_block(nodes: list[Node]) -> np.ndarray:
+    """Whether a node is one of several leaves of a block."""
+    leaves = np.flatnonzero([bool(node.text) for node in nodes])
+    sharing = np.array([node.continues for node in nodes])
+    sharing[leaves[:-1]] |= sharing[leaves[1:]]
+    return sharing
+
+
+def _weigh_hints(
+    nodes: list[Node],
+    forest: Forest,
+    chars: np.ndarray,
+    link_chars: np.ndarray,
+    controls: np.ndarray,
+    tags: dict[str, np.ndarray],
+) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
+    """The roles that each node's names and shape agree on, and the signs by which a name was doubted."""
+    own = np.array([(n.hints, n.vague_hints, n.inline, "-" in n.tag, n.tag in ("article", "div", "li")) for n in nodes])
+    (plain, vague), (is_inline, is_custom, is_box) = own.T[:2], own.T[2:] == 1
+    bits = {name: 1 << bit for bit, name in enumerate(HINT_WORDS)}
+    is_heading = tags["headline"] | tags["heading"]
+
+    # A vague name is the topic of a passage: of plain prose that is a section or has a heading, and is no thread.
+    boxes = forest.below(is_box & (chars == 0)) - is_box
+    is_thread = (boxes > 1) & (boxes > 0.25 * forest.below(chars > 0))
+    is_prose = (_ratio(forest.below(link_chars), forest.below(chars)) < 0.4) & (forest.below(controls) == 0)
+    is_part = np.any([tags[kind] for kind in ("section", "prose", "list", "table", "figure")], axis=0)
+    is_passage = is_prose & ~is_thread & (is_part | (np.roll(is_heading, -1) & (chars == 0)))
+    is_topic = is_passage | is_heading | tags["article"] | tags["main"] | (plain & bits["content"] > 0)
+    roles = plain | vague * ~is_topic
+
+    # Among the words of a sentence or a heading, a name is mere styling unless it says advert.
+    in_sentence = is_inline & ((forest.below(shares_its_block(nodes)) > 0) | is_heading[forest.parent])
+    in_sentence &= (chars > 0) | tags["prose"][forest.parent] | is_heading[forest.parent]
+    roles = np.where(in_sentence & ~is_custom, plain & bits["advert"], roles)
+
+    # An article that follows the prose of another around it is a comment on that one.
+    depth = forest.above(tags["article"])
+    earlier = forest.before(chars * (depth == 1) * ~is_heading * (forest.above(tags["header"]) == 0))
+    is_reply = tags["article"] & (depth > 1) & (earlier > forest.above(earlier * tags["article"] * (depth == 1)))
+    roles |= bits["comments"] * (is_reply & (forest.below(tags["headline"]) == 0))
+    is_doubted = (plain | vague) & ~roles & ~bits["content"] > 0
+    return {name: roles & bit > 0 for name, bit in bits.items()}, [is_doubted, is_inline, in_sentence, is_reply]
+
+
 def _densities(forest: Forest, chars: np.ndarray, link_chars: np.ndarray, controls: np.ndarray) -> list[np.ndarray]:
     text, size, blocks = forest.below(chars), forest.end - forest.number, forest.below(chars > 0)
     link_density, page_share = _ratio(forest.below(link_chars), text), _ratio(text, text[forest.root])

@@ -1,7 +1,8 @@
 """The training set of the default model: common page layouts, filled with made-up words.
 
 The model never looks at words, only at structure, so these pages can stand in for hand-labelled ones. They range
-from semantic HTML through named ``div`` elements to markup without any hint.
+from semantic HTML through named ``div`` elements to markup without any hint. Names also mislead, as real ones do:
+articles carry the classes of their categories, and sections and headings the ids of their topics.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,10 +11,11 @@ from random import Random
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from gatetally.llm.main_text.dom import HINT_WORDS
+from gatetally.llm.main_text.dom import HINT_WORDS, LAYOUT_WORDS, QUALIFIERS
 from gatetally.shipping import ship_package
 
 _SEMANTIC_TAGS = {"content": "article", "menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
+_PERIPHERAL_ROLES = [role for role in HINT_WORDS if role != "content"]
 
 
 def example_layouts(spark: SparkSession, count: int, first_seed: int = 0) -> DataFrame:
@@ -61,15 +63,24 @@ class _Layout:
         head = self._some(0.85, lambda: self._main(self._random.choice(["h1", "h1", "h1", "h2"]), 14))
         if head and self._chance(0.25):
             head = self._box("header", head + self._some(0.4, lambda: self._main("p", 8)))
-        sections = [self._section() for _ in range(self._random.choice([1, 1, 1, 2, 4]))]
-        if self._chance(0.25):
-            sections = [_tag("section" if self._semantic else "div", section) for section in sections]
-        body = self._box("content", "".join(sections), "div") if self._chance(0.3) else "".join(sections)
+        section = self._boxed_section if self._chance(0.35) else self._section
+        sections = "".join(section() for _ in range(self._random.choice([1, 1, 1, 2, 4])))
+        body = self._box("content", sections, "div") if self._chance(0.3) else sections
+        if self._semantic and self._chance(0.12):
+            return _tag("article", head + body + self._main("p", self._longest_paragraph) + self._replies())
         return self._contained(head + body + self._inserts(0.12, self._footer, self._comments))
 
     def _contained(self, article: str) -> str:
+        if self._named and self._chance(0.2):
+            classes = self._several(3, lambda: f" {self._random.choice(QUALIFIERS)}-{self._hint()}")
+            return _tag("article" if self._chance(self._semantic) else "div", article, f"post{classes}")
         return self._box("content", article) if self._chance(0.85) else f"<hr>{article}"
 
+    def _boxed_section(self) -> str:
+        lead = self._some(0.3, self._section)
+        inner = self._some(0.8, lambda: self._main("h2", 5)) + self._section()
+        return lead + _tag("section" if self._semantic else "div", inner, anchor=self._topic(0.6 * self._semantic))
+
     def _section(self) -> str:
         paragraph = self._random.choice(["p"] * 8 + ["div"])
         parts = {
@@ -91,7 +102,13 @@ class _Layout:
         if self._chance(0.2):
             at = self._random.randrange(len(words))
             words[at : at + 3] = [_tag("a", " ".join(words[at : at + 3]))]
-        return _tag(tag, " ".join(words))
+        if self._chance(0.03):
+            at, role = self._random.randrange(len(words)), self._random.choice(_PERIPHERAL_ROLES)
+            if role == "advert":
+                words.insert(at + self._chance(0.5), self._inline(role, self._words(8)))
+            else:
+                words[at] = _tag(self._random.choice(["a", "span"]), words[at], self._hint(role))
+        return _tag(tag, " ".join(words), anchor=self._topic(0.3 if tag.startswith("h") else 0.02 * (tag == "p")))
 
     def _inserts(self, chance: float, *parts: Callable[[], str]) -> str:
         """Peripheral parts inside the article, where only their markup can give them away."""
@@ -120,9 +137,13 @@ class _Layout:
         return self._box("sidebar", heading + self._several(3, lambda: self._random.choice(parts)()))
 
     def _notice(self) -> str:
+        if self._chance(0.2):
+            return self._inline("notice", self._line(30)) + "<hr>"
         return self._box("notice", self._line(50) + self._some(0.5, lambda: self._link(2), lambda: "<button></button>"))
 
     def _advert(self) -> str:
+        if self._chance(0.25):
+            return self._inline("advert", self._line(20)) + "<hr>"
         return self._box("advert", self._link(12) if self._chance(0.3) else self._line(50))
 
     def _form(self) -> str:
@@ -138,13 +159,38 @@ class _Layout:
 
         return self._box("comments", self._some(0.6, lambda: _tag("h3", self._words(2))) + self._several(8, comment))
 
+    def _replies(self) -> str:
+        """Comments that nothing marks but their being articles inside the article."""
+
+        def reply() -> str:
+            author = self._some(0.5, lambda: _tag(self._random.choice(["footer", "h4", "p"]), self._words(3)))
+            return _tag("article", author + self._several(2, lambda: self._line(150)))
+
+        replies = self._several(8, reply)
+        return _tag("section", _tag("h2", self._words(2)) + replies) if self._chance(0.5) else replies
+
+    def _inline(self, role: str, inner: str) -> str:
+        if self._chance(0.3):
+            return _tag(f"{self._hint(role)}-{self._random.choice(LAYOUT_WORDS)}", inner)
+        return _tag(self._random.choice(["a", "ins", "span"]), inner, self._hint(role))
+
+    def _hint(self, role: str | None = None) -> str:
+        return self._random.choice(HINT_WORDS[role or self._random.choice(_PERIPHERAL_ROLES)].split())
+
+    def _topic(self, chance: float) -> str:
+        """An id that names what a part of the article is about, with a word that could be taken for a hint."""
+        return self._random.choice(["{}", "{}-other", "other-{}"]).format(self._hint()) if self._chance(chance) else ""
+
     def _box(self, role: str, inner: str, tag: str | None = None) -> str:
         """An element for a role, marked as this page marks things. While ``_named`` is None, it is marked somehow."""
         if not tag and role in _SEMANTIC_TAGS and self._chance(self._semantic):
             tag, named = _SEMANTIC_TAGS[role], self._chance(self._named or 0)
         else:
             tag, named = "div", self._named is None or self._chance(max(self._named, self._semantic))
-        return _tag(tag, self._nested(inner), self._random.choice(HINT_WORDS[role].split()) if named else "")
+        name = self._hint(role) if named else ""
+        if role != "content" and self._named and self._chance(0.15):
+            return _tag(tag, self._nested(inner), anchor=name)
+        return _tag(tag, self._nested(inner), name)
 
     def _nested(self, inner: str) -> str:
         return self._nested(_tag("div", inner)) if self._chance(0.25) else inner
@@ -177,5 +223,6 @@ class _Layout:
         return self._random.random() < probability
 
 
-def _tag(name: str, inner: str, classes: str = "") -> str:
-    return f'<{name} class="{classes}">{inner}</{name}>' if classes else f"<{name}>{inner}</{name}>"
+def _tag(name: str, inner: str, classes: str = "", anchor: str = "") -> str:
+    attributes = "".join(f' {key}="{value}"' for key, value in (("class", classes), ("id", anchor)) if value)
+    return f"<{name}{attributes}>{inner}</{name}>"

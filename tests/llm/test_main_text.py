@@ -38,6 +38,19 @@ PAGES = {
     "no container": f"<nav><ul>{LINKS}</ul></nav>{STORY}<footer>Printed in town</footer>",
 }
 
+FRAME = f"<nav><ul>{LINKS}</ul></nav>{{}}<footer>Printed in town</footer>"
+TOPICS = "side-effects social-impact legal-background discussion rail-transport related-work cookie-recipes feedback"
+TOPICS += " advertising-history searchEngines Head_of_state popular-culture ad-hoc-networks notice-periods consent"
+UNWANTED = [
+    '<ins class="adsbygoogle">Buy boots today</ins>',
+    '<span class="advert">Buy boots today</span>',
+    '<a class="sponsored-link" href="/boots">Buy <b>boots</b> today</a>',
+    '<cookie-banner class="cookie">We use cookies on this site.</cookie-banner>',
+    "<newsletter-box><p>Get our weekly letter by mail.</p></newsletter-box>",
+    "<amp-ad><div>Buy boots today</div></amp-ad>",
+    '<div id="div-gpt-ad-17">Buy boots today</div>',
+]
+
 
 def blocks(page):
     return [node.text for node in read_pages([page]) if node.text]
@@ -48,6 +61,43 @@ def test_handwritten_layouts_give_their_article(spark):
     assert dict(rows_of(extracted)) == dict.fromkeys(PAGES, f"Flood\n\n{FIRST}\n\n{SECOND}")
 
 
+def misread_pages(spark, articles, *expected):
+    pages = table(spark, "article string, html string", ((article, FRAME.format(article)) for article in articles))
+    return [row for row in rows_of(extract_main_text(pages)) if row[1] != "\n\n".join(expected)]
+
+
+def test_the_ids_of_topics_do_not_cost_article_text(spark):
+    parts = [
+        '<section id="{}"><h2>Outlook</h2><p>{}</p></section>',
+        '<div class="section" id="{}"><h3>Outlook</h3><p>{}</p></div>',
+        '<h2 id="{}">Outlook</h2><p>{}</p>',
+        '<h2><span id="{}">Outlook</span></h2><p>{}</p>',
+    ]
+    named = (part.format(topic, SECOND) for part, topic in product(parts, TOPICS.split()))
+    articles = (f"<article><h1>Flood</h1><p>{FIRST}</p>{part}</article>" for part in named)
+    assert misread_pages(spark, articles, "Flood", FIRST, "Outlook", SECOND) == []
+
+
+def test_the_classes_of_categories_and_of_styling_do_not_cost_article_text(spark):
+    story = STORY.replace("h1", "h2")
+    classes = ["category-social tag-search", "tag-ads", "category-cookies has-comments", "topic-legal"]
+    articles = [f'<{tag} class="post {names}">{story}</{tag}>' for tag, names in product(["article", "div"], classes)]
+    styles = ['<a class="related" href="/">{}</a>', '<span class="search">{}</span>', "<my-word>{}</my-word>"]
+    articles += [f"<article>{STORY.replace('ridg', style.format('ridg'))}</article>" for style in styles]
+    articles.append(f'<article><h1>Flood</h1><p>{FIRST}<pre><span class="comment">{SECOND}</span></pre></article>')
+    assert misread_pages(spark, articles, "Flood", FIRST, SECOND) == []
+
+
+def test_inline_adverts_custom_notices_and_unnamed_comments_go(spark):
+    articles = [f"<article><h1>Flood</h1><p>{FIRST}</p>{part}<p>{SECOND}</p></article>" for part in UNWANTED]
+    articles += [f"<article>{STORY.replace('Monday,', f'Monday, {part}')}</article>" for part in UNWANTED[:3]]
+    reply = f"<article><p>{OPINION}</p></article>"
+    replies = [reply, reply * 4, f"<section><h2>Letters</h2>{reply.replace('<p>', '<h4>Kim</h4><p>') * 2}</section>"]
+    replies.append(f'<section id="discussion">{reply.replace("article", "div") * 3}</section>')
+    articles += [f"<article>{STORY}{part}</article>" for part in replies]
+    assert misread_pages(spark, articles, "Flood", FIRST, SECOND) == []
+
+
 def test_held_out_layouts_are_nearly_all_exact(spark):
     extracted = rows_of(extract_main_text(example_layouts(spark, 400, first_seed=10**6)))
     assert np.mean([wanted == found for wanted, found in extracted]) > 0.9
