@@ -41,22 +41,39 @@ def near_duplicate_groups(
     repeated or null ids take part by their texts; a component without any id is named null. Other columns are
     ignored, and an empty table stays empty.
     """
-    fingerprints, firsts = _components(documents, shingle_words, max_distance, id_col, text_col)
-    return fingerprints.join(firsts, "fingerprint").select(
+    fingerprints = materialize(with_fingerprints(_keyed_texts(documents, id_col, text_col), shingle_words))
+    return fingerprints.join(_components(fingerprints, max_distance), "fingerprint").select(
         F.col("doc.id").alias(id_col), "fingerprint", F.col("first.id").alias("component_id")
     )
 
 
 def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    uncut: DataFrame | None = None,
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns: that with the smallest id.
 
     Null ids come last. Ties go by a hash of the text, and of rows with the same id and text one stays.
+
+    Removing repeated lines takes from a near copy just what it shares with its original. ``uncut`` may therefore hold
+    the documents as they were before. A document then also has the fingerprint of the text under its id there,
+    provided that this text holds all its lines.
     """
-    fingerprints, firsts = _components(documents, shingle_words, max_distance, id_col, text_col)
+    texts = _keyed_texts(documents, id_col, text_col)
+    if uncut is None:
+        fingerprints = materialize(with_fingerprints(texts, shingle_words))
+        firsts = _components(fingerprints, max_distance)
+    else:
+        fingerprints = _both_fingerprints(texts, _keyed_texts(uncut, id_col, text_col), shingle_words)
+        cut = fingerprints.dropna(subset="uncut")
+        both = fingerprints.drop("uncut").union(cut.drop("fingerprint"))
+        firsts = _components(both, max_distance, cut.select("fingerprint", "uncut"))
     release(fingerprints)
-    keepers = firsts.where(F.col("own_first") == F.col("first")).select(F.col("first").alias("doc"))
+    keepers = firsts.where(F.col("own_first") == F.col("first")).select(F.col("first").alias("doc")).distinct()
     return keyed_rows(documents, id_col, text_col).dropDuplicates(["doc"]).join(keepers, "doc").select("row.*")
 
 
@@ -90,16 +107,29 @@ def spanning_links(fingerprints: DataFrame, max_distance: int, tile_rows: int =
     return links
 
 
-def _components(
-    documents: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str
-) -> tuple[DataFrame, DataFrame]:
-    """``(doc, fingerprint)`` per row; and per fingerprint its ``own_first`` document and its component's ``first``."""
-    texts = documents.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
-    fingerprints = materialize(with_fingerprints(texts, shingle_words))
+def _keyed_texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return documents.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text"))
+
+
+def _both_fingerprints(texts: DataFrame, uncut_texts: DataFrame, shingle_words: int) -> DataFrame:
+    """A stored table ``(doc, fingerprint, uncut)``, where ``uncut`` is null unless it is known and differs."""
+    line_hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    now = with_fingerprints(texts.withColumn("lines", line_hashes), shingle_words)
+    before = with_fingerprints(uncut_texts.withColumn("lines", line_hashes), shingle_words)
+    before = before.groupBy("doc.id").agg(F.max(F.struct("fingerprint", "lines")).alias("before"))
+    # A text without words is what is left of any other, so it links none of them.
+    is_rest = (F.size(F.array_except("lines", "before.lines")) == 0) & (F.col("fingerprint") != 0)
+    uncut = F.when(is_rest, F.nullif("before.fingerprint", "fingerprint")).alias("uncut")
+    return materialize(now.join(before, F.col("doc.id") == F.col("id"), "left").select("doc", "fingerprint", uncut))
+
+
+def _components(fingerprints: DataFrame, max_distance: int, known_links: DataFrame | None = None) -> DataFrame:
+    """From ``(doc, fingerprint)``: per fingerprint its ``own_first`` document and its component's ``first``."""
     distinct = materialize(fingerprints.groupBy("fingerprint").agg(F.min("doc").alias("own_first")))
 
     links = spanning_links(distinct, max_distance)
-    roots = connected_components(links).withColumnRenamed("node", "fingerprint")
+    roots = connected_components(links if known_links is None else links.union(known_links))
+    roots = roots.withColumnRenamed("node", "fingerprint")
     release(links)
     rooted = distinct.join(roots, "fingerprint", "left")
     # Only linked fingerprints are grouped here; a root then adds its own first document.
@@ -107,7 +137,7 @@ def _components(
     firsts = members.join(distinct.toDF("root", "own_first"), "root")
     firsts = materialize(firsts.select("root", F.least("first", "own_first").alias("first")))
     named = rooted.withColumn("root", F.coalesce("root", "fingerprint")).join(firsts, "root", "left")
-    return fingerprints, named.withColumn("first", F.coalesce("first", "own_first"))
+    return named.withColumn("first", F.coalesce("first", "own_first"))
 
 
 def _fingerprint_texts(shingle_words: int, texts: pa.StringArray) -> list[np.ndarray]:
