@@ -22,13 +22,21 @@ from gatetally.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score 0.5 or more. Null and empty texts score like any text without toxic terms."""
+    """Drop the documents that score 0.5 or more.
+
+    Null and empty texts have no toxic neighbours, and long ones are scored whole. Neighbours at the same distance go by
+    id. Repeated rows get the same verdict, extra columns pass through, and an empty table stays empty.
+    """
     model = fit_toxicity(docs, training_labels(spark, sf_dir))
     return score_toxicity(_packed(docs), model).where(F.col("score") < 0.5).transform(_unpacked, docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines and update ``n_chars``. A document that loses all its lines goes; a blank one stays."""
+    """Remove repeated lines and update ``n_chars``. A document that loses all its lines goes.
+
+    Null and blank texts stay as they are, and long ones are read whole. Tied ids are ordered by a hash of the text, and
+    repeated rows get the same result. Extra columns pass through, and an empty table stays empty.
+    """
     cleaned = remove_repeated_lines(_packed(docs).withColumn("doc_id", F.col("others.doc_id")))
     cleaned = cleaned.where((F.col("lines_removed") == 0) | F.col("text").rlike(r"\S"))
     n_chars = F.when(F.col("lines_removed") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
@@ -36,18 +44,32 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group. Repeated rows are one group, and so are all blank texts."""
-    return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
+    """Keep the document with the smallest id of each SimHash group.
+
+    A document that has lost lines is also compared by its text in ``documents``, where a near copy still resembles its
+    original. All null and blank texts are one group, and so are repeated rows; long texts are read whole. Tied ids are
+    ordered by a hash of the text. Extra columns pass through, and an empty table stays empty.
+    """
+    uncut = read_corpus_table(spark, sf_dir, "documents")
+    return drop_near_duplicates(docs, shingle_words=4, max_distance=4, uncut=uncut)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item. Null and empty texts stay."""
+    """Drop the documents that hold ten consecutive words of a benchmark item.
+
+    Null and empty texts stay, and long ones are searched whole. Each row is judged on its own, so ties and repeats do
+    not matter. Extra columns pass through, and an empty table stays empty.
+    """
     found = find_contamination(_packed(docs), read_corpus_table(spark, sf_dir, "benchmark"), window_words=10)
     return found.where(F.col("n_hit") == 0).transform(_unpacked, docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace ``ids``, ``n_tokens`` and ``round_trips`` (the ids decode to the text, null counting as empty)."""
+    """Add or replace ``ids``, ``n_tokens`` and ``round_trips`` (the ids decode to the text, null counting as empty).
+
+    Null and empty texts have no ids, and long ones are encoded whole. Of merges with equal scores the leftmost goes
+    first. Repeated rows stay, other extra columns pass through, and an empty table stays empty.
+    """
     encoded = encode_texts(_packed(docs), piece_model_path(), decode=True)
     added = {
         "ids": F.col("ids"),
