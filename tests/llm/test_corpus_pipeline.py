@@ -11,6 +11,7 @@ from tests.compare import rows_of
 from tests.llm.corpora import prose, table, with_extras
 
 CLEAN = {no: prose(Random(no), 40) for no in range(100)} | {100: prose(Random(100), 50_000)}
+CLEAN[101] = "\n".join(prose(Random(2000 + no), 30) for no in range(400))
 LEAK = prose(Random(-1000), 15)
 FOOTER = "this page was printed from the town archive"
 # "zorgfy" is a made-up word that plays the part of an insult.
@@ -23,13 +24,14 @@ OTHERS = [
     (305, f"as the exam says: {LEAK}"),
     (306, None),
     (307, ""),
+    (308, CLEAN[101].rpartition("\n")[0] + "\nonly this last line is new"),
     (5, CLEAN[5]),
     (None, "without an id"),
 ]
 DROPPED_BY = {
     "toxicity": list(TOXIC),
     "line_dedup": [303],
-    "simhash_near_dedup": [5, 304, 307],
+    "simhash_near_dedup": [5, 304, 307, 308],
     "decontamination": [305],
     "sentencepiece": [],
 }

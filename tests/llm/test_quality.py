@@ -90,3 +90,29 @@ def test_held_out_documents_are_judged_well(spark, data_root):
     good, predicted = np.array(rows_of(held_out, "quality", "predicted")).T
     assert predicted[good == 1].mean() > 0.98
     assert predicted[good == 0].mean() < 0.05
+
+
+def test_priors_equal_the_best_linear_prediction_from_all_other_documents(spark, classifier):
+    random, rows = Random(2), []
+    for host, path in ((host, path) for host in range(6) for path in range(random.randint(1, 4))):
+        rate, size = host / 4 + 0.6 * (path % 2) - 0.4, random.randint(1, 20)
+        rows += [(0, text_of(random, random.random() < rate), str(host), str(path)) for _ in range(size)]
+    figures = rows_of(score(table(spark, SITES, rows), classifier).drop("doc_id"))
+    hosts, paths, own, host_priors, path_priors, _ = map(np.array, zip(*figures))
+    same_host = hosts[:, None] == hosts
+    levels = [np.eye(len(own)), same_host & (paths[:, None] == paths), same_host, np.ones(same_host.shape)]
+
+    # Each level's sum of squares is set equal to its expectation, from the documents up.
+    means, variances = [level / level.sum(axis=1) for level in levels], []
+    for contrast, (extra_squares, extra_rows) in zip(-np.diff(means, axis=0), [(0.25, 1), (0, 0), (0, 0)]):
+        shares = [np.trace(contrast @ level) for level in levels[: len(variances) + 1]]
+        excess = own @ contrast @ own + extra_squares - np.dot(shares[:-1], variances)
+        variances.append(excess / (shares[-1] + extra_rows))
+    assert min(variances) > 0
+
+    parts = [variance * level for variance, level in zip(variances, levels)]
+    for at in range(len(own)):
+        others = np.arange(len(own)) != at
+        weights = np.linalg.solve(sum(parts)[np.ix_(others, others)], own[others] - own.mean())
+        assert host_priors[at] == pytest.approx(own.mean() + parts[2][at, others] @ weights)
+        assert path_priors[at] == pytest.approx(own.mean() + (parts[1] + parts[2])[at, others] @ weights)

@@ -1,3 +1,4 @@
+import hashlib
 import zlib
 from collections import Counter
 
@@ -67,3 +68,25 @@ def test_the_report_describes_every_text(spark, sample_dir):
     report = queries.shuffled_shards(spark, sample_dir)
     expected = [(no, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for no, text in texts]
     assert rows_of(report.drop("shard", "slot")) == expected
+
+
+def plain_position(number, size, seed):
+    """The Feistel network with cycle walking, one number at a time."""
+    stream, half = hashlib.shake_128(str(seed).encode()).digest(64), 2
+    while half * half < size:
+        half *= 2
+    left, right = divmod(number, half)
+    for at in range(0, 64, 8):
+        mixed = (right + int.from_bytes(stream[at : at + 8], "little")) % 2**64
+        for shift, multiplier in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            mixed = (mixed ^ mixed >> shift) * multiplier % 2**64
+        left, right = right, left ^ mixed % half
+    position = right * half + left
+    return position if position < size else plain_position(position, size, seed)
+
+
+def test_places_equal_those_of_a_plain_feistel_network(spark):
+    ids = [no * no - 500 for no in range(300)]
+    placed = assign_shards(documents(spark, ((no, "text") for no in reversed(ids))), shards=7, seed=3)
+    expected = [(no, *divmod(plain_position(rank, 300, seed=3), 7)) for rank, no in enumerate(ids)]
+    assert rows_of(placed, "doc_id", "slot", "shard") == expected
