@@ -1,8 +1,13 @@
-"""Long numeric arrays as single binary values, which Spark stores and shuffles without visiting each element."""
+"""Long numeric arrays as compact binary values, which Spark stores and sends without visiting each element."""
+
+import pickle
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
 
 def pack(values: np.ndarray, kind: DTypeLike) -> bytes:
@@ -16,3 +21,25 @@ def unpack(packed: pa.BinaryScalar, kind: DTypeLike) -> np.ndarray:
     content = packed.as_buffer()
     planes = np.frombuffer(pa.decompress(content[8:], int.from_bytes(content[:8]), "zstd"), np.uint8)
     return np.stack(planes.reshape(np.dtype(kind).itemsize, -1), axis=1).view(kind).ravel()
+
+
+def broadcast_compressed(spark: SparkSession, value: object) -> Broadcast:
+    """A broadcast of a large value. Every executor keeps a copy on disk, which Spark does not compress."""
+    content = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(content, "zstd") as stream:
+        pickle.dump(value, stream)
+    return spark.sparkContext.broadcast(_Compressed(content.getvalue()))
+
+
+@dataclass(frozen=True)
+class _Compressed:
+    """Unpickles as the value that it holds."""
+
+    content: pa.Buffer
+
+    def __reduce__(self) -> tuple:
+        return _decompressed, (self.content,)
+
+
+def _decompressed(content: pa.Buffer) -> object:
+    return pickle.load(pa.CompressedInputStream(pa.BufferReader(content), "zstd"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gatetally.llm.batches import text_slices, with_text_columns
 from gatetally.llm.cosine_index import SparseRows
+from gatetally.llm.packing import broadcast_compressed
 from gatetally.llm.ragged import count_pairs, offsets_of, owners_of
 from gatetally.llm.words import hash_words, split_unicode_words
 from gatetally.scratch import materialize, release
@@ -111,7 +112,7 @@ def select_markers(examples: DataFrame, max_markers: int) -> list[str]:
 
 def collect_rows(examples: DataFrame, describe: Callable[[pa.StringArray], SparseRows]) -> tuple[pa.Table, SparseRows]:
     """The other columns of a bounded sample in id order, and the sparse rows that describe its texts."""
-    shared = examples.sparkSession.sparkContext.broadcast(describe)
+    shared = broadcast_compressed(examples.sparkSession, describe)
 
     def compute(texts: pa.StringArray) -> list[pa.Array]:
         offsets, terms, values = shared.value(texts)

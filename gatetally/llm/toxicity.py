@@ -9,20 +9,22 @@ The model's size is bounded by its parameters. It is broadcast, so the corpus is
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import DataType
 
 from gatetally.llm.batches import text_slices, with_text_columns
 from gatetally.llm.cosine_index import CosineIndex, SparseRows
 from gatetally.llm.learning import Logistic, labelled_sample, sigmoid, within_bytes, without_near_copies
+from gatetally.llm.packing import broadcast_compressed
 from gatetally.llm.ragged import list_column, owners_of
 from gatetally.llm.terms import Vocabulary, collect_rows, document_frequencies, select_markers, words_of_sample
-from gatetally.scratch import materialize, release
+from gatetally.scratch import prompt_shuffle_cleanup, scratch_scope, supersede
 
 # Added to every distance, so that one mislabelled example nearby cannot outvote all others.
 _SMALLEST_DISTANCE = 0.5
@@ -48,6 +50,16 @@ class TfIdf:
 
 @dataclass(frozen=True)
 class ToxicityModel:
+    """The broadcast index of the examples, and the curve from their votes to a probability."""
+
+    examples: Broadcast
+    calibration: Logistic
+    markers: list[str]
+    id_type: DataType
+
+
+@dataclass(frozen=True)
+class _Examples:
     """Indexed examples, in the order of their ids."""
 
     space: TfIdf
@@ -55,13 +67,12 @@ class ToxicityModel:
     example_ids: pa.Array
     labels: np.ndarray
     neighbours: int
-    calibration: Logistic | None = None
 
-    def assess(self, texts: pa.StringArray) -> list:
+    def assess(self, texts: pa.StringArray, calibration: Logistic) -> list:
         """Each text's score, markers and voting neighbours."""
         vectors, markers = self.space.vectors(texts), pa.array(self.space.vocabulary.markers, pa.string())
         nearest, cosines = self.index.nearest(vectors, self.neighbours)
-        scores = sigmoid(self.calibration.log_odds(self._vote(nearest, cosines)))
+        scores = sigmoid(calibration.log_odds(self._vote(nearest, cosines)))
         marked, voters = vectors.only(vectors.terms < len(markers)), nearest[nearest >= 0]
         evidence = pa.StructArray.from_arrays(
             [self.example_ids.take(voters), cosines[nearest >= 0].clip(max=1), self.labels[voters]],
@@ -114,25 +125,16 @@ def fit_toxicity(
     ``documents``, and a word outside the sample weighs as if no document held it. Without toxic examples, no text
     scores 0.5 or more.
     """
-    sample = labelled_sample(documents, labels, label_col, max_examples, id_col, text_col)
-    examples = within_bytes(sample, "id", "text", max_sample_bytes)
-    examples = materialize(examples if copy_distance is None else without_near_copies(examples, copy_distance))
-    vocabulary = Vocabulary(select_markers(examples, max_markers), words_of_sample(examples))
-
-    frequencies, document_count = document_frequencies(documents.select(F.col(text_col).alias("text")), vocabulary)
-    weights = 1 + np.log((1 + document_count) / (1 + np.append(frequencies, 0)))
-    weights[: len(vocabulary.markers)] *= emphasis
-    model = _indexed(examples, TfIdf(vocabulary, weights), neighbours)
+    with scratch_scope(documents.sparkSession), prompt_shuffle_cleanup(documents.sparkSession):
+        sample = labelled_sample(documents, labels, label_col, max_examples, id_col, text_col)
+        bounded = within_bytes(sample, "id", "text", max_sample_bytes)
+        examples = supersede(sample, bounded if copy_distance is None else without_near_copies(bounded, copy_distance))
+        vocabulary = Vocabulary(select_markers(examples, max_markers), words_of_sample(examples))
 
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    schema = "row long, nearness double, share double"
-    votes = examples.mapInArrow(lambda batches: shared.value.votes_of_the_others(batches), schema).toArrow()
-    votes = np.column_stack(votes.sort_by("row").columns[1:])
-    shared.unpersist()
-    release(sample, examples)
-    # Two unanimous votes that were right anchor the curve when there are few examples or none.
-    curve = Logistic.fit(np.vstack([votes, [0, 0], [1, 1]]), np.append(model.labels, [0, 1]))
-    return replace(model, calibration=curve)
+        frequencies, document_count = document_frequencies(documents.select(F.col(text_col).alias("text")), vocabulary)
+        weights = 1 + np.log((1 + document_count) / (1 + np.append(frequencies, 0)))
+        weights[: len(vocabulary.markers)] *= emphasis
+        return _calibrated_model(examples, TfIdf(vocabulary, weights), neighbours)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -145,14 +147,21 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "
     Texts are read whole. Null and empty ones have no neighbours, and score as if all were clean. Each row is scored on
     its own, repeated or not, and an empty table stays empty.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    id_type = from_arrow_type(model.example_ids.type).simpleString()
-    neighbour = f"struct<example_id: {id_type}, cosine: double, label: int>"
+    examples, calibration = model.examples, model.calibration
+    neighbour = f"struct<example_id: {model.id_type.simpleString()}, cosine: double, label: int>"
     schema = f"score double, terms array<string>, neighbours array<{neighbour}>"
-    return with_text_columns(documents, text_col, schema, lambda texts: shared.value.assess(texts))
+    return with_text_columns(documents, text_col, schema, lambda texts: examples.value.assess(texts, calibration))
 
 
-def _indexed(examples: DataFrame, space: TfIdf, neighbours: int) -> ToxicityModel:
-    table, vectors = collect_rows(examples, space.vectors)
+def _calibrated_model(sample: DataFrame, space: TfIdf, neighbours: int) -> ToxicityModel:
+    table, vectors = collect_rows(sample, space.vectors)
+    ids, labels = table["id"].combine_chunks(), table["label"].to_numpy()
     index = CosineIndex(vectors, space.vocabulary.size)
-    return ToxicityModel(space, index, table["id"].combine_chunks(), table["label"].to_numpy(), neighbours)
+    examples = broadcast_compressed(sample.sparkSession, _Examples(space, index, ids, labels, neighbours))
+
+    schema = "row long, nearness double, share double"
+    votes = sample.mapInArrow(lambda batches: examples.value.votes_of_the_others(batches), schema).toArrow()
+    votes = np.column_stack(votes.sort_by("row").columns[1:])
+    # Two unanimous votes that were right anchor the curve when there are few examples or none.
+    curve = Logistic.fit(np.vstack([votes, [0, 0], [1, 1]]), np.append(labels, [0, 1]))
+    return ToxicityModel(examples, curve, space.vocabulary.markers, sample.schema["id"].dataType)

@@ -59,7 +59,7 @@ def test_scores_and_neighbours_equal_plain_voting_over_all_pairs(spark):
     model = fit_toxicity(corpus, labels(spark, verdicts.items()), neighbours=5, emphasis=3, copy_distance=None)
 
     def terms(text):
-        words, markers = text.split(), model.space.vocabulary.markers
+        words, markers = text.split(), model.markers
         return Counter([*words, *((marker,) for word in words for marker in markers if f"{word} ".startswith(marker))])
 
     indexed = {term for no in verdicts for term in terms(texts[no])}
@@ -120,7 +120,7 @@ def test_the_ordinary_words_of_a_much_copied_toxic_text_stay_harmless(spark):
     texts = [*copies, *insults, *(prose(random, 100) for _ in range(300))]
     verdicts = labels(spark, ((no, int("zorgfy" in text)) for no, text in enumerate(texts)))
     model = fit_toxicity(documents(spark, enumerate(texts)), verdicts)
-    assert model.space.vocabulary.markers == ["zorgfy "]
+    assert model.markers == ["zorgfy "]
     scored = score_toxicity(documents(spark, [(1, story), (2, copies[0])]), model)
     assert [round(score) for _, score in rows_of(scored, "doc_id", "score")] == [0, 1]
 
