@@ -109,7 +109,7 @@ def _link_costs(moves: Moves) -> list[dict[int, float]]:
 
     # To have been away, the counter must have left the range that it covers and come back from outside it.
     was_away = np.all([((jump < 0) | (jump > advance)).any(axis=1) for jump in (out, back)], axis=0)
-    was_away &= ~(may_run_on[earlier] & may_run_on[later - 1])
+    was_away &= between(~may_run_on) > 0
     contrast = (np.minimum(np.abs(out), np.abs(back)) / np.maximum(np.abs(advance), moves.leeway[earlier])).max(axis=1)
     was_away &= moves.days[later - 1] - moves.days[earlier] <= np.where(contrast > 1, _REACH_DAYS, 1)
     is_spike = (skipped == 1) & (contrast > _SPIKE_CONTRAST)
