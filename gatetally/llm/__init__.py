@@ -11,6 +11,9 @@
 ``pieces``              SentencePiece ids, and the text that they spell
 ``sharding``            A reproducible shuffle into shards of equal row counts
 ``top_k``               Exact search for the largest inner products
+``lexical_search``      The best documents for text queries, by BM25
+``spelling``            Rare spellings grouped under the frequent words that they resemble
+``language_model``      The probability of each text under an interpolated n-gram model
 ======================  ==========================================================================
 
 ``queries`` applies each operator to the tables of a data folder. The rest of gatetally does not depend on this

@@ -1,8 +1,8 @@
 """Turn texts into SentencePiece ids and back, in Arrow batches and without a shuffle.
 
 The model file is read once, on the machine that starts the job, and broadcast. Its size is that of its vocabulary.
-Every result of ``piece_codec`` is compared with that of the sentencepiece library, so a model whose
-rules the codec does not follow, such as a unigram model, stops the job instead of giving other ids.
+Every result of ``piece_codec`` is compared with that of the sentencepiece library, so a model whose rules the codec
+does not follow, such as a unigram model, stops the job instead of giving other ids.
 """
 
 from collections.abc import Iterator

@@ -11,6 +11,8 @@ JOBS_THAT_SHUFFLE = [
     queries.archived_pages,
     queries.quality_scores,
     queries.nearest_vectors,
+    queries.language_scores,
+    queries.benchmark_matches,
     corpus_pipeline.run,
 ]
 
