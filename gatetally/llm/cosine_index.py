@@ -8,6 +8,7 @@ Weights are whole multiples of 2**-24. Their sums are then exact in any order, s
 rounding never puts a bound below a score.
 """
 
+from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -41,42 +42,47 @@ class SparseRows(NamedTuple):
 
     def only(self, kept: np.ndarray) -> "SparseRows":
         """The same rows with some of their entries."""
-        entries = np.flatnonzero(kept)
-        return SparseRows(np.searchsorted(entries, self.offsets), self.terms[entries], self.values[entries])
+        kept_before = np.cumulative_sum(kept, dtype=np.int32, include_initial=True)
+        return SparseRows(kept_before[self.offsets], self.terms[kept], self.values[kept])
+
+    def runs(self, length: int) -> Iterator[tuple[slice, "SparseRows"]]:
+        """The rows, ``length`` at a time."""
+        for first in range(0, self.size, length):
+            offsets = self.offsets[first : first + length + 1]
+            terms, values = (entries[offsets[0] : offsets[-1]] for entries in (self.terms, self.values))
+            yield slice(first, first + length), SparseRows(offsets - offsets[0], terms, values)
 
 
 class CosineIndex:
     """Rows and queries are results of ``unit_length``. Queries leave out the terms from ``term_count`` on."""
 
     def __init__(self, rows: SparseRows, term_count: int) -> None:
-        lengths = np.bincount(rows.terms, minlength=term_count)
+        lengths = np.zeros(term_count, np.int64)
+        np.add.at(lengths, rows.terms, 1)
         self._long_count = np.count_nonzero(lengths > max(rows.size / _LONG_LIST_ROWS, 1))
         self._columns = np.full(term_count, -1, np.int32)
         self._columns[np.argsort(-lengths, kind="stable")[: self._long_count]] = np.arange(self._long_count)
 
         # Rows with the same common terms go together, which keeps the maxima of the other terms low.
-        common = self._common_part(rows)
-        by_place = np.lexsort([np.arange(rows.size), *np.packbits(common > 0, axis=1).T[::-1]])
+        uses = np.zeros((rows.size, -(-self._long_count // 8)), np.uint8)
+        for run, some in rows.runs(_BLOCK_ROWS):
+            uses[run] = np.packbits(self._common_part(some) > 0, axis=1)
+        by_place = np.lexsort([np.arange(rows.size), *uses.T[::-1]])
+        places = np.argsort(by_place).astype(np.int32)
         self._block_rows = np.append(by_place, np.full(-rows.size % _BLOCK_ROWS, -1)).reshape(-1, _BLOCK_ROWS)
+
+        self._offsets, self._places, self._weights = self._short_lists(rows, places)
         self._blocks = np.zeros((*self._block_rows.shape, self._long_count), np.float32)
-        for block, members in zip(self._blocks, self._block_rows):
-            block[members >= 0] = common[members[members >= 0]]
+        for run, some in rows.runs(_BLOCK_ROWS):
+            self._blocks[np.divmod(places[run], _BLOCK_ROWS)] = self._common_part(some)
         self._maxima = self._blocks.max(axis=1)
 
-        rare = rows.only(self._columns[rows.terms] < 0)
-        order = np.argsort(rare.terms)
-        self._offsets = offsets_of(rare.terms[order], term_count)
-        self._places = np.repeat(np.argsort(by_place).astype(np.int32), np.diff(rare.offsets))[order]
-        self._weights = rare.values[order]
-
     def nearest(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Each query's ``k`` nearest rows and their cosines, ties to the smaller row. Row -1 fills up with cosine 0."""
         rows, cosines = np.zeros((queries.size, k), np.int64), np.zeros((queries.size, k))
         at_once = max(1, _CELLS_AT_ONCE // max(self._block_rows.size, self._long_count, 1))
-        for first in range(0, queries.size, at_once):
-            offsets = queries.offsets[first : first + at_once + 1]
-            some = SparseRows(offsets - offsets[0], *(values[offsets[0] : offsets[-1]] for values in queries[1:]))
-            rows[first : first + at_once], cosines[first : first + at_once] = self._search(some, k)
+        for run, some in queries.runs(at_once):
+            rows[run], cosines[run] = self._search(some, k)
         return rows, cosines * (rows >= 0)
 
     def _search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,6 +94,12 @@ class CosineIndex:
         bounds = partial.max(axis=2) + common @ self._maxima.T
         return search_blocks(bounds, score_block, self._block_rows, k, floors=np.full(queries.size, _STEP**2))
 
+    def _short_lists(self, rows: SparseRows, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rare = rows.only((self._columns < 0)[rows.terms])
+        order = np.argsort(rare.terms).astype(np.int32)
+        offsets = offsets_of(rare.terms[order], len(self._columns))
+        return offsets, np.repeat(places, np.diff(rare.offsets))[order], rare.values[order]
+
     def _common_part(self, rows: SparseRows) -> np.ndarray:
         common = rows.only(self._columns[rows.terms] >= 0)
         matrix = np.zeros((rows.size, self._long_count), np.float32)

@@ -27,7 +27,7 @@ def broadcast_compressed(spark: SparkSession, value: object) -> Broadcast:
     """A broadcast of a large value. Every executor keeps a copy on disk, which Spark does not compress."""
     content = pa.BufferOutputStream()
     with pa.CompressedOutputStream(content, "zstd") as stream:
-        pickle.dump(value, stream)
+        pickle.dump(value, stream, pickle.HIGHEST_PROTOCOL)
     return spark.sparkContext.broadcast(_Compressed(content.getvalue()))
 
 

@@ -120,9 +120,15 @@ def collect_rows(examples: DataFrame, describe: Callable[[pa.StringArray], Spars
         return [pa.ListArray.from_arrays(offsets.astype(np.int32), column) for column in columns]
 
     described = with_text_columns(examples, "text", "terms array<int>, values array<float>", compute, keep_text=False)
-    table, names = described.toArrow().sort_by("id"), ["terms", "values"]
-    offsets = np.cumsum([0, *pc.list_value_length(table["terms"]).to_pylist()])
-    return table.drop_columns(names), SparseRows(offsets, *(pc.list_flatten(table[name]).to_numpy() for name in names))
+    table, names = described.toArrow(), {"terms": np.int32, "values": np.float32}
+    order = pc.sort_indices(table["id"]).to_numpy()
+    offsets = np.cumsum([0, *pc.list_value_length(table["terms"]).take(order).to_pylist()])
+    # Row by row, because sorting the table would hold several copies of it at once.
+    entries = (
+        np.concatenate([np.empty(0, kind), *(table[name][row].values.to_numpy() for row in order)])
+        for name, kind in names.items()
+    )
+    return table.drop_columns(list(names)).take(order), SparseRows(offsets, *entries)
 
 
 def _significant_terms(examples: DataFrame, max_terms: int) -> list[str]:

@@ -156,6 +156,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "
 def _calibrated_model(sample: DataFrame, space: TfIdf, neighbours: int) -> ToxicityModel:
     table, vectors = collect_rows(sample, space.vectors)
     ids, labels = table["id"].combine_chunks(), table["label"].to_numpy()
+    pa.default_memory_pool().release_unused()
     index = CosineIndex(vectors, space.vocabulary.size)
     examples = broadcast_compressed(sample.sparkSession, _Examples(space, index, ids, labels, neighbours))
 
