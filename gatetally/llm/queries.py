@@ -54,15 +54,13 @@ def piece_model_path(tokenizer_dir: str | None = None) -> str:
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of equal row counts, with the size and checksum of its text."""
-    placed = assign_shards(read_corpus_table(spark, data_dir, "documents"), shards=8)
-    return placed.fillna("", "text").select(
-        "doc_id",
-        (F.octet_length("text").cast("long") + 1).alias("size"),
-        F.crc32("text").alias("text_crc32"),
-        F.lit("rows").alias("law"),
-        "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
+    # Places follow from the ids, so the texts are measured first and stay out of the sort.
+    documents = read_corpus_table(spark, data_dir, "documents").fillna("", "text")
+    measured = documents.select(
+        "doc_id", (F.octet_length("text").cast("long") + 1).alias("size"), F.crc32("text").alias("text_crc32")
+    )
+    return assign_shards(measured, shards=8).select(
+        *measured.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
 
