@@ -15,7 +15,7 @@ from gatetally.operators.numbering import with_unused_ids
 from gatetally.scratch import materialize
 from gatetally.session import run_together
 from gatetally.sources.store import Table, TableStore
-from gatetally.sources.views import View
+from gatetally.sources.views import Views
 
 STATIONS = Table("stations", schemas.STATIONS)
 DEVICES = Table("devices", schemas.DEVICES)
@@ -68,23 +68,20 @@ class Warehouse(TableStore):
         The namespace is created if it is absent. It goes on record, so the names follow every later commit by any
         session with the same catalog. Publishing again changes nothing, and names that mean something else are refused.
         """
-        for view in self._views(namespace):
-            view.check_name()
+        self._views(namespace).check_names()
         if namespace not in self.notes.get("namespaces", []):
             self.notes.setdefault("namespaces", []).append(namespace)
             self.commit()
-        for view in self._views(namespace):
-            view.create()
+        self._views(namespace).create()
 
     def refresh_views(self) -> None:
-        """Bring the published names up to date. Stations and devices go first, so that no reference leads nowhere."""
+        """Bring the published names up to date. Those of one namespace change together or not at all."""
         for namespace in self.notes.get("namespaces", []):
-            for view in self._views(namespace):
-                view.refresh()
+            self._views(namespace).refresh()
 
-    def _views(self, namespace: str) -> list[View]:
+    def _views(self, namespace: str) -> Views:
         committed = TableStore(self.spark, self.root)
-        return [View(committed, table, namespace, name) for name, table in PUBLISHED_NAMES.items()]
+        return Views(committed, namespace, PUBLISHED_NAMES)
 
     def adopt(self, tables: Mapping[str, DataFrame]) -> None:
         """Start a new warehouse from copies of main tables that were filled elsewhere, given by name."""

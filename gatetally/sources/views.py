@@ -1,65 +1,94 @@
 """Names in Spark's catalog for the tables of a store, so that plain SQL sees their current rows and no others.
 
 Each name is a view over an external Parquet table, ``NAME_editions``, whose partitions are the folders that the view
-has ever shown. The view lists the current ones. Its filter touches only partition columns, so other folders are never
-opened, and a reader's own filter on the date prunes as usual. One ``ALTER VIEW`` switches all folders at once.
+has ever shown. All names look up their current folders in the single row of the view ``current_editions``, so one
+``ALTER VIEW`` moves them on together. That row is constant and the filter touches only partition columns, so other
+folders are never opened, and a reader's own filter on the date prunes as usual.
 """
 
+from collections.abc import Mapping
 from hashlib import sha1
 
 from gatetally.sources.filesystem import FileSystem
 from gatetally.sources.store import Table, TableStore
 
 _SOURCE, _SHOWN = "gatetally.source", "gatetally.shown"
+_CURRENT = "current_editions"
 
 
-class View:
-    """The name ``namespace.name`` for a table as ``store`` has it."""
+class Views:
+    """Names in a namespace for some tables as ``store`` has them."""
 
-    def __init__(self, store: TableStore, table: Table, namespace: str, name: str) -> None:
-        self._spark, self._table, self._folders = store.spark, table, store.folders(table)
+    def __init__(self, store: TableStore, namespace: str, tables: Mapping[str, Table]) -> None:
+        self._spark, self._tables = store.spark, tables
+        self._folders = {name: store.folders(table) for name, table in tables.items()}
         self._namespace = ".".join(map(_quoted, namespace.split(".")))
-        self._name, self._editions = (f"{self._namespace}.{_quoted(name + end)}" for end in ("", "_editions"))
-        self._source = FileSystem(store.spark, store.root).qualified(f"{store.root}/{table.name}")
-        self._partition_columns = ["write", table.partition_by] if table.partition_by else ["write"]
+        self._source = FileSystem(store.spark, store.root).qualified(store.root)
+        self._mark = f"TBLPROPERTIES ('{_SOURCE}' = {sql_text(self._source)})"
+        self._current = self._full_name(_CURRENT)
 
-    def check_name(self) -> None:
-        """Raise FileExistsError if the catalog uses the name for anything but this table."""
-        for name in (self._name, self._editions):
+    def check_names(self) -> None:
+        """Raise FileExistsError if the catalog uses one of the names for anything but this store."""
+        for name in (self._current, *map(self._full_name, self._tables), *map(self._editions, self._tables)):
             if self._spark.catalog.tableExists(name) and self._properties(name).get(_SOURCE) != self._source:
                 raise FileExistsError(f"{name} exists and does not show {self._source}")
 
     def create(self) -> None:
-        """Declare whatever is absent, then refresh."""
+        """Declare whatever is absent, and show the current folders."""
         self._spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace}")
-        mark = f"TBLPROPERTIES ('{_SOURCE}' = {sql_text(self._source)})"
-        self._spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._editions} ({self._table.schema.toDDL()}, write STRING) USING parquet"
-            f" PARTITIONED BY ({', '.join(self._partition_columns)}) LOCATION {sql_text(self._source)} {mark}"
-        )
-        if not self._spark.catalog.tableExists(self._name):
-            self._show(f"CREATE VIEW {self._name} {mark}")
+        for name in self._tables:
+            self._declare_editions(name)
+            self._add_partitions(name)
+        self._spark.sql(f"CREATE VIEW IF NOT EXISTS {self._current} {self._mark} AS {self._listing()}")
         self.refresh()
+        for name in self._tables:
+            self._declare_view(name)
 
     def refresh(self) -> None:
-        """Show the current folders. A view that does so already, or that this catalog lacks, is left alone."""
-        properties = self._properties(self._name)
-        if properties.get(_SOURCE) == self._source and properties.get(_SHOWN) != self._digest():
-            self._show(f"ALTER VIEW {self._name}")
-
-    def _show(self, statement: str) -> None:
-        is_current = "false"
-        if self._folders:
-            partitions = " ".join(f"PARTITION ({_partition_values(folder)})" for folder in self._folders)
-            self._spark.sql(f"ALTER TABLE {self._editions} ADD IF NOT EXISTS {partitions}")
-            folder = " || '/' || ".join(f"'{name}=' || {name}" for name in self._partition_columns)
-            is_current = f"({folder}) IN ({', '.join(map(sql_text, self._folders))})"
-        columns = ", ".join(map(_quoted, self._table.schema.names))
-        self._spark.sql(f"{statement} AS SELECT {columns} FROM {self._editions} WHERE {is_current}")
-        self._spark.sql(f"ALTER VIEW {self._name} SET TBLPROPERTIES ('{_SHOWN}' = '{self._digest()}')")
-
-    def _digest(self) -> str:
-        return sha1("\n".join(self._folders).encode()).hexdigest()
+        """Show the current folders. Names that do so already, or that this catalog lacks, are left alone."""
+        properties, digest = self._properties(self._current), sha1(self._listing().encode()).hexdigest()
+        if properties.get(_SOURCE) != self._source or properties.get(_SHOWN) == digest:
+            return
+        for name in self._tables:
+            self._add_partitions(name)
+        self._spark.sql(f"ALTER VIEW {self._current} AS {self._listing()}")
+        self._spark.sql(f"ALTER VIEW {self._current} SET TBLPROPERTIES ('{_SHOWN}' = '{digest}')")
+
+    def _declare_editions(self, name: str) -> None:
+        table = self._tables[name]
+        columns, partitioning = f"{table.schema.toDDL()}, write STRING", ", ".join(_partition_columns(table))
+        location = sql_text(f"{self._source}/{table.name}")
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._editions(name)} ({columns}) USING parquet"
+            f" PARTITIONED BY ({partitioning}) LOCATION {location} {self._mark}"
+        )
+
+    def _declare_view(self, name: str) -> None:
+        table = self._tables[name]
+        columns = ", ".join(map(_quoted, table.schema.names))
+        folder = " || '/' || ".join(f"'{column}=' || {column}" for column in _partition_columns(table))
+        is_current = f"array_contains((SELECT {_quoted(name)} FROM {self._current}), {folder})"
+        self._spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {self._full_name(name)} {self._mark}"
+            f" AS SELECT {columns} FROM {self._editions(name)} WHERE {is_current}"
+        )
+
+    def _add_partitions(self, name: str) -> None:
+        if self._folders[name] and self._properties(self._editions(name)).get(_SOURCE) == self._source:
+            partitions = " ".join(f"PARTITION ({_partition_values(folder)})" for folder in self._folders[name])
+            self._spark.sql(f"ALTER TABLE {self._editions(name)} ADD IF NOT EXISTS {partitions}")
+
+    def _listing(self) -> str:
+        """The query for one row that holds each name's current folders."""
+        lists = {name: ", ".join(map(sql_text, folders)) for name, folders in self._folders.items()}
+        columns = (f"CAST(array({folders}) AS ARRAY<STRING>) AS {_quoted(name)}" for name, folders in lists.items())
+        return f"SELECT {', '.join(columns)}"
+
+    def _full_name(self, name: str) -> str:
+        return f"{self._namespace}.{_quoted(name)}"
+
+    def _editions(self, name: str) -> str:
+        return self._full_name(f"{name}_editions")
 
     def _properties(self, name: str) -> dict[str, str]:
         exists = self._spark.catalog.tableExists(name)
@@ -75,5 +104,9 @@ def _quoted(name: str) -> str:
     return f"`{name.replace('`', '``')}`"
 
 
+def _partition_columns(table: Table) -> list[str]:
+    return ["write", table.partition_by] if table.partition_by else ["write"]
+
+
 def _partition_values(folder: str) -> str:
     return ", ".join(f"{name} = {sql_text(value)}" for name, value in (part.split("=") for part in folder.split("/")))

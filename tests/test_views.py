@@ -1,5 +1,7 @@
 """A published warehouse, as a reader sees it who knows only its four names."""
 
+from itertools import groupby
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -75,6 +77,31 @@ def test_a_stop_shows_the_old_counts_until_a_rerun_shows_the_new(spark, namespac
     assert counts(spark, namespace) == SECOND_COUNTS
 
 
+def test_all_names_show_the_same_commit_after_every_statement(spark, namespace, published, monkeypatch):
+    run, seen = SparkSession.sql, []
+    totals = {"device": "count(*)", "turnstile": "sum(entries * ts)", "previous": "sum(entry_counter)"}
+    summary = ", ".join(f"(SELECT {total} FROM {namespace}.{name}) AS {name}" for name, total in totals.items())
+
+    def look_after_each_change(session, statement):
+        result = run(session, statement)
+        if statement.startswith("ALTER"):
+            seen.append(tuple(run(session, f"SELECT {summary}").first()))
+        return result
+
+    monkeypatch.setattr(SparkSession, "sql", look_after_each_change)
+    load_folder(spark, *published)
+    assert [shown for shown, _ in groupby(seen)] == [(1, 10 * 2 + 20 * 3, 130), (2, 25 * 2 + 5 * 3, 135)]
+
+
+def test_a_dropped_name_stops_no_load_and_returns_when_published_again(spark, namespace, published):
+    spark.sql(f"DROP VIEW {namespace}.turnstile")
+    spark.sql(f"DROP TABLE {namespace}.turnstile_editions")
+    load_folder(spark, *published)
+    assert spark.table(f"{namespace}.device").count() == 2
+    Warehouse(spark, published[1]).publish(namespace)
+    assert counts(spark, namespace) == SECOND_COUNTS
+
+
 def test_empty_tables_have_their_schemas_and_publishing_again_changes_nothing(spark, namespace, tmp_path):
     for root in (str(tmp_path), tmp_path.as_uri()):
         Warehouse(spark, root).publish(namespace)
