@@ -13,7 +13,7 @@ Only the moves reach Python, and a device that does nothing but alternate still
 crosses from one window into the next, its total can be off by the traffic of an interval or two.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from operator import and_, or_
 
@@ -27,6 +27,7 @@ from gatetally.functions.numbers import or_zero
 from gatetally.operators import registers
 from gatetally.operators.decumulation import device_series, is_kept, weekly_series, with_repairs, with_steps
 from gatetally.operators.series import Series
+from gatetally.operators.state import place_in_file
 from gatetally.rules import DEFAULT_RULES, CleaningRules, Counter
 from gatetally.schemas import DEVICE_KEY
 from gatetally.scratch import materialize
@@ -47,8 +48,6 @@ _MOVES_OF_ALTERNATION = 3
 
 _WINDOW_MOVES = 2048
 
-_READING = ("file_date", "line_no")
-
 
 def untangle(readings: DataFrame, surge: float = 3, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every usable reading with its ``register`` (0 for the main one) and the traffic since the reading before.
@@ -57,7 +56,7 @@ def untangle(readings: DataFrame, surge: float = 3, rules: CleaningRules = DEFAU
     with null traffic, at a device's first reading, at jumps that nothing undoes, such as resets, and where the traffic
     would reach a limit of ``rules``. Up to ``surge`` times a counter's pace passes as traffic.
     """
-    columns = [*_READING, *DEVICE_KEY, "ts", "register", "entries", "exits", "source"]
+    columns = [*_identity(readings), *DEVICE_KEY, "ts", "register", "entries", "exits", "source"]
     return _untangled(readings, surge, rules).select(columns)
 
 
@@ -66,7 +65,7 @@ def repair_overcount(readings: DataFrame, surge: float = 3, rules: CleaningRules
 
     Both are summed over the same intervals: those that the ordinary cleaning sees and whose true traffic is known.
     """
-    interval = [*_READING, "ts_before", *(counter.before for counter in rules.counters)]
+    interval = [*_identity(readings), "ts_before", *(counter.before for counter in rules.counters)]
     passages = [counter.passages for counter in rules.counters]
     ordinary = with_repairs(with_steps(weekly_series(readings, rules=rules), rules), rules).frame()
     ordinary = ordinary.where(~F.col("is_baseline")).select(
@@ -87,10 +86,15 @@ def repair_overcount(readings: DataFrame, surge: float = 3, rules: CleaningRules
     )
 
 
+def _identity(readings: DataFrame) -> list[str]:
+    """The columns that tell all readings apart, also those that share a line."""
+    return ["file_date", *place_in_file(readings)]
+
+
 def _untangled(readings: DataFrame, surge: float, rules: CleaningRules) -> DataFrame:
     steps = with_steps(device_series(readings.drop("description")), rules)
     moves = steps.regroup(_moves(_with_pace(steps, surge, rules), surge, rules), steps.keys, steps.order)
-    marked = steps.joined(materialize(_assigned(moves, rules)), _READING)
+    marked = steps.joined(materialize(_assigned(moves, rules)), _identity(readings))
 
     def flow(counter: Counter) -> Column:
         # Only moves have an ``is_step``. All other readings are steps.
@@ -189,13 +193,14 @@ def _assigned(moves: Series, rules: CleaningRules) -> DataFrame:
     windows = windows.withColumn("window", F.explode(F.sequence(F.greatest(first, F.lit(0)), last)))
     windows = windows.withColumn("is_own", F.col("window") == F.floor(F.col("move_no") / _WINDOW_MOVES))
     flows = ", ".join(f"{counter.name}_flow long" for counter in rules.counters)
-    schema = f"file_date date, line_no long, is_step boolean, register int, episode_moves int, {flows}"
+    identity = _identity(windows)
+    schema = f"{windows.select(identity).schema.toDDL()}, is_step boolean, register int, episode_moves int, {flows}"
     # Moves are few but costly, so their partitions are not left to be merged by size.
     groups = windows.repartition(parallelism(spark), *DEVICE_KEY, "window").groupBy(*DEVICE_KEY, "window")
-    return groups.applyInArrow(lambda window: _assign_window(window, rules), schema)
+    return groups.applyInArrow(lambda window: _assign_window(window, identity, rules), schema)
 
 
-def _assign_window(window: pa.Table, rules: CleaningRules) -> pa.Table:
+def _assign_window(window: pa.Table, identity: Sequence[str], rules: CleaningRules) -> pa.Table:
     window = window.sort_by("move_no")
 
     def of_counters(measure: str) -> np.ndarray:
@@ -214,7 +219,7 @@ def _assign_window(window: pa.Table, rules: CleaningRules) -> pa.Table:
         if switches.sum() >= _MOVES_OF_ALTERNATION or not has_no_time[episode.moves].any():
             register[episode.moves], episode_moves[episode.moves] = episode.registers[1:], switches * switches.sum()
 
-    columns = {name: window[name] for name in _READING} | {"is_step": is_step}
+    columns = {name: window[name] for name in identity} | {"is_step": is_step}
     for name, values in (("register", register), ("episode_moves", episode_moves)):
         columns[name] = pa.array(values, mask=episode_moves == 0)
     for counter, values in zip(rules.counters, flows.T):

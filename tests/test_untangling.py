@@ -4,6 +4,7 @@ from collections.abc import Container
 from itertools import accumulate, groupby, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from gatetally.functions.clock import DAY, HOUR
 from gatetally.operators.decumulation import decumulate
@@ -13,7 +14,7 @@ from gatetally.operators.untangling import repair_overcount, untangle
 from gatetally.queries.cleaning import untangle_interleaved_counters
 from gatetally.sources.tables import read_table
 from tests.builders import readings_table
-from tests.compare import rows_of
+from tests.compare import rows_of, run_sql
 
 # True passages per interval: busy, but with one empty interval of each parity.
 TRAFFIC = [0 if no in (14, 21) else random.Random(no).randrange(50, 900) for no in range(40)]
@@ -63,6 +64,14 @@ def test_the_ordinary_repair_overcounts_the_same_readings(spark):
     ]
 
 
+@pytest.mark.parametrize("report", [untangle, repair_overcount])
+def test_readings_that_share_a_line_are_told_apart(spark, report):
+    readings = readings_table(spark, {name: case[1] for name, case in DEVICES.items()})
+    line_no = F.col("line_no")
+    in_eights = readings.withColumns({"line_no": F.floor(line_no / 8), "slot": (line_no % 8).cast("int")})
+    assert rows_of(report(in_eights).drop("line_no", "slot")) == rows_of(report(readings).drop("line_no"))
+
+
 def test_separate_counters_resets_and_busy_intervals(spark):
     readings = readings_table(
         spark,
@@ -224,6 +233,25 @@ def test_random_registers_stays_and_resets_give_the_true_total(spark):
     assert wrong == {}
 
 
+def test_made_up_registers_over_the_stored_traffic_give_its_totals_back(spark, sample_dir):
+    counts = """
+        SELECT device_id, ts, min(entries) AS entries FROM turnstile_counts
+        WHERE device_id IS NOT NULL AND entries BETWEEN 0 AND 6999
+        GROUP BY device_id, ts QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY ts) <= 150 ORDER BY ALL
+    """
+    devices, truth = {}, set()
+    for device, rows in groupby(run_sql(counts, sample_dir).to_pylist(), lambda row: str(row["device_id"])):
+        times, traffic = zip(*((row["ts"], row["entries"]) for row in rows))
+        chance = random.Random(device)
+        levels = [0, *(chance.choice([-1, 1]) * int(10 ** chance.uniform(4, 7)) for _ in range(chance.randint(1, 3)))]
+        offsets = [chance.choice(levels) if no % 50 > 25 and no < len(times) - 9 else 0 for no in range(len(times))]
+        totals = (10**9 + offset + total for offset, total in zip(offsets, accumulate(traffic)))
+        devices[device] = "@0 " + " ".join(f"{ts}:{total}/0" for ts, total in zip(times, totals))
+        truth.add((device, sum(traffic[1:])))
+    found = rows_of(untangle(readings_table(spark, devices)).groupBy("scp").sum("entries"))
+    assert len(truth.intersection(found)) > 0.95 * len(truth) > 0
+
+
 def test_a_device_that_never_stops_alternating_is_untangled_across_windows(slicing_spark):
     turns = [no % 3 for no in range(7000)]
     entries = [500_000 + 100 * no + 40_000 * register for no, register in enumerate(turns)]
