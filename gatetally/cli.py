@@ -16,6 +16,7 @@ from gatetally.plans.database_load import load_into_database, map_database_stati
 from gatetally.plans.download import download
 from gatetally.plans.load import load_folder
 from gatetally.plans.mapping import map_stations
+from gatetally.plans.recount import recount, recount_stations
 from gatetally.plans.refresh import refresh
 from gatetally.plans.repair import remove_replays
 from gatetally.plans.warehouse import COUNTS, DEVICES, MAIN_TABLES, STATIONS, Warehouse
@@ -42,6 +43,7 @@ _OPTIONS = {
     "--entry-limit": dict(type=int, default=DEFAULT_RULES.entry_limit, help="entry steps from here on are outliers"),
     "--exit-limit": dict(type=int, default=DEFAULT_RULES.exit_limit, help="exit steps from here on are outliers"),
     "--recheck": dict(action="store_true", help="also read loaded files whose size and time are unchanged"),
+    "--intervals": dict(action="store_true", help="give one row per reading instead of one per station and day"),
     "--with-sheet": dict(help="a mapping sheet to apply after the load"),
     "--every": dict(help='keep running and look this often, such as "10 minutes" (default: catch up and stop)'),
     "--output": dict(help="write the result to this new Parquet folder instead of showing its first rows"),
@@ -111,6 +113,12 @@ def _check(spark: SparkSession, given: Namespace) -> DataFrame:
     return check_warehouse(*map(_existing(spark, given).read, MAIN_TABLES), _rules(given))
 
 
+def _recount(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Count loaded files again with interleaved registers told apart, beside their stored counts."""
+    report = recount if given.intervals else recount_stations
+    return report(_existing(spark, given), _dates(given), _rules(given))
+
+
 def _remove_replays(spark: SparkSession, given: Namespace) -> DataFrame:
     """Remove counts that differ from an earlier one only in their id."""
     return remove_replays(spark, _existing(spark, given).root)
@@ -148,6 +156,7 @@ _COMMANDS: dict[str, tuple[Callable, Sequence[str]]] = {
     "adopt": (_adopt, ["--data", "--warehouse"]),
     "adopt-database": (_adopt_database, ["--url", "--properties", "--warehouse"]),
     "check": (_check, ["--warehouse", *_LIMITS, "--output"]),
+    "recount": (_recount, ["--warehouse", *_DATES, *_LIMITS, "--intervals", "--output"]),
     "remove-replays": (_remove_replays, ["--warehouse", "--output"]),
     "unused": (_unused, ["--warehouse"]),
     "export-csv": (_export_csv, ["--warehouse", "--target"]),

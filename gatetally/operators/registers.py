@@ -13,7 +13,7 @@ import numpy as np
 
 # For how many moves, and how many days, a register may be absent and still be recognised.
 REACH = 128
-_REACH_DAYS = 14
+REACH_DAYS = 14
 NO_LINK = -1
 
 # The more doubtful a link is, the nearer its cost comes to this.
@@ -111,7 +111,7 @@ def _link_costs(moves: Moves) -> list[dict[int, float]]:
     was_away = np.all([((jump < 0) | (jump > advance)).any(axis=1) for jump in (out, back)], axis=0)
     was_away &= between(~may_run_on) > 0
     contrast = (np.minimum(np.abs(out), np.abs(back)) / np.maximum(np.abs(advance), moves.leeway[earlier])).max(axis=1)
-    was_away &= moves.days[later - 1] - moves.days[earlier] <= np.where(contrast > 1, _REACH_DAYS, 1)
+    was_away &= moves.days[later - 1] - moves.days[earlier] <= np.where(contrast > 1, REACH_DAYS, 1)
     is_spike = (skipped == 1) & (contrast > _SPIKE_CONTRAST)
     fits = np.where(is_spike, surprise.max(axis=1) <= _SPIKE_LEEWAYS, is_forward & (surprise.max(axis=1) <= 1))
     is_possible = np.where(skipped > 0, was_away & fits, may_run_on[earlier])

@@ -8,6 +8,7 @@ from gatetally import schemas
 from gatetally.operators import dimensions, integrity, ridership
 from gatetally.plans.load import Load, load_files, load_folder
 from gatetally.plans.mapping import map_stations
+from gatetally.plans.recount import recount_stations
 from gatetally.plans.refresh import refresh
 from gatetally.plans.warehouse import COUNTS, MAIN_TABLES, STATE, Warehouse
 from gatetally.queries.workspace import unpacked_files, working_namespace, working_warehouse
@@ -131,6 +132,14 @@ def publish_warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         return loaded.union(materialize(spark.sql(summary, {"stage": "updated"})))
 
 
+def recount_station_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every weekly file; set each station's stored days beside those recounted with registers told apart."""
+    warehouse = scratch_path(spark, "warehouse")
+    with scratch_scope(spark):
+        load_folder(spark, unpacked_files(spark, data_dir), warehouse)
+    return recount_stations(Warehouse(spark, warehouse))
+
+
 def refresh_station_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Download, load and map the default range from scratch; return the daily ridership of named stations."""
     pages, lines = read_tables(spark, data_dir, "index_pages", "weekly_lines")
