@@ -9,6 +9,8 @@ The weight depends on the order and on the bucket of the context's frequency: 0,
 weights, a share of the training documents is deleted from the counts, and expectation-maximisation raises the
 likelihood of their n-grams. Each step is one scan of those n-grams that returns a few hundred sums. Scoring then uses
 the counts of all training documents.
+
+``score_language`` learns and scores in one go. ``fit_language_model`` gives a model to keep for other corpora.
 """
 
 from collections.abc import Iterator
@@ -18,12 +20,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatetally.functions.numbers import sums
 from gatetally.llm.batches import single_rows
-from gatetally.llm.ngram_counts import SCORED_ONLY, TRAINING, TUNING, Block, CountedCorpus
+from gatetally.llm.ngram_counts import SCORED_ONLY, TRAINING, TUNING, Block, CountedCorpus, CountTable, LookedUpCorpus
 from gatetally.llm.packing import pack, unpack
 from gatetally.scratch import materialize_large, release
 
@@ -61,6 +63,51 @@ class LanguageScores(NamedTuple):
     weights: np.ndarray
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """The counts of a training set, which stay distributed, and the learnt ``weights[order - 1, bucket]``."""
+
+    counts: CountTable
+    weights: np.ndarray
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        """The model that ``save`` wrote to a folder."""
+        *figures, weights = spark.read.parquet(f"{path}/summary").select(*CountTable._fields[1:], "weights").first()
+        return cls(CountTable(spark.read.parquet(f"{path}/counts"), *figures), np.array(weights))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder. Its summary goes last, so a model that is half written cannot be loaded."""
+        summary = self.counts._asdict() | {"weights": self.weights.tolist()}
+        rows = summary.pop("rows")
+        # A row holds a whole bucket, and Parquet would buffer a hundred of them before it looks at their size.
+        rows.write.option("maxRecordsPerFile", 1).parquet(f"{path}/counts")
+        rows.sparkSession.createDataFrame(pa.Table.from_pylist([summary])).write.parquet(f"{path}/summary")
+
+    def score(
+        self,
+        documents: DataFrame,
+        settings: Interpolation = Interpolation(),
+        id_col: str = "doc_id",
+        text_col: str = "text",
+    ) -> DataFrame:
+        """The rows that ``score_language`` gives for documents outside the training set, without ``is_training``.
+
+        Odd rows and tables are treated as there. Of ``settings``, only the smoothing and the two sizes apply.
+        """
+        rows = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+        corpus = LookedUpCorpus(rows, self.counts, settings.block_bytes, settings.bucket_tokens)
+        return _scores(corpus, self.weights, settings, id_col).drop("is_training")
+
+
+def fit_language_model(
+    documents: DataFrame, settings: Interpolation = Interpolation(), id_col: str = "doc_id", text_col: str = "text"
+) -> LanguageModel:
+    """Learn from all documents, as ``score_language`` does. Unless it is saved, the model ends with the application."""
+    corpus = _counted(documents, F.lit(True), settings, id_col, text_col)
+    return LanguageModel(corpus.count_table(settings.order, settings.bucket_tokens), _learn_weights(corpus, settings))
+
+
 def score_language(
     documents: DataFrame,
     is_training: Column,
@@ -79,17 +126,26 @@ def score_language(
     and are scored on their own. A null ``is_training`` is false; without any training document every token has
     probability 1. Other columns are ignored, and an empty table stays empty.
     """
+    corpus = _counted(documents, is_training, settings, id_col, text_col)
+    weights = _learn_weights(corpus, settings)
+    return LanguageScores(_scores(corpus, weights, settings, id_col), weights)
+
+
+def _counted(
+    documents: DataFrame, is_training: Column, settings: Interpolation, id_col: str, text_col: str
+) -> CountedCorpus:
     is_tuning = F.pmod(F.xxhash64(id_col, text_col), settings.tuning_folds) == 0
     role = F.when(is_training & is_tuning, TUNING).when(is_training, TRAINING).otherwise(SCORED_ONLY)
     rows = documents.select(F.col(id_col).alias("id"), role.alias("role"), F.col(text_col).alias("text"))
-    corpus = CountedCorpus(rows, settings.order, settings.block_bytes, settings.bucket_tokens)
+    return CountedCorpus(rows, settings.order, settings.block_bytes, settings.bucket_tokens)
 
-    weights = _learn_weights(corpus, settings)
+
+def _scores(corpus: CountedCorpus, weights: np.ndarray, settings: Interpolation, id_col: str) -> DataFrame:
     score = partial(_score, weights, corpus.training_tokens, corpus.vocabulary_size, settings.base_smoothing)
     scores = corpus.map_blocks(score, f"id {corpus.id_type}, {_SCORES}", tuning=False)
     scores = scores.withColumn("train_tokens", F.lit(corpus.training_tokens).cast("long"))
     columns = ("is_training", "n_tokens", "n_known", "train_tokens", "base_score", "score")
-    return LanguageScores(scores.select(F.col("id").alias(id_col), *columns), weights)
+    return scores.select(F.col("id").alias(id_col), *columns)
 
 
 def _learn_weights(corpus: CountedCorpus, settings: Interpolation) -> np.ndarray:

@@ -5,6 +5,8 @@ count, to the bucket that owns that range of hashes. A bucket sums what it recei
 order in which it was asked, so the keys do not travel back. An n-gram that fills a third of the corpus thus costs one
 entry per block, and no process ever holds the whole table of counts.
 
+The buckets' sums can also be kept as a ``CountTable``, which later answers the blocks of other corpora in the same way.
+
 Words and n-grams are told apart by hashes of 64 bits. None is pruned.
 """
 
@@ -12,6 +14,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from gatetally.llm.packing import pack, unpack
 from gatetally.llm.ragged import list_column
 from gatetally.llm.words import hash_words, split_at_spaces
 from gatetally.scratch import materialize, materialize_large
+from gatetally.session import parallelism
 from gatetally.shipping import ship_package
 
 # A document's role. Tuning documents are training documents whose own counts can be left out.
@@ -62,6 +66,16 @@ class Block:
         return shifted
 
 
+class CountTable(NamedTuple):
+    """A training set's counts. ``rows`` has one per ``order`` and ``bucket``: sorted ``keys`` and their ``totals``."""
+
+    rows: DataFrame
+    order: int
+    buckets: int
+    training_tokens: int
+    vocabulary_size: int
+
+
 class CountedCorpus:
     """Stored blocks, and the counts of their n-grams up to ``order``. ``documents`` has ``id``, ``role``, ``text``."""
 
@@ -100,13 +114,58 @@ class CountedCorpus:
 
         return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(line_up, schema)
 
-    def _exchange(self, order: int, buckets: int) -> DataFrame:
+    def count_table(self, order: int, bucket_tokens: int) -> CountTable:
+        """The counts of the training documents' n-grams up to ``order``, in buckets of about ``bucket_tokens``."""
+        buckets = max(math.ceil(self.training_tokens / bucket_tokens), 1)
+
+        def of_order(length: int) -> DataFrame:
+            received = self._questions(length, buckets).where(F.col("role") != SCORED_ONLY).groupBy("bucket")
+            rows = materialize_large(received.applyInArrow(_sum_up, "bucket long, keys binary, totals binary"))
+            return rows.withColumn("order", F.lit(length))
+
+        rows = reduce(DataFrame.union, map(of_order, range(order, 0, -1)))
+        return CountTable(rows, order, buckets, self.training_tokens, self.vocabulary_size)
+
+    def _questions(self, order: int, buckets: int) -> DataFrame:
         schema = "block long, role int, bucket long, keys array<long>, counts array<int>"
-        questions = self._blocks.mapInArrow(partial(_ask, order, buckets), schema)
-        answers = materialize_large(questions.groupBy("bucket").applyInArrow(_answer, _ANSWERS))
+        return self._blocks.mapInArrow(partial(_ask, order, buckets), schema)
+
+    def _exchange(self, order: int, buckets: int) -> DataFrame:
+        answers = materialize_large(self._questions(order, buckets).groupBy("bucket").applyInArrow(_answer, _ANSWERS))
         return answers.withColumn("order", F.lit(order))
 
 
+class LookedUpCorpus(CountedCorpus):
+    """Documents ``(id, text)`` that add nothing to the counts, and take theirs from a table.
+
+    They may be far more than the table was made from. Each bucket is then copied, and the blocks are dealt among its
+    copies, so no task is asked about much more than ``bucket_tokens`` n-grams.
+    """
+
+    def __init__(self, documents: DataFrame, table: CountTable, block_bytes: int, bucket_tokens: int) -> None:
+        self._table = table
+        super().__init__(documents.withColumn("role", F.lit(SCORED_ONLY)), table.order, block_bytes, bucket_tokens)
+        self.training_tokens, self.vocabulary_size = table.training_tokens, table.vocabulary_size
+
+    def _exchange(self, order: int, buckets: int) -> DataFrame:
+        copies = math.ceil(buckets / self._table.buckets)
+        questions = self._questions(order, self._table.buckets).withColumn("copy", F.pmod(F.hash("block"), copies))
+        stored = _copied(self._table.rows.where(F.col("order") == order), copies)
+        paired = questions.groupBy("bucket", "copy").cogroup(stored.groupBy("bucket", "copy"))
+        answers = materialize_large(paired.applyInArrow(_look_up, "block long, bucket long, counts array<long>"))
+        return answers.withColumns({"order": F.lit(order), "distinct": F.lit(0)})
+
+
+def _copied(rows: DataFrame, copies: int) -> DataFrame:
+    """Each row with every ``copy`` number. Many copies are made in two steps, so that no one task writes them all."""
+    step = math.isqrt(copies)
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1), F.lit(step))))
+    if step == 1:
+        return rows
+    following = F.sequence("copy", F.least(F.col("copy") + step, F.lit(copies)) - 1)
+    return rows.repartition(parallelism(rows.sparkSession), "bucket", "copy").withColumn("copy", F.explode(following))
+
+
 def _cut_into_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, texts in text_slices(batches, "text", block_bytes):
         for role in part["role"].unique():
@@ -158,3 +217,22 @@ def _answer(questions: pa.Table) -> pa.Table:
             "distinct": np.count_nonzero(totals) * (np.arange(len(questions)) == 0),
         }
     )
+
+
+def _sum_up(questions: pa.Table) -> pa.Table:
+    keys, numbers = np.unique(pc.list_flatten(questions["keys"]).to_numpy(), return_inverse=True)
+    totals = np.bincount(numbers, pc.list_flatten(questions["counts"]).to_numpy())
+    packed = {"keys": [pack(keys, np.int64)], "totals": [pack(totals, np.int64)]}
+    return pa.table({"bucket": questions["bucket"][:1], **packed})
+
+
+def _look_up(questions: pa.Table, stored: pa.Table) -> pa.Table:
+    lists = questions["keys"].combine_chunks()
+    asked = lists.flatten().to_numpy()
+    found = np.zeros(len(asked), np.int64)
+    for row in single_rows(stored.to_batches()):
+        keys, totals = (unpack(row[name], np.int64) for name in ("keys", "totals"))
+        places = np.searchsorted(keys, asked).clip(max=len(keys) - 1)
+        found += totals[places] * (keys[places] == asked)
+    counts = list_column(lists.value_parent_indices().to_numpy(), found, len(questions))
+    return questions.select(["block", "bucket"]).append_column("counts", counts)

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gatetally.llm import queries
-from gatetally.llm.language_model import Interpolation, score_language
+from gatetally.llm import ngram_counts, queries
+from gatetally.llm.language_model import Interpolation, LanguageModel, fit_language_model, score_language
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_extras
 
@@ -113,6 +113,44 @@ def test_no_training_documents_and_no_documents(spark):
     assert rows_of(score_language(corpus.limit(0), F.lit(True)).scores) == []
 
 
+def test_a_saved_model_scores_other_and_odd_texts_as_plain_loops_do(spark, tmp_path):
+    training = CHAINED[50:]
+    settings = Interpolation(tuning_folds=4, max_steps=2, tolerance=-1, block_bytes=4000, bucket_tokens=2000)
+    fit_language_model(documents(spark, training), settings).save(str(tmp_path / "model"))
+    model = LanguageModel.load(spark, str(tmp_path / "model"))
+
+    folds = rows_of(documents(spark, training).select(F.pmod(F.xxhash64("doc_id", "text"), 4), "text"))
+    kept, deleted = ([text for fold, text in folds if (fold == 0) == is_deleted] for is_deleted in (False, True))
+    weights = plain_weights(kept, deleted, 3, steps=2)
+    rows = [(None, "w1"), *enumerate(ODD_TEXTS, -9), (-1, "w3 w10 " * 20_000), CHAINED[0], *CHAINED[:50]]
+    expected = plain_scores(rows + training, lambda no: (no or 0) >= 50, weights, 3)[: len(rows)]
+    scores = model.score(with_extras(documents(spark, rows), "role", "id", "copy", "score"), settings)
+    assert rows_of(scores) == [(no, *figures) for no, _, *figures in expected]
+
+
+def test_a_small_model_shares_a_large_corpus_among_tasks(spark, monkeypatch):
+    settings = Interpolation(order=1, max_steps=1, block_bytes=200, bucket_tokens=500)
+    model, look_up = fit_language_model(documents(spark, CHAINED[:5]), settings), ngram_counts._look_up
+
+    def refuse_crowds(questions, stored):
+        if len(questions) > 50:
+            raise MemoryError("too many blocks ask in one task")
+        return look_up(questions, stored)
+
+    monkeypatch.setattr(ngram_counts, "_look_up", refuse_crowds)
+    expected = plain_scores(CHAINED, lambda no: no < 5, model.weights, 1)
+    assert model.counts.buckets == 1
+    assert rows_of(model.score(documents(spark, CHAINED), settings)) == [(no, *rest) for no, _, *rest in expected]
+
+
+def test_a_model_of_no_documents_can_be_kept_and_used(spark, tmp_path):
+    corpus = documents(spark, [(1, "a b")])
+    fit_language_model(corpus.limit(0), Interpolation(order=1)).save(str(tmp_path / "model"))
+    model = LanguageModel.load(spark, str(tmp_path / "model"))
+    assert rows_of(model.score(corpus)) == [(1, 3, 0, 0, 0.0, 0.0)]
+    assert rows_of(model.score(corpus.limit(0))) == []
+
+
 def test_the_report_has_the_plain_base_scores_and_beats_them_on_held_out_documents(spark, sample_dir):
     rows = rows_of(queries.read_corpus_table(spark, sample_dir, "documents"), "doc_id", "text")
     plain = plain_scores(rows, lambda no: crc32(str(no).encode()) % 10 != 0, defaultdict(float), 1)
