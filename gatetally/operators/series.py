@@ -35,6 +35,9 @@ _SLICES_PER_TASK = 4
 # A filter that lists more keys than this is not worth sending to the scan.
 _MAX_FILTER_VALUES = 100
 
+# How many rows ``spread`` gives to a task on average.
+_ROWS_PER_TASK = 1_000_000
+
 _LONG_GROUP = "_long_group"
 _SLICE = "_slice"
 
@@ -97,6 +100,7 @@ class Series:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     sliced: bool = False
+    row_count: int = 0
 
     @classmethod
     def of(
@@ -122,13 +126,14 @@ class Series:
             sizes = rows.groupBy(*keys).count()
         total, longest = sizes.agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first()
         slice_rows = max(min_slice_rows, math.ceil(total / (_SLICES_PER_TASK * parallelism(spark))))
+        series = cls(rows, keys, order, row_count=total)
         if longest <= slice_rows:
-            return cls(rows, keys, order)
+            return series
 
         # Fewer than _SLICES_PER_TASK * parallelism groups can each be this long.
         long_groups = sizes.where(F.col("count") > slice_rows).select(*keys, "count").collect()
         slice_count = sum(math.ceil(group["count"] / slice_rows) for group in long_groups)
-        return cls(rows, keys, order)._cut([group[:-1] for group in long_groups], slice_count)
+        return series._cut([group[:-1] for group in long_groups], slice_count)
 
     def regroup(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Series":
         """A series of rows derived from this one, whose groups are no longer than the ones they came from."""
@@ -138,6 +143,17 @@ class Series:
         """The rows with the columns added so far."""
         return self.rows.drop(_LONG_GROUP, _SLICE)
 
+    def task_count(self) -> int:
+        """Enough tasks to keep every core busy, and each task's share of the measured rows bounded."""
+        return max(self.rows.sparkSession.sparkContext.defaultParallelism, math.ceil(self.row_count / _ROWS_PER_TASK))
+
+    def spread(self) -> "Series":
+        """Size the tasks of the scans that follow by their rows.
+
+        Spark sizes them by compressed bytes, and sorted counters take about ten times as much room in memory.
+        """
+        return replace(self, rows=self.rows.repartition(self.task_count(), *self._slice_key()))
+
     def with_columns(self, columns: Mapping[str, Column]) -> "Series":
         return replace(self, rows=self.rows.withColumns(dict(columns)))
 
@@ -155,18 +171,32 @@ class Series:
 
     def recent(self, columns: Mapping[str, Column], count: int) -> "Series":
         """Add arrays of the values of up to ``count`` preceding rows, nearest first. The values must not be null."""
+        within = self._within_slice()
 
-        def behind(value: Column, window: WindowSpec, nearest: int) -> Column:
-            return F.array_compact(F.array(*(F.lag(value, nearest + back).over(window) for back in range(count))))
+        def in_slice(value: Column) -> Column:
+            lags = F.array(*(F.lag(value, back + 1).over(within) for back in range(count)))
+            return F.slice(lags, 1, F.row_number().over(within) - 1)
 
-        def newest(*parts: Column) -> Column:
-            return F.slice(F.flatten(F.array_compact(F.array(*parts))), 1, count)
+        def filled_up(own: Column, carried: Column) -> Column:
+            is_short = carried.isNotNull() & (F.size(own) < count)
+            return F.when(is_short, F.slice(F.concat(own, carried), 1, count)).otherwise(own)
 
-        # A row's tail is its own value and those just before it in its slice. Slices hand on their last tails.
-        tails = self.with_columns({name: behind(value, self._within_slice(), 0) for name, value in columns.items()})
-        scan = _Scan(_lag, F.max_by, lambda tail, window: F.flatten(behind(tail, window, 1)), newest)
-        scanned = tails._scan(scan, {name: F.col(name) for name in columns})
-        return scanned.with_columns({name: F.coalesce(name, F.array()) for name in columns})
+        scanned = self.with_columns({name: in_slice(value) for name, value in columns.items()})
+        if not self.sliced:
+            return scanned
+
+        # Only the last ``count`` rows of a slice can be seen from a later one.
+        from_end = F.row_number().over(Window.partitionBy(_SLICE).orderBy(*map(F.desc, self.order))).alias("_from_end")
+        behind = Window.partitionBy(_LONG_GROUP).orderBy(_SLICE, F.desc("_from_end")).rowsBetween(-count, -1)
+        carried = (
+            self._long_rows()
+            .select(_SLICE, _LONG_GROUP, from_end, *named(columns))
+            .where(F.col("_from_end") <= count)
+            .withColumns({name: F.reverse(F.collect_list(name).over(behind)) for name in columns})
+            .groupBy(_SLICE)
+            .agg(*(F.max_by(name, "_from_end").alias(name) for name in columns))
+        )
+        return scanned._combined(carried, filled_up)
 
     def latest_before(self, columns: Mapping[str, Column]) -> "Series":
         """Add the nearest earlier value that is not null, however far back it lies."""
@@ -184,24 +214,47 @@ class Series:
         """Add each row's place in its group, from 1."""
         return self.running_sum({name: F.lit(1)})
 
-    def joined(self, marks: DataFrame, on: Sequence[str]) -> "Series":
-        """Add the columns of ``marks``, which has at most one row for a row here. ``on`` tells all rows apart."""
-        return replace(self, rows=self.rows.join(marks, list(on), "left"))
+    def address(self) -> Column:
+        """A struct of a row's keys, slice and order, by which ``joined`` finds the row again."""
+        return F.struct(*self._slice_key(), *self.order)
+
+    def joined(self, marks: DataFrame, address: str) -> "Series":
+        """Add the other columns of ``marks``, whose column ``address`` names each row here at most once.
 
-    def with_stretch_aggregates(self, stretch: Column, aggregates: Mapping[str, Column]) -> "Series":
-        """Add aggregates over each run of rows with one value of ``stretch``, which never falls along a group.
+        Each mark is sorted in just before its row, so this shares one shuffle and one sort with the scans that follow.
+        """
+        names = marks.drop(address).columns
+        marks = marks.select(f"{address}.*", F.struct(*names).alias("_mark"))
+        both = self.rows.unionByName(marks, allowMissingColumns=True).withColumn("_is_row", F.col("_mark").isNull())
+        merged = replace(self, rows=both, order=(*self.order, "_is_row")).spread()
+        rows = merged.rows.withColumn("_mark", F.lag("_mark").over(merged._within_slice())).where("_is_row")
+        return replace(self, rows=rows.select(*self.rows.columns, "_mark.*"))
+
+    def in_stretches(self, name: str, stretch: Column) -> "Series":
+        """Put a value that never falls along a group, such as the week, first in the order. No row changes place."""
+        return replace(self.with_columns({name: stretch}), order=(name, *self.order))
+
+    def with_stretch_aggregates(self, aggregates: Mapping[str, Column]) -> "Series":
+        """Add aggregate functions over each stretch: a group's rows that agree in the first column of the order.
 
-        They are joined to the run's first row alone and handed on from there, so no join gathers a long run.
+        They are computed where the rows are already sorted. Only stretches that cross a cut are aggregated apart.
         """
-        stored = replace(self, rows=materialize(self.rows))
-        summary = stored.rows.groupBy(*self.keys, stretch).agg(
-            F.min(F.struct(*self.order)).alias("_start"), F.struct(*named(aggregates)).alias("_own")
+        stretch = self.order[0]
+        in_slice = Window.partitionBy(*self._slice_key(), stretch)
+        rows = self.rows.withColumns({name: aggregate.over(in_slice) for name, aggregate in aggregates.items()})
+        if not self.sliced:
+            return replace(self, rows=rows)
+
+        # At most one row per cut.
+        crossing = materialize(
+            self._long_rows()
+            .groupBy(_LONG_GROUP, stretch)
+            .agg(F.struct(*named(aggregates)).alias("_whole"), (F.min(_SLICE) < F.max(_SLICE)).alias("_is_cut"))
+            .where("_is_cut")
         )
-        marked = stored.joined(summary.select(*self.keys, "_start.*", "_own"), [*self.keys, *self.order])
-        figures = F.coalesce("_own", "_handed_on")
-        rows = marked.latest_before({"_handed_on": F.col("_own")}).rows
-        rows = rows.withColumns({name: figures[name] for name in aggregates})
-        return replace(self, rows=rows.drop("_own", "_handed_on"))
+        figures = {name: F.when(F.col("_is_cut"), F.col("_whole")[name]).otherwise(F.col(name)) for name in aggregates}
+        rows = rows.join(F.broadcast(crossing), [_LONG_GROUP, stretch], "left").withColumns(figures)
+        return replace(self, rows=rows.drop("_whole", "_is_cut"))
 
     def _cut(self, long_groups: Sequence[tuple], slice_count: int) -> "Series":
         """Number the long groups and their slices, because numbers sort and join faster than keys.
@@ -229,29 +282,38 @@ class Series:
         )
         return replace(self, rows=whole.unionByName(slices, allowMissingColumns=True), sliced=True)
 
+    def _slice_key(self) -> tuple[str, ...]:
+        return (_SLICE, _LONG_GROUP, *self.keys) if self.sliced else self.keys
+
     def _within_slice(self) -> WindowSpec:
-        part = (_SLICE, _LONG_GROUP, *self.keys) if self.sliced else self.keys
-        return Window.partitionBy(*part).orderBy(*self.order)
+        return Window.partitionBy(*self._slice_key()).orderBy(*self.order)
+
+    def _long_rows(self) -> DataFrame:
+        return self.rows.where(F.col(_LONG_GROUP).isNotNull())
 
     def _scan(self, scan: _Scan, columns: Mapping[str, Column]) -> "Series":
         within = self._within_slice()
-        rows = self.rows.withColumns({name: scan.over_rows(value, within) for name, value in columns.items()})
+        scanned = self.with_columns({name: scan.over_rows(value, within) for name, value in columns.items()})
         if not self.sliced:
-            return replace(self, rows=rows)
+            return scanned
 
-        carry = {name: f"_carried_{name}" for name in columns}
         place = F.struct(*self.order)
         across = Window.partitionBy(_LONG_GROUP).orderBy(_SLICE)
-        carried = materialize(
-            self.rows.where(F.col(_LONG_GROUP).isNotNull())
+        carried = (
+            self._long_rows()
             .groupBy(_SLICE, _LONG_GROUP)
             .agg(*(scan.summarise_slice(value, place).alias(name) for name, value in columns.items()))
-            .select(_SLICE, *(scan.over_slices(F.col(name), across).alias(carry[name]) for name in columns))
+            .select(_SLICE, *(scan.over_slices(F.col(name), across).alias(name) for name in columns))
         )
+        return scanned._combined(carried, scan.combine)
+
+    def _combined(self, carried: DataFrame, combine: Callable[[Column, Column], Column]) -> "Series":
+        """Combine each column that is ``carried`` into a slice with its namesake, found within the slice."""
+        carry = {name: f"_carried_{name}" for name in carried.columns if name != _SLICE}
         # One row per slice of a long group. The parallelism bounds their number, not the data.
         rows = (
-            rows.join(F.broadcast(carried), _SLICE, "left")
-            .withColumns({name: scan.combine(F.col(name), F.col(carry[name])) for name in columns})
+            self.rows.join(F.broadcast(materialize(carried.withColumnsRenamed(carry))), _SLICE, "left")
+            .withColumns({name: combine(F.col(name), F.col(carry[name])) for name in carry})
             .drop(*carry.values())
         )
         return replace(self, rows=rows)

@@ -9,12 +9,13 @@ yields the traffic of two intervals for each one and so about doubles it. Here t
    the moves by their levels, into any number of registers, and works out the traffic inside the moves.
 4. A move that no link spans is a reset or a lasting jump, and its traffic is unknown.
 
+The readings are shuffled twice: to find the moves, and to be given what became of them.
 Only the moves reach Python, and a device that does nothing but alternate still fills many tasks. Where an episode
 crosses from one window into the next, its total can be off by the traffic of an interval or two.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import reduce
 from operator import and_, or_
 
 import numpy as np
@@ -48,6 +49,9 @@ _MOVES_OF_ALTERNATION = 3
 
 _WINDOW_MOVES = 2048
 
+# What ``registers`` is told about each counter at a move, besides its jump.
+_FIGURES = ("usual", "leeway", "direction", "in_backward_run")
+
 
 def untangle(readings: DataFrame, surge: float = 3, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Every usable reading with its ``register`` (0 for the main one) and the traffic since the reading before.
@@ -57,7 +61,8 @@ def untangle(readings: DataFrame, surge: float = 3, rules: CleaningRules = DEFAU
     would reach a limit of ``rules``. Up to ``surge`` times a counter's pace passes as traffic.
     """
     columns = [*_identity(readings), *DEVICE_KEY, "ts", "register", "entries", "exits", "source"]
-    return _untangled(readings, surge, rules).select(columns)
+    series = device_series(readings.drop("description"))
+    return _untangled(series, _judged_moves(series, surge, rules), rules).select(columns)
 
 
 def repair_overcount(readings: DataFrame, surge: float = 3, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -65,6 +70,8 @@ def repair_overcount(readings: DataFrame, surge: float = 3, rules: CleaningRules
 
     Both are summed over the same intervals: those that the ordinary cleaning sees and whose true traffic is known.
     """
+    series = device_series(readings.drop("description"))
+    moves = _judged_moves(series, surge, rules)
     interval = [*_identity(readings), "ts_before", *(counter.before for counter in rules.counters)]
     passages = [counter.passages for counter in rules.counters]
     ordinary = with_repairs(with_steps(weekly_series(readings, rules=rules), rules), rules).frame()
@@ -72,7 +79,7 @@ def repair_overcount(readings: DataFrame, surge: float = 3, rules: CleaningRules
         *interval, *(F.when(is_kept(rules), F.col(name)).otherwise(0).alias(f"repaired_{name}") for name in passages)
     )
     return (
-        _untangled(readings, surge, rules)
+        _untangled(series, moves, rules)
         .where(F.col("source") != "unknown")
         .join(ordinary, interval)
         .groupBy(*DEVICE_KEY, "file_date")
@@ -91,10 +98,21 @@ def _identity(readings: DataFrame) -> list[str]:
     return ["file_date", *place_in_file(readings)]
 
 
-def _untangled(readings: DataFrame, surge: float, rules: CleaningRules) -> DataFrame:
-    steps = with_steps(device_series(readings.drop("description")), rules)
-    moves = steps.regroup(_moves(_with_pace(steps, surge, rules), surge, rules), steps.keys, steps.order)
-    marked = steps.joined(materialize(_assigned(moves, rules)), _identity(readings))
+def _judged_moves(series: Series, surge: float, rules: CleaningRules) -> DataFrame:
+    """The stored rows of ``_assigned``, each with the ``address`` of its reading in the series."""
+    moves = _moves(_with_pace(series, surge, rules), surge, rules).select(
+        *series.keys,
+        *series.order,
+        "address",
+        "ts_before",
+        "is_step",
+        *(_of(counter, measure) for counter in rules.counters for measure in ("counter", "before", *_FIGURES)),
+    )
+    return materialize(_assigned(series.regroup(moves, series.keys, series.order), rules))
+
+
+def _untangled(series: Series, moves: DataFrame, rules: CleaningRules) -> DataFrame:
+    marked = with_steps(series.joined(moves, "address"), rules)
 
     def flow(counter: Counter) -> Column:
         # Only moves have an ``is_step``. All other readings are steps.
@@ -107,26 +125,43 @@ def _untangled(readings: DataFrame, surge: float, rules: CleaningRules) -> DataF
     return rows.withColumns({**traffic, "source": source, "register": F.coalesce("register", "stayed_on", F.lit(0))})
 
 
-def _with_pace(steps: Series, surge: float, rules: CleaningRules) -> DataFrame:
+def _with_pace(series: Series, surge: float, rules: CleaningRules) -> DataFrame:
     """Add each counter's ``direction`` in that week, and the ``usual`` and ``plausible`` traffic of each interval.
 
     The ``leeway`` around the usual traffic grows only a little with the time, so a long gap does not excuse any level.
     """
-    elapsed = _difference(F.col("ts"), F.col("ts_before"))
-    intervals = or_zero(F.try_divide(elapsed, "usual_interval"))
+    intervals = or_zero(F.try_divide("elapsed", "usual_interval"))
+    shares = {"median": 0.5, "pace": _PACE_QUANTILE, "peak": _PEAK_QUANTILE}
+    recently = range(1, _PACE_READINGS + 1)
+
+    def changes(counter: Counter) -> dict[str, Column]:
+        """Since each recent reading, and in the intervals before and after this one."""
+        total, recent = F.col(counter.total), _of(counter, "recent")
+        return {
+            **{f"change_{ago}": _difference(total, F.get(recent, ago - 1)) for ago in recently},
+            "earlier_change": _difference(F.col(counter.before), F.get(recent, 1)),
+            "later_change": _difference(F.col(counter.after), total),
+        }
+
+    def nearest(counter: Counter) -> Column:
+        return F.least(*(F.abs(_of(counter, f"change_{ago}")) for ago in recently))
 
     def traffic(counter: Counter) -> Column:
         """The change per interval since the recent reading that is nearest in level."""
-        changes = (_difference(F.col(counter.total), F.get(_of(counter, "recent"), at)) for at in range(_PACE_READINGS))
-        options = (F.struct(F.abs(by).alias("size"), (by / ago).alias("rate")) for ago, by in enumerate(changes, 1))
-        return F.least(*(F.when(option["size"] < counter.limit, option) for option in options))["rate"]
+        since = {ago: _of(counter, f"change_{ago}") for ago in recently}
+        rates = (F.when(F.abs(by) == _of(counter, "nearest"), by / ago) for ago, by in since.items())
+        return F.when(_of(counter, "nearest") < counter.limit, F.least(*rates))
 
-    def quantile(share: float, counter: Counter) -> Column:
-        """Among the intervals with traffic, so that days of standing still do not make it zero."""
-        return or_zero(F.percentile_approx(F.abs(F.nullifzero(_of(counter, "traffic"))), share))
+    def of_week(counter: Counter) -> dict[str, Column]:
+        """Quantiles are among the intervals with traffic, so that days of standing still do not make them zero."""
+        return {
+            "quantiles": F.percentile_approx(F.abs(F.nullifzero(_of(counter, "traffic"))), list(shares.values())),
+            "lean": F.sum(F.signum(_of(counter, "traffic"))),
+        }
 
-    def direction(counter: Counter) -> Column:
-        return F.when(F.sum(F.signum(_of(counter, "traffic"))) < 0, -1).otherwise(1)
+    def figures(counter: Counter) -> dict[str, Column]:
+        quantiles = {name: or_zero(F.get(_of(counter, "quantiles"), at)) for at, name in enumerate(shares)}
+        return {**quantiles, "direction": F.when(_of(counter, "lean") < 0, -1).otherwise(1)}
 
     def at_a_surge(counter: Counter) -> Column:
         return F.least(surge * (_of(counter, "pace") + _IDLE_PACE), F.lit(counter.limit - 1))
@@ -135,21 +170,20 @@ def _with_pace(steps: Series, surge: float, rules: CleaningRules) -> DataFrame:
         rush = F.least(2 * _of(counter, "peak"), surge * at_a_surge(counter), F.lit(counter.limit - 1))
         return F.greatest(at_a_surge(counter), rush) * F.least(F.sqrt(F.greatest(intervals, F.lit(1.0))), F.lit(surge))
 
-    of_week = {
-        "usual_interval": F.percentile_approx(F.nullif(elapsed, F.lit(0)), 0.5),
-        **_each(rules, "median", partial(quantile, 0.5)),
-        **_each(rules, "pace", partial(quantile, _PACE_QUANTILE)),
-        **_each(rules, "peak", partial(quantile, _PEAK_QUANTILE)),
-        **_each(rules, "direction", direction),
-    }
+    usual_interval = F.percentile_approx(F.nullifzero("elapsed"), 0.5)
     # Weeks begin on Saturday, like those of the files.
-    week = period_no(F.col("ts") - 2 * DAY, WEEK)
+    weeks = series.in_stretches("week", period_no(F.col("ts") - 2 * DAY, WEEK))
     return (
-        steps.following({counter.after: F.col(counter.total) for counter in rules.counters})
+        with_steps(weeks.spread(), rules)
+        .following({counter.after: F.col(counter.total) for counter in rules.counters})
         .recent(_each(rules, "recent", lambda counter: F.col(counter.total)), _PACE_READINGS)
+        .with_columns({"elapsed": _difference(F.col("ts"), F.col("ts_before")), **_several(rules, changes)})
+        .with_columns(_each(rules, "nearest", nearest))
         .with_columns(_each(rules, "traffic", traffic))
-        .with_stretch_aggregates(week, of_week)
+        .with_stretch_aggregates({"usual_interval": usual_interval, **_several(rules, of_week)})
+        .with_columns({"address": series.address()})
         .frame()
+        .withColumns(_several(rules, figures))
         .withColumns(_each(rules, "usual", lambda counter: _of(counter, "median") * intervals))
         .withColumns(_each(rules, "plausible", lambda counter: at_a_surge(counter) * F.greatest(intervals, F.lit(1.0))))
         .withColumns(_each(rules, "leeway", leeway))
@@ -160,12 +194,10 @@ def _moves(paced: DataFrame, surge: float, rules: CleaningRules) -> DataFrame:
     """The readings at which either counter moves. ``is_step`` says if that is traffic, should nothing undo it."""
 
     def forward(counter: Counter) -> Column:
-        return _difference(F.col(counter.total), F.col(counter.before)) * _of(counter, "direction")
+        return _of(counter, "change_1") * _of(counter, "direction")
 
     def neighbours(counter: Counter) -> list[Column]:
-        earlier = _difference(F.col(counter.before), F.get(_of(counter, "recent"), 1))
-        later = _difference(F.col(counter.after), F.col(counter.total))
-        return [or_zero(change) * _of(counter, "direction") for change in (earlier, later)]
+        return [or_zero(_of(counter, name)) * _of(counter, "direction") for name in ("earlier_change", "later_change")]
 
     def moves(counter: Counter) -> Column:
         # Even a plausible change may be the other half of a jump back next to it.
@@ -193,21 +225,20 @@ def _assigned(moves: Series, rules: CleaningRules) -> DataFrame:
     windows = windows.withColumn("window", F.explode(F.sequence(F.greatest(first, F.lit(0)), last)))
     windows = windows.withColumn("is_own", F.col("window") == F.floor(F.col("move_no") / _WINDOW_MOVES))
     flows = ", ".join(f"{counter.name}_flow long" for counter in rules.counters)
-    identity = _identity(windows)
-    schema = f"{windows.select(identity).schema.toDDL()}, is_step boolean, register int, episode_moves int, {flows}"
+    schema = f"{windows.select('address').schema.toDDL()}, is_step boolean, register int, episode_moves int, {flows}"
     # Moves are few but costly, so their partitions are not left to be merged by size.
     groups = windows.repartition(parallelism(spark), *DEVICE_KEY, "window").groupBy(*DEVICE_KEY, "window")
-    return groups.applyInArrow(lambda window: _assign_window(window, identity, rules), schema)
+    return groups.applyInArrow(lambda window: _assign_window(window, rules), schema)
 
 
-def _assign_window(window: pa.Table, identity: Sequence[str], rules: CleaningRules) -> pa.Table:
+def _assign_window(window: pa.Table, rules: CleaningRules) -> pa.Table:
     window = window.sort_by("move_no")
 
     def of_counters(measure: str) -> np.ndarray:
         return np.column_stack([window[f"{counter.name}_{measure}"].to_numpy() for counter in rules.counters])
 
     times, is_step = (window[name].to_numpy() for name in ("ts", "is_step"))
-    figures = {name: of_counters(name) for name in ("usual", "leeway", "direction", "in_backward_run")}
+    figures = {name: of_counters(name) for name in _FIGURES}
     jumps = of_counters("counter") - of_counters("before")
     moves = registers.Moves(jumps, days=times / DAY, is_step=is_step, **figures)
     has_no_time, is_step = times == window["ts_before"].to_numpy(), is_step.copy()
@@ -219,7 +250,7 @@ def _assign_window(window: pa.Table, identity: Sequence[str], rules: CleaningRul
         if switches.sum() >= _MOVES_OF_ALTERNATION or not has_no_time[episode.moves].any():
             register[episode.moves], episode_moves[episode.moves] = episode.registers[1:], switches * switches.sum()
 
-    columns = {name: window[name] for name in identity} | {"is_step": is_step}
+    columns = {"address": window["address"], "is_step": is_step}
     for name, values in (("register", register), ("episode_moves", episode_moves)):
         columns[name] = pa.array(values, mask=episode_moves == 0)
     for counter, values in zip(rules.counters, flows.T):
@@ -241,6 +272,11 @@ def _each(rules: CleaningRules, measure: str, value: Callable[[Counter], Column]
     return {f"{counter.name}_{measure}": value(counter) for counter in rules.counters}
 
 
+def _several(rules: CleaningRules, measures: Callable[[Counter], dict[str, Column]]) -> dict[str, Column]:
+    """Like ``_each``, for several measures of a counter."""
+    return {f"{counter.name}_{name}": value for counter in rules.counters for name, value in measures(counter).items()}
+
+
 def _all(rules: CleaningRules, test: Callable[[Counter], Column]) -> Column:
     return reduce(and_, map(test, rules.counters))
 

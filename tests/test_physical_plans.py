@@ -58,6 +58,12 @@ def test_untangling_never_gathers_a_whole_device(as_if_large, awkward_dir):
     assert keys and all("_slice" in key or "line_no" in key for key in keys)
 
 
+def test_readings_meet_their_moves_in_the_shuffle_that_orders_them(spark, awkward_dir):
+    unbroadcast = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(cleaning.untangle_interleaved_counters(unbroadcast, awkward_dir))
+    assert plan.count("Exchange") == plan.count("Sort ") == 1
+
+
 def test_counts_are_summed_per_hour_before_they_meet_their_device(as_if_large, awkward_dir):
     above, _, below = plan_of(traffic.hourly_ridership(as_if_large, awkward_dir)).partition("Aggregate(keys=[device_id")
     assert "SortMergeJoin" in above and "SortMergeJoin" not in below

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -57,3 +58,17 @@ def test_no_window_gets_much_of_a_hot_group_even_if_all_its_times_are_equal(slic
 def test_no_rows(slicing_spark):
     series = Series.of(small_table(slicing_spark, [], COLUMNS), ["key"], ["ts", "line"])
     assert series.numbered("place").frame().collect() == []
+
+
+@pytest.mark.parametrize("session", ["spark", "slicing_spark"])
+def test_marks_and_stretch_totals_reach_their_rows(request, session):
+    rows = skewed_rows(50)
+    series = Series.of(small_table(request.getfixturevalue(session), rows, COLUMNS), ["key"], ["ts", "line"])
+    marks = series.rows.where("value < 60").select(series.address().alias("at"), (-F.col("line")).alias("mark"))
+    tens = series.joined(marks, "at").in_stretches("ten", F.floor(F.col("ts") / 10))
+    totals = Counter()
+    for key, ts, _, value in rows:
+        totals[key, ts // 10] += value
+    assert rows_of(tens.with_stretch_aggregates({"total": F.sum("value")}).frame(), "line", "mark", "total") == [
+        (line, -line if value < 60 else None, totals[key, ts // 10]) for key, ts, line, value in rows
+    ]
