@@ -161,6 +161,11 @@ class Series:
         """Keep some rows; later steps see only these as neighbours."""
         return replace(self, rows=self.rows.where(condition))
 
+    def only(self, groups: DataFrame) -> "Series":
+        """Keep and store the whole groups whose keys are in ``groups``."""
+        rows = materialize(self.rows.join(materialize(groups), list(self.keys), "left_semi"))
+        return replace(self, rows=rows, row_count=rows.count())
+
     def preceding(self, columns: Mapping[str, Column]) -> "Series":
         """Add the preceding row's values, which must not be null; a group's first row gets null."""
         return self._scan(_PRECEDING, columns)

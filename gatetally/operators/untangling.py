@@ -69,9 +69,13 @@ def repair_overcount(readings: DataFrame, surge: float = 3, rules: CleaningRules
     """Per device and file in which registers alternate: the ordinary cleaning's totals beside the untangled ones.
 
     Both are summed over the same intervals: those that the ordinary cleaning sees and whose true traffic is known.
+    Every device's moves are judged; only devices that can be in the result are then cleaned both ways.
     """
     series = device_series(readings.drop("description"))
     moves = _judged_moves(series, surge, rules)
+    series = series.only(_alternating_devices(moves))
+    readings = series.frame().withColumn("description", F.lit(None).cast("string"))
+
     interval = [*_identity(readings), "ts_before", *(counter.before for counter in rules.counters)]
     passages = [counter.passages for counter in rules.counters]
     ordinary = with_repairs(with_steps(weekly_series(readings, rules=rules), rules), rules).frame()
@@ -93,6 +97,13 @@ def repair_overcount(readings: DataFrame, surge: float = 3, rules: CleaningRules
     )
 
 
+def _alternating_devices(moves: DataFrame) -> DataFrame:
+    """The devices that switch registers often enough in some file."""
+    switches = moves.where(F.col("episode_moves") >= _MOVES_OF_ALTERNATION).select("address.*")
+    files = switches.groupBy(*DEVICE_KEY, "file_date").count().where(F.col("count") >= _MOVES_OF_ALTERNATION)
+    return files.select(*DEVICE_KEY).distinct()
+
+
 def _identity(readings: DataFrame) -> list[str]:
     """The columns that tell all readings apart, also those that share a line."""
     return ["file_date", *place_in_file(readings)]

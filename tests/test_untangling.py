@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatetally.functions.clock import DAY, HOUR
-from gatetally.operators.decumulation import decumulate
+from gatetally.operators import untangling
+from gatetally.operators.decumulation import decumulate, weekly_series
 from gatetally.operators.registers import NEW_REGISTER_COST, NO_LINK, cheapest_links
 from gatetally.operators.state import usable
 from gatetally.operators.untangling import repair_overcount, untangle
@@ -64,6 +65,21 @@ def test_the_ordinary_repair_overcounts_the_same_readings(spark):
     ]
 
 
+@pytest.mark.parametrize("session", ["spark", "slicing_spark"])
+def test_only_devices_that_alternate_are_cleaned_both_ways(request, session, monkeypatch):
+    cleaned = []
+
+    def recording(readings, rules):
+        cleaned.extend(rows_of(readings.groupBy("scp").count()))
+        return weekly_series(readings, rules=rules)
+
+    monkeypatch.setattr(untangling, "weekly_series", recording)
+    readings = readings_table(request.getfixturevalue(session), {name: DEVICES[name][1] for name in ("above", "sound")})
+    weeks = rows_of(repair_overcount(readings), "scp", "switches", "untangled_entries")
+    assert weeks == [("above", 9, sum(TRAFFIC[1:20])), ("above", 11, sum(TRAFFIC[20:]))]
+    assert cleaned == [("above", 40)]
+
+
 @pytest.mark.parametrize("report", [untangle, repair_overcount])
 def test_readings_that_share_a_line_are_told_apart(spark, report):
     readings = readings_table(spark, {name: case[1] for name, case in DEVICES.items()})
