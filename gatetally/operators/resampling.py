@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatetally.functions.clock import AUDIT_INTERVAL, DAY, HOUR, midnight, period_no, utc_date
-from gatetally.functions.numbers import distance, sums
+from gatetally.functions.numbers import distance
 from gatetally.operators.ridership import device_stations
 from gatetally.operators.series import Series
 from gatetally.operators.state import usable
@@ -56,23 +56,36 @@ def hourly_counts(counts: DataFrame, devices: DataFrame) -> DataFrame:
     """Each station's counts shared among clock hours in proportion to the time they cover.
 
     A count covers the time since its device's previous distinct ``ts``, or one audit interval if that lies
-    more than a day back.
+    more than a day back. Intervals are cut into hours only in the task that sums their station's day.
     """
-    ts, start, hour_start = F.col("ts"), F.col("start"), F.col("hour_start")
-    rows = counts.select("count_id", "device_id", "ts", "entries", "exits").dropna(subset="device_id")
+    ts, start, end, day, hour_start = map(F.col, ("ts", "start", "end", "day", "hour_start"))
+    passages = ("entries", "exits")
+    rows = counts.select("count_id", "device_id", "ts", *passages).dropna(subset="device_id")
+    series = Series.of(rows, ["device_id"], ["ts", "count_id"])
+
+    # An interval inside one hour may as well cover all of it. That folds a chattering device to a few rows an hour.
+    first_hour = period_no(start, HOUR) * HOUR
+    is_inside = ts <= first_hour + HOUR
+    covered = {
+        "start": F.when(is_inside, first_hour).otherwise(start),
+        "end": F.when(is_inside, first_hour + HOUR).otherwise(ts),
+    }
     intervals = (
-        Series.of(rows, ["device_id"], ["ts", "count_id"])
+        series.spread()
         .following({"next_ts": ts})
         .latest_before({"start": F.when(ts < F.col("next_ts"), ts)})
-        .frame()
-        .withColumn("start", F.when(ts - start <= DAY, start).otherwise(ts - AUDIT_INTERVAL))
+        .with_columns({"start": F.when(ts - start <= DAY, start).otherwise(ts - AUDIT_INTERVAL)})
+        .partial_sums(covered, {name: F.col(name).cast("double") for name in passages})
     )
-    hours = F.sequence(period_no(start, HOUR) * HOUR, ts - 1, F.lit(HOUR).cast("bigint"))
-    share = (F.least(ts, hour_start + HOUR) - F.greatest(start, hour_start)) / (ts - start)
-    per_device = (
-        intervals.withColumn("hour_start", F.explode(hours))
-        .groupBy("device_id", "hour_start")
-        .agg(*(F.sum(F.col(name) * share).alias(name) for name in ("entries", "exits")))
+    hours = F.sequence(first_hour, end - 1, F.lit(HOUR).cast("bigint"))
+    share = (F.least(end, hour_start + HOUR) - F.greatest(start, hour_start)) / (end - start)
+    return (
+        intervals.join(device_stations(devices), "device_id")
+        .withColumn("day", F.explode(F.sequence(period_no(start, DAY), period_no(end - 1, DAY))))
+        .repartition(series.task_count(), "station_id", "day")
+        .withColumn("hour_start", F.explode(hours))
+        .where(period_no(hour_start, DAY) == day)
+        .groupBy("station_id", "day", "hour_start")
+        .agg(*(F.sum(F.col(name) * share).alias(name) for name in passages))
+        .drop("day")
     )
-    per_hour = per_device.join(device_stations(devices), "device_id").groupBy("station_id", "hour_start")
-    return per_hour.agg(*sums("entries", "exits"))

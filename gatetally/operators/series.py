@@ -219,6 +219,11 @@ class Series:
         """Add each row's place in its group, from 1."""
         return self.running_sum({name: F.lit(1)})
 
+    def partial_sums(self, by: Mapping[str, Column], values: Mapping[str, Column]) -> DataFrame:
+        """Sum the values per keys and ``by`` without another shuffle, so each slice of a group gives its own rows."""
+        groups = self.rows.groupBy(*dict.fromkeys((*self.keys, *self._slice_key())), *named(by))
+        return groups.agg(*(F.sum(value).alias(name) for name, value in values.items())).drop(_LONG_GROUP, _SLICE)
+
     def address(self) -> Column:
         """A struct of a row's keys, slice and order, by which ``joined`` finds the row again."""
         return F.struct(*self._slice_key(), *self.order)

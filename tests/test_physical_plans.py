@@ -69,6 +69,11 @@ def test_counts_are_summed_per_hour_before_they_meet_their_device(as_if_large, a
     assert "SortMergeJoin" in above and "SortMergeJoin" not in below
 
 
+def test_intervals_are_not_shuffled_once_they_are_cut_into_hours(as_if_large, awkward_dir):
+    above, cutting, _ = plan_of(traffic.hourly_ridership(as_if_large, awkward_dir)).partition("Generate explode")
+    assert cutting and "Exchange" not in above
+
+
 def test_the_sweep_takes_both_branches_from_one_pass_over_the_readings(as_if_large, awkward_dir):
     assert "entry_counter" not in plan_of(cleaning.threshold_sweep(as_if_large, awkward_dir))
 
