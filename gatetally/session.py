@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -32,6 +32,9 @@ _SMALL_INPUT_SETTINGS = {
     ),
 }
 
+# A task that meets more partitions than this sorts the rest of its rows after all.
+_MAX_OPEN_FILES = 256
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for whichever master and resources ``spark-submit`` names."""
@@ -70,6 +73,11 @@ def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, a task writes partitions by keeping a file open for each, instead of sorting all its rows."""
+    return overridden(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_MAX_OPEN_FILES))
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks share the work of a wide stage."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

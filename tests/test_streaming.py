@@ -2,6 +2,7 @@
 
 import os
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,8 +16,10 @@ from gatetally.streaming import files
 from gatetally.streaming import readings as jobs
 from gatetally.streaming.counts import STATION_WINDOWS, track_station_windows
 from gatetally.streaming.files import watch_folder
+from gatetally.streaming.replay import replay_table, shuffled
 from tests.builders import file_date, file_name, modern_line, readings_table, series, stations_at, write_weekly_files
 from tests.compare import rows_of
+from tests.costs import stages_of
 
 WEEKS = ("@0 1:100/0 2:110/1", "@7 3:130/2 4:160/3")
 
@@ -162,3 +165,8 @@ def test_a_watched_folder_takes_a_late_file_with_an_old_modification_time(spark,
 
     counts = rows_of(Warehouse(spark, warehouse).read(COUNTS), "file_date", "ts", "entries", "exits")
     assert counts == series("@7 3:20/1 4:30/1")
+
+
+def test_a_table_is_dealt_into_deliveries_without_being_held_in_memory(spark):
+    stages = stages_of(spark, lambda: replay_table(spark.range(1000), shuffled("id"), Mock()))
+    assert [(stage.rows_written, stage.memory_bytes) for stage in stages] == [(1000, 0)]
