@@ -9,7 +9,8 @@ from gatetally.functions.numbers import sums
 from gatetally.operators.ridership import per_station
 from gatetally.schemas import BIGINT, TEXT, schema
 from gatetally.scratch import materialize
-from gatetally.sources.store import Table, TableStore
+from gatetally.session import parallelism
+from gatetally.sources.store import Table, TableStore, partitions_of
 from gatetally.streaming.sink import into_store
 
 STATION_WINDOWS = Table(
@@ -33,25 +34,35 @@ def track_station_windows(
     """Keep 24-hour totals, starting every four hours, in ``STATION_WINDOWS``.
 
     A window never closes, since counts may be any amount late. So the totals live in the table and not in
-    Spark's state store, and a batch rewrites only the periods it touches. Counts are summed per four hours before
-    they are copied into their six windows.
+    Spark's state store, and a batch rewrites only the periods it touches. Counts are summed per four hours, and
+    copied into their six windows only in the task that adds those up.
     """
 
     def apply(batch: DataFrame, store: TableStore) -> None:
-        block_start = F.col("block") * AUDIT_INTERVAL
-        starts = F.array(*(block_start - back for back in range(0, DAY, AUDIT_INTERVAL)))
-        windows = (
-            materialize(per_station(batch, devices, block=period_no(F.col("ts"), AUDIT_INTERVAL)))
+        last = F.col("block") * AUDIT_INTERVAL
+        first = last - (DAY - AUDIT_INTERVAL)
+        blocks = materialize(
+            per_station(batch, devices, block=period_no(F.col("ts"), AUDIT_INTERVAL))
             .join(stations.select("station_id", "station_name"), "station_id", "left")
-            .withColumn("window_start", F.explode(starts))
-            .withColumn("period", storage_period(F.col("window_start")))
+            .withColumns({"first_start": first, "window_start": last})
+            .withColumn("period", F.explode(F.sequence(storage_period(first), storage_period(last))))
+            .drop("block")
         )
-        store.merge(STATION_WINDOWS, windows, _add_up)
+        touched = partitions_of(blocks, "period")
+        stored = store.read(STATION_WINDOWS, touched).withColumn("first_start", F.col("window_start"))
+        store.replace(STATION_WINDOWS, _add_up(stored.unionByName(blocks)), touched)
 
     return into_store(counts.select("device_id", "ts", "entries", "exits"), root, apply, every)
 
 
-def _add_up(windows: DataFrame) -> DataFrame:
-    return windows.groupBy("station_id", "window_start", "station_name", "period").agg(
-        *sums("entries", "exits", "count_rows")
+def _add_up(totals: DataFrame) -> DataFrame:
+    """Add each row to those windows from its ``first_start`` to its ``window_start`` that lie in its ``period``."""
+    starts = F.sequence("first_start", "window_start", F.lit(AUDIT_INTERVAL).cast("bigint"))
+    return (
+        totals.repartitionByRange(parallelism(totals.sparkSession), "period", "station_id")
+        .withColumn("window_start", F.explode(starts))
+        .where(storage_period(F.col("window_start")) == F.col("period"))
+        .groupBy("station_id", "window_start", "station_name", "period")
+        .agg(*sums("entries", "exits", "count_rows"))
+        .sortWithinPartitions("period", "station_id", "window_start")
     )

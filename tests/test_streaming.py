@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gatetally import schemas
-from gatetally.functions.clock import WEEK
+from gatetally.functions.clock import AUDIT_INTERVAL, DAY, WEEK
 from gatetally.plans.warehouse import COUNTS, Warehouse
 from gatetally.sources.store import TableStore
 from gatetally.sources.tables import small_table
@@ -170,3 +170,18 @@ def test_a_watched_folder_takes_a_late_file_with_an_old_modification_time(spark,
 def test_a_table_is_dealt_into_deliveries_without_being_held_in_memory(spark):
     stages = stages_of(spark, lambda: replay_table(spark.range(1000), shuffled("id"), Mock()))
     assert [(stage.rows_written, stage.memory_bytes) for stage in stages] == [(1000, 0)]
+
+
+def test_counts_are_not_shuffled_once_for_each_of_their_windows(spark):
+    devices, stations = small_table(spark, [(5, 0, "00")], schemas.DEVICES), stations_at(spark, [(1, 1)])
+    rows = [(day, 5, day * DAY + AUDIT_INTERVAL, None, day, 0, file_date(0)) for day in range(30)]
+    counts, stores = small_table(spark, rows, schemas.TURNSTILE_COUNTS), []
+
+    def job(stream, root):
+        return track_station_windows(stream, devices, stations, root)
+
+    stages = stages_of(spark, lambda: stores.append(replay_table(counts, shuffled("device_id"), job)))
+    assert max(stage.rows_shuffled for stage in stages) < 2 * len(rows)
+    assert rows_of(stores[0].read(STATION_WINDOWS), "window_start", "entries") == [
+        (day * DAY + block * AUDIT_INTERVAL, day) for day in range(30) for block in range(-4, 2)
+    ]
