@@ -7,7 +7,7 @@ State lives in the output tables, of which a batch reads and rewrites only what
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -109,13 +109,21 @@ def _fold_latest(changes: DataFrame) -> DataFrame:
 
 
 def deduplicate(readings: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Append each reading to ``DISTINCT_READINGS`` once, however far apart its copies arrive."""
-    identity = DISTINCT_READINGS.schema.names
+    """Append each reading to ``DISTINCT_READINGS`` once, however far apart its copies arrive.
+
+    One sort brings a reading's new and stored copies together, and leaves the rows in the order they are stored in.
+    """
+    identity = ["period", *DEVICE_KEY, "ts", *_COUNTERS]
 
     def apply(batch: DataFrame, store: TableStore) -> None:
         seen = store.read(DISTINCT_READINGS, partitions_of(batch, "period"))
-        unseen = batch.distinct().join(seen, identity, "left_anti")
-        store.append(DISTINCT_READINGS, unseen.hint("rebalance", "period"))
+        copies = (
+            seen.withColumn("is_new", F.lit(False))
+            .unionByName(batch.withColumn("is_new", F.lit(True)))
+            .repartitionByRange(*identity)
+            .withColumn("copy_no", F.row_number().over(Window.partitionBy(identity).orderBy("is_new")))
+        )
+        store.append(DISTINCT_READINGS, copies.where(F.col("is_new") & (F.col("copy_no") == 1)))
 
     dated = state.usable(readings).withColumn("period", storage_period(F.col("ts")))
     return into_store(dated.select(identity), root, apply, every)

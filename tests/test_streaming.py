@@ -185,3 +185,15 @@ def test_counts_are_not_shuffled_once_for_each_of_their_windows(spark):
     assert rows_of(stores[0].read(STATION_WINDOWS), "window_start", "entries") == [
         (day * DAY + block * AUDIT_INTERVAL, day) for day in range(30) for block in range(-4, 2)
     ]
+
+
+def test_new_and_stored_readings_are_shuffled_once_to_drop_copies(spark, tmp_path):
+    def readings(*times: int) -> str:
+        return "@0 " + " ".join(f"{ts}:{ts}/0" for ts in times)
+
+    deliver_and_run(spark, tmp_path, jobs.deduplicate, readings(*range(10)))
+    stages = stages_of(spark, lambda: deliver_and_run(spark, tmp_path, jobs.deduplicate, readings(*range(5, 100), 99)))
+    stored, delivered, periods = 10, 96, 1
+    assert sum(stage.rows_shuffled for stage in stages) <= stored + delivered + periods
+    kept = TableStore(spark, str(tmp_path / "tables")).read(jobs.DISTINCT_READINGS)
+    assert rows_of(kept, "ts") == [(ts,) for ts in range(100)]
