@@ -151,7 +151,7 @@ def clipped_limits(
     """
     series = decumulation.device_series(readings)
     histogram = (
-        with_steps(series)
+        with_steps(series.spread())
         .frame()
         .where(has_step())
         .select(*DEVICE_KEY, per_counter(DEFAULT_RULES, lambda counter: {"step": F.col(counter.step)}))
@@ -159,6 +159,9 @@ def clipped_limits(
         .count()
     )
     ascending = series.regroup(histogram, _COUNTER_KEY, ["step"])
+    if series.sliced:
+        # The histogram was stored. Otherwise it stays in the tasks that made it.
+        ascending = ascending.spread()
     remaining = _limits_by_largest_step(ascending, deviations).withColumns(
         {"step_count": F.col("kept_steps"), "clips": F.lit(0)}
     )

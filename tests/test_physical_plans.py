@@ -5,12 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gatetally.operators import dimensions, parsing
+from gatetally.operators import dimensions, parsing, series, thresholds
 from gatetally.operators.groups import with_group_aggregates
 from gatetally.operators.series import MIN_SLICE_ROWS_SETTING
 from gatetally.queries import cleaning, places, traffic
 from gatetally.sources.tables import read_table
-from tests.builders import session_with
+from tests.builders import readings_table, session_with
+from tests.costs import stages_of
 
 
 def plan_of(frame) -> str:
@@ -109,3 +110,15 @@ def test_group_aggregates_split_a_hot_group(skewed):
     counted = with_group_aggregates(skewed, ["scp"], ["line_no"], {"rows": (F.sum, F.lit(1))})
     assert largest_share_of_a_task(counted) < 0.1
     assert counted.select("scp", "rows").distinct().exceptAll(skewed.groupBy("scp").count()).isEmpty()
+
+
+@pytest.mark.parametrize("session", ["spark", "slicing_spark"])
+def test_more_readings_are_clipped_by_more_tasks(request, session, monkeypatch):
+    spark = request.getfixturevalue(session)
+    monkeypatch.setattr(series, "_ROWS_PER_TASK", 10)
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    readings = readings_table(spark, {"00": "@0 " + " ".join(f"{no}:{no**2}/{no**2}" for no in range(10 * tasks))})
+    stages = stages_of(spark, lambda: thresholds.clipped_limits(readings))
+    [clipping] = [stage for stage in stages if stage.rows_written == 2]
+    sorts = [stage for stage in stages if stage.memory_bytes and stage.tasks >= tasks]
+    assert len(sorts) >= 2 if session == "slicing_spark" else clipping in sorts
