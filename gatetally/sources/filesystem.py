@@ -79,6 +79,11 @@ class FileSystem:
             return runs_on_one_machine(self._spark)
         return self._fs.hasPathCapability(self._path(folder), "fs.capability.paths.concat")
 
+    def mounted_path(self, path: str) -> str | None:
+        """The path as the operating system knows it, if it is on a mounted disk."""
+        address = self._fs.makeQualified(self._path(path)).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def concatenate(self, parts: Sequence[str], target: str) -> None:
         """Have the file system join files of one folder into a new file there."""
         sources = self._gateway.new_array(self._path, len(parts))

@@ -1,12 +1,15 @@
 """Read and write folders of weekly text files, keeping the order of their lines however long they are."""
 
 import logging
+import os
+import shutil
 from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import partial, reduce
 from hashlib import sha1
+from itertools import accumulate
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -31,6 +34,8 @@ _MAX_BROADCAST_SPLITS = 1_000_000
 # The longest name that common file systems accept.
 _MAX_NAME_BYTES = 255
 
+_COPY_BYTES = 16 * 2**20
+
 
 class WeeklyFile(NamedTuple):
     file_date: date
@@ -129,7 +134,8 @@ def write_text_files(lines: DataFrame, folder: str, supersede: bool = False) ->
 
     A file gets its name only when it is complete. A file that is there already stays as it is or, with
     ``supersede``, moves to the subfolder ``_superseded``. Names that no file directly inside the folder can have are
-    logged as a warning. Many tasks share the sorting of a long file, and their ordered parts are then joined.
+    logged as a warning. Many tasks share the sorting of a long file, and their ordered parts are then joined: by the
+    file system, or on a mounted disk by a task for each part. Only where neither works does one task copy a file.
     """
     spark = lines.sparkSession
     files = FileSystem(spark, folder)
@@ -139,17 +145,21 @@ def write_text_files(lines: DataFrame, folder: str, supersede: bool = False) ->
     names = [name for name in filter(_is_possible_name, names) if supersede or not files.exists(f"{folder}/{name}")]
     superseded = f"{folder}/_superseded/{uuid4().hex}"
 
-    in_place = files.can_concatenate(folder)
+    if files.can_concatenate(folder):
+        join, part_format = partial(_concatenate, files), {"format": "text"}
+    elif files.mounted_path(folder):
+        join, part_format = partial(_copy_side_by_side, spark, files), {"format": "text"}
+    else:
+        join, part_format = partial(_copy_in_order, spark, files), {"format": "parquet", "compression": "zstd"}
     with files.temporary_folder(folder, "_incoming") as incoming:
         # Parts are filed under a hash, because a name may not survive as a partition's folder.
         lines = lines.where(F.col("file_name").isin(names)).withColumn("file", F.sha1("file_name"))
         ordered = lines.repartitionByRange("file", "line_no").sortWithinPartitions("file", "line_no")
         writer = _unsplit(ordered.select("file", "raw_line")).partitionBy("file")
-        writer.save(f"{incoming}/parts", "text" if in_place else "parquet")
+        writer.save(f"{incoming}/parts", **part_format)
 
         def land(name: str) -> None:
-            parts_folder = f"{incoming}/parts/file={sha1(name.encode()).hexdigest()}"
-            whole = _concatenate(files, parts_folder) if in_place else _copy_in_order(spark, files, parts_folder)
+            whole = join(f"{incoming}/parts/file={sha1(name.encode()).hexdigest()}")
             if supersede and files.exists(f"{folder}/{name}"):
                 files.make_folder(superseded)
                 files.publish(f"{folder}/{name}", f"{superseded}/{name}")
@@ -196,6 +206,35 @@ def _concatenate(files: FileSystem, folder: str) -> str:
     return f"{folder}/whole"
 
 
+def _copy_side_by_side(spark: SparkSession, files: FileSystem, folder: str) -> str:
+    """Have a task for each text part on a mounted disk copy it to its own range of one file. A repeat does no harm."""
+    parts = _parts(files, folder)
+    if len(parts) == 1:
+        return parts[0]
+    sizes = {entry.path: entry.size_bytes for entry in files.entries(folder)}
+    offsets = accumulate((sizes[part] for part in parts), initial=0)
+    ranges = spark.sparkContext.parallelize(zip(map(files.mounted_path, parts), offsets), len(parts))
+    whole = files.mounted_path(f"{folder}/whole")
+
+    def copy(part: str, start: int) -> None:
+        with open(part, "rb") as source, open(os.open(whole, os.O_WRONLY | os.O_DSYNC), "wb") as target:
+            target.seek(start)
+            shutil.copyfileobj(source, target, _COPY_BYTES)
+
+    def verify(part: str, start: int) -> None:
+        """A mount that only imitates a disk may keep just the last writer's bytes."""
+        with open(part, "rb") as source, open(whole, "rb") as target:
+            target.seek(start)
+            while block := source.read(_COPY_BYTES):
+                if target.read(len(block)) != block:
+                    raise OSError(f"{whole} lost bytes; its mount must let several tasks write to one file")
+
+    files.write_bytes(f"{folder}/whole", b"")
+    ranges.foreach(lambda place: copy(*place))
+    ranges.foreach(lambda place: verify(*place))
+    return f"{folder}/whole"
+
+
 def _copy_in_order(spark: SparkSession, files: FileSystem, folder: str) -> str:
     """Stream the Parquet parts of a folder through one task into a text file, without sorting or shuffling."""
     parts = map(spark.read.schema("raw_line string").parquet, _parts(files, folder))

@@ -8,6 +8,7 @@ from gatetally.sources.tables import small_table
 from gatetally.sources.text import list_weekly_files, read_lines, write_text_files
 from tests.builders import session_with
 from tests.compare import rows_of
+from tests.costs import stages_of
 
 FIRST, SECOND = "turnstile_141011.txt", "turnstile_180106.txt"
 
@@ -63,3 +64,26 @@ def test_files_with_unusual_names_are_written_and_impossible_names_reported(spar
     assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {name: f"{name}\n" for name in names}
     assert "../escape.txt" in caplog.text
     assert [file.name for file in list_weekly_files(spark, str(tmp_path))] == [FIRST]
+
+
+@pytest.fixture
+def long_file(spark, monkeypatch):
+    """The lines and bytes of a file that several tasks share, on a file system that cannot join their parts."""
+    monkeypatch.setattr(FileSystem, "can_concatenate", lambda self, folder: False)
+    many_tasks = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(FIRST, no, f"\ufeff{no},é") for no in range(900)]
+    return small_table(many_tasks, rows, schemas.WEEKLY_LINES), "".join(f"{row[2]}\n" for row in rows).encode()
+
+
+def test_no_task_copies_a_whole_file_on_a_mounted_disk(spark, tmp_path, long_file):
+    lines, content = long_file
+    stages = stages_of(spark, lambda: write_text_files(lines, str(tmp_path)))
+    assert (tmp_path / FIRST).read_bytes() == content
+    assert not any(stage.rows_read or stage.rows_written for stage in stages if stage.tasks == 1)
+
+
+def test_a_store_that_only_takes_streams_gets_the_same_file(tmp_path, monkeypatch, long_file):
+    monkeypatch.setattr(FileSystem, "mounted_path", lambda self, path: None)
+    lines, content = long_file
+    write_text_files(lines, str(tmp_path))
+    assert (tmp_path / FIRST).read_bytes() == content
