@@ -32,7 +32,7 @@ from gatetally.operators.state import place_in_file
 from gatetally.rules import DEFAULT_RULES, CleaningRules, Counter
 from gatetally.schemas import DEVICE_KEY
 from gatetally.scratch import materialize
-from gatetally.session import parallelism
+from gatetally.session import compilable_stages, parallelism
 from gatetally.shipping import ship_package
 
 # A counter's pace is the traffic that this share of a week's intervals stay within, plus a few passages.
@@ -119,7 +119,8 @@ def _judged_moves(series: Series, surge: float, rules: CleaningRules) -> DataFra
         "is_step",
         *(_of(counter, measure) for counter in rules.counters for measure in ("counter", "before", *_FIGURES)),
     )
-    return materialize(_assigned(series.regroup(moves, series.keys, series.order), rules))
+    with compilable_stages(moves.sparkSession):
+        return materialize(_assigned(series.regroup(moves, series.keys, series.order), rules))
 
 
 def _untangled(series: Series, moves: DataFrame, rules: CleaningRules) -> DataFrame:

@@ -35,6 +35,9 @@ _SMALL_INPUT_SETTINGS = {
 # A task that meets more partitions than this sorts the rest of its rows after all.
 _MAX_OPEN_FILES = 256
 
+# The JVM never compiles a longer method, however often it runs.
+_MAX_METHOD_BYTES = 8000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for whichever master and resources ``spark-submit`` names."""
@@ -78,6 +81,11 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     return overridden(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_MAX_OPEN_FILES))
 
 
+def compilable_stages(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark does not fuse wide projections into a method that the JVM would only interpret."""
+    return overridden(spark, "spark.sql.codegen.hugeMethodLimit", str(_MAX_METHOD_BYTES))
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks share the work of a wide stage."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

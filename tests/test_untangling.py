@@ -80,6 +80,19 @@ def test_only_devices_that_alternate_are_cleaned_both_ways(request, session, mon
     assert cleaned == [("above", 40)]
 
 
+def test_moves_are_found_by_methods_short_enough_to_be_compiled(spark, monkeypatch):
+    session, setting, limits = spark.newSession(), "spark.sql.codegen.hugeMethodLimit", []
+
+    def recording(rows):
+        limits.append(int(session.conf.get(setting)))
+        return rows
+
+    monkeypatch.setattr(untangling, "materialize", recording)
+    untangle(readings_table(session, {"00": DEVICES["above"][1]}))
+    assert limits == [8000]
+    assert session.conf.get(setting, None) is None
+
+
 @pytest.mark.parametrize("report", [untangle, repair_overcount])
 def test_readings_that_share_a_line_are_told_apart(spark, report):
     readings = readings_table(spark, {name: case[1] for name, case in DEVICES.items()})
