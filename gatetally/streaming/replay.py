@@ -13,6 +13,9 @@ from gatetally.sources.store import TableStore, partitions_of
 
 DELIVERIES = 3
 
+# Tasks cannot share a Parquet row group, so long files would leave a whole batch to a few of them.
+_ROWS_PER_FILE = 250_000
+
 
 def replay_table(rows: DataFrame, delivery: Column, job: Callable[[DataFrame, str], StreamingQuery]) -> TableStore:
     """Feed the rows to ``job(stream, root)`` in the order of their ``delivery`` number; return the job's tables."""
@@ -20,8 +23,9 @@ def replay_table(rows: DataFrame, delivery: Column, job: Callable[[DataFrame, st
     root = scratch_path(spark, "tables")
     with scratch_scope(spark):
         waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
+        writer = rows.withColumn("delivery", delivery).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
         with unsorted_writes(spark):
-            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+            writer.partitionBy("delivery").parquet(waiting)
         files = FileSystem(spark, waiting)
         deliveries = [[entry] for entry in files.entries(waiting) if entry.is_folder]
         source = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)

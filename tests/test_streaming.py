@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from gatetally import schemas
 from gatetally.functions.clock import AUDIT_INTERVAL, DAY, WEEK
@@ -17,6 +18,7 @@ from gatetally.streaming import readings as jobs
 from gatetally.streaming.counts import STATION_WINDOWS, track_station_windows
 from gatetally.streaming.files import watch_folder
 from gatetally.streaming.replay import replay_table, shuffled
+from gatetally.streaming.sink import start
 from tests.builders import file_date, file_name, modern_line, readings_table, series, stations_at, write_weekly_files
 from tests.compare import rows_of
 from tests.costs import stages_of
@@ -197,3 +199,17 @@ def test_new_and_stored_readings_are_shuffled_once_to_drop_copies(spark, tmp_pat
     assert sum(stage.rows_shuffled for stage in stages) <= stored + delivered + periods
     kept = TableStore(spark, str(tmp_path / "tables")).read(jobs.DISTINCT_READINGS)
     assert rows_of(kept, "ts") == [(ts,) for ts in range(100)]
+
+
+def test_a_long_delivery_comes_in_several_files(spark, monkeypatch):
+    monkeypatch.setattr("gatetally.streaming.replay._ROWS_PER_FILE", 10)
+    lengths = []
+
+    def job(stream, root):
+        def measure(batch, _):
+            lengths.extend(rows_of(batch.groupBy("file_path").count(), "count"))
+
+        return start(stream.select("_metadata.file_path").writeStream.foreachBatch(measure), root, None)
+
+    replay_table(spark.range(25, numPartitions=1), F.lit(0), job)
+    assert lengths == [(5,), (10,), (10,)]
