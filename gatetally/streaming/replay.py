@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatetally.scratch import scratch_path, scratch_scope
-from gatetally.session import unsorted_writes
+from gatetally.session import unsorted_writer
 from gatetally.sources.filesystem import FileInfo, FileSystem
 from gatetally.sources.store import TableStore, partitions_of
 
@@ -23,9 +23,8 @@ def replay_table(rows: DataFrame, delivery: Column, job: Callable[[DataFrame, st
     root = scratch_path(spark, "tables")
     with scratch_scope(spark):
         waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
-        writer = rows.withColumn("delivery", delivery).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-        with unsorted_writes(spark):
-            writer.partitionBy("delivery").parquet(waiting)
+        writer = unsorted_writer(rows.withColumn("delivery", delivery))
+        writer.option("maxRecordsPerFile", _ROWS_PER_FILE).partitionBy("delivery").parquet(waiting)
         files = FileSystem(spark, waiting)
         deliveries = [[entry] for entry in files.entries(waiting) if entry.is_folder]
         source = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)

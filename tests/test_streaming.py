@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gatetally import schemas
 from gatetally.functions.clock import AUDIT_INTERVAL, DAY, WEEK
 from gatetally.plans.warehouse import COUNTS, Warehouse
+from gatetally.session import unsorted_writer
 from gatetally.sources.store import TableStore
 from gatetally.sources.tables import small_table
 from gatetally.streaming import files
@@ -213,3 +214,12 @@ def test_a_long_delivery_comes_in_several_files(spark, monkeypatch):
 
     replay_table(spark.range(25, numPartitions=1), F.lit(0), job)
     assert lengths == [(5,), (10,), (10,)]
+
+
+def test_an_unsorted_write_inherits_settings_and_changes_none(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    writer = unsorted_writer(session.range(2).withColumn("part", F.col("id")))
+    assert session.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    writer.partitionBy("part").parquet(str(tmp_path / "rows"))
+    assert len(list(tmp_path.rglob("part-*.gz.parquet"))) == 2
