@@ -1,8 +1,8 @@
 """Read and write folders of weekly text files, keeping the order of their lines however long they are."""
 
 import logging
+import math
 import os
-import shutil
 from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gatetally import schemas
 from gatetally.functions import file_names
+from gatetally.functions.numbers import or_zero
 from gatetally.rules import ALL_DATES, DateRange
 from gatetally.scratch import materialize
 from gatetally.session import overridden, run_together
@@ -34,7 +35,12 @@ _MAX_BROADCAST_SPLITS = 1_000_000
 # The longest name that common file systems accept.
 _MAX_NAME_BYTES = 255
 
-_COPY_BYTES = 16 * 2**20
+# How many bytes of lines a task sorts on average, and how many it copies at most.
+TASK_BYTES_SETTING = "spark.gatetally.text.bytesPerTask"
+_DEFAULT_TASK_BYTES = 32 * 2**20
+
+# A line is sorted together with its file's hash and its number.
+_SORT_KEY_BYTES = 48
 
 
 class WeeklyFile(NamedTuple):
@@ -134,12 +140,15 @@ def write_text_files(lines: DataFrame, folder: str, supersede: bool = False) ->
 
     A file gets its name only when it is complete. A file that is there already stays as it is or, with
     ``supersede``, moves to the subfolder ``_superseded``. Names that no file directly inside the folder can have are
-    logged as a warning. Many tasks share the sorting of a long file, and their ordered parts are then joined: by the
-    file system, or on a mounted disk by a task for each part. Only where neither works does one task copy a file.
+    logged as a warning. The more text there is, the more tasks sort it. Their ordered parts are then joined: by the
+    file system, or on a mounted disk by tasks that each copy a bounded range. Only where neither works does one task
+    copy a file.
     """
     spark = lines.sparkSession
     files = FileSystem(spark, folder)
-    names = sorted(row.file_name for row in lines.select("file_name").distinct().collect())
+    line_bytes = or_zero(F.octet_length("raw_line")) + _SORT_KEY_BYTES
+    sizes = dict(lines.groupBy("file_name").agg(F.sum(line_bytes)).collect())
+    names = sorted(sizes)
     if impossible := [name for name in names if not _is_possible_name(name)]:
         log.warning("no file directly inside %s can be named %s", folder, impossible)
     names = [name for name in filter(_is_possible_name, names) if supersede or not files.exists(f"{folder}/{name}")]
@@ -154,7 +163,7 @@ def write_text_files(lines: DataFrame, folder: str, supersede: bool = False) ->
     with files.temporary_folder(folder, "_incoming") as incoming:
         # Parts are filed under a hash, because a name may not survive as a partition's folder.
         lines = lines.where(F.col("file_name").isin(names)).withColumn("file", F.sha1("file_name"))
-        ordered = lines.repartitionByRange("file", "line_no").sortWithinPartitions("file", "line_no")
+        ordered = _in_ordered_parts(lines, sum(sizes[name] for name in names))
         writer = _unsplit(ordered.select("file", "raw_line")).partitionBy("file")
         writer.save(f"{incoming}/parts", **part_format)
 
@@ -187,6 +196,24 @@ def _is_possible_name(name: str) -> bool:
     return name not in ("", ".", "..") and not {"/", "\0"} & set(name) and len(name.encode()) <= _MAX_NAME_BYTES
 
 
+def _task_bytes(spark: SparkSession) -> int:
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(_DEFAULT_TASK_BYTES)))
+    if task_bytes <= 0:
+        raise ValueError(f"{TASK_BYTES_SETTING} must be positive, not {task_bytes}")
+    return task_bytes
+
+
+def _in_ordered_parts(lines: DataFrame, size_bytes: int) -> DataFrame:
+    """Sort the lines in as many tasks as their size needs. Spark would never exceed its fixed number of partitions."""
+    spark = lines.sparkSession
+    needed = math.ceil(size_bytes / _task_bytes(spark))
+    if needed > 1:
+        ranges = lines.repartitionByRange(max(needed, spark.sparkContext.defaultParallelism), "file", "line_no")
+    else:
+        ranges = lines.repartitionByRange("file", "line_no")
+    return ranges.sortWithinPartitions("file", "line_no")
+
+
 def _unsplit(lines: DataFrame) -> DataFrameWriter:
     return lines.write.options(maxRecordsPerFile=0, compression="none", lineSep="\n")
 
@@ -207,31 +234,42 @@ def _concatenate(files: FileSystem, folder: str) -> str:
 
 
 def _copy_side_by_side(spark: SparkSession, files: FileSystem, folder: str) -> str:
-    """Have a task for each text part on a mounted disk copy it to its own range of one file. A repeat does no harm."""
+    """Have tasks copy the text parts on a mounted disk to their own ranges of one file. A repeat does no harm.
+
+    Parts hold about equally many lines, so one with long lines is copied in several pieces.
+    """
     parts = _parts(files, folder)
     if len(parts) == 1:
         return parts[0]
-    sizes = {entry.path: entry.size_bytes for entry in files.entries(folder)}
+    sizes, most = {entry.path: entry.size_bytes for entry in files.entries(folder)}, _task_bytes(spark)
     offsets = accumulate((sizes[part] for part in parts), initial=0)
-    ranges = spark.sparkContext.parallelize(zip(map(files.mounted_path, parts), offsets), len(parts))
+    pieces = [
+        (files.mounted_path(part), start, offset + start)
+        for part, offset in zip(parts, offsets)
+        for start in range(0, sizes[part], most)
+    ]
     whole = files.mounted_path(f"{folder}/whole")
 
-    def copy(part: str, start: int) -> None:
-        with open(part, "rb") as source, open(os.open(whole, os.O_WRONLY | os.O_DSYNC), "wb") as target:
-            target.seek(start)
-            shutil.copyfileobj(source, target, _COPY_BYTES)
+    def read(path: str, start: int, count: int) -> bytes:
+        with open(path, "rb") as source:
+            source.seek(start)
+            return source.read(count)
+
+    def copy(part: str, start: int, place: int) -> None:
+        with open(os.open(whole, os.O_WRONLY | os.O_DSYNC), "wb") as target:
+            target.seek(place)
+            target.write(read(part, start, most))
 
-    def verify(part: str, start: int) -> None:
+    def verify(part: str, start: int, place: int) -> None:
         """A mount that only imitates a disk may keep just the last writer's bytes."""
-        with open(part, "rb") as source, open(whole, "rb") as target:
-            target.seek(start)
-            while block := source.read(_COPY_BYTES):
-                if target.read(len(block)) != block:
-                    raise OSError(f"{whole} lost bytes; its mount must let several tasks write to one file")
+        piece = read(part, start, most)
+        if read(whole, place, len(piece)) != piece:
+            raise OSError(f"{whole} lost bytes; its mount must let several tasks write to one file")
 
     files.write_bytes(f"{folder}/whole", b"")
-    ranges.foreach(lambda place: copy(*place))
-    ranges.foreach(lambda place: verify(*place))
+    tasks = spark.sparkContext.parallelize(pieces, len(pieces))
+    tasks.foreach(lambda piece: copy(*piece))
+    tasks.foreach(lambda piece: verify(*piece))
     return f"{folder}/whole"
 
 

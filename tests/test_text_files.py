@@ -5,7 +5,7 @@ import pytest
 from gatetally import schemas
 from gatetally.sources.filesystem import FileSystem
 from gatetally.sources.tables import small_table
-from gatetally.sources.text import list_weekly_files, read_lines, write_text_files
+from gatetally.sources.text import TASK_BYTES_SETTING, list_weekly_files, read_lines, write_text_files
 from tests.builders import session_with
 from tests.compare import rows_of
 from tests.costs import stages_of
@@ -87,3 +87,37 @@ def test_a_store_that_only_takes_streams_gets_the_same_file(tmp_path, monkeypatc
     lines, content = long_file
     write_text_files(lines, str(tmp_path))
     assert (tmp_path / FIRST).read_bytes() == content
+
+
+@pytest.mark.parametrize("line_count", [1000, 3000])
+def test_more_text_is_sorted_by_more_tasks(spark, tmp_path, line_count):
+    small_tasks = session_with(spark, {TASK_BYTES_SETTING: "5000"})
+    rows = [(FIRST, no, f"{no:099}") for no in range(line_count)] + [(SECOND, 0, None)]
+    lines = small_table(small_tasks, rows, schemas.WEEKLY_LINES)
+
+    stages = stages_of(spark, lambda: write_text_files(lines, str(tmp_path)))
+
+    content = "".join(f"{row[2]}\n" for row in rows[:-1])
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {FIRST: content, SECOND: "\n"}
+    [sorting] = [stage for stage in stages if stage.rows_written]
+    assert len(content) / sorting.tasks <= 5000
+
+
+def test_a_part_with_long_lines_is_copied_in_bounded_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FileSystem, "can_concatenate", lambda self, folder: False)
+    small_tasks = session_with(spark, {TASK_BYTES_SETTING: "1001"})
+    texts = ["first", "".join(f"é{no}" for no in range(4000)), "x" * 1000, "last"]
+    lines = small_table(small_tasks, [(FIRST, no, text) for no, text in enumerate(texts)], schemas.WEEKLY_LINES)
+
+    verifying, copying, *_ = stages_of(spark, lambda: write_text_files(lines, str(tmp_path)))
+
+    content = "".join(f"{text}\n" for text in texts).encode()
+    assert (tmp_path / FIRST).read_bytes() == content
+    assert verifying.tasks == copying.tasks >= len(content) / 1001
+
+
+def test_tasks_without_room_for_text_are_refused(spark, tmp_path):
+    lines = small_table(session_with(spark, {TASK_BYTES_SETTING: "-1"}), [(FIRST, 0, "x")], schemas.WEEKLY_LINES)
+    with pytest.raises(ValueError, match="must be positive"):
+        write_text_files(lines, str(tmp_path))
+    assert not any(tmp_path.iterdir())
