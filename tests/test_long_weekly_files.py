@@ -13,6 +13,7 @@ TASK_BYTES = 6000
 LOADS = [
     "build_warehouse",
     "load_weekly_files",
+    "load_late_file",
 ]
 
 
