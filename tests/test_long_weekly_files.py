@@ -14,6 +14,7 @@ LOADS = [
     "build_warehouse",
     "load_weekly_files",
     "load_late_file",
+    "reload_corrected_files",
 ]
 
 
