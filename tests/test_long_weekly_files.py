@@ -15,6 +15,7 @@ LOADS = [
     "load_weekly_files",
     "load_late_file",
     "reload_corrected_files",
+    "backfill_older_files",
 ]
 
 
