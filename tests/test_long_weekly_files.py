@@ -16,6 +16,7 @@ LOADS = [
     "load_late_file",
     "reload_corrected_files",
     "backfill_older_files",
+    "publish_warehouse_catalog",
 ]
 
 
