@@ -17,6 +17,7 @@ LOADS = [
     "reload_corrected_files",
     "backfill_older_files",
     "publish_warehouse_catalog",
+    "resume_interrupted_load",
 ]
 
 
