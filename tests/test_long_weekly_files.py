@@ -18,6 +18,7 @@ LOADS = [
     "backfill_older_files",
     "publish_warehouse_catalog",
     "resume_interrupted_load",
+    "stream_weekly_load",
 ]
 
 
