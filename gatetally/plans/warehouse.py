@@ -13,7 +13,7 @@ from gatetally.functions.numbers import or_zero
 from gatetally.operators import dimensions
 from gatetally.operators.numbering import with_unused_ids
 from gatetally.scratch import materialize
-from gatetally.session import run_together
+from gatetally.session import run_together, tasks_needed
 from gatetally.sources.store import Table, TableStore
 from gatetally.sources.views import Views
 
@@ -90,7 +90,7 @@ class Warehouse(TableStore):
         copiers = {
             STATIONS.name: [partial(self.replace, STATIONS)],
             DEVICES.name: [partial(self.replace, DEVICES)],
-            COUNTS.name: [lambda rows: self._store_counts(rows.hint("rebalance", "file_date"))],
+            COUNTS.name: [lambda rows: self._store_counts(_gathered_by_file(rows))],
             STATE.name: [partial(self.replace, STATE), partial(self.replace, OPENING_STATE)],
         }
         run_together(self.spark, *(partial(copy, rows) for name, rows in tables.items() for copy in copiers[name]))
@@ -137,3 +137,15 @@ class Warehouse(TableStore):
         """The stored counts with the ids and keys of their devices and stations."""
         counts = dimensions.with_keys(self.read(COUNTS, file_dates), self.directory())
         return counts.select("station_id", "device_id", *schemas.DEVICE_COUNTS.names)
+
+
+def _gathered_by_file(counts: DataFrame) -> DataFrame:
+    """Bring each file's counts together, in as many tasks as they need.
+
+    Rebalancing never splits what one task has read of a file, and counts that are stored by date come in long runs.
+    """
+    spark = counts.sparkSession
+    needed = tasks_needed(spark, counts.count())
+    if needed <= 1:
+        return counts.hint("rebalance", "file_date")
+    return counts.repartitionByRange(max(needed, spark.sparkContext.defaultParallelism), "file_date", "count_id")

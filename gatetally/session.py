@@ -1,5 +1,6 @@
 """Start Spark sessions, ask what they offer, and keep them busy."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
@@ -40,6 +41,10 @@ _MAX_OPEN_FILES = 256
 # The JVM never compiles a longer method, however often it runs.
 _MAX_METHOD_BYTES = 8000
 
+# How many readings or counts a task takes from a shuffle on average.
+TASK_ROWS_SETTING = "spark.gatetally.shuffle.rowsPerTask"
+_DEFAULT_TASK_ROWS = 1_000_000
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for whichever master and resources ``spark-submit`` names."""
@@ -111,6 +116,14 @@ def parallelism(spark: SparkSession) -> int:
     return max(int(adaptive or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def tasks_needed(spark: SparkSession, row_count: int) -> int:
+    """How many tasks it takes to keep each one's share of the rows bounded."""
+    task_rows = int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
+    if task_rows <= 0:
+        raise ValueError(f"{TASK_ROWS_SETTING} must be positive, not {task_rows}")
+    return math.ceil(row_count / task_rows)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> tuple[Any, ...]:
     """Run independent Spark actions side by side and return their results. All end before an error is raised."""
     with ThreadPoolExecutor(at_once or len(actions)) as pool:
