@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from gatetally import schemas
+from gatetally.plans.load import load_files
 from gatetally.plans.warehouse import COUNTS, Warehouse
-from gatetally.session import TASK_ROWS_SETTING, tasks_needed
+from gatetally.session import TASK_ROWS_SETTING, shuffles_sized_for, tasks_needed
 from gatetally.sources.tables import small_table
-from tests.builders import file_date, session_with
+from gatetally.sources.text import list_weekly_files
+from tests.builders import file_date, session_with, write_weekly_files
 from tests.compare import rows_of
 
 TASK_ROWS = 200
@@ -52,3 +54,23 @@ def test_a_long_run_of_one_file_is_adopted_by_many_tasks(small_tasks, tmp_path,
 def test_tasks_without_room_for_rows_are_refused(spark):
     with pytest.raises(ValueError, match="must be positive"):
         tasks_needed(session_with(spark, {TASK_ROWS_SETTING: "0"}), 1)
+
+
+def test_a_short_late_file_has_the_long_one_after_it_cleaned_by_many_tasks(small_tasks, tmp_path, many):
+    folder, root = tmp_path / "files", tmp_path / "warehouse"
+    write_weekly_files(folder, {str(no): "@7 2:5/5 3:6/7" for no in range(many)} | {"late": "@0 1:0/0 @7 3:1/2"})
+    late, following = list_weekly_files(small_tasks, str(folder))
+
+    load_files(small_tasks, [following], str(root))
+    load_files(small_tasks, [late], str(root))
+
+    assert rows_of(Warehouse(small_tasks, str(root)).read(COUNTS), "entries", "exits") == [(1, 2)] * (many + 1)
+    assert most_counts_of_a_task(root) <= TASK_ROWS
+
+
+def test_sized_shuffles_leave_the_settings_as_they_were(small_tasks, many):
+    before = small_tasks.conf.getAll
+    with pytest.raises(OSError), shuffles_sized_for(small_tasks, many):
+        assert small_tasks.conf.getAll != before
+        raise OSError
+    assert small_tasks.conf.getAll == before
