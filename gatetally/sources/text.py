@@ -35,7 +35,7 @@ _MAX_BROADCAST_SPLITS = 1_000_000
 # The longest name that common file systems accept.
 _MAX_NAME_BYTES = 255
 
-# How many bytes of lines a task sorts on average, and how many it copies at most.
+# How many bytes of lines a task scans or sorts on average, and how many it copies at most.
 TASK_BYTES_SETTING = "spark.gatetally.text.bytesPerTask"
 _DEFAULT_TASK_BYTES = 32 * 2**20
 
@@ -78,13 +78,15 @@ def scanning(spark: SparkSession, files: Sequence[WeeklyFile]) -> Iterator[DataF
     """The rows of ``read_lines`` straight from the text, for use inside the block.
 
     A first scan only measures the splits, which costs less than storing the lines. Inside the block, both scans cut
-    the files at the same places even if the cluster grows or shrinks.
+    the files at the same places even if the cluster grows or shrinks. The more text there is, the more tasks read it.
     """
     if not files:
         yield empty_table(spark, LINES)
         return
     setting = "spark.sql.files.minPartitionNum"
-    with overridden(spark, setting, spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)):
+    least = int(spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism)
+    needed = math.ceil(sum(file.size_bytes for file in files) / _task_bytes(spark))
+    with overridden(spark, setting, str(max(least, needed))):
         lines, most_splits = _scan(spark, files)
         yield _numbered(lines, files, most_splits)
 

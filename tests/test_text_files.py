@@ -1,11 +1,12 @@
 import random
+from collections import Counter
 
 import pytest
 
 from gatetally import schemas
 from gatetally.sources.filesystem import FileSystem
 from gatetally.sources.tables import small_table
-from gatetally.sources.text import TASK_BYTES_SETTING, list_weekly_files, read_lines, write_text_files
+from gatetally.sources.text import TASK_BYTES_SETTING, list_weekly_files, read_lines, scanning, write_text_files
 from tests.builders import session_with
 from tests.compare import rows_of
 from tests.costs import stages_of
@@ -121,3 +122,17 @@ def test_tasks_without_room_for_text_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="must be positive"):
         write_text_files(lines, str(tmp_path))
     assert not any(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("splits_per_core", [2, 4])
+def test_more_text_is_scanned_by_more_tasks(spark, tmp_path, splits_per_core):
+    small_tasks = session_with(spark, {TASK_BYTES_SETTING: "5000", "spark.sql.files.openCostInBytes": "0"})
+    texts = [f"{no:099}" for no in range(50 * splits_per_core * spark.sparkContext.defaultParallelism)]
+    (tmp_path / FIRST).write_text("".join(f"{text}\n" for text in texts))
+
+    with scanning(small_tasks, list_weekly_files(spark, str(tmp_path))) as lines:
+        read = rows_of(lines.selectExpr("line_no", "raw_line", "spark_partition_id()"))
+
+    assert [row[:2] for row in read] == list(enumerate(texts))
+    # A task also finishes the line that starts where its split ends.
+    assert max(Counter(row[2] for row in read).values()) <= 51
