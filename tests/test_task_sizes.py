@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from gatetally import schemas
+from gatetally.operators import integrity
 from gatetally.plans.load import load_files
 from gatetally.plans.warehouse import COUNTS, Warehouse
 from gatetally.session import TASK_ROWS_SETTING, shuffles_sized_for, tasks_needed
@@ -14,6 +15,7 @@ from gatetally.sources.tables import small_table
 from gatetally.sources.text import list_weekly_files
 from tests.builders import file_date, session_with, write_weekly_files
 from tests.compare import rows_of
+from tests.costs import stages_of
 
 TASK_ROWS = 200
 
@@ -74,3 +76,16 @@ def test_sized_shuffles_leave_the_settings_as_they_were(small_tasks, many):
         assert small_tasks.conf.getAll != before
         raise OSError
     assert small_tasks.conf.getAll == before
+
+
+def test_more_counts_are_compared_by_more_tasks(spark, small_tasks, many):
+    before, after = (
+        small_table(small_tasks, stored_counts(ids), schemas.TURNSTILE_COUNTS)
+        for ids in (range(many), range(3, many + 6))
+    )
+    changes = []
+
+    stages = stages_of(spark, lambda: changes.extend(rows_of(integrity.count_changes(before, after))))
+
+    assert changes == [(device_id, 1, 2) for device_id in range(3)]
+    assert max(stage.tasks for stage in stages if stage.rows_shuffled) >= 2 * many / TASK_ROWS
