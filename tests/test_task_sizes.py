@@ -1,6 +1,7 @@
 """More rows take more tasks, however few cores and shuffle partitions a session has. All rows are made up."""
 
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,12 +9,12 @@ import pytest
 
 from gatetally import schemas
 from gatetally.operators import integrity
-from gatetally.plans.load import load_files
+from gatetally.plans.load import load_files, load_folder
 from gatetally.plans.warehouse import COUNTS, Warehouse
 from gatetally.session import TASK_ROWS_SETTING, shuffles_sized_for, tasks_needed
 from gatetally.sources.tables import small_table
 from gatetally.sources.text import list_weekly_files
-from tests.builders import file_date, session_with, write_weekly_files
+from tests.builders import file_date, file_name, session_with, write_weekly_files
 from tests.compare import rows_of
 from tests.costs import stages_of
 
@@ -78,6 +79,18 @@ def test_sized_shuffles_leave_the_settings_as_they_were(small_tasks, many):
     assert small_tasks.conf.getAll == before
 
 
+def test_archive_lines_with_many_readings_are_cleaned_by_many_tasks(small_tasks, tmp_path, many):
+    folder, root = tmp_path / "files", tmp_path / "warehouse"
+    groups = ",".join(f"09-14-14,0{hour}:00:00,REGULAR,{hour},{2 * hour}" for hour in range(5))
+    folder.mkdir()
+    (folder / file_name(date(2014, 9, 20))).write_text("".join(f"A1,R1,{no},{groups}\n" for no in range(many // 4)))
+
+    load_folder(small_tasks, str(folder), str(root))
+
+    assert rows_of(Warehouse(small_tasks, str(root)).read(COUNTS), "entries", "exits") == [(1, 2)] * many
+    assert most_counts_of_a_task(root) <= 2 * TASK_ROWS
+
+
 def test_more_counts_are_compared_by_more_tasks(spark, small_tasks, many):
     before, after = (
         small_table(small_tasks, stored_counts(ids), schemas.TURNSTILE_COUNTS)
