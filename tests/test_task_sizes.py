@@ -9,7 +9,7 @@ import pytest
 
 from gatetally import schemas
 from gatetally.operators import integrity
-from gatetally.plans.load import load_files, load_folder
+from gatetally.plans.load import Load, load_files, load_folder
 from gatetally.plans.warehouse import COUNTS, Warehouse
 from gatetally.session import TASK_ROWS_SETTING, shuffles_sized_for, tasks_needed
 from gatetally.sources.tables import small_table
@@ -91,6 +91,17 @@ def test_archive_lines_with_many_readings_are_cleaned_by_many_tasks(small_tasks,
     assert most_counts_of_a_task(root) <= 2 * TASK_ROWS
 
 
+def test_a_stopped_load_and_its_resumption_are_cleaned_by_many_tasks(small_tasks, tmp_path, many):
+    folder, root = tmp_path / "files", tmp_path / "warehouse"
+    write_weekly_files(folder, {str(no): "@0 1:5/5 2:6/7" for no in range(many)})
+
+    Load.begin(Warehouse(small_tasks, str(root)), list_weekly_files(small_tasks, str(folder))).write_counts()
+    load_folder(small_tasks, str(folder), str(root))
+
+    assert rows_of(Warehouse(small_tasks, str(root)).read(COUNTS), "entries", "exits") == [(1, 2)] * many
+    assert most_counts_of_a_task(root) <= TASK_ROWS
+
+
 def test_more_counts_are_compared_by_more_tasks(spark, small_tasks, many):
     before, after = (
         small_table(small_tasks, stored_counts(ids), schemas.TURNSTILE_COUNTS)
