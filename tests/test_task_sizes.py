@@ -14,6 +14,7 @@ from gatetally.plans.warehouse import COUNTS, Warehouse
 from gatetally.session import TASK_ROWS_SETTING, shuffles_sized_for, tasks_needed
 from gatetally.sources.tables import small_table
 from gatetally.sources.text import list_weekly_files
+from gatetally.streaming.files import watch_folder
 from tests.builders import file_date, file_name, session_with, write_weekly_files
 from tests.compare import rows_of
 from tests.costs import stages_of
@@ -102,6 +103,16 @@ def test_a_stopped_load_and_its_resumption_are_cleaned_by_many_tasks(small_tasks
     assert most_counts_of_a_task(root) <= TASK_ROWS
 
 
+def test_a_long_file_in_a_watched_folder_is_cleaned_by_many_tasks(small_tasks, tmp_path, many):
+    folder, root = tmp_path / "files", tmp_path / "warehouse"
+    write_weekly_files(folder, {str(no): "@0 1:5/5 2:6/7" for no in range(many)})
+
+    watch_folder(small_tasks, str(folder), str(root)).awaitTermination()
+
+    assert rows_of(Warehouse(small_tasks, str(root)).read(COUNTS), "entries", "exits") == [(1, 2)] * many
+    assert most_counts_of_a_task(root) <= TASK_ROWS
+
+
 def test_more_counts_are_compared_by_more_tasks(spark, small_tasks, many):
     before, after = (
         small_table(small_tasks, stored_counts(ids), schemas.TURNSTILE_COUNTS)
