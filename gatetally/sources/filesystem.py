@@ -42,6 +42,10 @@ class FileSystem:
         """The path in full, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def resolved(self, path: str) -> str:
+        """Where an existing path really is, which is on another file system if it leads through a mount table."""
+        return self._fs.resolvePath(self._path(path)).toString()
+
     def entries(self, folder: str) -> list[FileInfo]:
         """The entries directly inside a folder, by name; none if the folder is missing."""
         if not self.exists(folder):

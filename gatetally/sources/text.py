@@ -3,8 +3,9 @@
 import logging
 import math
 import os
+import posixpath
 from codecs import BOM_UTF8
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import partial, reduce
@@ -156,13 +157,10 @@ def write_text_files(lines: DataFrame, folder: str, supersede: bool = False) ->
     names = [name for name in filter(_is_possible_name, names) if supersede or not files.exists(f"{folder}/{name}")]
     superseded = f"{folder}/_superseded/{uuid4().hex}"
 
-    if files.can_concatenate(folder):
-        join, part_format = partial(_concatenate, files), {"format": "text"}
-    elif files.mounted_path(folder):
-        join, part_format = partial(_copy_side_by_side, spark, files), {"format": "text"}
-    else:
-        join, part_format = partial(_copy_in_order, spark, files), {"format": "parquet", "compression": "zstd"}
     with files.temporary_folder(folder, "_incoming") as incoming:
+        # A mount table cannot join parts, but the file system behind it may.
+        behind = files.resolved(incoming)
+        join, part_format = _way_to_join(spark, behind)
         # Parts are filed under a hash, because a name may not survive as a partition's folder.
         lines = lines.where(F.col("file_name").isin(names)).withColumn("file", F.sha1("file_name"))
         ordered = _in_ordered_parts(lines, sum(sizes[name] for name in names))
@@ -170,11 +168,11 @@ def write_text_files(lines: DataFrame, folder: str, supersede: bool = False) ->
         writer.save(f"{incoming}/parts", **part_format)
 
         def land(name: str) -> None:
-            whole = join(f"{incoming}/parts/file={sha1(name.encode()).hexdigest()}")
+            whole = posixpath.relpath(join(f"{behind}/parts/file={sha1(name.encode()).hexdigest()}"), behind)
             if supersede and files.exists(f"{folder}/{name}"):
                 files.make_folder(superseded)
                 files.publish(f"{folder}/{name}", f"{superseded}/{name}")
-            files.publish(whole, f"{folder}/{name}")
+            files.publish(f"{incoming}/{whole}", f"{folder}/{name}")
 
         run_together(spark, *(partial(land, name) for name in names), at_once=spark.sparkContext.defaultParallelism)
     return names
@@ -226,6 +224,16 @@ def _parts(files: FileSystem, folder: str) -> list[str]:
     return [part.path for part in sorted(parts, key=lambda part: int(part.name.split("-")[1]))]
 
 
+def _way_to_join(spark: SparkSession, folder: str) -> tuple[Callable[[str], str], dict[str, str]]:
+    """How parts below the folder become one file, and the format that they must have for it."""
+    files = FileSystem(spark, folder)
+    if files.can_concatenate(folder):
+        return partial(_concatenate, files), {"format": "text"}
+    if files.mounted_path(folder):
+        return partial(_copy_side_by_side, spark, files), {"format": "text"}
+    return partial(_copy_in_order, spark, files), {"format": "parquet", "compression": "zstd"}
+
+
 def _concatenate(files: FileSystem, folder: str) -> str:
     """Have the file system join the text parts of a folder."""
     parts = _parts(files, folder)

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from uuid import uuid4
 
 import pytest
 
@@ -90,6 +91,38 @@ def test_a_store_that_only_takes_streams_gets_the_same_file(tmp_path, monkeypatc
     assert (tmp_path / FIRST).read_bytes() == content
 
 
+@pytest.fixture
+def mount_table(spark, tmp_path):
+    """A session with short tasks, and the path by which its mount table leads to ``tmp_path``."""
+    table = f"mounts{uuid4().hex}"
+    settings = {f"fs.viewfs.mounttable.{table}.link./shared": tmp_path.as_uri(), TASK_BYTES_SETTING: "5000"}
+    return session_with(spark, settings), f"viewfs://{table}/shared"
+
+
+@pytest.mark.parametrize("one_machine", [True, False])
+def test_no_task_copies_a_whole_file_behind_a_mount_table(spark, tmp_path, monkeypatch, mount_table, one_machine):
+    monkeypatch.setattr("gatetally.sources.filesystem.runs_on_one_machine", lambda spark: one_machine)
+    session, shared = mount_table
+    rows = [(FIRST, no, f"{no},é") for no in range(900)]
+    lines = small_table(session, rows, schemas.WEEKLY_LINES)
+
+    stages = stages_of(spark, lambda: write_text_files(lines, f"{shared}/a folder"))
+
+    assert not any(stage.rows_read or stage.rows_written for stage in stages if stage.tasks == 1)
+    written = {path.name: path.read_bytes() for path in (tmp_path / "a folder").iterdir()}
+    assert written == {FIRST: "".join(f"{row[2]}\n" for row in rows).encode()}
+
+
+def test_a_file_behind_a_mount_table_is_superseded_together_with_its_checksum(mount_table):
+    session, shared = mount_table
+    for line_count in (1, 900):
+        rows = [(FIRST, no, f"{no} of {line_count}") for no in range(line_count)]
+
+        write_text_files(small_table(session, rows, schemas.WEEKLY_LINES), shared, supersede=True)
+
+        assert rows_of(read_lines(session, list_weekly_files(session, shared)), *schemas.WEEKLY_LINES.names) == rows
+
+
 @pytest.mark.parametrize("line_count", [1000, 3000])
 def test_more_text_is_sorted_by_more_tasks(spark, tmp_path, line_count):
     small_tasks = session_with(spark, {TASK_BYTES_SETTING: "5000"})
